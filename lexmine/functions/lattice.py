@@ -41,18 +41,17 @@ def fuse_tokens(tokens: Column | str, matches: Column | str) -> Column:
 
 
 def stretches(text: Column | str, matches: Column | str) -> Column:
-    """The parts of the text that chains of overlapping matches cover.
+    """Cut the text wherever no match runs over.
 
-    Every way of cutting the text into matches and single characters also cuts at their ends, so
-    each can be worked on alone.
+    Every way of cutting it into matches and single characters also cuts there, so each stretch
+    can be worked on alone.
     """
 
     def split(texts: pa.Array, matches: pa.Array) -> pa.Array:
         lattice = _Lattice.of_texts(texts, matches)
         places = np.arange(lattice.size)
-        cuts = np.append(0, np.flatnonzero(np.maximum.accumulate(places + lattice.longest_steps()) == places + 1) + 1)
-        matched = np.diff(cuts) > 1
-        return lattice.pieces(cuts[:-1][matched], cuts[1:][matched])
+        reached = np.maximum.accumulate(places + lattice.longest_steps())
+        return lattice.cut_at(np.append(0, reached[reached == places + 1]))
 
     return F.arrow_udf(split, "array<string>")(text, matches)
 

@@ -1,0 +1,27 @@
+"""What the classifiers of words and adverts share."""
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lexmine.session import materialize, spread
+
+MAX_CLASSES = 256
+
+
+def in_stable_order(examples: DataFrame, *keys: str) -> DataFrame:
+    """Store training rows in an order that depends on nothing but their keys, so that fits repeat."""
+    return materialize(spread(examples, *keys).sortWithinPartitions(*keys))
+
+
+def fit_classes(examples: DataFrame, label_col: str, classifier: Estimator, output_col: str) -> PipelineModel:
+    """Fit a model from ``features`` to string labels. Without examples it predicts null."""
+    counts = examples.groupBy(label_col).count().orderBy(F.desc("count"), label_col)
+    labels = [row[label_col] for row in counts.take(MAX_CLASSES + 1)]
+    if len(labels) > MAX_CLASSES:
+        raise ValueError(f"{label_col} has more than {MAX_CLASSES} values")
+    if not labels:
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, CAST(NULL AS STRING) AS {output_col} FROM __THIS__")])
+    indexed = StringIndexerModel.from_labels(labels, label_col, "label").transform(examples)
+    return Pipeline(stages=[classifier, IndexToString(inputCol="prediction", outputCol=output_col, labels=labels)]).fit(indexed)

@@ -76,6 +76,13 @@ def isolate(records: DataFrame, margin: int) -> DataFrame:
     return pieces.withColumn("units", slice_units("units", F.col("offset"), F.col("size") + 2 * margin))
 
 
+def rewrap(located: DataFrame) -> DataFrame:
+    """Join wrapped lines into stored records of about a page, ``page_id`` and ``clean``, so that few words are broken."""
+    pages = located.where(F.col("clean") != "").groupBy("shard_id", F.shiftright("start", PAGE_BITS))
+    joined = pages.agg(F.array_join(F.sort_array(F.collect_list(F.struct("start", "clean")))["clean"], "").alias("clean"))
+    return materialize(joined.select(F.monotonically_increasing_id().alias("page_id"), "clean"))
+
+
 def margin_of_passage() -> Column:
     """The width of a passage's margins."""
     return F.shiftright(unit_count("units") - F.col("size"), 1)

@@ -107,7 +107,8 @@ def _distinct_stretches(records: DataFrame, id_col: str, matcher: Matcher) -> tu
     fraction of a pass over the text.
     """
     matched = matcher.with_matches(records, id_col)
-    counted = matched.select(F.explode(lattice.stretches("clean", "matches")).alias("clean")).groupBy("clean").count()
+    pieces = matched.select(F.explode(lattice.stretches("clean", "matches")).alias("clean"))
+    counted = pieces.where(F.length("clean") > 1).groupBy("clean").count()
     stretches = materialize(counted.select(F.monotonically_increasing_id().alias("stretch"), "clean", F.col("count").alias("copies")))
     found = matcher.occurrences_in(spread(stretches.drop("copies"), "stretch"))
     return stretches, materialize(found.select("stretch", "offset", "size", "word"))

@@ -8,6 +8,8 @@ from lexmine.operators.joins import Lookup
 from lexmine.operators.matching import Matcher
 from lexmine.settings import Settings
 
+PROFILE_FEATURES = 1 << 17
+
 
 def freedom() -> Column:
     """The smaller of a row's two neighbour entropies."""
@@ -53,6 +55,17 @@ def neighbor_counts(passages: DataFrame, candidates: DataFrame, max_len: int) ->
     return counts.withColumn("neighbor", to_text("neighbor"))
 
 
+def neighbor_profiles(passages: DataFrame, words: DataFrame, max_len: int) -> DataFrame:
+    """The ``neighbor_counts`` of the words of one text as sparse vectors: ``word``, ``feature`` and ``cnt``.
+
+    A feature is a number below ``PROFILE_FEATURES`` that stands for a side and a neighbour.
+    """
+    one_text = {"shard_id": F.lit(0)}
+    counts = neighbor_counts(passages.withColumns(one_text), words.withColumns({**one_text, "gram": F.col("word")}), max_len)
+    feature = 2 * F.ascii("neighbor") + (F.col("side") == "R").cast("int")
+    return counts.select(F.col("gram").alias("word"), feature.alias("feature"), "cnt")
+
+
 def neighbor_entropies(neighbors: DataFrame, all_different: Column | None = None) -> DataFrame:
     """Reduce ``neighbor_counts`` to each string's ``freq``, ``left_entropy`` and ``right_entropy``.
 
