@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmine.learning.classifiers import fit_classes
 from lexmine.operators.matching import Matcher
 
+# Together these bound the size of the model.
+MAX_CATEGORIES = 256
 _MAX_FEATURES = 1 << 17
 _FEATURES_PER_WORD = 8
 
@@ -31,12 +32,24 @@ class CategoryModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, matcher: Matcher) -> CategoryModel:
-        """Learn from records ``with_words`` that have a ``category``."""
+        """Learn from records ``with_words`` that have a ``category``. Without any, the model predicts null."""
+        examples = examples.where(F.col("category").isNotNull())
+        sizes = examples.groupBy("category").count().orderBy(F.desc("count"), "category")
+        categories = [row.category for row in sizes.take(MAX_CATEGORIES + 1)]
+        if len(categories) > MAX_CATEGORIES:
+            raise ValueError(f"more than {MAX_CATEGORIES} categories")
+        if not categories:
+            nothing = SQLTransformer(statement="SELECT *, CAST(NULL AS STRING) AS predicted_category FROM __THIS__")
+            return cls(matcher, PipelineModel([nothing]))
+
         features = min(_FEATURES_PER_WORD << matcher.lexicon.table.count().bit_length(), _MAX_FEATURES)
-        hashing = HashingTF(numFeatures=features, binary=True, inputCol="words", outputCol="features")
-        training = hashing.transform(examples.where(F.col("category").isNotNull()))
-        classifier = fit_classes(training, "category", NaiveBayes(modelType="complement"), "predicted_category")
-        return cls(matcher, PipelineModel([hashing, *classifier.stages]))
+        stages = [
+            HashingTF(numFeatures=features, binary=True, inputCol="words", outputCol="features"),
+            NaiveBayes(modelType="complement"),
+            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
+        ]
+        labelled = StringIndexerModel.from_labels(categories, "category", "label").transform(examples)
+        return cls(matcher, Pipeline(stages=stages).fit(labelled))
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``predicted_category`` to records ``with_words``."""

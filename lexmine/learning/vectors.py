@@ -1,40 +1,69 @@
-"""Word vectors from the company that words keep."""
+"""Word vectors from the company that words keep.
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+The method is Hellinger PCA (Lebret and Collobert, 2014): the square roots of each word's context
+distribution, projected onto their main directions. These are found by a randomised power step
+(Halko, Martinsson and Tropp, 2011) made of joins and sums, so neither the lexicon nor the
+vectors have to fit one machine.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmine.operators.graph import both_ways
 from lexmine.operators.joins import Lookup
-from lexmine.operators.lexicon import rank_words
 from lexmine.operators.relatives import containments
-from lexmine.operators.usage import word_cooccurrence
 from lexmine.session import materialize
 
 
-def word_vectors(sequences: DataFrame, words: DataFrame, size: int = 32, reach: int = 2, iterations: int = 5) -> DataFrame:
-    """Give each ``word`` and ``freq`` a ``vector`` of unit length, learned from ``word_sequences``.
+def word_vectors(tokenized: DataFrame, lexicon: Lookup, size: int = 32) -> DataFrame:
+    """Give each ``word`` and ``freq`` of the lexicon a ``vector`` of unit length, from records of ``tokens``.
 
-    Factorises the matrix of positive mutual information between nearby words, which is what
-    word2vec does implicitly (Levy and Goldberg, 2014). Alternating least squares keeps the
-    vectors distributed, so the lexicon need not fit one machine. A word that only ever stands
-    inside longer words gets the vector of the commonest; one with no evidence at all gets zeros.
+    A word that only ever stands inside longer words gets the vector of the commonest of them,
+    and one with no evidence at all gets zeros.
     """
-    lexicon = Lookup.of(rank_words(words.select("word", "freq")).withColumnRenamed("position", "id"))
-    pairs = both_ways(word_cooccurrence(sequences, reach, min_meetings=1).where("pmi > 0"))
-    ids = Lookup(lexicon.table.drop("freq"), lexicon.small)
-    matrix = ids.renamed(word="other", id="context").join(ids.join(pairs, ["word"]), ["other"])
-    matrix = materialize(matrix.select("id", "context", "pmi"))
-    zeros = F.array_repeat(F.lit(0.0), size)
-    if matrix.isEmpty():
-        return lexicon.table.select("word", "freq", zeros.alias("vector"))
-
-    als = ALS(userCol="id", itemCol="context", ratingCol="pmi", implicitPrefs=True, rank=size, maxIter=iterations, seed=0)
-    factors = als.setNumBlocks(sequences.sparkSession.sparkContext.defaultParallelism).fit(matrix).userFactors
-    normed = factors.withColumn("norm", F.sqrt(F.aggregate("features", F.lit(0.0), lambda sum_, x: sum_ + x * x))).where("norm > 0")
-    learned = normed.select("id", F.transform("features", lambda x: x / F.col("norm")).alias("vector"))
-    learned = materialize(lexicon.table.join(learned, "id", "left"))
-
-    donors = learned.dropna().selectExpr("word AS container", "id", "vector")
-    borrowed = containments(lexicon).join(donors, "container").groupBy("word").agg(F.min_by("vector", "id").alias("borrowed"))
-    return learned.join(borrowed, "word", "left").select("word", "freq", F.coalesce("vector", "borrowed", zeros).alias("vector"))
+    matrix = _context_matrix(tokenized)
+    signs = F.array(*(2 * F.getbit(F.xxhash64("context", F.lit(axis // 64)), F.lit(axis % 64)) - 1 for axis in range(size)))
+    probes = Lookup.of(_weighted_sums(matrix.withColumn("vector", signs), "word", size))
+    directions = Lookup.of(_weighted_sums(probes.join(matrix, ["word"]), "context", size))
+    projected = _weighted_sums(directions.join(matrix, ["context"]), "word", size)
+    learned = materialize(projected.withColumn("vector", _unit_product("vector", _orthonormaliser(directions.table, size))))
+
+    donors = containments(lexicon).join(learned.withColumnRenamed("word", "container"), "container")
+    borrowed = donors.groupBy("word").agg(F.max_by("vector", F.struct("container_freq", "container")).alias("borrowed"))
+    vectors = lexicon.table.join(learned, "word", "left").join(borrowed, "word", "left")
+    return vectors.select("word", "freq", F.coalesce("vector", "borrowed", F.array_repeat(F.lit(0.0), size)).alias("vector"))
+
+
+def _context_matrix(tokenized: DataFrame) -> DataFrame:
+    """``word``, ``context`` and ``weight``. A context is the token on one side; particles are the most telling."""
+    places = tokenized.select("tokens", F.posexplode("tokens").alias("place", "word")).where(F.length("word") > 1)
+    contexts = F.array(*(F.xxhash64(F.lit(side), F.get("tokens", F.col("place") + side)) for side in (-1, 1)))
+    counts = materialize(places.select("word", F.explode(contexts).alias("context")).groupBy("word", "context").count())
+    totals = Lookup.of(counts.groupBy("word").agg(F.sum("count").alias("total")))
+    return totals.join(counts, ["word"]).select("word", "context", F.sqrt(F.col("count") / F.col("total")).alias("weight"))
+
+
+def _weighted_sums(rows: DataFrame, key: str, size: int) -> DataFrame:
+    sums = (F.sum(F.col("weight") * F.col("vector")[axis]) for axis in range(size))
+    return rows.groupBy(key).agg(F.array(*sums).alias("vector"))
+
+
+def _orthonormaliser(directions: DataFrame, size: int) -> np.ndarray:
+    """The square matrix that makes the columns of a tall matrix orthonormal, from their inner products."""
+    gram = np.zeros((size, size))
+    entries = directions.select("vector", F.posexplode("vector").alias("axis", "weight"))
+    for axis, products in _weighted_sums(entries, "axis", size).collect():
+        gram[axis] = products
+    values, axes = np.linalg.eigh(gram)
+    solid = values > values.max() * 1e-10
+    return (axes[:, solid] / np.sqrt(values[solid])) @ axes[:, solid].T
+
+
+def _unit_product(vector: str, matrix: np.ndarray) -> Column:
+    def multiply(vectors: pa.Array) -> pa.Array:
+        product = vectors.flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
+        norms = np.linalg.norm(product, axis=1, keepdims=True)
+        return pa.array(list(np.round(product / np.where(norms > 0, norms, 1), 6)), pa.list_(pa.float64()))
+
+    return F.arrow_udf(multiply, "array<double>")(vector)

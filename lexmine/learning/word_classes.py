@@ -1,39 +1,42 @@
-"""Telling a word's class, such as maker or place, from the characters around it."""
+"""Telling a word's class, such as maker or place, from the characters around it.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+A nearest-centroid classifier. The model is a table with at most a row per class and neighbour.
+"""
 
-from lexmine.learning.classifiers import fit_classes, in_stable_order
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-_FEATURES = 1 << 12
-_WEIGHT_STEPS = 32
+from lexmine.operators.joins import Lookup
+from lexmine.operators.lexicon import commonest
 
 
 def known_classes(dictionary: DataFrame) -> DataFrame:
     """The ``known_class`` of each ``word`` on whose class the dictionary's entries agree."""
-    classes = dictionary.groupBy("word").agg(F.min("word_class").alias("known_class"), F.max("word_class").alias("other"))
-    return classes.where("known_class = other").drop("other")
+    classes = dictionary.groupBy("word").agg(F.min("word_class").alias("known_class"), F.max("word_class").alias("last"))
+    return classes.where("known_class = last").drop("last")
 
 
 def usage_features(profiles: DataFrame) -> DataFrame:
-    """Turn ``neighbor_profiles`` into one vector of ``features`` per word.
+    """Give each row of ``neighbor_profiles`` a ``weight``: the root of its share, so that every word has length 1."""
+    # The alphabet bounds the rows of one word.
+    share = F.col("cnt") / F.sum("cnt").over(Window.partitionBy("word"))
+    return profiles.select("word", "feature", F.sqrt(share).alias("weight"))
 
-    A neighbour weighs the square root of its share, which makes rare and common words
-    comparable. It is hashed once for each step of that weight.
-    """
-    gathered = profiles.groupBy("word").agg(F.collect_list(F.struct("feature", "cnt")).alias("counts"), F.sum("cnt").alias("all"))
 
-    def repeated(entry):
-        return F.array_repeat(entry["feature"], F.rint(_WEIGHT_STEPS * F.sqrt(entry["cnt"] / F.col("all"))).cast("int"))
+def fit_centroids(features: DataFrame, classes: DataFrame) -> DataFrame:
+    """The unit-length mean of each class's words: ``known_class``, ``feature`` and ``class_weight``."""
+    sums = features.join(classes, "word").groupBy("known_class", "feature").agg(F.sum("weight").alias("weight"))
+    norm = F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy("known_class")))
+    return sums.select("known_class", "feature", (F.col("weight") / norm).alias("class_weight"))
 
-    terms = gathered.select("word", F.flatten(F.transform("counts", repeated)).alias("terms"))
-    return HashingTF(numFeatures=_FEATURES, inputCol="terms", outputCol="features").transform(terms).drop("terms")
 
+def predict_classes(features: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Each ``word``'s ``predicted_class``: that of the nearest centroid, or null if there is none.
 
-def fit_word_classes(examples: DataFrame) -> PipelineModel:
-    """Fit a model that adds ``predicted_class``, from ``usage_features`` with a ``known_class``."""
-    classifier = LogisticRegression(family="multinomial", regParam=0.05, standardization=False, maxIter=30, tol=1e-4)
-    return fit_classes(in_stable_order(examples, "word"), "known_class", classifier, "predicted_class")
+    A word that shares no neighbour with any class gets the class with the most varied neighbours.
+    """
+    model = Lookup.of(centroids)
+    broadest = model.table.groupBy("known_class").count().agg(commonest("known_class", "count")).first()[0]
+    cosine = F.round(F.zeroifnull(F.sum(F.col("weight") * F.col("class_weight"))), 9)
+    cosines = model.join(features, ["feature"], "left").groupBy("word", "known_class").agg(cosine.alias("cosine"))
+    return cosines.groupBy("word").agg(F.ifnull(commonest("known_class", "cosine"), F.lit(broadest)).alias("predicted_class"))

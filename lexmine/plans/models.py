@@ -12,8 +12,8 @@ from lexmine.learning.vectors import word_vectors
 from lexmine.operators.ngrams import frequent_ngrams
 from lexmine.operators.passages import rewrap
 from lexmine.operators.scores import cohesion_scores, neighbor_profiles
-from lexmine.operators.segmentation import marked_text, word_sequences
-from lexmine.plans.inputs import advert_words, cleaned_adverts, dictionary, feed_matcher, feed_passages, located_books, words_of
+from lexmine.operators.segmentation import marked_text, tokenize
+from lexmine.plans.inputs import cleaned_adverts, dictionary, feed_matcher, feed_passages, located_books, words_of
 from lexmine.session import materialize
 from lexmine.settings import DEFAULT
 from lexmine.sources.tables import load, on_all_cores, output_folder, save
@@ -49,11 +49,11 @@ def learn_segmenter(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def learn_word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed class for each word of the feed, beside the one that the dictionary gives it."""
     passages = feed_passages(spark, data_dir)
-    features = word_classes.usage_features(neighbor_profiles(passages, words_of(passages), DEFAULT.max_len))
-    words = features.join(word_classes.known_classes(dictionary(spark, data_dir)), "word", "left")
-    words = materialize(words.withColumn("held_out", _held_out_text("word")))
-    model = word_classes.fit_word_classes(words.where("known_class IS NOT NULL AND NOT held_out"))
-    return model.transform(words).select("word", "known_class", "held_out", "predicted_class")
+    words = words_of(passages).join(word_classes.known_classes(dictionary(spark, data_dir)), "word", "left")
+    words = materialize(words.select("word", "known_class", _held_out_text("word").alias("held_out")))
+    features = materialize(word_classes.usage_features(neighbor_profiles(passages, words, DEFAULT.max_len)))
+    centroids = word_classes.fit_centroids(features, words.where("known_class IS NOT NULL AND NOT held_out"))
+    return words.join(word_classes.predict_classes(features, centroids), "word")
 
 
 def learn_advert_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,9 +70,9 @@ def learn_advert_category(spark: SparkSession, data_dir: str, out_dir: str | Non
 def learn_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each word of the feed, from its use in adverts and books. Similar words get similar vectors."""
     matcher = feed_matcher(spark, data_dir)
-    in_books = word_sequences(rewrap(located_books(spark, data_dir)), "page_id", matcher)
-    sequences = advert_words(spark, data_dir, matcher).select("words").union(in_books.select("words"))
-    return word_vectors(sequences, matcher.lexicon.table)
+    adverts = tokenize(cleaned_adverts(spark, data_dir), "line_id", matcher)
+    books = tokenize(rewrap(located_books(spark, data_dir)), "page_id", matcher)
+    return word_vectors(adverts.select("tokens").union(books.select("tokens")), matcher.lexicon)
 
 
 def learn_word_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(partitions), *keys)
 
 
+def in_stable_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """Store rows in an order that depends on nothing but their keys, so that fitting a model to them repeats."""
+    return materialize(spread(rows, *keys).sortWithinPartitions(*keys))
+
+
 def _temporary_folder(master: str) -> str:
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
