@@ -68,6 +68,9 @@ class Tally:
         opens = _changes(shard)
         on_rim = opens | np.roll(opens, -1)
         rows = np.arange(len(shard))
+        # The empty string, whose count is the length of the shard; its neighbours don't matter.
+        lengths = np.add.reduceat(weight, rows[opens])
+        yield _output(shard[opens], windows[opens, :0], lengths, side=["L"] * len(lengths))
         for size in range(1, self.max_len + 1):
             if not len(rows):
                 return
@@ -114,7 +117,8 @@ def _pair_counts(gram: np.ndarray, neighbor: np.ndarray, weight: np.ndarray) ->
 
 def _output(shard: np.ndarray, grams: np.ndarray, freq: np.ndarray, **others) -> pa.RecordBatch:
     count, size = grams.shape
-    gram = pa.Array.from_buffers(pa.binary(2 * size), count, [None, pa.py_buffer(grams.tobytes())])
+    offsets = np.arange(count + 1, dtype=np.int32) * (2 * size)
+    gram = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(offsets), pa.py_buffer(grams.tobytes())])
     nulls = {field.name: pa.nulls(count, field.type) for field in TALLY_SCHEMA}
-    given = {"shard_id": shard, "gram": gram.cast(pa.binary()), "freq": freq, **others}
+    given = {"shard_id": shard, "gram": gram, "freq": freq, **others}
     return pa.record_batch(nulls | given, schema=TALLY_SCHEMA)

@@ -3,13 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lexmine.functions.tally import TALLY_SCHEMA, Tally
+from lexmine.functions.text import EDGE
 from lexmine.functions.units import slice_units, to_text
-from lexmine.operators.joins import Lookup, total
 from lexmine.operators.passages import around, positions
 from lexmine.operators.scores import neighbor_entropies
 from lexmine.session import materialize
@@ -36,18 +36,19 @@ def ngram_counts(passages: DataFrame, max_len: int) -> DataFrame:
 def frequent_ngrams(passages: DataFrame, settings: Settings, distinct_edges: bool = False) -> DataFrame:
     """Each shard's strings that pass the count gate, with all that the later gates need.
 
-    Returns ``shard_id``, ``gram``, ``freq``, ``left_entropy``, ``right_entropy`` and the shard's
-    ``total_len``. Grouping every n-gram would shuffle ``max_len`` rows per character, nearly all
-    of them strings that occur once, and would need a second pass for the neighbours. Sorting one
-    window per character brings the occurrences of all lengths together at once.
+    Returns ``shard_id``, ``gram``, ``freq``, ``left_entropy`` and ``right_entropy``, stored. The
+    empty string is among them: it starts at every position, so its count is the shard's length.
+
+    Grouping every n-gram would shuffle ``max_len`` rows per character, most of them strings that
+    occur once, and would need a second pass for the neighbours. Sorting one window per character
+    brings the occurrences of all lengths together at once.
 
     Args:
         passages: Passages with margins of at least ``settings.max_len``.
         distinct_edges: Count every edge as a neighbour of its own, not all edges as one.
     """
-    lengths = Lookup.of(passages.groupBy("shard_id").agg(F.sum("size").alias("total_len")))
-    windows = _partitioned_windows(passages.select("shard_id", "size", "units"), lengths, settings.max_len)
-    return _tally(windows, lengths, Tally(settings.max_len, settings.min_count, distinct_edges))
+    windows = _partitioned_windows(passages.select("shard_id", "size", "units"), settings.max_len)
+    return _statistics(windows, Tally(settings.max_len, settings.min_count, distinct_edges))
 
 
 def window_counts(passages: DataFrame, max_len: int) -> DataFrame:
@@ -56,34 +57,32 @@ def window_counts(passages: DataFrame, max_len: int) -> DataFrame:
     Unlike entropies these counts add up, and they determine every statistic of discovery, so
     they are what an incremental job keeps in place of the text.
     """
-    return _windows(passages, max_len).groupBy("shard_id", "window").agg(F.count("*").alias("weight"))
+    windows = _windows(passages, max_len, tag=F.lit(bytes(2)))
+    return windows.groupBy("shard_id", "window").agg(F.count("*").alias("weight"))
 
 
 def cumulative_ngrams(counts: DataFrame, shard_ids: Sequence[int], settings: Settings) -> DataFrame:
-    """Like ``frequent_ngrams``, from ``window_counts``; each of ``shard_ids`` includes all lower shards."""
-    sizes = materialize(counts.groupBy("shard_id").agg(F.sum("weight").alias("size"), F.count("*").alias("rows")))
-    including = F.explode(F.filter(F.lit(list(shard_ids)).cast("array<long>"), lambda last: last >= F.col("shard_id")))
-    lengths = sizes.withColumn("shard_id", including).groupBy("shard_id").agg(F.sum("size").alias("total_len"))
-    windows = counts.repartitionByRange(_task_count(counts, total(sizes, "rows")), "window")
-    return _tally(windows, Lookup.of(lengths), Tally(settings.max_len, settings.min_count, cumulative=shard_ids))
+    """Like ``frequent_ngrams``, from stored ``window_counts``; each of ``shard_ids`` includes all lower shards."""
+    windows = counts.repartitionByRange(_task_count(counts, counts.count()), "window")
+    return _statistics(windows, Tally(settings.max_len, settings.min_count, cumulative=shard_ids))
 
 
-def _windows(passages: DataFrame, max_len: int, tag=None) -> DataFrame:
+def _windows(passages: DataFrame, max_len: int, tag: Column) -> DataFrame:
     """One ``window`` per character: a two-byte tag, the text from there on, and the character before."""
-    tag = F.lit(bytes(2)) if tag is None else tag
     # The tag goes on both ends of the units, once per passage, which keeps the margins equal.
     rows = positions(passages.withColumn("units", F.concat(tag, "units", tag)))
     window = F.concat(slice_units("units", 0, 1), around(0, max_len + 1), around(-1, 1))
     return rows.withColumn("window", window).drop("units", "at")
 
 
-def _partitioned_windows(passages: DataFrame, lengths: Lookup, max_len: int) -> DataFrame:
+def _partitioned_windows(passages: DataFrame, max_len: int) -> DataFrame:
     """Windows, partitioned so that a task holds a contiguous range of each of its shards' windows.
 
     Shards that are small beside a task's share travel as text and become windows on arrival,
     so their windows are never shuffled. The windows of larger shards are range-partitioned.
     """
-    characters, smallest, largest = lengths.table.agg(*(F.zeroifnull(f("total_len")) for f in (F.sum, F.min, F.max))).first()
+    lengths = passages.groupBy("shard_id").agg(F.sum("size").alias("length"))
+    characters, shortest, longest = lengths.agg(F.sum("length"), F.min("length"), F.max("length")).fillna(0).first()
     tasks = _task_count(passages, characters)
     limit = characters // tasks // 2
     # Sorting on one binary column is much faster than on shard and text; the tag keeps shards apart.
@@ -97,12 +96,13 @@ def _partitioned_windows(passages: DataFrame, lengths: Lookup, max_len: int) ->
         salted = _windows(shards.withColumn("salt", F.spark_partition_id()), max_len, tag)
         return salted.repartitionByRange(tasks, "window", "salt").drop("salt")
 
-    if largest <= limit:
+    if longest <= limit:
         return whole(passages)
-    if smallest > limit:
+    if shortest > limit:
         return split(passages)
-    large = Lookup(lengths.table.where(F.col("total_len") > limit), lengths.small)
-    return whole(large.join(passages, ["shard_id"], "anti")).unionByName(split(large.join(passages, ["shard_id"], "semi")))
+    # Each of these holds over half a task's share, so there are at most two per task.
+    large = F.broadcast(lengths.where(F.col("length") > limit))
+    return whole(passages.join(large, "shard_id", "anti")).unionByName(split(passages.join(large, "shard_id", "semi")))
 
 
 def _task_count(rows: DataFrame, windows: int) -> int:
@@ -110,12 +110,11 @@ def _task_count(rows: DataFrame, windows: int) -> int:
     return max(1, min(cores, windows // MIN_WINDOWS_PER_TASK), math.ceil(windows / MAX_WINDOWS_PER_TASK))
 
 
-def _tally(windows: DataFrame, lengths: Lookup, tally: Tally) -> DataFrame:
+def _statistics(windows: DataFrame, tally: Tally) -> DataFrame:
     counted = windows.sortWithinPartitions("window").mapInArrow(tally, from_arrow_schema(TALLY_SCHEMA))
     counted = materialize(counted.withColumn("gram", to_text("gram")))
     settled = counted.where(F.col("side").isNull()).drop("side", "neighbor")
     partial = counted.where(F.col("side").isNotNull())
     neighbors = partial.groupBy("shard_id", "gram", "side", "neighbor").agg(F.sum("freq").alias("cnt"))
-    merged = neighbor_entropies(neighbors, all_different=(F.col("neighbor") == 0) & F.lit(tally.distinct_edges))
-    merged = materialize(merged.where(F.col("freq") >= tally.min_count))
-    return lengths.join(settled.unionByName(merged), ["shard_id"])
+    merged = neighbor_entropies(neighbors, (F.col("neighbor") == ord(EDGE)) if tally.distinct_edges else None)
+    return settled.unionByName(materialize(merged.where(F.col("freq") >= tally.min_count)))

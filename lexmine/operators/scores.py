@@ -29,10 +29,10 @@ def cohesion_scores(frequent: DataFrame, wanted: DataFrame | None = None) -> Dat
     wanted = (frequent if wanted is None else wanted).where(F.length("gram") > 1)
     counts = Lookup.of_stored(frequent.select("shard_id", "gram", "freq"))
     splits = wanted.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("gram") - 1)))
-    splits = splits.withColumns({"head": F.left("gram", "cut"), "tail": F.substr("gram", F.col("cut") + 1)})
-    for part in ("head", "tail"):
-        splits = counts.renamed(gram=part, freq=f"{part}_freq").join(splits, ["shard_id", part])
-    observed = F.col("freq").cast("double") * F.col("total_len")
+    parts = {"head": F.left("gram", "cut"), "tail": F.substr("gram", F.col("cut") + 1), "empty": F.left("gram", F.lit(0))}
+    for name, part in parts.items():
+        splits = counts.renamed(gram=name, freq=f"{name}_freq").join(splits.withColumn(name, part), ["shard_id", name])
+    observed = F.col("freq").cast("double") * F.col("empty_freq")
     by_chance = F.col("head_freq").cast("double") * F.col("tail_freq")
     return splits.groupBy(wanted.columns).agg(F.min(observed / by_chance).alias("cohesion"))
 

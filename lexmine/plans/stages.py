@@ -49,7 +49,8 @@ def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strings of each shard of the feed that pass the count gate."""
-    return ngrams.frequent_ngrams(shard_passages(spark, data_dir), DEFAULT).select("shard_id", "gram", "freq")
+    frequent = ngrams.frequent_ngrams(shard_passages(spark, data_dir), DEFAULT)
+    return frequent.where(F.col("gram") != "").select("shard_id", "gram", "freq")
 
 
 def cohesion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
