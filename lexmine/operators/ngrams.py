@@ -12,7 +12,7 @@ from lexmine.functions.text import EDGE
 from lexmine.functions.units import slice_units, to_text
 from lexmine.operators.passages import around, positions
 from lexmine.operators.scores import neighbor_entropies
-from lexmine.session import materialize
+from lexmine.session import materialize, unmeasured_arrow_batches
 from lexmine.settings import Settings
 
 # Bounds on the windows that one task sorts; the upper one is about a gigabyte of rows.
@@ -112,7 +112,8 @@ def _task_count(rows: DataFrame, windows: int) -> int:
 
 def _statistics(windows: DataFrame, tally: Tally) -> DataFrame:
     counted = windows.sortWithinPartitions("window").mapInArrow(tally, from_arrow_schema(TALLY_SCHEMA))
-    counted = materialize(counted.withColumn("gram", to_text("gram")))
+    with unmeasured_arrow_batches(windows.sparkSession):
+        counted = materialize(counted.withColumn("gram", to_text("gram")))
     settled = counted.where(F.col("side").isNull()).drop("side", "neighbor")
     partial = counted.where(F.col("side").isNotNull())
     neighbors = partial.groupBy("shard_id", "gram", "side", "neighbor").agg(F.sum("freq").alias("cnt"))

@@ -5,11 +5,13 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # No result depends on these; they only save time and disk.
 RECOMMENDED_CONFIG = {
@@ -36,7 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(context.master))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(context.master)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -73,6 +76,21 @@ def in_stable_order(rows: DataFrame, *keys: str) -> DataFrame:
     return materialize(spread(rows, *keys).sortWithinPartitions(*keys))
 
 
+@contextmanager
+def unmeasured_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, limit Arrow batches by rows alone.
+
+    Spark otherwise measures the batch after every row, which for tiny rows of a fixed width
+    costs several times more than sending them.
+    """
+    previous = spark.conf.get(_ARROW_BATCH_BYTES)
+    spark.conf.set(_ARROW_BATCH_BYTES, str(2**31 - 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_BATCH_BYTES, previous)
+
+
 def _temporary_folder(master: str) -> str:
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
