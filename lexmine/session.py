@@ -1,12 +1,14 @@
 """Session set-up, and the shared folder that holds intermediate results."""
 
 import atexit
+import posixpath
 import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,8 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
     lasts as long as the process.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(context.master)
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current is None or (configured and not _lies_in(current, configured)):
+        folder = configured or _temporary_folder(context.master)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -91,6 +94,10 @@ def unmeasured_arrow_batches(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_ARROW_BATCH_BYTES, previous)
 
 
+def _lies_in(path: str, folder: str) -> bool:
+    return posixpath.dirname(path).endswith(posixpath.normpath(urlparse(folder).path).strip("./"))
+
+
 def _temporary_folder(master: str) -> str:
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
