@@ -79,9 +79,9 @@ class Segmenter:
 
 
 def _gaps(records: DataFrame, id_col: str) -> DataFrame:
-    """One row per gap, with the ``offset`` of the character after it and a column of units for each context."""
+    """One row per gap, with the ``offset`` of the character after it and the hashed text of each context."""
     places = positions(isolate(records.select(id_col, "clean"), 2)).where(F.col("offset") > 0)
-    return places.select(id_col, "offset", *(around(*extent).alias(name) for name, extent in CONTEXTS.items()))
+    return places.select(id_col, "offset", *(F.xxhash64(around(*extent)).alias(name) for name, extent in CONTEXTS.items()))
 
 
 def _evidence(gaps: DataFrame, unmarked: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def _evidence(gaps: DataFrame, unmarked: DataFrame) -> DataFrame:
     marked = gaps.unpivot("label", list(CONTEXTS), "context", "key").groupBy("context", "key")
     marked = marked.agg(F.sum("label").alias("cuts"), F.sum(1 - F.col("label")).alias("joins"))
     passages = isolate(unmarked.select(F.lit(0).cast("long").alias("shard_id"), "clean"), _UNMARKED.max_len)
-    statistics = frequent_ngrams(materialize(passages), _UNMARKED, distinct_edges=True).withColumn("key", to_units("gram"))
+    statistics = frequent_ngrams(materialize(passages), _UNMARKED, distinct_edges=True).withColumn("key", F.xxhash64(to_units("gram")))
     lengths = F.create_map(*(F.lit(part) for name, (_, length) in CONTEXTS.items() for part in (name, length)))
     statistics = statistics.select("*", F.explode(lengths).alias("context", "length")).where("length = length(gram)")
     both = marked.join(statistics, ["context", "key"], "full")
@@ -99,7 +99,7 @@ def _evidence(gaps: DataFrame, unmarked: DataFrame) -> DataFrame:
 def _join_contexts(gaps: DataFrame, table: Lookup, value: str) -> DataFrame:
     """Replace each context of the gaps by the table's value for it, or null."""
     for name in CONTEXTS:
-        own = Lookup(table.table.where(F.col("context") == name).select(F.col("key").alias(name), value), table.small)
+        own = table.derive(table.table.where(F.col("context") == name).select(F.col("key").alias(name), value))
         gaps = own.join(gaps, [name], "left").drop(name).withColumnRenamed(value, name)
     return gaps
 

@@ -15,6 +15,8 @@ from lexmine.operators.joins import Lookup
 from lexmine.operators.relatives import containments
 from lexmine.session import materialize
 
+MAX_SIZE = 64
+
 
 def word_vectors(tokenized: DataFrame, lexicon: Lookup, size: int = 32) -> DataFrame:
     """Give each ``word`` and ``freq`` of the lexicon a ``vector`` of unit length, from records of ``tokens``.
@@ -22,9 +24,13 @@ def word_vectors(tokenized: DataFrame, lexicon: Lookup, size: int = 32) -> DataF
     A word that only ever stands inside longer words gets the vector of the commonest of them,
     and one with no evidence at all gets zeros.
     """
+    if not 1 <= size <= MAX_SIZE:
+        raise ValueError(f"size must be from 1 to {MAX_SIZE}, got {size}")
     matrix = _context_matrix(tokenized)
-    signs = F.array(*(2 * F.getbit(F.xxhash64("context", F.lit(axis // 64)), F.lit(axis % 64)) - 1 for axis in range(size)))
-    probes = Lookup.of(_weighted_sums(matrix.withColumn("vector", signs), "word", size))
+    # Contexts are hashes, so their bits serve as random signs.
+    signs = F.array(*(2 * F.getbit("context", F.lit(axis)) - 1 for axis in range(size)))
+    guesses = Lookup.of(matrix.select("context").distinct().withColumn("vector", signs.cast("array<double>")))
+    probes = Lookup.of(_weighted_sums(guesses.join(matrix, ["context"]), "word", size))
     directions = Lookup.of(_weighted_sums(probes.join(matrix, ["word"]), "context", size))
     projected = _weighted_sums(directions.join(matrix, ["context"]), "word", size)
     learned = materialize(projected.withColumn("vector", _unit_product("vector", _orthonormaliser(directions.table, size))))

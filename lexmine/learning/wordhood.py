@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +44,7 @@ def fit_word_classifier(examples: DataFrame) -> PipelineModel:
     training = in_stable_order(_with_features(examples).select("gram", "features", F.col("label").cast("double")), "gram")
     if training.select("label").distinct().count() < 2:
         return PipelineModel([])
-    return PipelineModel([LogisticRegression(regParam=1e-3, maxIter=40, tol=1e-5).fit(training)])
+    return PipelineModel([GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(training)])
 
 
 def word_probability(scored: DataFrame, model: PipelineModel) -> DataFrame:
@@ -52,7 +52,7 @@ def word_probability(scored: DataFrame, model: PipelineModel) -> DataFrame:
     if not model.stages:
         return scored.withColumn("probability", F.lit(0.5))
     predicted = model.transform(_with_features(scored))
-    return predicted.select(*scored.columns, F.round(vector_to_array("probability")[1], 6).alias("probability"))
+    return predicted.select(*scored.columns, F.round("prediction", 6).alias("probability"))
 
 
 def _with_features(scored: DataFrame) -> DataFrame:

@@ -103,5 +103,5 @@ def shard_by_group(docs: DataFrame, group_col: str) -> tuple[DataFrame, Lookup]:
     # Structs are equal even when both hold null, so the null group survives the join.
     keyed = docs.withColumn("_group", F.struct(group_col)).drop(group_col)
     groups = Lookup.of(keyed.select("_group").distinct().withColumn("shard_id", F.monotonically_increasing_id()))
-    names = Lookup(groups.table.select("shard_id", f"_group.{group_col}"), groups.small)
+    names = groups.derive(groups.table.select("shard_id", f"_group.{group_col}"))
     return groups.join(keyed, ["_group"]).drop("_group"), names

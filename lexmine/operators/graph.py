@@ -1,6 +1,7 @@
 """Iterative algorithms on graphs of words."""
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from lexmine.operators.joins import Lookup
 from lexmine.session import materialize, materialize_table
 
-_STEPS_PER_CHECKPOINT = 5
+_POINTERS_FOLLOWED = 3
+_STEPS_PER_CHECKPOINT = 4
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -20,26 +22,22 @@ def both_ways(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked ``word`` with a ``component``, which is one of the words connected to it.
 
-    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): each node merges into the
-    member of its neighbourhood with the lowest hash, and a fresh hash is drawn for the smaller
-    graph. The steps grow with the logarithm of its size, however long its chains are.
+    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): each node points to the member
+    of its neighbourhood with the lowest hash and merges into the node that a few such pointers
+    lead to. Then a fresh hash is drawn for the smaller graph. The steps grow with the logarithm
+    of its size, however long its chains are.
     """
     edges, merges = materialize_table(both_ways(links)), []
     for step in itertools.count():
         lottery = F.least(*(F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("end")) for end in edges.columns))
-        merge = Lookup.of(edges.groupBy("word").agg(F.min(lottery)["end"].alias("component")))
+        pointers = Lookup.of(edges.groupBy("word").agg(F.min(lottery)["end"].alias("component")))
+        merge = pointers.derive(materialize(reduce(_relabel, [pointers] * _POINTERS_FOLLOWED, pointers.table)))
         merges.append(merge)
         merged = merge.renamed(word="other", component="other_component").join(merge.join(edges, ["word"]), ["other"])
         between = merged.where("component != other_component").select("component", "other_component")
         edges = materialize_table(between.distinct().toDF("word", "other"))
         if edges.isEmpty():
-            break
-
-    labels = merges[0].table
-    for merge in merges[1:]:
-        moved = merge.renamed(component="later").renamed(word="component").join(labels, ["component"], "left")
-        labels = moved.select("word", F.coalesce("later", "component").alias("component"))
-    return labels
+            return reduce(_relabel, merges[1:], merges[0].table)
 
 
 def centrality(words: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -48,18 +46,24 @@ def centrality(words: DataFrame, links: DataFrame, iterations: int = 20, damping
     Args:
         links: One row per linked pair: ``word_a``, ``word_b`` and ``weight``.
     """
-    edges = both_ways(materialize(links))
-    degrees = edges.groupBy("word").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
-    first = Lookup.of(degrees.withColumn("score", F.lit(1.0)))
-    scores = first.table
+    links = both_ways(materialize(links))
+    degrees = links.groupBy("word").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
+    nodes = Lookup.of(degrees.withColumn("node", F.monotonically_increasing_id()))
+    targets = nodes.derive(nodes.table.selectExpr("word AS other", "node AS target"))
+    edges = targets.join(nodes.join(links, ["word"]), ["other"])
+    edges = materialize(edges.selectExpr("node", "target", "weight / strength AS share"))
+
+    scores = nodes.table.select("node", F.lit(1.0).alias("score"))
+    score = 1 - damping + damping * F.sum(F.col("score") * F.col("share"))
     for step in range(1, iterations + 1):
-        # Every iteration has the rows and columns of the first, so its size check holds for all.
-        sent = Lookup(scores, first.small).join(edges, ["word"])
-        received = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-        scores = sent.groupBy(F.col("other").alias("word")).agg(
-            F.count("*").alias("links"), F.sum("weight").alias("strength"), (1 - damping + damping * received).alias("score")
-        )
+        scores = nodes.derive(scores).join(edges, ["node"]).groupBy("target").agg(score).toDF("node", "score")
         if step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    ranked = Lookup(scores.drop("strength"), first.small).join(words.select("word"), ["word"], "left")
-    return ranked.fillna({"links": 0, "score": 1 - damping})
+    ranked = words.select("word").join(nodes.table.join(scores, "node"), "word", "left")
+    return ranked.select("word", "links", "score").fillna({"links": 0, "score": 1 - damping})
+
+
+def _relabel(labels: DataFrame, merge: Lookup) -> DataFrame:
+    """Move each ``component`` on to where a merge puts it, if anywhere."""
+    moved = merge.renamed(component="later").renamed(word="component").join(labels, ["component"], "left")
+    return moved.select("word", F.coalesce("later", "component").alias("component"))

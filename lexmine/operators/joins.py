@@ -43,9 +43,13 @@ class Lookup:
         row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
         return cls(table, total(table, row_bytes) <= limit)
 
+    def derive(self, table: DataFrame) -> Lookup:
+        """A table that is no larger than this one, such as some of its rows or columns, and so needs no measuring."""
+        return Lookup(table, self.small)
+
     def renamed(self, **names: str) -> Lookup:
         """The same table with columns renamed, as in ``old="new"``."""
-        return Lookup(self.table.withColumnsRenamed(names), self.small)
+        return self.derive(self.table.withColumnsRenamed(names))
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table: ``inner``, ``left``, ``semi`` or ``anti``."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.functions.units import slice_units, to_units, unit_count
@@ -19,21 +19,21 @@ class Matcher:
     Args:
         lexicon: Distinct clean words of 2 to ``max_len`` characters in ``word``. Its other
             columns are passed on to the occurrences.
-        within: Columns on which a word and a passage must agree, such as ``shard_id``.
+        within: Integer columns on which a word and a passage must agree, such as ``shard_id``.
     """
 
     def __init__(self, lexicon: DataFrame, max_len: int, within: Sequence[str] = ()) -> None:
         self.max_len = max_len
         self._within = list(within)
         self._words = Lookup.of(lexicon.withColumn("_key", to_units("word")))
-        heads = self._words.table.groupBy(*within, slice_units("_key", 0, 2).alias("_head"))
+        heads = self._words.table.groupBy(self._head("_key", 0).alias("_head"))
         # At most one entry per word, so it is small whenever the lexicon is.
-        self._heads = Lookup(heads.agg(F.collect_set(unit_count("_key")).alias("_sizes")), self._words.small)
+        self._heads = self._words.derive(heads.agg(F.collect_set(unit_count("_key")).alias("_sizes")))
 
     @property
     def lexicon(self) -> Lookup:
         """The lexicon as it was given, now stored."""
-        return Lookup(self._words.table.drop("_key"), self._words.small)
+        return self._words.derive(self._words.table.drop("_key"))
 
     def occurrences(self, passages: DataFrame, context: int = 0) -> DataFrame:
         """One row per occurrence that starts in a passage, with its own ``offset``, ``start`` and ``size``.
@@ -47,8 +47,8 @@ class Matcher:
     def occurrences_at(self, rows: DataFrame, context: int = 0) -> DataFrame:
         """Like ``occurrences``, for rows of ``positions`` to which the caller has added columns."""
         rows = rows.withColumn("_window", around(-context, self.max_len + 2 * context))
-        rows = rows.drop("units", "at").withColumn("_head", slice_units("_window", context, 2))
-        rows = self._heads.join(rows, [*self._within, "_head"]).withColumn("size", F.explode("_sizes"))
+        rows = rows.drop("units", "at").withColumn("_head", self._head("_window", context))
+        rows = self._heads.join(rows, ["_head"]).withColumn("size", F.explode("_sizes"))
         rows = rows.drop("_head", "_sizes").withColumn("_key", slice_units("_window", context, F.col("size")))
         rows = self._words.join(rows, [*self._within, "_key"])
         if context:
@@ -64,6 +64,10 @@ class Matcher:
         """Add ``matches`` to each record: the ``offset``, ``size`` and ``details`` of its occurrences."""
         return attach_matches(records, self.occurrences_in(records.select(id_col, "clean")), id_col, *details)
 
+    def _head(self, units: str, skip: int) -> Column:
+        """Two characters as an integer, which joins much faster. A collision only adds lengths to try."""
+        return F.xxhash64(*(F.col(name).cast("long") for name in self._within), slice_units(units, skip, 2))
+
 
 def attach_matches(records: DataFrame, found: DataFrame, id_col: str, *details: str) -> DataFrame:
     """Gather occurrences into an unordered array ``matches`` on their records; a record's length bounds it."""

@@ -10,14 +10,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lexmine.functions.tally import TALLY_SCHEMA, Tally
 from lexmine.functions.text import EDGE
 from lexmine.functions.units import slice_units, to_text
+from lexmine.operators.joins import Lookup
 from lexmine.operators.passages import around, positions
 from lexmine.operators.scores import neighbor_entropies
 from lexmine.session import materialize, unmeasured_arrow_batches
 from lexmine.settings import Settings
 
-# Bounds on the windows that one task sorts; the upper one is about a gigabyte of rows.
+# Sorting is fastest while a task's windows stay in the processor's cache. Once that would take too
+# many tasks they grow instead, and spill if they must.
 MIN_WINDOWS_PER_TASK = 40_000
-MAX_WINDOWS_PER_TASK = 16_000_000
+IDEAL_WINDOWS_PER_TASK = 600_000
+MAX_TASKS_PER_CORE = 16
+
+# The longest shard that is left to a single task.
+MAX_WHOLE_SHARD = 8_000_000
 
 
 def ngrams(passages: DataFrame, min_len: int, max_len: int) -> DataFrame:
@@ -58,12 +64,12 @@ def window_counts(passages: DataFrame, max_len: int) -> DataFrame:
     they are what an incremental job keeps in place of the text.
     """
     windows = _windows(passages, max_len, tag=F.lit(bytes(2)))
-    return windows.groupBy("shard_id", "window").agg(F.count("*").alias("weight"))
+    return _as_bytes(windows.groupBy("shard_id", "window").agg(F.count("*").alias("weight")))
 
 
 def cumulative_ngrams(counts: DataFrame, shard_ids: Sequence[int], settings: Settings) -> DataFrame:
     """Like ``frequent_ngrams``, from stored ``window_counts``; each of ``shard_ids`` includes all lower shards."""
-    windows = counts.repartitionByRange(_task_count(counts, counts.count()), "window")
+    windows = _sortable(counts).repartitionByRange(_task_count(counts, counts.count()), "window")
     return _statistics(windows, Tally(settings.max_len, settings.min_count, cumulative=shard_ids))
 
 
@@ -72,19 +78,28 @@ def _windows(passages: DataFrame, max_len: int, tag: Column) -> DataFrame:
     # The tag goes on both ends of the units, once per passage, which keeps the margins equal.
     rows = positions(passages.withColumn("units", F.concat(tag, "units", tag)))
     window = F.concat(slice_units("units", 0, 1), around(0, max_len + 1), around(-1, 1))
-    return rows.withColumn("window", window).drop("units", "at")
+    return _sortable(rows.withColumn("window", window).drop("units", "at"))
+
+
+def _sortable(windows: DataFrame) -> DataFrame:
+    """Label the bytes as strings. The order is the same, but Spark compares strings without copying them."""
+    return windows.withColumn("window", F.col("window").cast("string"))
+
+
+def _as_bytes(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("window", F.col("window").cast("binary"))
 
 
 def _partitioned_windows(passages: DataFrame, max_len: int) -> DataFrame:
     """Windows, partitioned so that a task holds a contiguous range of each of its shards' windows.
 
-    Shards that are small beside a task's share travel as text and become windows on arrival,
+    Shards that are small beside a core's share travel as text and become windows on arrival,
     so their windows are never shuffled. The windows of larger shards are range-partitioned.
     """
     lengths = passages.groupBy("shard_id").agg(F.sum("size").alias("length"))
     characters, shortest, longest = lengths.agg(F.sum("length"), F.min("length"), F.max("length")).fillna(0).first()
     tasks = _task_count(passages, characters)
-    limit = characters // tasks // 2
+    limit = min(characters // _cores(passages) // 2, MAX_WHOLE_SHARD)
     # Sorting on one binary column is much faster than on shard and text; the tag keeps shards apart.
     tag = F.unhex(F.lpad(F.hex(F.pmod("shard_id", F.lit(1 << 16))), 4, "0"))
 
@@ -100,18 +115,22 @@ def _partitioned_windows(passages: DataFrame, max_len: int) -> DataFrame:
         return whole(passages)
     if shortest > limit:
         return split(passages)
-    # Each of these holds over half a task's share, so there are at most two per task.
-    large = F.broadcast(lengths.where(F.col("length") > limit))
-    return whole(passages.join(large, "shard_id", "anti")).unionByName(split(passages.join(large, "shard_id", "semi")))
+    large = Lookup.of(lengths.where(F.col("length") > limit))
+    others = whole(large.join(passages, ["shard_id"], "anti"))
+    return others.unionByName(split(large.join(passages, ["shard_id"], "semi")))
 
 
 def _task_count(rows: DataFrame, windows: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, windows // MIN_WINDOWS_PER_TASK), math.ceil(windows / MAX_WINDOWS_PER_TASK))
+    waves = min(math.ceil(windows / IDEAL_WINDOWS_PER_TASK / _cores(rows)), MAX_TASKS_PER_CORE)
+    return max(1, min(waves * _cores(rows), windows // MIN_WINDOWS_PER_TASK))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def _statistics(windows: DataFrame, tally: Tally) -> DataFrame:
-    counted = windows.sortWithinPartitions("window").mapInArrow(tally, from_arrow_schema(TALLY_SCHEMA))
+    counted = _as_bytes(windows.sortWithinPartitions("window")).mapInArrow(tally, from_arrow_schema(TALLY_SCHEMA))
     with unmeasured_arrow_batches(windows.sparkSession):
         counted = materialize(counted.withColumn("gram", to_text("gram")))
     settled = counted.where(F.col("side").isNull()).drop("side", "neighbor")

@@ -4,6 +4,7 @@ import itertools
 import math
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def refine_lexicon(records: DataFrame, id_col: str, matcher: Matcher, min_uses:
         if dropped.isEmpty():
             return reduce(DataFrame.union, outcomes, counted.withColumn("dropped_round", F.lit(None).cast("int")))
         outcomes.append(dropped.withColumn("dropped_round", F.lit(step)))
-        live = Lookup(counted.where(F.col("uses") >= min_uses).drop("uses"), live.small)
+        live = live.derive(counted.where(F.col("uses") >= min_uses).drop("uses"))
 
 
 def word_probabilities(records: DataFrame, id_col: str, matcher: Matcher, iterations: int = 5) -> DataFrame:
@@ -53,7 +54,7 @@ def word_probabilities(records: DataFrame, id_col: str, matcher: Matcher, iterat
 
     for _ in range(iterations):
         whole = total(words, "mass") + sum(character_mass.values())
-        costs = Lookup(words.select("word", F.ln(whole / F.col("mass")).alias("cost")), matcher.lexicon.small)
+        costs = matcher.lexicon.derive(words.select("word", F.ln(whole / F.col("mass")).alias("cost")))
         character_costs = {character: math.log(whole / mass) for character, mass in character_mass.items()}
         matched = attach_matches(stretches, costs.join(found, ["word"]), "stretch", "word", "cost")
         shared = matched.withColumn("share", lattice.match_shares("clean", "matches", character_costs))
@@ -66,8 +67,8 @@ def word_probabilities(records: DataFrame, id_col: str, matcher: Matcher, iterat
         inside = dict(spelled.groupBy("character").agg(F.sum(F.col("mass") - 1)).collect())
         character_mass = {character: 1 + count - inside.get(character, 0) for character, count in occurrences.items()}
 
-    singles = [(character, float(mass)) for character, mass in character_mass.items()]
-    tokens = words.union(records.sparkSession.createDataFrame(singles, words.schema))
+    singles = pa.table({"word": list(character_mass), "mass": list(character_mass.values())})
+    tokens = words.union(records.sparkSession.createDataFrame(singles, "word string, mass double"))
     whole = total(words, "mass") + sum(character_mass.values())
     return tokens.select(F.col("word").alias("token"), (F.col("mass") / whole).alias("probability"))
 

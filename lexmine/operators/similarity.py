@@ -44,9 +44,9 @@ def similar_words(profiles: DataFrame, k: int = 5) -> DataFrame:
         previous, quality = quality, total(nearest.table, "cosine")
         if quality <= previous * (1 + _WORTHWHILE_GAIN):
             break
-        candidates = _within_two_steps(Lookup(nearest.table.select("id", "other"), nearest.small))
+        candidates = _within_two_steps(nearest.derive(nearest.table.select("id", "other")))
 
-    names = Lookup(vectors.table.select("id", "word"), vectors.small)
+    names = vectors.derive(vectors.table.select("id", "word"))
     named = names.renamed(id="other", word="other_word").join(names.join(best(nearest.table, k), ["id"]), ["other"])
     return named.select("word", "other_word", "position", "cosine")
 

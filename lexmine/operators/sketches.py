@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmine.functions.dates import week_of
+from lexmine.operators.joins import Lookup
 from lexmine.operators.matching import Matcher
 from lexmine.operators.ngrams import ngrams
 from lexmine.operators.passages import isolate
@@ -14,7 +15,7 @@ from lexmine.operators.scores import cohesion_scores, freedom
 # 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
 HLL_BITS = 14
 
-_FIRST_LEVEL_MERGES = 256
+_BUCKETS_PER_HEAVY_STRING = 6
 
 
 def distinct_ngram_growth(records: DataFrame, time_col: str, max_len: int) -> DataFrame:
@@ -39,21 +40,17 @@ def distinct_ngram_growth(records: DataFrame, time_col: str, max_len: int) -> Da
 def heavy_ngrams(records: DataFrame, max_len: int, one_in: int = 5000) -> DataFrame:
     """The strings that make up at least one in ``one_in`` of the ``total`` occurrences of their length.
 
-    Uses frequent-items sketches, which forget rare strings. None below half that share is
-    reported, and ``freq_estimate`` is off by less than a quarter of it.
+    A first pass counts into a fixed number of hash buckets. A heavy string needs a heavy bucket,
+    so the second pass counts only the strings in those few, and ``freq_estimate`` is in fact exact.
     """
-    # A sketch errs by at most 3.5 times its input over its slots, of which it fills three quarters.
-    tracked = F.lit(12 * one_in)
-    strings = ngrams(isolate(records.select("clean"), max_len), 2, max_len)
-    # Merging in two levels keeps any one task from receiving the sketches of all the others.
-    lanes = strings.withColumn("lane", F.spark_partition_id() % _FIRST_LEVEL_MERGES).groupBy("gram_len", "lane")
-    sketched = lanes.agg(F.count("*").alias("total"), F.call_function("approx_top_k_accumulate", "gram", tracked).alias("sketch"))
-    merged = sketched.groupBy("gram_len").agg(
-        F.sum("total").alias("total"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
-    )
-    leaders = merged.select("total", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))))
-    heavy = leaders.where(F.col("count") >= 0.75 * F.col("total") / one_in)
-    return heavy.select(F.col("item").alias("gram"), "total", F.col("count").alias("freq_estimate"))
+    buckets = _BUCKETS_PER_HEAVY_STRING * one_in
+    bucket = F.col("gram_len") * buckets + F.pmod(F.xxhash64("gram"), F.lit(buckets))
+    strings = ngrams(isolate(records.select("clean"), max_len), 2, max_len).withColumn("bucket", bucket)
+    # The number of buckets bounds this window.
+    loads = strings.groupBy("bucket").count().withColumn("total", F.sum("count").over(Window.partitionBy(F.floor(F.col("bucket") / buckets))))
+    heavy = F.col("count") * one_in >= F.col("total")
+    suspects = Lookup.of(loads.where(heavy).drop("count")).join(strings, ["bucket"])
+    return suspects.groupBy("gram", "total").count().where(heavy).withColumnRenamed("count", "freq_estimate")
 
 
 def score_quantiles(frequent: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:

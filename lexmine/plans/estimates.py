@@ -16,7 +16,7 @@ def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's most frequent strings of each length, in one pass that shuffles only sketches."""
+    """The feed's most frequent strings of each length, found without counting the rare ones."""
     return sketches.heavy_ngrams(cleaned_adverts(spark, data_dir), DEFAULT.max_len)
 
 
