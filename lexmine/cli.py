@@ -9,7 +9,19 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmine.operators.lexicon import top_words
-from lexmine.plans import curation, estimates, files, lexicons, models, saved_runs, segmenting, stages, tuning, upkeep, usage
+from lexmine.plans import (
+    curation,
+    estimates,
+    files,
+    lexicons,
+    models,
+    saved_runs,
+    segmenting,
+    stages,
+    tuning,
+    upkeep,
+    usage,
+)
 from lexmine.session import build_session
 from lexmine.settings import DEFAULT, PREVIEW, Settings
 from lexmine.sources.folders import Folder
@@ -75,7 +87,9 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lexmine", description="Find the words in text that is written without spaces.")
+    parser = argparse.ArgumentParser(
+        prog="lexmine", description="Find the words in text that is written without spaces."
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable, summary: str, preset: Settings | None = None) -> argparse.ArgumentParser:
@@ -85,7 +99,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--whole", action="store_true", help="judge all input as one text, not shard by shard")
             for field in fields(Settings):
                 flag = "--" + field.name.replace("_", "-")
-                sub.add_argument(flag, type=field.type, default=getattr(preset, field.name), help="default: %(default)s")
+                sub.add_argument(
+                    flag, type=field.type, default=getattr(preset, field.name), help="default: %(default)s"
+                )
         return sub
 
     discover = command("discover", _discover, "write the ranked lexicon of text files as (count,word) lines", DEFAULT)

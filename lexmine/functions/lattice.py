@@ -70,7 +70,9 @@ def uncovered_runs(text: Column | str, matches: Column | str) -> Column:
     return F.arrow_udf(find, "array<string>")(text, matches)
 
 
-def cheapest_cut(text: Column | str, matches: Column | str, character_costs: Mapping[str, float], default: float) -> Column:
+def cheapest_cut(
+    text: Column | str, matches: Column | str, character_costs: Mapping[str, float], default: float
+) -> Column:
     """The ``tokens`` and total ``cost`` of the cheapest cut. Each match also has a ``cost``."""
 
     def search(texts: pa.Array, matches: pa.Array) -> pa.Array:

@@ -20,7 +20,11 @@ _FEATURES_PER_WORD = 8
 
 def with_words(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
     """Replace ``clean`` by all the ``words`` that occur in it."""
-    return matcher.with_matches(records, id_col, "word").withColumn("words", F.col("matches.word")).drop("clean", "matches")
+    return (
+        matcher.with_matches(records, id_col, "word")
+        .withColumn("words", F.col("matches.word"))
+        .drop("clean", "matches")
+    )
 
 
 @dataclass(frozen=True)

@@ -40,8 +40,12 @@ class Segmenter:
     @classmethod
     def fit(cls, sentences: DataFrame, id_col: str, unmarked: DataFrame) -> Segmenter:
         """Learn from the result of ``marked_text`` and from records of unmarked ``clean`` text."""
-        ends = sentences.select(id_col, F.inline(lattice.token_ranges("pieces"))).select(id_col, "offset", F.lit(1).alias("label"))
-        gaps = materialize(_gaps(sentences, id_col).join(ends.hint("merge"), [id_col, "offset"], "left").fillna({"label": 0}))
+        ends = sentences.select(id_col, F.inline(lattice.token_ranges("pieces"))).select(
+            id_col, "offset", F.lit(1).alias("label")
+        )
+        gaps = materialize(
+            _gaps(sentences, id_col).join(ends.hint("merge"), [id_col, "offset"], "left").fillna({"label": 0})
+        )
         evidence = Lookup.of(_evidence(gaps, unmarked))
 
         examples = _join_contexts(gaps, evidence, "evidence")
@@ -65,23 +69,31 @@ class Segmenter:
         scored = _join_contexts(_gaps(records, id_col), self.scores, "score")
         joined = scored.where(self.bias + sum(F.zeroifnull(name) for name in CONTEXTS) <= 0)
         bridged = attach_matches(records, joined.withColumns({"offset": F.col("offset") - 1, "size": F.lit(2)}), id_col)
-        return bridged.withColumn("segmented", F.array_join(lattice.stretches("clean", "matches"), " ")).drop("clean", "matches")
+        return (
+            bridged.withColumn("segmented", F.array_join(lattice.stretches("clean", "matches"), " "))
+            .drop("clean", "matches")
+        )
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         self.scores.table.write.parquet(f"{path}/scores")
-        self.scores.table.sparkSession.range(1, numPartitions=1).select(F.lit(self.bias).alias("bias")).write.parquet(f"{path}/bias")
+        one_row = self.scores.table.sparkSession.range(1, numPartitions=1)
+        one_row.select(F.lit(self.bias).alias("bias")).write.parquet(f"{path}/bias")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Segmenter:
         """Read what ``save`` wrote."""
-        return cls(Lookup.of_stored(spark.read.parquet(f"{path}/scores")), spark.read.parquet(f"{path}/bias").first().bias)
+        return cls(
+            Lookup.of_stored(spark.read.parquet(f"{path}/scores")), spark.read.parquet(f"{path}/bias").first().bias
+        )
 
 
 def _gaps(records: DataFrame, id_col: str) -> DataFrame:
     """One row per gap, with the ``offset`` of the character after it and the hashed text of each context."""
     places = positions(isolate(records.select(id_col, "clean"), 2)).where(F.col("offset") > 0)
-    return places.select(id_col, "offset", *(F.xxhash64(around(*extent)).alias(name) for name, extent in CONTEXTS.items()))
+    return places.select(
+        id_col, "offset", *(F.xxhash64(around(*extent)).alias(name) for name, extent in CONTEXTS.items())
+    )
 
 
 def _evidence(gaps: DataFrame, unmarked: DataFrame) -> DataFrame:
@@ -89,7 +101,9 @@ def _evidence(gaps: DataFrame, unmarked: DataFrame) -> DataFrame:
     marked = gaps.unpivot("label", list(CONTEXTS), "context", "key").groupBy("context", "key")
     marked = marked.agg(F.sum("label").alias("cuts"), F.sum(1 - F.col("label")).alias("joins"))
     passages = isolate(unmarked.select(F.lit(0).cast("long").alias("shard_id"), "clean"), _UNMARKED.max_len)
-    statistics = frequent_ngrams(materialize(passages), _UNMARKED, distinct_edges=True).withColumn("key", F.xxhash64(to_units("gram")))
+    statistics = frequent_ngrams(materialize(passages), _UNMARKED, distinct_edges=True).withColumn(
+        "key", F.xxhash64(to_units("gram"))
+    )
     lengths = F.create_map(*(F.lit(part) for name, (_, length) in CONTEXTS.items() for part in (name, length)))
     statistics = statistics.select("*", F.explode(lengths).alias("context", "length")).where("length = length(gram)")
     both = marked.join(statistics, ["context", "key"], "full")
@@ -107,4 +121,11 @@ def _join_contexts(gaps: DataFrame, table: Lookup, value: str) -> DataFrame:
 def _features(evidence: Column, own_cuts: Column | int = 0, own_joins: Column | int = 0) -> list[Column]:
     """The features of one context, all 0 if nothing is known about it."""
     freq, left, right, cuts, joins = (F.zeroifnull(evidence[name]) for name in _EVIDENCE)
-    return [F.signum(freq), F.log1p(freq), left, right, F.log1p(2 * (cuts - own_cuts)), F.log1p(2 * (joins - own_joins))]
+    return [
+        F.signum(freq),
+        F.log1p(freq),
+        left,
+        right,
+        F.log1p(2 * (cuts - own_cuts)),
+        F.log1p(2 * (joins - own_joins)),
+    ]

@@ -28,7 +28,9 @@ def word_topics(records: DataFrame, id_col: str, matcher: Matcher, topics: int =
     """
     matched = matcher.with_matches(records, id_col, "word")
     tokens = F.filter(lattice.longest_match_tokens("clean", "matches"), lambda token: F.length(token) > 1)
-    bags = materialize(matched.select(F.array_distinct(tokens).alias("tokens"), F.array_distinct("matches.word").alias("words")))
+    bags = materialize(
+        matched.select(F.array_distinct(tokens).alias("tokens"), F.array_distinct("matches.word").alias("words"))
+    )
 
     mixes = _with_topic_mix(bags, topics, iterations).select(F.explode("words").alias("word"), "mix")
     sums = mixes.groupBy("word").agg(
@@ -36,7 +38,9 @@ def word_topics(records: DataFrame, id_col: str, matcher: Matcher, topics: int =
     )
     weight = F.array_max("sums")
     topic = F.array_position("sums", weight).cast("int")
-    placed = materialize(sums.select(topic.alias("topic"), "word", weight.alias("weight"), (weight / F.col("records")).alias("share")))
+    placed = materialize(
+        sums.select(topic.alias("topic"), "word", weight.alias("weight"), (weight / F.col("records")).alias("share"))
+    )
     return with_position(placed, [(F.col("weight") * F.col("share")).desc(), "word"], within=["topic"])
 
 
@@ -49,8 +53,17 @@ def _with_topic_mix(bags: DataFrame, topics: int, iterations: int) -> DataFrame:
     if not vocabulary:
         return bags.withColumn("mix", even)
 
-    counted = materialize(CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(bags).drop("tokens"))
+    counted = materialize(
+        CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(bags).drop("tokens")
+    )
     step_share = min(1.0, _RECORDS_PER_STEP / records)
-    lda = LDA(k=topics, maxIter=iterations, subsamplingRate=step_share, learningOffset=1.0, optimizeDocConcentration=False, seed=0)
+    lda = LDA(
+        k=topics,
+        maxIter=iterations,
+        subsamplingRate=step_share,
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+        seed=0,
+    )
     mixed = lda.fit(counted).transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
     return materialize(mixed.select("words", F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even).alias("mix")))

@@ -33,12 +33,16 @@ def word_vectors(tokenized: DataFrame, lexicon: Lookup, size: int = 32) -> DataF
     probes = Lookup.of(_weighted_sums(guesses.join(matrix, ["context"]), "word", size))
     directions = Lookup.of(_weighted_sums(probes.join(matrix, ["word"]), "context", size))
     projected = _weighted_sums(directions.join(matrix, ["context"]), "word", size)
-    learned = materialize(projected.withColumn("vector", _unit_product("vector", _orthonormaliser(directions.table, size))))
+    learned = materialize(
+        projected.withColumn("vector", _unit_product("vector", _orthonormaliser(directions.table, size)))
+    )
 
     donors = containments(lexicon).join(learned.withColumnRenamed("word", "container"), "container")
     borrowed = donors.groupBy("word").agg(F.max_by("vector", F.struct("container_freq", "container")).alias("borrowed"))
     vectors = lexicon.table.join(learned, "word", "left").join(borrowed, "word", "left")
-    return vectors.select("word", "freq", F.coalesce("vector", "borrowed", F.array_repeat(F.lit(0.0), size)).alias("vector"))
+    return vectors.select(
+        "word", "freq", F.coalesce("vector", "borrowed", F.array_repeat(F.lit(0.0), size)).alias("vector")
+    )
 
 
 def _context_matrix(tokenized: DataFrame) -> DataFrame:
@@ -47,7 +51,9 @@ def _context_matrix(tokenized: DataFrame) -> DataFrame:
     contexts = F.array(*(F.xxhash64(F.lit(side), F.get("tokens", F.col("place") + side)) for side in (-1, 1)))
     counts = materialize(places.select("word", F.explode(contexts).alias("context")).groupBy("word", "context").count())
     totals = Lookup.of(counts.groupBy("word").agg(F.sum("count").alias("total")))
-    return totals.join(counts, ["word"]).select("word", "context", F.sqrt(F.col("count") / F.col("total")).alias("weight"))
+    return totals.join(counts, ["word"]).select(
+        "word", "context", F.sqrt(F.col("count") / F.col("total")).alias("weight")
+    )
 
 
 def _weighted_sums(rows: DataFrame, key: str, size: int) -> DataFrame:

@@ -12,7 +12,9 @@ from lexmine.operators.lexicon import commonest
 
 def known_classes(dictionary: DataFrame) -> DataFrame:
     """The ``known_class`` of each ``word`` on whose class the dictionary's entries agree."""
-    classes = dictionary.groupBy("word").agg(F.min("word_class").alias("known_class"), F.max("word_class").alias("last"))
+    classes = dictionary.groupBy("word").agg(
+        F.min("word_class").alias("known_class"), F.max("word_class").alias("last")
+    )
     return classes.where("known_class = last").drop("last")
 
 
@@ -39,4 +41,6 @@ def predict_classes(features: DataFrame, centroids: DataFrame) -> DataFrame:
     broadest = model.table.groupBy("known_class").count().agg(commonest("known_class", "count")).first()[0]
     cosine = F.round(F.zeroifnull(F.sum(F.col("weight") * F.col("class_weight"))), 9)
     cosines = model.join(features, ["feature"], "left").groupBy("word", "known_class").agg(cosine.alias("cosine"))
-    return cosines.groupBy("word").agg(F.ifnull(commonest("known_class", "cosine"), F.lit(broadest)).alias("predicted_class"))
+    return cosines.groupBy("word").agg(
+        F.ifnull(commonest("known_class", "cosine"), F.lit(broadest)).alias("predicted_class")
+    )

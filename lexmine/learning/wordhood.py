@@ -41,7 +41,9 @@ def fit_thresholds(
 
 def fit_word_classifier(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression to scored and labelled strings. Unless both labels occur, the model is empty."""
-    training = in_stable_order(_with_features(examples).select("gram", "features", F.col("label").cast("double")), "gram")
+    training = in_stable_order(
+        _with_features(examples).select("gram", "features", F.col("label").cast("double")), "gram"
+    )
     if training.select("label").distinct().count() < 2:
         return PipelineModel([])
     return PipelineModel([GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(training)])

@@ -24,10 +24,13 @@ def _summed_counts(counts: DataFrame) -> DataFrame:
 
 # A withdrawn advert stays with an empty text, so that an older change cannot bring it back.
 TABLES = {
-    "bodies": Table("ad_id long, version struct<changed_at: timestamp_ntz, change_id: long>, clean string", _newest_bodies),
+    "bodies": Table(
+        "ad_id long, version struct<changed_at: timestamp_ntz, change_id: long>, clean string", _newest_bodies
+    ),
     "counts": Table("gram string, freq long", _summed_counts),
     "quarantine": Table(
-        "change_id long, ad_id long, change_kind string, changed_at timestamp_ntz, body string", lambda rows: rows.distinct()
+        "change_id long, ad_id long, change_kind string, changed_at timestamp_ntz, body string",
+        lambda changes: changes.distinct(),
     ),
 }
 
@@ -75,7 +78,9 @@ class LiveCounts:
 def _effective_edits(changes: DataFrame, state: State) -> DataFrame:
     """The changes that are newer than what is stored, each with the ``old_clean`` text that it replaces."""
     text = clean(F.when(F.col("change_kind") == "upsert", F.col("body")))
-    latest = _newest_bodies(changes.select("ad_id", F.struct("changed_at", "change_id").alias("version"), text.alias("clean")))
+    latest = _newest_bodies(
+        changes.select("ad_id", F.struct("changed_at", "change_id").alias("version"), text.alias("clean"))
+    )
     touched = Lookup.of(changes.select("ad_id").distinct()).join(state.increments("bodies"), ["ad_id"], "semi")
     compared = latest.join(_newest_bodies(touched).toDF("ad_id", "old_version", "old_clean"), "ad_id", "left")
     return compared.where("old_version IS NULL OR version > old_version").fillna({"old_clean": ""})

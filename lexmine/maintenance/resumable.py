@@ -28,7 +28,9 @@ class ResumableDiscovery:
     input are the same.
     """
 
-    def __init__(self, docs: DataFrame, text_col: str, order_by: Order, path: str, settings: Settings = DEFAULT) -> None:
+    def __init__(
+        self, docs: DataFrame, text_col: str, order_by: Order, path: str, settings: Settings = DEFAULT
+    ) -> None:
         self.store = Store(docs.sparkSession, path, TABLES)
         self._settings = settings
         located = assign_shards(docs, text_col, order_by, settings.shard_bytes)

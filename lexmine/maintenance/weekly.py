@@ -46,7 +46,9 @@ class WeeklyLexicon:
             located = locate(fresh.withColumn("shard_id", F.unix_date("week")), text_col, order_by)
             words = judge(stitch(located, self._settings.max_len), self._settings)
             week = F.date_from_unix_date(F.col("shard_id").cast("int"))
-            state.add("lexicon", _merge_weeks(words.withColumns({"weeks": F.lit(1), "first_week": week, "last_week": week})))
+            state.add(
+                "lexicon", _merge_weeks(words.withColumns({"weeks": F.lit(1), "first_week": week, "last_week": week}))
+            )
 
     def lexicon(self) -> DataFrame:
         """Each ``word`` with its ``freq``, the ``weeks`` that accepted it, and the first and last of their Mondays."""

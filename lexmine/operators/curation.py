@@ -15,9 +15,15 @@ from lexmine.operators.relatives import containments
 
 def new_words(passages: DataFrame, id_col: str, words: DataFrame, dictionary: DataFrame, max_len: int) -> DataFrame:
     """The words that equal no cleaned dictionary entry, with the lowest id where one starts and their ``script``."""
-    unlisted = words.select("word", "freq").join(dictionary.select(clean("word").alias("word")).distinct(), "word", "anti")
+    unlisted = words.select("word", "freq").join(
+        dictionary.select(clean("word").alias("word")).distinct(), "word", "anti"
+    )
     found = Matcher(unlisted, max_len).occurrences(passages)
-    return found.groupBy("word", "freq").agg(F.min(id_col).alias(f"first_{id_col}")).withColumn("script", script("word"))
+    return (
+        found.groupBy("word", "freq")
+        .agg(F.min(id_col).alias(f"first_{id_col}"))
+        .withColumn("script", script("word"))
+    )
 
 
 def domain_terms(passages: DataFrame, matcher: Matcher, background: DataFrame) -> DataFrame:
@@ -37,7 +43,9 @@ def boundary_artifacts(docs: DataFrame, text_col: str, matcher: Matcher) -> Data
     in_phrases = matcher.occurrences_in(docs.select(F.explode(phrases(text_col)).alias("clean")))
     in_records = matcher.occurrences_in(docs.select(clean(text_col).alias("clean")))
     counted = _with_count(_with_count(matcher.lexicon.table, in_phrases, "intact"), in_records, "in_records")
-    return counted.selectExpr("word", "freq", "intact", "in_records - intact AS across_deleted", "freq - in_records AS across_rows")
+    return counted.selectExpr(
+        "word", "freq", "intact", "in_records - intact AS across_deleted", "freq - in_records AS across_rows"
+    )
 
 
 def seller_spread(passages: DataFrame, matcher: Matcher) -> DataFrame:
@@ -58,12 +66,18 @@ def seller_spread(passages: DataFrame, matcher: Matcher) -> DataFrame:
 
 
 def nested_words(passages: DataFrame, matcher: Matcher) -> DataFrame:
-    """Each word's ``containers`` and ``top_container`` among longer words, and ``free_freq``, its count outside them."""
-    found = matcher.occurrences(passages).select("shard_id", "word", "start", (F.col("start") + F.col("size")).alias("end"))
+    """Each word's longer ``containers``, the ``top_container``, and ``free_freq``, its count outside them."""
+    found = matcher.occurrences(passages).select(
+        "shard_id", "word", "start", (F.col("start") + F.col("size")).alias("end")
+    )
     # An occurrence is judged on the page where it starts, and shown to every page that it reaches.
     own_page = F.shiftright("start", PAGE_BITS)
     paged = found.withColumn("page", F.explode(F.sequence(own_page, F.shiftright(F.col("end") - 1, PAGE_BITS))))
-    earlier = Window.partitionBy("shard_id", "page").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("shard_id", "page")
+        .orderBy("start", F.desc("end"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     reached = paged.withColumn("reached", F.zeroifnull(F.max("end").over(earlier)))
     free = reached.where((F.col("page") == own_page) & (F.col("end") > F.col("reached")))
 
@@ -89,7 +103,11 @@ def particle_edge_words(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     characters = lexicon.table.select("*", F.posexplode(F.split("word", "")).alias("place", "character"))
     content = F.when(F.col("particle").isNull(), F.col("place"))
     core = F.substring("word", F.min(content) + 1, F.max(content) - F.min(content) + 1)
-    cores = particles.join(characters, ["character"], "left").groupBy("word", "freq").agg(F.ifnull(core, F.lit("")).alias("core"))
+    cores = (
+        particles.join(characters, ["character"], "left")
+        .groupBy("word", "freq")
+        .agg(F.ifnull(core, F.lit("")).alias("core"))
+    )
     edged = lexicon.renamed(word="core", freq="core_freq").join(cores.where("core != word"), ["core"], "left")
     return with_listed(edged, dictionary).select("word", "freq", "core", "core_freq", "listed")
 

@@ -43,7 +43,10 @@ def shard_loss_report(docs: DataFrame, text_col: str, order_by: Order, settings:
     counts = (
         judge(stitch(twice, settings.max_len), settings)
         .groupBy("word")
-        .agg(F.sum(F.when(~whole, F.col("freq"))).alias("sharded_freq"), F.sum(F.when(whole, F.col("freq"))).alias("global_freq"))
+        .agg(
+            F.sum(F.when(~whole, F.col("freq"))).alias("sharded_freq"),
+            F.sum(F.when(whole, F.col("freq"))).alias("global_freq"),
+        )
     )
     status = (
         F.when(F.isnull("sharded_freq"), "lost")
@@ -57,7 +60,7 @@ def shard_loss_report(docs: DataFrame, text_col: str, order_by: Order, settings:
 def shard_size_sweep(
     docs: DataFrame, text_col: str, order_by: Order, sizes: Sequence[int], settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Discover at several ``shard_bytes``; report ``shards``, ``words``, ``total_freq`` and the words found ``only_here``."""
+    """Per ``shard_bytes``: its ``shards``, ``words`` and ``total_freq``, and the words found ``only_here``."""
     choices = F.posexplode(F.lit(list(sizes)).cast("array<long>")).alias("choice", "shard_bytes")
     number = shard_number(F.col("byte_offset"), F.col("corpus_bytes"), F.col("shard_bytes"))
     # All sizes are judged in one pass, with their shard ids interleaved.
@@ -139,13 +142,18 @@ def missed_word_diagnosis(passages: DataFrame, dictionary: DataFrame, settings:
         .otherwise("found")
     )
     entries = dictionary.select("word").dropna().distinct().join(counts, "word", "left").join(scores, "word", "left")
-    return entries.select("word", verdict.alias("verdict"), F.when(is_clean("word") & sized, F.zeroifnull("freq")).alias("freq"))
+    return entries.select(
+        "word", verdict.alias("verdict"), F.when(is_clean("word") & sized, F.zeroifnull("freq")).alias("freq")
+    )
 
 
 def spaced_text_recovery(
     docs: DataFrame, text_col: str, order_by: Order, group_col: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Test discovery on text that has spaces: per group, the words ``found`` without them, the ``true_words`` and the ``hits``."""
+    """Test discovery on text that has spaces, by deleting them.
+
+    Returns per group the number of words ``found``, of ``true_words`` and of ``hits``, which are both.
+    """
     sharded, groups = shard_by_group(docs, group_col)
     found = judge(stitch(locate(sharded, text_col, order_by), settings.max_len), settings)
 

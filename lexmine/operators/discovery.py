@@ -78,7 +78,9 @@ def discover_words_folded(docs: DataFrame, text_col: str, order_by: Order, setti
     matcher = Matcher(judge(folded, settings).select("word"), settings.max_len)
 
     places = positions(folded).withColumn("written", slice_units("written", F.col("at"), settings.max_len))
-    spellings = matcher.occurrences_at(places).groupBy("word", slice_units("written", 0, F.col("size")).alias("spelling"))
+    spellings = matcher.occurrences_at(places).groupBy(
+        "word", slice_units("written", 0, F.col("size")).alias("spelling")
+    )
     return (
         spellings.agg(F.count("*").alias("uses"))
         .groupBy("word")
@@ -90,7 +92,9 @@ def discover_words_folded(docs: DataFrame, text_col: str, order_by: Order, setti
     )
 
 
-def discover_words_recounted(docs: DataFrame, text_col: str, order_by: Order, settings: Settings = DEFAULT) -> DataFrame:
+def discover_words_recounted(
+    docs: DataFrame, text_col: str, order_by: Order, settings: Settings = DEFAULT
+) -> DataFrame:
     """Discover shard by shard, then count every accepted word in all shards, also those that rejected it.
 
     Returns ``word``, the full ``freq``, ``accepted_freq``, ``accepted_shards`` and ``present_shards``.

@@ -84,5 +84,7 @@ def _bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
         return overhead + sum(_bytes(value[field.name], field.dataType) for field in kind)
     if isinstance(kind, T.ArrayType):
-        return F.coalesce(F.aggregate(value, overhead, lambda sum_, item: sum_ + _bytes(item, kind.elementType)), overhead)
+        return F.coalesce(
+            F.aggregate(value, overhead, lambda sum_, item: sum_ + _bytes(item, kind.elementType)), overhead
+        )
     return overhead

@@ -49,7 +49,10 @@ def stitch(located: DataFrame, margin: int, keep: Sequence[str] = ()) -> DataFra
 
     page_units = F.aggregate("parts.units", F.lit(b""), lambda joined, units: F.concat(joined, units))
     pages = pages.withColumns(
-        {"page_units": pad_units(page_units, margin), "origin": F.greatest(F.col("parts")[0]["start"], page_start - margin)}
+        {
+            "page_units": pad_units(page_units, margin),
+            "origin": F.greatest(F.col("parts")[0]["start"], page_start - margin),
+        }
     )
     first, size = F.greatest(start, page_start), F.least(end, page_end) - F.greatest(start, page_start)
     passages = (
@@ -72,14 +75,18 @@ def isolate(records: DataFrame, margin: int) -> DataFrame:
     padded = records.withColumn("units", pad_units(to_units("clean"), margin)).drop("clean")
     length = unit_count("units") - 2 * margin
     offsets = F.when(length > 0, F.sequence(F.lit(0), length - 1, F.lit(PAGE)))
-    pieces = padded.withColumn("offset", F.explode(offsets)).withColumn("size", F.least(length - F.col("offset"), F.lit(PAGE)))
+    pieces = padded.withColumn("offset", F.explode(offsets)).withColumn(
+        "size", F.least(length - F.col("offset"), F.lit(PAGE))
+    )
     return pieces.withColumn("units", slice_units("units", F.col("offset"), F.col("size") + 2 * margin))
 
 
 def rewrap(located: DataFrame) -> DataFrame:
-    """Join wrapped lines into stored records of about a page, ``page_id`` and ``clean``, so that few words are broken."""
+    """Join wrapped lines into records of about a page, ``page_id`` and ``clean``, which break far fewer words."""
     pages = located.where(F.col("clean") != "").groupBy("shard_id", F.shiftright("start", PAGE_BITS))
-    joined = pages.agg(F.array_join(F.sort_array(F.collect_list(F.struct("start", "clean")))["clean"], "").alias("clean"))
+    joined = pages.agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("start", "clean")))["clean"], "").alias("clean")
+    )
     return materialize(joined.select(F.monotonically_increasing_id().alias("page_id"), "clean"))
 
 
@@ -125,6 +132,6 @@ def stitch_records(located: DataFrame, id_col: str, max_len: int) -> DataFrame:
 
 
 def context_windows(passages: DataFrame, max_len: int) -> DataFrame:
-    """One row per character of stitched passages: ``pos`` from 1, ``left_ch``, and ``max_len + 1`` characters of ``ctx``."""
+    """For each character of stitched passages: ``pos`` from 1, ``left_ch`` and a ``ctx`` of ``max_len + 1``."""
     context = {"pos": F.col("start") + 1, "left_ch": to_text(around(-1, 1)), "ctx": to_text(around(0, max_len + 1))}
     return positions(passages).withColumns(context).drop("start", "offset", "units", "at")

@@ -60,7 +60,9 @@ def word_probabilities(records: DataFrame, id_col: str, matcher: Matcher, iterat
         shared = matched.withColumn("share", lattice.match_shares("clean", "matches", character_costs))
         expected = shared.select(F.inline(F.arrays_zip("matches", "share")), "copies")
         expected = expected.select("matches.word", (F.col("share") * F.col("copies")).alias("mass"))
-        words = materialize(expected.union(words.withColumn("mass", F.lit(1.0))).groupBy("word").agg(F.sum("mass").alias("mass")))
+        words = materialize(
+            expected.union(words.withColumn("mass", F.lit(1.0))).groupBy("word").agg(F.sum("mass").alias("mass"))
+        )
 
         # A character stands alone wherever it is not part of a word.
         spelled = words.select(F.explode(F.split("word", "")).alias("character"), "mass")
@@ -88,12 +90,19 @@ def compound_phrases(
         adjacent = adjacent.withColumn("right_token", F.get("tokens", F.col("offset") + 1)).drop("tokens")
         counts = Lookup.of(adjacent.groupBy("left_token").agg(F.count("*").alias("left_count")))
 
-        pairs = adjacent.dropna().groupBy(pair).agg(F.count("*").alias("freq")).where(F.col("freq") >= settings.min_count)
+        pairs = (
+            adjacent.dropna()
+            .groupBy(pair)
+            .agg(F.count("*").alias("freq"))
+            .where(F.col("freq") >= settings.min_count)
+        )
         pairs = counts.join(pairs, ["left_token"])
         pairs = counts.renamed(left_token="right_token", left_count="right_count").join(pairs, ["right_token"])
         by_chance = F.col("left_count").cast("double") * F.col("right_count")
         cohesion = F.col("freq") * float(total(counts.table, "left_count")) / by_chance
-        compounds = Lookup.of(pairs.where(cohesion >= settings.min_cohesion).select(*pair, "freq", cohesion.alias("cohesion")))
+        compounds = Lookup.of(
+            pairs.where(cohesion >= settings.min_cohesion).select(*pair, "freq", cohesion.alias("cohesion"))
+        )
         found.append(compounds.table.select(F.lit(step).alias("round_no"), "*"))
 
         fusible = attach_matches(tokenized, compounds.join(adjacent, pair, "semi").withColumn("size", F.lit(2)), id_col)
@@ -110,6 +119,8 @@ def _distinct_stretches(records: DataFrame, id_col: str, matcher: Matcher) -> tu
     matched = matcher.with_matches(records, id_col)
     pieces = matched.select(F.explode(lattice.stretches("clean", "matches")).alias("clean"))
     counted = pieces.where(F.length("clean") > 1).groupBy("clean").count()
-    stretches = materialize(counted.select(F.monotonically_increasing_id().alias("stretch"), "clean", F.col("count").alias("copies")))
+    stretches = materialize(
+        counted.select(F.monotonically_increasing_id().alias("stretch"), "clean", F.col("count").alias("copies"))
+    )
     found = matcher.occurrences_in(spread(stretches.drop("copies"), "stretch"))
     return stretches, materialize(found.select("stretch", "offset", "size", "word"))

@@ -50,11 +50,15 @@ def spelling_variants(words: DataFrame, min_len: int = 3) -> DataFrame:
 
     def edits(removed: int, inserted: str):
         places = F.sequence(F.lit(0), F.length("word") - removed)
-        return F.transform(places, lambda at: F.concat(F.left("word", at), F.lit(inserted), F.substr("word", at + removed + 1)))
+        return F.transform(
+            places, lambda at: F.concat(F.left("word", at), F.lit(inserted), F.substr("word", at + removed + 1))
+        )
 
     masked = edits(1, _WILDCARD)
     filed = words.withColumn("pattern", F.explode(F.array_append(masked, F.col("word"))))
-    best = filed.groupBy("pattern").agg(commonest("word", "freq").alias("standard"), F.max("freq").alias("standard_freq"))
+    best = filed.groupBy("pattern").agg(
+        commonest("word", "freq").alias("standard"), F.max("freq").alias("standard_freq")
+    )
     sought = words.withColumn("pattern", F.explode(F.concat(masked, edits(0, _WILDCARD), edits(1, ""))))
     better = Lookup.of(best).join(sought, ["pattern"]).where("standard_freq > freq")
     return better.groupBy("word", "freq").agg(

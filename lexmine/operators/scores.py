@@ -29,7 +29,11 @@ def cohesion_scores(frequent: DataFrame, wanted: DataFrame | None = None) -> Dat
     wanted = (frequent if wanted is None else wanted).where(F.length("gram") > 1)
     counts = Lookup.of_stored(frequent.select("shard_id", "gram", "freq"))
     splits = wanted.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("gram") - 1)))
-    parts = {"head": F.left("gram", "cut"), "tail": F.substr("gram", F.col("cut") + 1), "empty": F.left("gram", F.lit(0))}
+    parts = {
+        "head": F.left("gram", "cut"),
+        "tail": F.substr("gram", F.col("cut") + 1),
+        "empty": F.left("gram", F.lit(0)),
+    }
     for name, part in parts.items():
         splits = counts.renamed(gram=name, freq=f"{name}_freq").join(splits.withColumn(name, part), ["shard_id", name])
     observed = F.col("freq").cast("double") * F.col("empty_freq")
@@ -61,7 +65,9 @@ def neighbor_profiles(passages: DataFrame, words: DataFrame, max_len: int) -> Da
     A feature is a number below ``PROFILE_FEATURES`` that stands for a side and a neighbour.
     """
     one_text = {"shard_id": F.lit(0)}
-    counts = neighbor_counts(passages.withColumns(one_text), words.withColumns({**one_text, "gram": F.col("word")}), max_len)
+    counts = neighbor_counts(
+        passages.withColumns(one_text), words.withColumns({**one_text, "gram": F.col("word")}), max_len
+    )
     feature = 2 * F.ascii("neighbor") + (F.col("side") == "R").cast("int")
     return counts.select(F.col("gram").alias("word"), feature.alias("feature"), "cnt")
 

@@ -22,7 +22,9 @@ def tokenize(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
 def word_sequences(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
     """Replace ``clean`` by ``words``, its tokens without the single characters. The result is stored."""
     tokenized = tokenize(records, id_col, matcher)
-    return materialize(tokenized.withColumn("words", F.filter("tokens", lambda token: F.length(token) > 1)).drop("tokens"))
+    return materialize(
+        tokenized.withColumn("words", F.filter("tokens", lambda token: F.length(token) > 1)).drop("tokens")
+    )
 
 
 def segment_longest_match(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
@@ -53,7 +55,10 @@ def segment_best_path(records: DataFrame, id_col: str, dictionary: DataFrame, ma
 def lexicon_coverage(
     records: DataFrame, id_col: str, group_col: str, dictionary: DataFrame, words: DataFrame, max_len: int
 ) -> DataFrame:
-    """Per group: its ``chars``, those in dictionary words (``covered_before``) and those in any word (``covered_after``)."""
+    """How many of each group's ``chars`` lie inside a word.
+
+    ``covered_before`` counts with the dictionary alone, ``covered_after`` with ``words`` added.
+    """
     entries = usable_words(dictionary, max_len).withColumn("listed", F.lit(True))
     both = entries.union(words.select("word", F.lit(False))).groupBy("word").agg(F.bool_or("listed").alias("listed"))
 
@@ -83,7 +88,10 @@ def marked_text(sentences: DataFrame) -> DataFrame:
 
 
 def segmentation_score(sentences: DataFrame, id_col: str, group_col: str, matcher: Matcher) -> DataFrame:
-    """Per group, compare longest-match tokens with hand-cut ``pieces``: ``marked``, ``predicted``, ``correct`` and ``f1``."""
+    """Compare longest-match tokens with hand-cut ``pieces``.
+
+    Returns per group the ``marked`` pieces, the ``predicted`` tokens, the ``correct`` ones and ``f1``.
+    """
     tokenized = tokenize(marked_text(sentences), id_col, matcher)
     agreeing = F.array_intersect(lattice.token_ranges("pieces"), lattice.token_ranges("tokens"))
     counts = {"marked": F.size("pieces"), "predicted": F.size("tokens"), "correct": F.size(agreeing)}

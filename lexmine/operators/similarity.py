@@ -32,12 +32,17 @@ def similar_words(profiles: DataFrame, k: int = 5) -> DataFrame:
         pairs = spread(candidates.select("id", "other").where("id != other"), "id").distinct()
         own = vectors.join(pairs, ["id"]).select("id", "other", F.inline(F.slice("entries", 1, features)))
         products = cells.join(own.select("id", "other", "weight", _cell("other")), ["cell"], "left")
-        cosines = products.groupBy("id", "other").agg(F.zeroifnull(F.sum(F.col("weight") * F.col("other_weight"))).alias("cosine"))
+        cosines = products.groupBy("id", "other").agg(
+            F.zeroifnull(F.sum(F.col("weight") * F.col("other_weight"))).alias("cosine")
+        )
         return top_per_group(cosines, ["id"], [F.desc("cosine"), "other"], count)
 
     # The next ids in a ring make sure that even a word that shares nothing has k candidates.
     ring = (F.col("id") + F.col("step")) % max(vectors.table.count(), 1)
-    fillers = vectors.table.select("id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("step")).select("id", ring.alias("other"))
+    fillers = (
+        vectors.table.select("id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("step"))
+        .select("id", ring.alias("other"))
+    )
     candidates, quality = _seeds(entries).union(fillers), 0
     while True:
         nearest = Lookup.of(best(candidates, k + _SPARE_NEIGHBORS, _SCREENING_FEATURES))
@@ -61,7 +66,10 @@ def _unit_vectors(profiles: DataFrame) -> Lookup:
         F.sort_array(F.collect_list(F.struct("cnt", "feature")), asc=False).alias("counts"),
         F.sqrt(F.sum(F.pow("cnt", 2))).alias("norm"),
     )
-    entries = F.transform("counts", lambda entry: F.struct(entry["feature"].alias("feature"), (entry["cnt"] / F.col("norm")).alias("weight")))
+    entries = F.transform(
+        "counts",
+        lambda entry: F.struct(entry["feature"].alias("feature"), (entry["cnt"] / F.col("norm")).alias("weight")),
+    )
     numbered = with_position(materialize(gathered), ["word"])
     return Lookup.of(numbered.select((F.col("position") - 1).alias("id"), "word", entries.alias("entries")))
 

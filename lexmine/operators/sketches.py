@@ -47,7 +47,11 @@ def heavy_ngrams(records: DataFrame, max_len: int, one_in: int = 5000) -> DataFr
     bucket = F.col("gram_len") * buckets + F.pmod(F.xxhash64("gram"), F.lit(buckets))
     strings = ngrams(isolate(records.select("clean"), max_len), 2, max_len).withColumn("bucket", bucket)
     # The number of buckets bounds this window.
-    loads = strings.groupBy("bucket").count().withColumn("total", F.sum("count").over(Window.partitionBy(F.floor(F.col("bucket") / buckets))))
+    loads = (
+        strings.groupBy("bucket")
+        .count()
+        .withColumn("total", F.sum("count").over(Window.partitionBy(F.floor(F.col("bucket") / buckets))))
+    )
     heavy = F.col("count") * one_in >= F.col("total")
     suspects = Lookup.of(loads.where(heavy).drop("count")).join(strings, ["bucket"])
     return suspects.groupBy("gram", "total").count().where(heavy).withColumnRenamed("count", "freq_estimate")
@@ -60,7 +64,10 @@ def score_quantiles(frequent: DataFrame, percents: Sequence[int] = (10, 25, 50,
     summaries = (
         cohesion_scores(frequent)
         .groupBy(F.length("gram").alias("gram_len"))
-        .agg(F.count("*").alias("strings"), *(F.percentile_approx(value, fractions).alias(name) for name, value in measures.items()))
+        .agg(
+            F.count("*").alias("strings"),
+            *(F.percentile_approx(value, fractions).alias(name) for name, value in measures.items()),
+        )
     )
     quantiles = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("pct", "estimate")
     rows = summaries.unpivot(["gram_len", "strings"], list(measures), "measure", "estimates").select("*", quantiles)
@@ -68,7 +75,7 @@ def score_quantiles(frequent: DataFrame, percents: Sequence[int] = (10, 25, 50,
 
 
 def weekly_reach(records: DataFrame, matcher: Matcher) -> DataFrame:
-    """Summarise cleaned adverts per ``word`` and ``week``: its ``records``, and sketches of its ``ads`` and ``sellers``."""
+    """Summarise cleaned adverts per ``word`` and ``week``: ``records``, and sketches of ``ads`` and ``sellers``."""
     dated = records.select("line_id", "ad_id", "seller_id", week_of("received_at").alias("week"), "clean")
     uses = matcher.occurrences_in(dated).select("word", "week", "line_id", "ad_id", "seller_id").distinct()
     return uses.groupBy("word", "week").agg(
@@ -79,6 +86,6 @@ def weekly_reach(records: DataFrame, matcher: Matcher) -> DataFrame:
 
 
 def word_reach(summaries: DataFrame) -> DataFrame:
-    """Combine any weeks of ``weekly_reach``: per ``word``, its ``records``, ``ads_estimate`` and ``sellers_estimate``."""
+    """Combine any weeks of ``weekly_reach`` into each word's ``records``, ``ads_estimate`` and ``sellers_estimate``."""
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in ("ads", "sellers"))
     return summaries.groupBy("word").agg(F.sum("records").alias("records"), *estimates)

@@ -23,7 +23,11 @@ def word_index(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
 
 def term_weights(sequences: DataFrame, id_col: str) -> DataFrame:
     """Per record of ``word_sequences`` and ``word`` in it: the count ``tf`` and the tf-idf ``score``."""
-    counts = sequences.select(id_col, F.explode("words").alias("word")).groupBy(id_col, "word").agg(F.count("*").alias("tf"))
+    counts = (
+        sequences.select(id_col, F.explode("words").alias("word"))
+        .groupBy(id_col, "word")
+        .agg(F.count("*").alias("tf"))
+    )
     holders = sequences.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
     rarity = Lookup.of(holders.select("word", F.ln(sequences.count() / F.col("count")).alias("idf")))
     return rarity.join(counts, ["word"]).select(id_col, "word", "tf", (F.col("tf") * F.col("idf")).alias("score"))
@@ -67,7 +71,10 @@ def hot_words(passages: DataFrame, time_col: str, matcher: Matcher, k: int = 10,
 def meetings(sequences: DataFrame, reach: int) -> DataFrame:
     """Count the ``meetings`` of unequal words at most ``reach`` places apart, with ``word_a`` before ``word_b``."""
     places = sequences.select("words", F.posexplode("words").alias("place", "word"))
-    near = places.select("word", F.explode(F.slice("words", F.col("place") + 2, reach)).alias("other")).where("word != other")
+    near = (
+        places.select("word", F.explode(F.slice("words", F.col("place") + 2, reach)).alias("other"))
+        .where("word != other")
+    )
     pair = [F.least("word", "other").alias("word_a"), F.greatest("word", "other").alias("word_b")]
     return near.groupBy(pair).agg(F.count("*").alias("meetings"))
 

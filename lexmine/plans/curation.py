@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexmine.operators import curation
 from lexmine.operators.passages import stitch
-from lexmine.plans.inputs import dictionary, feed_matcher, feed_passages, located_books, matcher_of, raw_adverts, words_of
+from lexmine.plans.inputs import (
+    dictionary,
+    feed_matcher,
+    feed_passages,
+    located_books,
+    matcher_of,
+    raw_adverts,
+    words_of,
+)
 from lexmine.settings import DEFAULT
 from lexmine.sources.tables import on_all_cores
 
@@ -19,7 +27,9 @@ def domain_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more common each word is in adverts than in books; trade terms score high."""
     passages = feed_passages(spark, data_dir)
     books = stitch(located_books(spark, data_dir), DEFAULT.max_len)
-    return curation.domain_terms(passages, matcher_of(passages), books).withColumnRenamed("background_freq", "book_freq")
+    return curation.domain_terms(passages, matcher_of(passages), books).withColumnRenamed(
+        "background_freq", "book_freq"
+    )
 
 
 def boundary_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:

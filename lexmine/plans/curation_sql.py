@@ -2,7 +2,8 @@
 
 from lexmine.plans import inputs_sql as sql
 
-_FOUND = f"{sql.FEED_WORDS}, found AS MATERIALIZED (SELECT word, freq, occurrences.* FROM words JOIN occurrences ON gram = word)"
+_FOUND = f"""{sql.FEED_WORDS},
+    found AS MATERIALIZED (SELECT word, freq, occurrences.* FROM words JOIN occurrences ON gram = word)"""
 
 NEW_WORDS = f"""
 WITH {_FOUND}
@@ -10,7 +11,9 @@ SELECT word, freq, min(id) AS first_line_id, {sql.script("word")} AS script
 FROM found WHERE word NOT IN (SELECT {sql.cleaned("word")} FROM known_words) GROUP BY word, freq"""
 
 DOMAIN_TERMS = f"""
-WITH in_books AS (WITH {sql.BOOK_RECORDS}, {sql.occurrences()} SELECT gram, count(*) AS uses FROM occurrences GROUP BY gram),
+WITH in_books AS (
+    WITH {sql.BOOK_RECORDS}, {sql.occurrences()}
+    SELECT gram, count(*) AS uses FROM occurrences GROUP BY gram),
 {sql.FEED_WORDS}
 SELECT word, freq, coalesce(uses, 0) AS book_freq,
        ((freq + 1) / (SELECT n + 1 FROM lengths))
@@ -49,7 +52,8 @@ FROM words a LEFT JOIN words b ON contains(b.word, a.word) AND b.word <> a.word
 
 PARTICLE_EDGE_WORDS = f"""
 WITH {sql.FEED_WORDS},
-particles AS (SELECT coalesce(string_agg(word, ''), '') FROM known_words WHERE word_class = 'stop' AND length(word) = 1),
+particles AS (
+    SELECT coalesce(string_agg(word, ''), '') FROM known_words WHERE word_class = 'stop' AND length(word) = 1),
 cores AS (SELECT word, freq, trim(word, (FROM particles)) AS core FROM words)
 SELECT cores.*, words.freq AS core_freq, EXISTS (FROM known_words k WHERE k.word = cores.word) AS listed
 FROM cores LEFT JOIN words ON words.word = core WHERE core <> cores.word"""
@@ -57,9 +61,12 @@ FROM cores LEFT JOIN words ON words.word = core WHERE core <> cores.word"""
 WORD_CONCORDANCE = f"""
 WITH {_FOUND},
 contexts AS MATERIALIZED (
-    SELECT pos, coalesce(string_agg(ch, '') OVER (ORDER BY pos ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING), '') AS behind,
+    SELECT pos,
+           coalesce(string_agg(ch, '') OVER (ORDER BY pos ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING), '') AS behind,
            coalesce(string_agg(ch, '') OVER (ORDER BY pos ROWS BETWEEN 1 FOLLOWING AND 10 FOLLOWING), '') AS ahead
     FROM chars),
-examples AS (SELECT *, (row_number() OVER (PARTITION BY word ORDER BY pos))::INT AS example_no FROM found QUALIFY example_no <= 3)
+examples AS (
+    SELECT *, (row_number() OVER (PARTITION BY word ORDER BY pos))::INT AS example_no
+    FROM found QUALIFY example_no <= 3)
 SELECT word, example_no, id AS line_id, place AS pos, a.behind AS left_text, b.ahead AS right_text
 FROM examples e JOIN contexts a ON a.pos = e.pos JOIN contexts b ON b.pos = e.pos + len - 1"""

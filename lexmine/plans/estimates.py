@@ -12,7 +12,9 @@ from lexmine.sources.tables import output_folder, save
 
 def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of distinct strings in the feed grows from week to week, for sizing a run."""
-    return sketches.distinct_ngram_growth(cleaned_adverts(spark, data_dir, "received_at"), "received_at", DEFAULT.max_len)
+    return sketches.distinct_ngram_growth(
+        cleaned_adverts(spark, data_dir, "received_at"), "received_at", DEFAULT.max_len
+    )
 
 
 def approx_heavy_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:

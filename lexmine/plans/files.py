@@ -15,10 +15,14 @@ from lexmine.sources.tables import save
 from lexmine.sources.text_files import LINE_ORDER, read_corpus, read_lines
 
 
-def words_in_files(spark: SparkSession, input_path: str, settings: Settings = DEFAULT, sharded: bool = True) -> DataFrame:
+def words_in_files(
+    spark: SparkSession, input_path: str, settings: Settings = DEFAULT, sharded: bool = True
+) -> DataFrame:
     """The ``word`` and ``freq`` of the words in text files, judged shard by shard or all as one text."""
     lines = read_lines(spark, input_path)
-    located = assign_shards(lines, "line", LINE_ORDER, settings.shard_bytes) if sharded else locate(lines, "line", LINE_ORDER)
+    located = assign_shards(
+        lines, "line", LINE_ORDER, settings.shard_bytes
+    ) if sharded else locate(lines, "line", LINE_ORDER)
     return merge_word_counts(judge(stitch(located, settings.max_len), settings)).drop("shards")
 
 

@@ -93,10 +93,12 @@ def discovery(records: str, settings: Settings = DEFAULT) -> str:
 
 
 def tokens(texts: str = "records", lexicon: str = "words") -> str:
-    """``tokens``: the longest-match cut of each text, with ``id``, ``place`` and ``token``. Needs ``WITH RECURSIVE``."""
+    """``tokens``: each text's longest-match cut, with ``id``, ``place`` and ``token``. Needs ``WITH RECURSIVE``."""
     return f"""
     aheads AS (
-        SELECT id, place, string_agg(ch, '') OVER (PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS ahead
+        SELECT id, place,
+               string_agg(ch, '') OVER (PARTITION BY id ORDER BY place
+                                        ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS ahead
         FROM (SELECT id, unnest(string_split(clean, '')) AS ch, unnest(range(1, length(clean) + 1)) AS place
               FROM {texts} WHERE clean <> '')),
     longest AS MATERIALIZED (
@@ -125,7 +127,8 @@ DICTIONARY_WORDS = f"""
 SAVED_LINES = rf"""
     all_lines AS (SELECT DISTINCT * FROM lexicon_lines),
     shaped_lines AS (
-        SELECT *, try_cast(regexp_extract(line, '[0-9]+') AS BIGINT) AS freq, rtrim(split_part(line, ',', 2), ')') AS word
+        SELECT *, try_cast(regexp_extract(line, '[0-9]+') AS BIGINT) AS freq,
+               rtrim(split_part(line, ',', 2), ')') AS word
         FROM all_lines WHERE regexp_full_match(line, '\([1-9][0-9]*,[{KEPT}]+\)')),
     valid_lines AS (SELECT * FROM shaped_lines WHERE freq <= 2147483647),
     merged AS (SELECT word, sum(freq)::BIGINT AS freq, count(DISTINCT run_id) AS runs FROM valid_lines GROUP BY word)"""

@@ -11,7 +11,9 @@ from lexmine.settings import DEFAULT, PREVIEW, PROSE, Settings
 from lexmine.sources.tables import load, on_all_cores, output_folder, save
 
 
-def discover_words(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+def discover_words(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULT
+) -> DataFrame:
     """Judge the feed shard by shard and write the ranked lexicon."""
     path = output_folder(spark, out_dir)
     return save(discovery.discover_words(raw_adverts(spark, data_dir), "body", FEED_ORDER, settings), path)

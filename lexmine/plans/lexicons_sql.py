@@ -32,10 +32,12 @@ SELECT word, freq, cohesion, freedom FROM words"""
 
 DISCOVER_WORDS_FOLDED = f"""
 WITH written AS (
-    SELECT line_id, list_filter(string_split(coalesce(body, ''), ''), lambda c: regexp_matches(c, '[{sql.KEPT}０-９Ａ-Ｚａ-ｚ]')) AS kept
+    SELECT line_id, list_filter(string_split(coalesce(body, ''), ''),
+                                lambda c: regexp_matches(c, '[{sql.KEPT}０-９Ａ-Ｚａ-ｚ]')) AS kept
     FROM adverts),
 folded AS (
-    SELECT line_id, lower(array_to_string(list_transform(kept, lambda c: chr(unicode(c) % 65248)), '')) AS body FROM written),
+    SELECT line_id, lower(array_to_string(list_transform(kept, lambda c: chr(unicode(c) % 65248)), '')) AS body
+    FROM written),
 written_chars AS (
     SELECT row_number() OVER w AS pos, string_agg(ch, '') OVER (w ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS ahead
     FROM (SELECT line_id, unnest(kept) AS ch, unnest(range(len(kept))) AS place FROM written)

@@ -23,9 +23,13 @@ def learn_word_classifier(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Save a model of people's verdicts, and with it rate every frequent string of the feed."""
     path = output_folder(spark, out_dir)
     scored = cohesion_scores(frequent_ngrams(feed_passages(spark, data_dir), DEFAULT))
-    strings = materialize(scored.join(_labels(spark, data_dir), "gram", "left").withColumn("held_out", _held_out_text("gram")))
+    strings = materialize(
+        scored.join(_labels(spark, data_dir), "gram", "left").withColumn("held_out", _held_out_text("gram"))
+    )
     wordhood.fit_word_classifier(strings.where("label IS NOT NULL AND NOT held_out")).save(path)
-    return wordhood.word_probability(strings, PipelineModel.load(path)).select("gram", "freq", "label", "held_out", "probability")
+    return wordhood.word_probability(strings, PipelineModel.load(path)).select(
+        "gram", "freq", "label", "held_out", "probability"
+    )
 
 
 def learn_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +41,9 @@ def learn_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_segmenter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save a segmenter as ``model``, write the adverts cut by it as ``adverts``, and return the sentences cut by it."""
     path = output_folder(spark, out_dir)
-    sentences = marked_text(on_all_cores(load(spark, data_dir, "marked_sentences", "sentence_id", "pieces"), "sentence_id"))
+    sentences = marked_text(
+        on_all_cores(load(spark, data_dir, "marked_sentences", "sentence_id", "pieces"), "sentence_id")
+    )
     sentences = materialize(sentences.withColumn("held_out", _held_out(F.col("sentence_id"))))
     adverts = cleaned_adverts(spark, data_dir)
     segmenter = Segmenter.fit(sentences.where("NOT held_out"), "sentence_id", adverts)

@@ -15,4 +15,5 @@ outcomes AS (
     SELECT length(gram)::INT AS gram_len, min_cohesion, min_freedom, count(*) AS examples,
            2 * count(*) FILTER (accepted AND is_true) / (count(*) FILTER (accepted) + count(*) FILTER (is_true)) AS f1
     FROM tried GROUP BY ALL HAVING bool_or(is_true))
-FROM outcomes QUALIFY row_number() OVER (PARTITION BY gram_len ORDER BY f1 DESC, min_freedom DESC, min_cohesion DESC) = 1"""
+FROM outcomes
+QUALIFY row_number() OVER (PARTITION BY gram_len ORDER BY f1 DESC, min_freedom DESC, min_cohesion DESC) = 1"""

@@ -28,7 +28,9 @@ def rank_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_lexicon(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each run again as a folder of sound, ranked files, and return their lines."""
     path = output_folder(spark, out_dir)
-    lexicon_files.write_lexicon(saved_runs.sum_counts(saved_lines(spark, data_dir), "run_id"), path, folder_by=["run_id"])
+    lexicon_files.write_lexicon(
+        saved_runs.sum_counts(saved_lines(spark, data_dir), "run_id"), path, folder_by=["run_id"]
+    )
     return lexicon_files.read_lexicon_lines(spark, path, folder_by=["run_id"])
 
 

@@ -70,7 +70,8 @@ links AS MATERIALIZED (SELECT word, part AS other FROM parts UNION SELECT part,
 reached AS (
     SELECT word, position AS origin FROM members
     UNION
-    SELECT other, origin FROM reached JOIN links USING (word) JOIN members ON members.word = other AND position > origin),
+    SELECT other, origin
+    FROM reached JOIN links USING (word) JOIN members ON members.word = other AND position > origin),
 families AS (SELECT word, min(origin) AS origin FROM reached GROUP BY word)
 SELECT own.word, best.word AS head, count(*) OVER (PARTITION BY origin) AS family_size,
        (sum(own.freq) OVER (PARTITION BY origin))::BIGINT AS family_freq

@@ -9,7 +9,9 @@ from lexmine.settings import DEFAULT
 
 def segment_longest_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert, cut greedily with the feed's own lexicon."""
-    return segmentation.segment_longest_match(cleaned_adverts(spark, data_dir), "line_id", feed_matcher(spark, data_dir))
+    return segmentation.segment_longest_match(
+        cleaned_adverts(spark, data_dir), "line_id", feed_matcher(spark, data_dir)
+    )
 
 
 def segment_best_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +23,9 @@ def segment_best_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the text that the dictionary covers without and with the discovered words."""
     adverts, words = cleaned_adverts(spark, data_dir, "category"), words_of(feed_passages(spark, data_dir))
-    return segmentation.lexicon_coverage(adverts, "line_id", "category", dictionary(spark, data_dir), words, DEFAULT.max_len)
+    return segmentation.lexicon_coverage(
+        adverts, "line_id", "category", dictionary(spark, data_dir), words, DEFAULT.max_len
+    )
 
 
 def refine_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

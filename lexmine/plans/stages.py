@@ -38,7 +38,9 @@ def stitch_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def context_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every character of the books, with the one before it and the nine that start at it."""
     stitched = passages.stitch(located_books(spark, data_dir), DEFAULT.max_len, ["line_no"])
-    return _per_book(passages.context_windows(stitched, DEFAULT.max_len)).select("book_id", "pos", "line_no", "left_ch", "ctx")
+    return _per_book(passages.context_windows(stitched, DEFAULT.max_len)).select(
+        "book_id", "pos", "line_no", "left_ch", "ctx"
+    )
 
 
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,9 @@ def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_entropies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both entropies of every candidate. A low one marks a fragment of a longer word."""
-    return _candidates(shard_passages(spark, data_dir)).select("shard_id", "gram", "freq", "left_entropy", "right_entropy")
+    return _candidates(shard_passages(spark, data_dir)).select(
+        "shard_id", "gram", "freq", "left_entropy", "right_entropy"
+    )
 
 
 def left_entropy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,9 @@ SELECT shard_id AS book_id, gram, count(*) AS freq FROM occurrences GROUP BY ALL
 
 FREQUENT_NGRAMS = f"WITH {sql.SHARD_WORDS} SELECT shard_id, gram, freq FROM frequent"
 
-COHESION_SCORES = f"WITH {sql.SHARD_WORDS} SELECT shard_id, gram, freq, cohesion, cohesion >= 60 AS cohesive FROM scores"
+COHESION_SCORES = f"""
+WITH {sql.SHARD_WORDS}
+SELECT shard_id, gram, freq, cohesion, cohesion >= 60 AS cohesive FROM scores"""
 
 COHESIVE_CANDIDATES = f"WITH {sql.SHARD_WORDS} SELECT shard_id, gram, freq, cohesion FROM scores WHERE cohesion >= 60"
 

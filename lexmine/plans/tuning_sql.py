@@ -30,7 +30,8 @@ grid AS (
     SELECT *, unnest([1.5, 1.9, 2.0, 2.1])::DOUBLE AS min_freedom
     FROM (SELECT *, unnest([40, 50, 60]) AS min_cohesion
           FROM (SELECT *, unnest([4, 10, 12]) AS min_count FROM (SELECT unnest([6, 8]) AS max_len))))
-SELECT max_len, min_count, min_cohesion, min_freedom, count(word) AS words, coalesce(sum(freq), 0)::BIGINT AS total_freq,
+SELECT max_len, min_count, min_cohesion, min_freedom, count(word) AS words,
+       coalesce(sum(freq), 0)::BIGINT AS total_freq,
        count(*) FILTER (word IN (SELECT word FROM known_words)) AS known
 FROM grid LEFT JOIN words
 ON length(word) <= max_len AND freq >= min_count AND cohesion >= min_cohesion AND freedom > min_freedom

@@ -22,7 +22,8 @@ SELECT word, coalesce(freq, old_weight) AS weight,
 FROM entries FULL JOIN words USING (word) LEFT JOIN verdicts USING (word) WHERE is_word IS NOT FALSE"""
 
 NGRAM_COUNTS_APPLY_CHANGES = f"""
-WITH earlier AS (SELECT ad_id, body FROM adverts QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY line_id DESC) = 1),
+WITH earlier AS (
+    SELECT ad_id, body FROM adverts QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY line_id DESC) = 1),
 changes AS (
     SELECT * FROM advert_changes WHERE change_kind IN ('upsert', 'delete')
     QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY changed_at DESC, change_id DESC) = 1),

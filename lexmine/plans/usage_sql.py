@@ -8,18 +8,21 @@ _FOUND = f"""{sql.FEED_WORDS},
 
 _SEQUENCES = f"""{sql.FEED_WORDS}, {sql.tokens()},
     sequences AS MATERIALIZED (
-        SELECT id, token AS word, row_number() OVER (PARTITION BY id ORDER BY place) AS place FROM tokens WHERE length(token) > 1)"""
+        SELECT id, token AS word, row_number() OVER (PARTITION BY id ORDER BY place) AS place
+        FROM tokens WHERE length(token) > 1)"""
 
 WORD_INDEX = f"""
 WITH {_FOUND}
-SELECT word, id AS line_id, count(*) AS hits, list(place::INT ORDER BY place) AS positions FROM found WHERE inside GROUP BY ALL"""
+SELECT word, id AS line_id, count(*) AS hits, list(place::INT ORDER BY place) AS positions
+FROM found WHERE inside GROUP BY ALL"""
 
 ADVERT_KEYWORDS = f"""
 WITH RECURSIVE {_SEQUENCES},
 scored AS (
     SELECT *, tf * ln((SELECT count(*) FROM adverts) / count(*) OVER (PARTITION BY word)) AS score
     FROM (SELECT id AS line_id, word, count(*) AS tf FROM sequences GROUP BY ALL))
-SELECT line_id, word, (row_number() OVER (PARTITION BY line_id ORDER BY round(score, 6) DESC, word))::INT AS position, tf, score
+SELECT line_id, word,
+       (row_number() OVER (PARTITION BY line_id ORDER BY round(score, 6) DESC, word))::INT AS position, tf, score
 FROM scored QUALIFY position <= 5"""
 
 CATEGORY_KEYWORDS = f"""
@@ -29,7 +32,8 @@ uses AS (SELECT category, word, overall, count(*) AS freq FROM found GROUP BY AL
 scored AS (
     SELECT uses.*, freq * n AS observed, overall * size AS expected, freq * ln(observed / expected) AS score
     FROM uses JOIN sizes ON uses.category IS NOT DISTINCT FROM sizes.category)
-SELECT category, word, (row_number() OVER (PARTITION BY category ORDER BY round(score, 6) DESC, word))::INT AS position, freq, score
+SELECT category, word,
+       (row_number() OVER (PARTITION BY category ORDER BY round(score, 6) DESC, word))::INT AS position, freq, score
 FROM scored WHERE observed > expected QUALIFY position <= 20"""
 
 HOT_WORDS_DAILY = f"""
@@ -38,7 +42,8 @@ daily AS MATERIALIZED (SELECT day, word, count(*) AS freq FROM found WHERE day I
 scored AS (
     SELECT a.day, a.word, a.freq, coalesce(sum(b.freq), 0)::BIGINT AS prior_freq, 7 * a.freq / (prior_freq + 7) AS score
     FROM daily a LEFT JOIN daily b ON a.word = b.word AND a.day - b.day BETWEEN 1 AND 7 GROUP BY a.day, a.word, a.freq)
-SELECT day, word, (row_number() OVER (PARTITION BY day ORDER BY score DESC, word))::INT AS position, freq, prior_freq, score
+SELECT day, word,
+       (row_number() OVER (PARTITION BY day ORDER BY score DESC, word))::INT AS position, freq, prior_freq, score
 FROM scored QUALIFY position <= 10"""
 
 WORD_COOCCURRENCE = f"""
@@ -47,7 +52,8 @@ pairs AS MATERIALIZED (
     SELECT least(a.word, b.word) AS word_a, greatest(a.word, b.word) AS word_b, count(*) AS meetings
     FROM (SELECT id, word, place + unnest([1, 2, 3, 4]) AS place FROM sequences) a JOIN sequences b USING (id, place)
     WHERE a.word <> b.word GROUP BY ALL),
-involved AS (SELECT word, sum(meetings) AS m FROM (SELECT unnest([word_a, word_b]) AS word, meetings FROM pairs) GROUP BY word)
+involved AS (
+    SELECT word, sum(meetings) AS m FROM (SELECT unnest([word_a, word_b]) AS word, meetings FROM pairs) GROUP BY word)
 SELECT word_a, word_b, meetings, ln(4 * (SELECT sum(meetings) FROM pairs) * meetings / (a.m * b.m)) AS pmi
 FROM pairs JOIN involved a ON a.word = word_a JOIN involved b ON b.word = word_b WHERE meetings >= 12"""
 

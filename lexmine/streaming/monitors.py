@@ -55,7 +55,9 @@ class WordWindows(DictionaryMonitor):
         timely = (F.col("received_at") <= F.col("posted_at") + self.MAX_DELAY).eqNullSafe(True)
         state.add("set_aside", batch.where(~timely))
         found = self.matcher.occurrences_in(_dated_records(batch.where(timely), "posted_at"))
-        daily = found.groupBy("day", "word").agg(F.count("*").alias("freq"), F.count_distinct("line_id").alias("records"))
+        daily = found.groupBy("day", "word").agg(
+            F.count("*").alias("freq"), F.count_distinct("line_id").alias("records")
+        )
         starts = F.sequence(F.date_sub("day", self.WINDOW_DAYS - 1), F.col("day"))
         state.add("windows", _sum_windows(daily.withColumn("window_start", F.explode(starts))))
 

@@ -28,7 +28,14 @@ def vocabulary() -> list[str]:
     """Words that nest, overlap, mix scripts, carry particles and exceed the usual length."""
     rng = random.Random(1)
     words = ["".join(chr(0x5000 + rng.randrange(400)) for _ in range(rng.choice((2, 2, 3, 4)))) for _ in range(110)]
-    related = [words[0] + words[1], words[2][-1] + words[3], words[4] + "之", "乎" + words[12] + "之", "之乎", "".join(words[5:10])]
+    related = [
+        words[0] + words[1],
+        words[2][-1] + words[3],
+        words[4] + "之",
+        "乎" + words[12] + "之",
+        "之乎",
+        "".join(words[5:10]),
+    ]
     return [*words, *related, "J6", "j6", "Ｊ６", "解放J6", "8.25-16", "KX9"]
 
 
@@ -66,13 +73,27 @@ def adverts() -> list[tuple]:
 def lexicon_lines() -> list[tuple]:
     rng = random.Random(3)
     words = [*vocabulary(), "007", "0070", "abcd", "abxd", "Abcd", "abd", "abcde", "bc", "cdef", "ef"]
-    damaged = [None, "", "(5,ab", "(5,ab)\n", " (5,ab)", "(0,ab)", "(05,ab)", "(-5,ab)", "(2147483648,ab)", "(ab,5)", "(5,)"]
+    damaged = [
+        None,
+        "",
+        "(5,ab",
+        "(5,ab)\n",
+        " (5,ab)",
+        "(0,ab)",
+        "(05,ab)",
+        "(-5,ab)",
+        "(2147483648,ab)",
+        "(ab,5)",
+        "(5,)",
+    ]
     rows = [(9, 2, 1, "no valid line in this run")]
     for run_id in (3, 4, 8, 12):
         counts = sorted(rng.choices((2147483647, 500, 40, 30, 20), k=100), reverse=True)
         lines = [f"({count},{word})" for count, word in zip(counts, rng.sample(words, 100))]
         lines = [*lines, *damaged, lines[50]] if run_id == 4 else lines
-        rows += [(run_id, number // 40 * (1 + (run_id == 8)), number % 40 + 1, line) for number, line in enumerate(lines)]
+        rows += [
+            (run_id, number // 40 * (1 + (run_id == 8)), number % 40 + 1, line) for number, line in enumerate(lines)
+        ]
     return [*rows, *rows[::17]]
 
 
@@ -81,7 +102,13 @@ def odd_tables() -> dict[str, list[tuple]]:
     words = vocabulary()
     kinds = ("upsert", "upsert", "delete", "UPSERT", "merge", None)
     changes = [
-        (number, rng.randrange(380, 420) - 60 * (number % 2), rng.choice(kinds), MONDAY + timedelta(rng.randrange(3)), body)
+        (
+            number,
+            rng.randrange(380, 420) - 60 * (number % 2),
+            rng.choice(kinds),
+            MONDAY + timedelta(rng.randrange(3)),
+            body,
+        )
         for number, body in enumerate(texts(80, seed=5))
     ]
     stops = [*PARTICLES, *RARE_PARTICLES]
@@ -103,14 +130,19 @@ def odd_tables() -> dict[str, list[tuple]]:
             (3, 1, None),
         ],
         "lexicon_lines": lexicon_lines(),
-        "marked_sentences": [(number, ("book", None)[number % 2] if number else "none", cut) for number, cut in enumerate(pieces)],
+        "marked_sentences": [
+            (number, ("book", None)[number % 2] if number else "none", cut) for number, cut in enumerate(pieces)
+        ],
         "known_words": [
             (number, word, "stop" if word in stops else rng.choice(("maker", "place", None)), weight)
             for number, word in enumerate(entries)
             for weight in [rng.choice((None, -1, 0, 5, 70, 900))]
         ],
         "word_reviews": [*reviews, *reviews[::7]],
-        "documents": [(0, None, "xx"), *((number, text, "en" if number % 3 else None) for number, text in enumerate(spaced, 1))],
+        "documents": [
+            (0, None, "xx"),
+            *((number, text, "en" if number % 3 else None) for number, text in enumerate(spaced, 1)),
+        ],
     }
 
 

@@ -29,9 +29,14 @@ def frequent(texts, settings=DEFAULT, distinct_edges=False):
     for text in texts:
         for size in range(1, settings.max_len + 1):
             for at in range(len(text) - size + 1):
-                seen[text[at : at + size]].append((text[at - 1] if at else edge(), text[at + size : at + size + 1] or edge()))
+                seen[text[at : at + size]].append(
+                    (text[at - 1] if at else edge(), text[at + size : at + size + 1] or edge())
+                )
     return {
-        gram: (len(pairs), *map(entropy, zip(*pairs))) for gram, pairs in seen.items() if len(pairs) >= settings.min_count
+        gram: (
+            len(pairs),
+            *map(entropy, zip(*pairs)),
+        ) for gram, pairs in seen.items() if len(pairs) >= settings.min_count
     }
 
 

@@ -35,14 +35,20 @@ def test_context_windows_read_the_joined_text(spark, many_partitions, lines):
 def test_stitching_stops_at_the_ends_of_a_shard(spark, lines):
     rows = [(shard, n, line) for shard in (4, 5) for n, line in enumerate(lines)]
     located = locate(frames.frame(spark, "shard_id long, n long, text string", rows), "text", ["n"])
-    expected = [(shard, n, line, "".join(lines[:n])[-1:], "".join(lines[n + 1 :])[:8]) for shard, n, line in rows if line]
+    expected = [
+        (shard, n, line, "".join(lines[:n])[-1:], "".join(lines[n + 1 :])[:8]) for shard, n, line in rows if line
+    ]
     assert_rows(stitch_records(located, "n", 8), expected)
 
 
 def test_isolated_passages_see_only_their_own_record(spark, lines):
     passages = isolate(frames.records(spark, lines), 3).select("doc_id", "offset", to_text("units"))
     expected = [
-        (n, at, line[max(at - 3, 0) : at + PAGE + 3]) for n, line in enumerate(lines) for at in range(0, len(line), PAGE)
+        (
+            n,
+            at,
+            line[max(at - 3, 0) : at + PAGE + 3],
+        ) for n, line in enumerate(lines) for at in range(0, len(line), PAGE)
     ]
     assert_rows(passages, expected)
 

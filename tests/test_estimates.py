@@ -27,7 +27,10 @@ def about(count):
 
 
 def test_distinct_strings_week_by_week(spark, small_dir):
-    adverts = [(time.date() - timedelta(time.weekday()), body) for time, body in read_columns(small_dir, "adverts", "received_at", "body")]
+    adverts = [
+        (time.date() - timedelta(time.weekday()), body)
+        for time, body in read_columns(small_dir, "adverts", "received_at", "body")
+    ]
     expected = {}
     for week in {week for week, _ in adverts}:
         counts = model.counts(model.clean(body) for monday, body in adverts if monday <= week)
@@ -39,7 +42,9 @@ def test_distinct_strings_week_by_week(spark, small_dir):
 
 def test_a_week_without_text_has_no_strings(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, adverts=[(1, 1, None, None, None, MONDAY, None)])
-    assert_rows(estimates.approx_distinct_ngrams(spark, data_dir), [(MONDAY.date(), size, 0, 0) for size in range(1, 9)])
+    assert_rows(
+        estimates.approx_distinct_ngrams(spark, data_dir), [(MONDAY.date(), size, 0, 0) for size in range(1, 9)]
+    )
 
 
 def test_heavy_strings_are_found_and_light_ones_are_not(spark, medium_dir):
@@ -60,7 +65,11 @@ def test_score_quantiles_are_within_one_percent_of_rank(spark, small_dir):
     for gram, (freq, left, right) in frequent.items():
         if len(gram) > 1:
             chance = max(frequent[gram[:cut]][0] * frequent[gram[cut:]][0] for cut in range(1, len(gram)))
-            for measure, value in {"freq": freq, "cohesion": freq * len(text) / chance, "freedom": min(left, right)}.items():
+            for measure, value in {
+                "freq": freq,
+                "cohesion": freq * len(text) / chance,
+                "freedom": min(left, right),
+            }.items():
                 values[len(gram), measure].append(value)
     quantiles = estimates.approx_score_quantiles(spark, small_dir).collect()
     assert len(quantiles) == 6 * len(values)
@@ -72,7 +81,10 @@ def test_score_quantiles_are_within_one_percent_of_rank(spark, small_dir):
 
 
 def test_reach_counts_adverts_and_sellers_once_over_all_weeks(spark, odd_dir):
-    adverts = [(ad, seller, model.clean(body)) for ad, seller, body in read_columns(odd_dir, "adverts", "ad_id", "seller_id", "body")]
+    adverts = [
+        (ad, seller, model.clean(body))
+        for ad, seller, body in read_columns(odd_dir, "adverts", "ad_id", "seller_id", "body")
+    ]
     expected = {}
     for (word,) in read_columns(odd_dir, "known_words", "word"):
         if users := [(ad, seller) for ad, seller, text in adverts if 2 <= len(word or "") <= 8 and word in text]:
@@ -84,7 +96,9 @@ def test_reach_counts_adverts_and_sellers_once_over_all_weeks(spark, odd_dir):
 def test_a_sample_finds_the_top_words_and_their_counts_are_exact(spark, medium_dir, monkeypatch):
     passages, judged = feed_passages(spark, medium_dir), []
     exact, judge = dict(words_of(passages).collect()), preview.judge
-    monkeypatch.setattr(preview, "judge", lambda sample, settings: judged.append(sample.count()) or judge(sample, settings))
+    monkeypatch.setattr(
+        preview, "judge", lambda sample, settings: judged.append(sample.count()) or judge(sample, settings)
+    )
     reported = {row.word: row.freq_estimate for row in preview.preview_top_words(passages, k=100).collect()}
     assert sum(judged) < passages.count() / 2
     assert reported.items() <= exact.items()

@@ -45,16 +45,22 @@ def corpus(tmp_path):
     # A character that is cut short, made up for the test.
     lines[20] = lines[20][:-1] + lines[21]
     step = len(lines) // 12 + 1
-    return folder_of(tmp_path / "in", [b"\n".join(lines[at : at + step]) + b"\n" for at in range(0, len(lines), step)]), lines
+    return folder_of(
+        tmp_path / "in", [b"\n".join(lines[at : at + step]) + b"\n" for at in range(0, len(lines), step)]
+    ), lines
 
 
 def test_lines_are_numbered_across_splits_and_checked(spark, tmp_path, small_splits, many_partitions):
     lines = import_corpus(spark, folder_of(tmp_path / "in", CONTENTS), str(tmp_path / "out"))
-    numbered = [(file, n, line) for file, content in enumerate(CONTENTS) for n, line in enumerate(model.file_lines(content), 1)]
+    numbered = [
+        (file, n, line) for file, content in enumerate(CONTENTS) for n, line in enumerate(model.file_lines(content), 1)
+    ]
     expected = [(file, n, len(line), model.decoded(line)) for file, n, line in numbered]
     assert_rows(lines.select("file_id", "line_no", "n_bytes", "line"), expected)
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
-    assert_rows(quarantine.select("file_id", "line_no", "raw"), [row for row in numbered if model.decoded(row[2]) is None])
+    assert_rows(
+        quarantine.select("file_id", "line_no", "raw"), [row for row in numbered if model.decoded(row[2]) is None]
+    )
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
@@ -67,7 +73,9 @@ def test_a_written_lexicon_is_ranked_across_files_and_reads_back(spark, tmp_path
     write_lexicon(frames.lexicon(spark, words), str(tmp_path / "out"), num_files=5)
     files = sorted((tmp_path / "out").glob("part-*"))
     assert len(files) == 5
-    assert "".join(file.read_text() for file in files) == "".join(f"({freq},{word})\n" for word, freq, _ in model.ranked(words))
+    assert "".join(file.read_text() for file in files) == "".join(
+        f"({freq},{word})\n" for word, freq, _ in model.ranked(words)
+    )
     parsed = parse_lexicon_lines(read_lexicon_lines(spark, str(tmp_path / "out")))
     assert_rows(parsed.select("word", "freq", "position"), model.ranked(words))
 
@@ -84,7 +92,9 @@ def test_the_discover_command_goes_from_files_to_files(spark, tmp_path, corpus):
     folder, lines = corpus
     assert cli.main(["discover", folder, str(tmp_path / "out"), "--files=3", *FLAGS]) == 0
     written = "".join(file.read_text("utf-8") for file in sorted((tmp_path / "out").glob("part-*")))
-    assert written.splitlines() == [f"({freq},{word})" for word, freq, _ in model.ranked(model.sharded_words(lines, SETTINGS))]
+    assert written.splitlines() == [
+        f"({freq},{word})" for word, freq, _ in model.ranked(model.sharded_words(lines, SETTINGS))
+    ]
 
 
 def test_the_top_command_prints_the_leading_words(spark, corpus, capsys):

@@ -12,7 +12,9 @@ def skewed(spark, monkeypatch):
     """Rows of which half have key 0, which is enough to count as hot."""
     monkeypatch.setattr(joins, "_HOT_KEY_SAMPLE", 0.5)
     monkeypatch.setattr(joins, "_ROWS_PER_SALT", 50)
-    return spark.range(0, 2000, 1, 16).select(F.when(F.col("id") % 2 == 0, 0).when(F.col("id") > 9, F.col("id")).alias("key"))
+    return spark.range(0, 2000, 1, 16).select(
+        F.when(F.col("id") % 2 == 0, 0).when(F.col("id") > 9, F.col("id")).alias("key")
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

@@ -56,7 +56,9 @@ def test_weeks_count_once_in_any_order(spark, tmp_path):
     for delivery in (rows[200:], rows, rows):
         stored.load(frames.frame(spark, "n long, text string, at timestamp_ntz", delivery), "text", ["n"], "at")
 
-    found = {monday.date(): model.words(["".join(map(model.clean, texts))], SETTINGS) for monday, texts in weeks.items()}
+    found = {
+        monday.date(): model.words(["".join(map(model.clean, texts))], SETTINGS) for monday, texts in weeks.items()
+    }
     expected = []
     for word in set().union(*found.values()):
         accepting = {monday: words[word] for monday, words in found.items() if word in words}
@@ -87,7 +89,12 @@ def test_counts_follow_changes_and_ignore_replayed_or_older_ones(spark, tmp_path
     assert_rows(stored.counts(), model.counts(["aaa", "ab"], 2).items())
 
     later = MONDAY + timedelta(days=1)
-    changes = [(1, 1, "delete", later, "x"), (2, 1, "upsert", MONDAY, "y"), (3, 9, "upsert", later, "b,b"), (4, 2, "DELETE", later, None)]
+    changes = [
+        (1, 1, "delete", later, "x"),
+        (2, 1, "upsert", MONDAY, "y"),
+        (3, 9, "upsert", later, "b,b"),
+        (4, 2, "DELETE", later, None),
+    ]
     moved = stored.apply(frames.frame(spark, SCHEMAS["advert_changes"], changes))
     assert_rows(moved, [("a", 4, 1), ("b", 1, 3)])
     replayed = frames.frame(spark, SCHEMAS["advert_changes"], [*changes[1:], (5, 9, "delete", MONDAY, None)])

@@ -42,7 +42,12 @@ def tampered_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "job", [models.learn_word_classifier, models.learn_segmenter, models.learn_word_classes, models.learn_advert_category]
+    "job", [
+        models.learn_word_classifier,
+        models.learn_segmenter,
+        models.learn_word_classes,
+        models.learn_advert_category,
+    ]
 )
 def test_held_out_labels_change_no_prediction(spark, odd_dir, tampered_dir, job):
     honest, tampered = (job(spark, data_dir).drop("label", "known_class") for data_dir in (odd_dir, tampered_dir))
@@ -52,7 +57,9 @@ def test_held_out_labels_change_no_prediction(spark, odd_dir, tampered_dir, job)
 def test_the_word_classifier_ranks_words_above_other_strings(spark, medium_dir):
     rated = models.learn_word_classifier(spark, medium_dir).collect()
     assert all(row.held_out == held_out(row.gram) for row in rated)
-    words, others = (np.array([row.probability for row in rated if row.held_out and row.label is label]) for label in (True, False))
+    words, others = (
+        np.array([row.probability for row in rated if row.held_out and row.label is label]) for label in (True, False)
+    )
     assert min(len(words), len(others)) >= 100
     assert (words[:, None] > others).mean() >= 0.9
 
@@ -95,24 +102,37 @@ def test_categories_are_predicted_from_words(spark, medium_dir, tmp_path):
 
     saved = CategoryModel.load(spark, out_dir)
     again = saved.predict(with_words(cleaned_adverts(spark, medium_dir), "line_id", saved.matcher))
-    assert_rows(again.select("line_id", "predicted_category"), [(row.line_id, row.predicted_category) for row in predicted])
+    assert_rows(
+        again.select("line_id", "predicted_category"), [(row.line_id, row.predicted_category) for row in predicted]
+    )
 
 
 def test_near_vectors_belong_to_words_of_one_class(spark, medium_dir):
     vectors = {row.word: row.vector for row in models.learn_word_vectors(spark, medium_dir).collect()}
-    known = {word: kind for word, kind in read_columns(medium_dir, "known_words", "word", "word_class") if kind and word in vectors}
+    known = {
+        word: kind
+        for word, kind in read_columns(medium_dir, "known_words", "word", "word_class")
+        if kind and word in vectors
+    }
     matrix, kinds = np.array([vectors[word] for word in known]), np.array(list(known.values()))
     nearest = (matrix @ matrix.T - 2 * np.eye(len(known))).argmax(axis=1)
     assert (kinds[nearest] == kinds).mean() >= 0.8
 
 
 def test_a_topic_leads_with_words_of_one_category(spark, medium_dir):
-    adverts = [(category, model.clean(body)) for category, body in read_columns(medium_dir, "adverts", "category", "body")]
+    adverts = [
+        (category, model.clean(body)) for category, body in read_columns(medium_dir, "adverts", "category", "body")
+    ]
     topics = models.learn_word_topics(spark, medium_dir).collect()
     assert len({row.word for row in topics}) == len({(row.topic, row.position) for row in topics}) == len(topics)
 
     leaders = [row for row in topics if row.position <= 8]
-    home = {row.word: Counter(category for category, text in adverts if row.word in text).most_common(1)[0][0] for row in leaders}
+    home = {
+        row.word: Counter(category for category, text in adverts if row.word in text).most_common(1)[0][0]
+        for row in leaders
+    }
     pairs = [(a.topic == b.topic, home[a.word] == home[b.word]) for a, b in itertools.combinations(leaders, 2)]
-    within, between = (np.mean([alike for same_topic, alike in pairs if same_topic is wanted]) for wanted in (True, False))
+    within, between = (
+        np.mean([alike for same_topic, alike in pairs if same_topic is wanted]) for wanted in (True, False)
+    )
     assert within > 2 * between

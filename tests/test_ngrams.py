@@ -34,7 +34,9 @@ def expected_statistics(shards, distinct_edges=False):
 @given(st.lists(st.text("a急一", max_size=30), max_size=4), st.integers(1, 40))
 def test_tallies_add_up_wherever_the_sorted_windows_are_cut(texts, batch_size):
     padded = ["\0" + text + "\0" * 4 for text in texts]
-    windows = sorted(f"\0{text[at : at + 5]}{text[at - 1]}".encode("utf-16be") for text in padded for at in range(1, len(text) - 4))
+    windows = sorted(
+        f"\0{text[at : at + 5]}{text[at - 1]}".encode("utf-16be") for text in padded for at in range(1, len(text) - 4)
+    )
     settled, neighbors = {}, defaultdict(lambda: {"L": [], "R": []})
     for start in range(0, len(windows), batch_size):
         part = windows[start : start + batch_size]

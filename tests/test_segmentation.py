@@ -106,4 +106,6 @@ def test_compounds_are_fused_from_the_left_and_counted_afresh(spark, checked_pla
                 if tuple(tokens[at : at + 2]) in qualifying:
                     tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
     assert expected[-1][0] == 3
-    assert_rows(refinement.compound_phrases(frames.records(spark, texts), "doc_id", frames.matcher(spark, words)), expected)
+    assert_rows(
+        refinement.compound_phrases(frames.records(spark, texts), "doc_id", frames.matcher(spark, words)), expected
+    )

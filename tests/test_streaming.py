@@ -68,7 +68,10 @@ def test_each_arriving_file_is_judged_alone(spark, tmp_path):
         job = FileLexicon(spark, str(tmp_path / "job"), SETTINGS)
         job.catch_up(stream_lines(spark, str(landing)))
     found = [model.words([model.clean(content)], SETTINGS) for content in contents]
-    assert_rows(job.lexicon(), [(word, freq, sum(word in words for words in found)) for word, freq in sum(found, Counter()).items()])
+    assert_rows(
+        job.lexicon(),
+        [(word, freq, sum(word in words for words in found)) for word, freq in sum(found, Counter()).items()],
+    )
 
 
 def test_the_running_lexicon_gains_and_loses_words(spark, tmp_path):
