@@ -8,6 +8,7 @@ if its texts were one.
 
 import sys
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ def longest_match_tokens(text: Column | str, matches: Column | str) -> Column:
 
     def cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
         lattice = _Lattice.of_texts(texts, matches)
-        return lattice.cut_at(_walk(lattice.longest_steps()))
+        return lattice.cut_at(_walk(lattice.longest_steps().tolist()))
 
     return F.arrow_udf(cut, "array<string>")(text, matches)
 
@@ -35,7 +36,7 @@ def fuse_tokens(tokens: Column | str, matches: Column | str) -> Column:
 
     def fuse(lists: pa.Array, matches: pa.Array) -> pa.Array:
         lattice = _Lattice(_strings(lists.flatten()), lists.value_lengths(), matches)
-        return lattice.cut_at(_walk(lattice.longest_steps()))
+        return lattice.cut_at(_walk(lattice.longest_steps().tolist()))
 
     return F.arrow_udf(fuse, "array<string>")(tokens, matches)
 
@@ -77,39 +78,37 @@ def cheapest_cut(
 
     def search(texts: pa.Array, matches: pa.Array) -> pa.Array:
         lattice = _Lattice.of_texts(texts, matches)
-        costs = [character_costs.get(character, default) for character in lattice.symbols]
-        steps, rest = [1] * lattice.size, [0.0] * (lattice.size + 1)
         words = sorted(zip(lattice.begin.tolist(), lattice.end.tolist(), lattice.detail("cost").tolist()))
-        for place in reversed(range(lattice.size)):
-            rest[place] = costs[place] + rest[place + 1]
-            while words and words[-1][0] == place:
-                _, end, cost = words.pop()
-                if cost + rest[end] < rest[place]:
-                    rest[place], costs[place], steps[place] = cost + rest[end], cost, end - place
-        cuts = _walk(np.array(steps))
-        tokens = lattice.cut_at(cuts)
-        totals = np.bincount(tokens.value_parent_indices(), np.array(costs)[cuts[:-1]], len(texts))
-        return pa.StructArray.from_arrays([tokens, pa.array(totals, pa.float64())], ["tokens", "cost"])
+        steps, rest, totals = [1] * lattice.size, [0.0] * (lattice.size + 1), []
+        for last, first in pairwise(reversed(lattice.bounds.tolist())):
+            rest[last] = 0.0
+            for place in reversed(range(first, last)):
+                rest[place] = character_costs.get(lattice.symbols[place], default) + rest[place + 1]
+                while words and words[-1][0] == place:
+                    _, end, cost = words.pop()
+                    if cost + rest[end] < rest[place]:
+                        rest[place], steps[place] = cost + rest[end], end - place
+            totals.append(rest[first])
+        return pa.StructArray.from_arrays([lattice.cut_at(_walk(steps)), pa.array(totals[::-1])], ["tokens", "cost"])
 
     return F.arrow_udf(search, "tokens array<string>, cost double")(text, matches)
 
 
-def match_shares(text: Column | str, matches: Column | str, character_costs: Mapping[str, float]) -> Column:
+def match_shares(text: Column | str, matches: Column | str) -> Column:
     """For each match, the share of all cuts that use it, a cut weighing ``exp(-total cost)``.
 
-    This is the forward-backward algorithm, in logarithms so that long texts don't underflow.
+    Here every single character must be a match too, and each match has a ``cost``. This is the
+    forward-backward algorithm, in logarithms so that long texts don't underflow.
     """
 
     def weigh(texts: pa.Array, matches: pa.Array) -> pa.Array:
         lattice = _Lattice.of_texts(texts, matches)
-        places = np.arange(lattice.size)
-        begin, end = np.append(lattice.begin, places), np.append(lattice.end, places + 1)
-        score = -np.append(lattice.detail("cost"), [character_costs[character] for character in lattice.symbols])
-        record = np.searchsorted(lattice.bounds, begin, "right") - 1
+        begin, end, score = lattice.begin, lattice.end, -lattice.detail("cost")
+        record = matches.value_parent_indices().to_numpy()
         first, last = lattice.bounds[record], lattice.bounds[record + 1]
 
         def sweep(source: np.ndarray, target: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Summed path weights per place, and at each token's source, for all records in step."""
+            """Summed path weights per place, and at each match's source, for all records in step."""
             paths = np.full(lattice.size + 1, -np.inf)
             order = np.argsort(depth)
             for level, tokens in enumerate(np.split(order, np.flatnonzero(np.diff(depth[order])) + 1)):
@@ -118,7 +117,7 @@ def match_shares(text: Column | str, matches: Column | str, character_costs: Map
 
         forward, before = sweep(begin, end, begin - first)
         _, after = sweep(end, begin, last - end)
-        shares = np.exp(before + score + after - forward[last])[: len(lattice.begin)]
+        shares = np.exp(before + score + after - forward[last])
         return pa.ListArray.from_arrays(_bounds(matches.value_lengths()), shares)
 
     return F.arrow_udf(weigh, "array<double>")(text, matches)
@@ -177,9 +176,9 @@ def _strings(values: pa.Array) -> list[str]:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def _walk(steps: np.ndarray) -> np.ndarray:
+def _walk(steps: list[int]) -> np.ndarray:
     """The places reached by stepping on from place 0, the end included."""
-    steps, place, visited = steps.tolist(), 0, [0]
+    place, visited = 0, [0]
     while place < len(steps):
         place += steps[place]
         visited.append(place)

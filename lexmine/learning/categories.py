@@ -1,72 +1,78 @@
-"""Predicting a record's category from the words in it."""
+"""Predicting a record's category from the words in it.
+
+The model is complement naive Bayes (Rennie and others, 2003), which copes well with categories
+of very unequal size: a record goes to the category whose *other* records explain its words worst.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmine.operators.joins import Lookup, total
+from lexmine.operators.lexicon import commonest
 from lexmine.operators.matching import Matcher
-
-# Together these bound the size of the model.
-MAX_CATEGORIES = 256
-_MAX_FEATURES = 1 << 17
-_FEATURES_PER_WORD = 8
-
-
-def with_words(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
-    """Replace ``clean`` by all the ``words`` that occur in it."""
-    return (
-        matcher.with_matches(records, id_col, "word")
-        .withColumn("words", F.col("matches.word"))
-        .drop("clean", "matches")
-    )
+from lexmine.session import materialize
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Complement naive Bayes, which copes well with categories of very unequal size, and its word list."""
+    """A word list, the ``weight`` of each word in each category that uses it, and each category's ``bias`` per word."""
 
     matcher: Matcher
-    pipeline: PipelineModel
+    weights: Lookup
+    categories: Lookup
 
     @classmethod
-    def fit(cls, examples: DataFrame, matcher: Matcher) -> CategoryModel:
-        """Learn from records ``with_words`` that have a ``category``. Without any, the model predicts null."""
-        examples = examples.where(F.col("category").isNotNull())
-        sizes = examples.groupBy("category").count().orderBy(F.desc("count"), "category")
-        categories = [row.category for row in sizes.take(MAX_CATEGORIES + 1)]
-        if len(categories) > MAX_CATEGORIES:
-            raise ValueError(f"more than {MAX_CATEGORIES} categories")
-        if not categories:
-            nothing = SQLTransformer(statement="SELECT *, CAST(NULL AS STRING) AS predicted_category FROM __THIS__")
-            return cls(matcher, PipelineModel([nothing]))
-
-        features = min(_FEATURES_PER_WORD << matcher.lexicon.table.count().bit_length(), _MAX_FEATURES)
-        stages = [
-            HashingTF(numFeatures=features, binary=True, inputCol="words", outputCol="features"),
-            NaiveBayes(modelType="complement"),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-        ]
-        labelled = StringIndexerModel.from_labels(categories, "category", "label").transform(examples)
-        return cls(matcher, Pipeline(stages=stages).fit(labelled))
-
-    def predict(self, records: DataFrame) -> DataFrame:
-        """Add ``predicted_category`` to records ``with_words``."""
-        return self.pipeline.transform(records).select(*records.columns, "predicted_category")
+    def fit(cls, records: DataFrame, id_col: str, matcher: Matcher) -> CategoryModel:
+        """Learn from the cleaned records that have a ``category``."""
+        filed = records.where(F.col("category").isNotNull()).select(id_col, "category", "clean")
+        uses = matcher.occurrences_in(filed).select(id_col, "category", "word").distinct()
+        counts = materialize(uses.groupBy("category", "word").agg(F.count("*").alias("uses")))
+
+        overall = Lookup.of(counts.groupBy("word").agg((F.sum("uses") + 1).alias("overall")))
+        sizes = filed.groupBy("category").agg(F.count("*").alias("records"))
+        sizes = sizes.join(counts.groupBy("category").agg(F.sum("uses").alias("uses")), "category", "left")
+        bias = F.ln(total(overall.table, "overall") - F.zeroifnull("uses"))
+        categories = Lookup.of(
+            sizes.select("category", F.monotonically_increasing_id().alias("code"), "records", bias.alias("bias"))
+        )
+
+        weight = F.ln(F.col("overall") / (F.col("overall") - F.col("uses")))
+        weights = categories.join(overall.join(counts, ["word"]), ["category"])
+        return cls(matcher, Lookup.of(weights.select("word", "code", weight.alias("weight"))), categories)
+
+    def predict(self, records: DataFrame, id_col: str) -> DataFrame:
+        """Replace ``clean`` by ``predicted_category``, the best of those that use any of its words.
+
+        A record with no such word gets the largest category, or null if the model has none.
+        """
+        found = self.matcher.occurrences_in(records.select(id_col, "clean"))
+        bags = found.groupBy(id_col).agg(F.sort_array(F.collect_set("word")).alias("words"))
+        uses = bags.select(id_col, F.size("words").alias("size"), F.explode("words").alias("word"))
+        sums = self.weights.join(uses, ["word"]).groupBy(id_col, "size", "code").agg(F.sum("weight").alias("weight"))
+        # In whole millionths, so that the order of summing cannot break a tie.
+        score = F.rint((F.col("weight") + F.col("size") * F.col("bias")) * 1e6)
+        scored = self.categories.join(sums, ["code"]).withColumn("score", score)
+        best = scored.groupBy(id_col).agg(commonest("category", "score").alias("best"))
+
+        largest = self.categories.table.agg(commonest("category", "records")).first()[0]
+        predicted = records.drop("clean").join(best.hint("merge"), id_col, "left")
+        return predicted.withColumn("predicted_category", F.ifnull("best", F.lit(largest))).drop("best")
 
     def save(self, path: str) -> None:
         """Write the model and its word list to a new folder."""
-        self.pipeline.save(f"{path}/classifier")
-        self.matcher.lexicon.table.write.parquet(f"{path}/words")
+        parts = {"words": self.matcher.lexicon, "weights": self.weights, "categories": self.categories}
+        for name, part in parts.items():
+            part.table.write.parquet(f"{path}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CategoryModel:
         """Read what ``save`` wrote."""
-        words = spark.read.parquet(f"{path}/words")
+        words, weights, categories = (
+            spark.read.parquet(f"{path}/{name}") for name in ("words", "weights", "categories")
+        )
         longest = words.agg(F.max(F.length("word"))).first()[0] or 2
-        return cls(Matcher(words, longest), PipelineModel.load(f"{path}/classifier"))
+        return cls(Matcher(words, longest), Lookup.of_stored(weights), Lookup.of_stored(categories))

@@ -112,10 +112,11 @@ def _evidence(gaps: DataFrame, unmarked: DataFrame) -> DataFrame:
 
 def _join_contexts(gaps: DataFrame, table: Lookup, value: str) -> DataFrame:
     """Replace each context of the gaps by the table's value for it, or null."""
+    joined = gaps
     for name in CONTEXTS:
         own = table.derive(table.table.where(F.col("context") == name).select(F.col("key").alias(name), value))
-        gaps = own.join(gaps, [name], "left").drop(name).withColumnRenamed(value, name)
-    return gaps
+        joined = own.join(joined, [name], "left", keys_from=gaps).drop(name).withColumnRenamed(value, name)
+    return joined
 
 
 def _features(evidence: Column, own_cuts: Column | int = 0, own_joins: Column | int = 0) -> list[Column]:

@@ -1,7 +1,7 @@
 """Sorting a lexicon into topics."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from lexmine.operators.matching import Matcher
 from lexmine.operators.ordering import with_position
 from lexmine.session import materialize
 
-# The model knows this many of the commonest words, and learns from so many records at a time.
+# The model knows this many of the commonest words, which bounds its size.
 MODEL_WORDS = 1 << 16
-_RECORDS_PER_STEP = 5000
+_MIN_RECORDS_PER_STEP = 5000
 # A word in more than this share of the records says little about their topic.
 _MAX_RECORD_SHARE = 0.3
 
@@ -45,18 +45,17 @@ def word_topics(records: DataFrame, id_col: str, matcher: Matcher, topics: int =
 
 
 def _with_topic_mix(bags: DataFrame, topics: int, iterations: int) -> DataFrame:
-    records = bags.count()
-    holders = bags.select(F.explode("tokens").alias("word")).groupBy("word").count()
-    telling = holders.where(F.col("count") <= _MAX_RECORD_SHARE * records).orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in telling.take(MODEL_WORDS)]
+    """Add ``mix``, each record's share of each topic. It is even where the model knows none of the tokens."""
     even = F.array_repeat(F.lit(1 / topics), topics)
-    if not vocabulary:
+    vectorizer = CountVectorizer(
+        vocabSize=MODEL_WORDS, minDF=0, maxDF=_MAX_RECORD_SHARE, inputCol="tokens", outputCol="features"
+    )
+    vocabulary = vectorizer.fit(bags)
+    if not vocabulary.vocabulary:
         return bags.withColumn("mix", even)
 
-    counted = materialize(
-        CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(bags).drop("tokens")
-    )
-    step_share = min(1.0, _RECORDS_PER_STEP / records)
+    counted = vocabulary.transform(bags)
+    step_share = min(1.0, max(1 / iterations, _MIN_RECORDS_PER_STEP / bags.count()))
     lda = LDA(
         k=topics,
         maxIter=iterations,

@@ -47,7 +47,8 @@ def word_vectors(tokenized: DataFrame, lexicon: Lookup, size: int = 32) -> DataF
 
 def _context_matrix(tokenized: DataFrame) -> DataFrame:
     """``word``, ``context`` and ``weight``. A context is the token on one side; particles are the most telling."""
-    places = tokenized.select("tokens", F.posexplode("tokens").alias("place", "word")).where(F.length("word") > 1)
+    # A plain explode would add a filter for empty arrays, and with it cut every record twice.
+    places = tokenized.select("tokens", F.posexplode_outer("tokens").alias("place", "word")).where(F.length("word") > 1)
     contexts = F.array(*(F.xxhash64(F.lit(side), F.get("tokens", F.col("place") + side)) for side in (-1, 1)))
     counts = materialize(places.select("word", F.explode(contexts).alias("context")).groupBy("word", "context").count())
     totals = Lookup.of(counts.groupBy("word").agg(F.sum("count").alias("total")))

@@ -51,11 +51,18 @@ class Lookup:
         """The same table with columns renamed, as in ``old="new"``."""
         return self.derive(self.table.withColumnsRenamed(names))
 
-    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``rows``, as the left side, to the table: ``inner``, ``left``, ``semi`` or ``anti``."""
+    def join(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Join ``rows``, as the left side, to the table.
+
+        Args:
+            how: ``inner``, ``left``, ``semi`` or ``anti``.
+            keys_from: A cheaper frame with the same keys as ``rows``, in which to look for hot ones.
+        """
         if self.small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        return _salted_join(rows, self.table, list(on), how)
+        return _salted_join(rows, self.table, list(on), how, _hot_keys((keys_from or rows).select(*on)))
 
 
 def total(rows: DataFrame, amount: Column | str) -> int | float:
@@ -63,16 +70,20 @@ def total(rows: DataFrame, amount: Column | str) -> int | float:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    # The sample only decides how widely a key is spread; every row is joined either way.
-    sampled = rows.select(on).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(on).count()
-    salts = F.ceil(F.col("count") / _HOT_KEY_SAMPLE / _ROWS_PER_SALT).cast("int")
-    hot = sampled.select(*on, salts.alias("_salts")).where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS)
-    hot = F.broadcast(materialize(hot))
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    """The commonest keys, each with a number of ``_salts`` in proportion to its rows.
 
-    spread = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % spread)
-    copies = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    The sample only decides how widely a key is spread; every row is joined either way.
+    """
+    sampled = keys.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(keys.columns)
+    salts = sampled.agg(F.ceil(F.count("*") / _HOT_KEY_SAMPLE / _ROWS_PER_SALT).cast("int").alias("_salts"))
+    return F.broadcast(materialize(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS)))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: DataFrame) -> DataFrame:
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 

@@ -9,6 +9,9 @@ from lexmine.functions.units import slice_units, to_units, unit_count
 from lexmine.operators.joins import Lookup
 from lexmine.operators.passages import around, isolate, positions
 
+# Bounds the table of leading characters, which can thus be broadcast however large the lexicon is.
+_HEAD_BUCKETS = 1 << 20
+
 
 class Matcher:
     """A lexicon prepared for finding all its occurrences, overlapping and nested ones included.
@@ -27,8 +30,7 @@ class Matcher:
         self._within = list(within)
         self._words = Lookup.of(lexicon.withColumn("_key", to_units("word")))
         heads = self._words.table.groupBy(self._head("_key", 0).alias("_head"))
-        # At most one entry per word, so it is small whenever the lexicon is.
-        self._heads = self._words.derive(heads.agg(F.collect_set(unit_count("_key")).alias("_sizes")))
+        self._heads = F.broadcast(heads.agg(F.collect_set(unit_count("_key")).alias("_sizes")))
 
     @property
     def lexicon(self) -> Lookup:
@@ -48,7 +50,7 @@ class Matcher:
         """Like ``occurrences``, for rows of ``positions`` to which the caller has added columns."""
         rows = rows.withColumn("_window", around(-context, self.max_len + 2 * context))
         rows = rows.drop("units", "at").withColumn("_head", self._head("_window", context))
-        rows = self._heads.join(rows, ["_head"]).withColumn("size", F.explode("_sizes"))
+        rows = rows.join(self._heads, "_head").withColumn("size", F.explode("_sizes"))
         rows = rows.drop("_head", "_sizes").withColumn("_key", slice_units("_window", context, F.col("size")))
         rows = self._words.join(rows, [*self._within, "_key"])
         if context:
@@ -65,8 +67,9 @@ class Matcher:
         return attach_matches(records, self.occurrences_in(records.select(id_col, "clean")), id_col, *details)
 
     def _head(self, units: str, skip: int) -> Column:
-        """Two characters as an integer, which joins much faster. A collision only adds lengths to try."""
-        return F.xxhash64(*(F.col(name).cast("long") for name in self._within), slice_units(units, skip, 2))
+        """The bucket of two characters. Sharing one only adds lengths to try."""
+        scope = (F.col(name).cast("long") for name in self._within)
+        return F.xxhash64(*scope, slice_units(units, skip, 2)).bitwiseAND(_HEAD_BUCKETS - 1)
 
 
 def attach_matches(records: DataFrame, found: DataFrame, id_col: str, *details: str) -> DataFrame:

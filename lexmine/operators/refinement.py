@@ -1,20 +1,16 @@
 """Improving a lexicon by cutting the corpus with it again and again."""
 
 import itertools
-import math
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.functions import lattice
-from lexmine.functions.units import to_text
 from lexmine.operators.joins import Lookup, total
 from lexmine.operators.matching import Matcher, attach_matches
-from lexmine.operators.passages import around, isolate, positions
 from lexmine.operators.segmentation import tokenize
-from lexmine.session import materialize, spread
+from lexmine.session import materialize, materialize_table, spread
 from lexmine.settings import DEFAULT, Settings
 
 
@@ -30,7 +26,7 @@ def refine_lexicon(records: DataFrame, id_col: str, matcher: Matcher, min_uses:
         matched = attach_matches(stretches, live.join(found, ["word"], "semi"), "stretch")
         tokens = matched.select(F.explode(lattice.longest_match_tokens("clean", "matches")).alias("word"), "copies")
         uses = tokens.groupBy("word").agg(F.sum("copies").alias("uses"))
-        counted = materialize(live.table.join(uses.hint("shuffle_hash"), "word", "left").fillna({"uses": 0}))
+        counted = materialize_table(live.table.join(uses.hint("shuffle_hash"), "word", "left").fillna({"uses": 0}))
         dropped = counted.where(F.col("uses") < min_uses)
         if dropped.isEmpty():
             return reduce(DataFrame.union, outcomes, counted.withColumn("dropped_round", F.lit(None).cast("int")))
@@ -46,33 +42,22 @@ def word_probabilities(records: DataFrame, id_col: str, matcher: Matcher, iterat
     more than it is expected to be used.
     """
     stretches, found = _distinct_stretches(records, id_col, matcher)
-    characters = positions(isolate(records.select("clean"), 0)).groupBy(around(0, 1).alias("unit")).count()
-    # These mappings have at most one entry for each of the 20,964 word characters.
-    occurrences = dict(characters.select(to_text("unit"), "count").collect())
-    character_mass = occurrences
-    words = matcher.lexicon.table.select("word", F.col("freq").cast("double").alias("mass"))
+    characters = stretches.select("stretch", "copies", F.posexplode(F.split("clean", "")).alias("offset", "word"))
+    tokens = found.unionByName(characters.drop("copies").withColumn("size", F.lit(1)))
+    raw_counts = matcher.lexicon.table.select("word", "freq").union(characters.select("word", "copies"))
+    model = Lookup.of(raw_counts.groupBy("word").agg(F.sum("freq").cast("double").alias("mass")))
 
     for _ in range(iterations):
-        whole = total(words, "mass") + sum(character_mass.values())
-        costs = matcher.lexicon.derive(words.select("word", F.ln(whole / F.col("mass")).alias("cost")))
-        character_costs = {character: math.log(whole / mass) for character, mass in character_mass.items()}
-        matched = attach_matches(stretches, costs.join(found, ["word"]), "stretch", "word", "cost")
-        shared = matched.withColumn("share", lattice.match_shares("clean", "matches", character_costs))
-        expected = shared.select(F.inline(F.arrays_zip("matches", "share")), "copies")
-        expected = expected.select("matches.word", (F.col("share") * F.col("copies")).alias("mass"))
-        words = materialize(
-            expected.union(words.withColumn("mass", F.lit(1.0))).groupBy("word").agg(F.sum("mass").alias("mass"))
-        )
-
-        # A character stands alone wherever it is not part of a word.
-        spelled = words.select(F.explode(F.split("word", "")).alias("character"), "mass")
-        inside = dict(spelled.groupBy("character").agg(F.sum(F.col("mass") - 1)).collect())
-        character_mass = {character: 1 + count - inside.get(character, 0) for character, count in occurrences.items()}
+        costed = model.join(tokens, ["word"]).withColumn("cost", F.ln(total(model.table, "mass") / F.col("mass")))
+        matched = attach_matches(stretches, costed, "stretch", "word", "cost")
+        shared = matched.withColumn("share", lattice.match_shares("clean", "matches"))
+        uses = shared.select(F.inline(F.arrays_zip("matches", "share")), "copies")
+        expected = uses.select("matches.word", (F.col("share") * F.col("copies")).alias("mass"))
+        smoothed = expected.union(model.table.withColumn("mass", F.lit(1.0)))
+        model = model.derive(materialize(smoothed.groupBy("word").agg(F.sum("mass").alias("mass"))))
 
-    singles = pa.table({"word": list(character_mass), "mass": list(character_mass.values())})
-    tokens = words.union(records.sparkSession.createDataFrame(singles, "word string, mass double"))
-    whole = total(words, "mass") + sum(character_mass.values())
-    return tokens.select(F.col("word").alias("token"), (F.col("mass") / whole).alias("probability"))
+    probability = F.col("mass") / total(model.table, "mass")
+    return model.table.select(F.col("word").alias("token"), probability.alias("probability"))
 
 
 def compound_phrases(
@@ -118,7 +103,7 @@ def _distinct_stretches(records: DataFrame, id_col: str, matcher: Matcher) -> tu
     """
     matched = matcher.with_matches(records, id_col)
     pieces = matched.select(F.explode(lattice.stretches("clean", "matches")).alias("clean"))
-    counted = pieces.where(F.length("clean") > 1).groupBy("clean").count()
+    counted = pieces.groupBy("clean").count()
     stretches = materialize(
         counted.select(F.monotonically_increasing_id().alias("stretch"), "clean", F.col("count").alias("copies"))
     )

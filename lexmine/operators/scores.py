@@ -20,25 +20,25 @@ def cohesion_scores(frequent: DataFrame, wanted: DataFrame | None = None) -> Dat
     """Add ``cohesion`` to the strings of two or more characters.
 
     Cohesion is the smallest ``f(a + b) * N / (f(a) * f(b))`` over all splits. Both parts of a
-    frequent string are frequent themselves, so ``frequent`` holds every count that is needed.
+    frequent string are frequent themselves, so one join with ``frequent`` finds every count.
 
     Args:
         frequent: The result of ``frequent_ngrams``.
         wanted: The rows of ``frequent`` to score, if not all.
     """
     wanted = (frequent if wanted is None else wanted).where(F.length("gram") > 1)
-    counts = Lookup.of_stored(frequent.select("shard_id", "gram", "freq"))
-    splits = wanted.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("gram") - 1)))
-    parts = {
-        "head": F.left("gram", "cut"),
-        "tail": F.substr("gram", F.col("cut") + 1),
-        "empty": F.left("gram", F.lit(0)),
-    }
-    for name, part in parts.items():
-        splits = counts.renamed(gram=name, freq=f"{name}_freq").join(splits.withColumn(name, part), ["shard_id", name])
-    observed = F.col("freq").cast("double") * F.col("empty_freq")
-    by_chance = F.col("head_freq").cast("double") * F.col("tail_freq")
-    return splits.groupBy(wanted.columns).agg(F.min(observed / by_chance).alias("cohesion"))
+    counts = Lookup.of_stored(frequent.selectExpr("shard_id", "gram AS part", "freq AS part_freq"))
+    # Side -k is the part before a cut after k characters, and side k the part behind it.
+    # Side 0 is the empty string, whose count is N.
+    side = F.col("side")
+    parts = wanted.withColumn("side", F.explode(F.sequence(1 - F.length("gram"), F.length("gram") - 1)))
+    parts = parts.withColumn("part", F.when(side > 0, F.substr("gram", side + 1)).otherwise(F.left("gram", -side)))
+    cuts = counts.join(parts, ["shard_id", "part"]).groupBy(*wanted.columns, F.abs(side).alias("cut"))
+    products = cuts.agg(F.product("part_freq").alias("product"))
+
+    length = F.max(F.when(F.col("cut") == 0, F.col("product")))
+    by_chance = F.max(F.when(F.col("cut") > 0, F.col("product")))
+    return products.groupBy(wanted.columns).agg((F.col("freq") * length / by_chance).alias("cohesion"))
 
 
 def cohesive_candidates(scored: DataFrame, min_cohesion: float) -> DataFrame:

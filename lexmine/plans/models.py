@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmine.learning import word_classes, wordhood
-from lexmine.learning.categories import CategoryModel, with_words
+from lexmine.learning.categories import CategoryModel
 from lexmine.learning.segmenter import Segmenter
 from lexmine.learning.topics import word_topics
 from lexmine.learning.vectors import word_vectors
@@ -67,10 +67,9 @@ def learn_advert_category(spark: SparkSession, data_dir: str, out_dir: str | Non
     path = output_folder(spark, out_dir)
     matcher = feed_matcher(spark, data_dir)
     adverts = cleaned_adverts(spark, data_dir, "ad_id", "category").withColumn("held_out", _held_out(F.col("ad_id")))
-    adverts = materialize(with_words(adverts, "line_id", matcher))
-    model = CategoryModel.fit(adverts.where("NOT held_out"), matcher)
+    model = CategoryModel.fit(adverts.where("NOT held_out"), "line_id", matcher)
     model.save(path)
-    return model.predict(adverts).select("line_id", "held_out", "predicted_category")
+    return model.predict(adverts, "line_id").select("line_id", "held_out", "predicted_category")
 
 
 def learn_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

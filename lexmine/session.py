@@ -86,12 +86,15 @@ def unmeasured_arrow_batches(spark: SparkSession) -> Iterator[None]:
     Spark otherwise measures the batch after every row, which for tiny rows of a fixed width
     costs several times more than sending them.
     """
-    previous = spark.conf.get(_ARROW_BATCH_BYTES)
+    previous = spark.conf.get(_ARROW_BATCH_BYTES, None)
     spark.conf.set(_ARROW_BATCH_BYTES, str(2**31 - 1))
     try:
         yield
     finally:
-        spark.conf.set(_ARROW_BATCH_BYTES, previous)
+        if previous is None:
+            spark.conf.unset(_ARROW_BATCH_BYTES)
+        else:
+            spark.conf.set(_ARROW_BATCH_BYTES, previous)
 
 
 def _lies_in(path: str, folder: str) -> bool:

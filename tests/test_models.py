@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lexmine.learning.categories import CategoryModel, with_words
+from lexmine.learning.categories import CategoryModel
 from lexmine.learning.segmenter import Segmenter
 from lexmine.learning.wordhood import fit_word_classifier, word_probability
 from lexmine.plans import models
@@ -64,10 +64,16 @@ def test_the_word_classifier_ranks_words_above_other_strings(spark, medium_dir):
     assert (words[:, None] > others).mean() >= 0.9
 
 
-def test_one_label_teaches_the_word_classifier_nothing(spark):
+def test_the_word_classifier_needs_one_example_of_each_label(spark):
     schema = "gram string, freq long, cohesion double, left_entropy double, right_entropy double, label boolean"
-    examples = frames.frame(spark, schema, [("ab", 20, 70.0, 2.0, 2.0, True)])
-    assert_rows(word_probability(examples, fit_word_classifier(examples)).select("probability"), [(0.5,)])
+    examples = frames.frame(spark, schema, [("ab", 20, 70.0, 2.0, 2.0, True), ("cd", 20, 3.0, 0.0, 2.0, False)])
+
+    def rated(training):
+        return dict(word_probability(examples, fit_word_classifier(training)).select("gram", "probability").collect())
+
+    assert rated(examples.where("label")) == {"ab": 0.5, "cd": 0.5}
+    learned = rated(examples)
+    assert learned["cd"] < 0.5 < learned["ab"]
 
 
 def test_the_segmenter_cuts_unseen_sentences(spark, medium_dir, tmp_path):
@@ -100,8 +106,7 @@ def test_categories_are_predicted_from_words(spark, medium_dir, tmp_path):
     judged = [row for row in predicted if row.held_out and filed[row.line_id] is not None]
     assert np.mean([filed[row.line_id] == row.predicted_category for row in judged]) >= 0.6
 
-    saved = CategoryModel.load(spark, out_dir)
-    again = saved.predict(with_words(cleaned_adverts(spark, medium_dir), "line_id", saved.matcher))
+    again = CategoryModel.load(spark, out_dir).predict(cleaned_adverts(spark, medium_dir), "line_id")
     assert_rows(
         again.select("line_id", "predicted_category"), [(row.line_id, row.predicted_category) for row in predicted]
     )
