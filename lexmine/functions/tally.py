@@ -39,7 +39,8 @@ _EDGE = 0
 class Tally:
     """A ``mapInArrow`` function over rows of ``shard_id``, ``window`` and, optionally, ``weight``.
 
-    A window is a sort tag, ``max_len + 1`` characters and the character before them.
+    A window ends with ``max_len + 1`` characters and the character before them. Shards may be
+    interleaved, as long as the windows of each are in order.
 
     Attributes:
         distinct_edges: Count every edge as a neighbour of its own, not all edges as one.
@@ -56,7 +57,7 @@ class Tally:
             batch = pa.concat_batches(group)
             shard = batch["shard_id"].to_numpy()
             weight = batch["weight"].to_numpy() if "weight" in batch.schema.names else np.ones_like(shard)
-            windows = _as_matrix(batch["window"], self.max_len + 3)[:, 1:]
+            windows = _as_matrix(batch["window"])[:, -self.max_len - 2 :]
             for last in self.cumulative:
                 rows = shard <= last
                 yield from self._count(np.full(rows.sum(), last), windows[rows], weight[rows])
@@ -98,8 +99,10 @@ class Tally:
             yield _output(shard[at], windows[at, :size], freq[~partial], **entropies)
 
 
-def _as_matrix(windows: pa.Array, width: int) -> np.ndarray:
-    return np.frombuffer(windows.buffers()[2], ">u2", len(windows) * width).reshape(-1, width)
+def _as_matrix(windows: pa.Array) -> np.ndarray:
+    """Binary values of one length as rows of UTF-16 units."""
+    fixed = windows.cast(pa.binary(len(windows[0].as_py())))
+    return np.frombuffer(fixed.buffers()[1], ">u2", len(fixed) * fixed.type.byte_width // 2).reshape(len(fixed), -1)
 
 
 def _changes(values: np.ndarray) -> np.ndarray:

@@ -63,7 +63,7 @@ def window_counts(passages: DataFrame, max_len: int) -> DataFrame:
     Unlike entropies these counts add up, and they determine every statistic of discovery, so
     they are what an incremental job keeps in place of the text.
     """
-    windows = _windows(passages, max_len, tag=F.lit(bytes(2)))
+    windows = _windows(passages, max_len)
     return _as_bytes(windows.groupBy("shard_id", "window").agg(F.count("*").alias("weight")))
 
 
@@ -73,12 +73,19 @@ def cumulative_ngrams(counts: DataFrame, shard_ids: Sequence[int], settings: Set
     return _statistics(windows, Tally(settings.max_len, settings.min_count, cumulative=shard_ids))
 
 
-def _windows(passages: DataFrame, max_len: int, tag: Column) -> DataFrame:
-    """One ``window`` per character: a two-byte tag, the text from there on, and the character before."""
-    # The tag goes on both ends of the units, once per passage, which keeps the margins equal.
-    rows = positions(passages.withColumn("units", F.concat(tag, "units", tag)))
-    window = F.concat(slice_units("units", 0, 1), around(0, max_len + 1), around(-1, 1))
-    return _sortable(rows.withColumn("window", window).drop("units", "at"))
+def _windows(passages: DataFrame, max_len: int, tagged: bool = False) -> DataFrame:
+    """One ``window`` per character: the text from there on, then the character before.
+
+    Sorting on this one column is much faster than on shard and text. If ``tagged``, two bytes of
+    the shard id come first, which keeps nearly all shards apart.
+    """
+    parts = [around(0, max_len + 1), around(-1, 1)]
+    if tagged:
+        # The tag goes on both ends of the units, once per passage, which keeps the margins equal.
+        tag = F.unhex(F.lpad(F.hex(F.pmod("shard_id", F.lit(1 << 16))), 4, "0"))
+        passages = passages.withColumn("units", F.concat(tag, "units", tag))
+        parts.insert(0, slice_units("units", 0, 1))
+    return _sortable(positions(passages).withColumn("window", F.concat(*parts)).drop("units", "at"))
 
 
 def _sortable(windows: DataFrame) -> DataFrame:
@@ -97,18 +104,17 @@ def _partitioned_windows(passages: DataFrame, max_len: int) -> DataFrame:
     so their windows are never shuffled. The windows of larger shards are range-partitioned.
     """
     lengths = passages.groupBy("shard_id").agg(F.sum("size").alias("length"))
-    characters, shortest, longest = lengths.agg(F.sum("length"), F.min("length"), F.max("length")).fillna(0).first()
+    summary = lengths.agg(F.count("*"), F.sum("length"), F.min("length"), F.max("length"))
+    count, characters, shortest, longest = summary.fillna(0).first()
     tasks = _task_count(passages, characters)
     limit = min(characters // _cores(passages) // 2, MAX_WHOLE_SHARD)
-    # Sorting on one binary column is much faster than on shard and text; the tag keeps shards apart.
-    tag = F.unhex(F.lpad(F.hex(F.pmod("shard_id", F.lit(1 << 16))), 4, "0"))
 
     def whole(shards: DataFrame) -> DataFrame:
-        return _windows(shards.repartitionByRange(tasks, "shard_id"), max_len, tag)
+        return _windows(shards.repartitionByRange(tasks, "shard_id"), max_len, tagged=count > 1)
 
     def split(shards: DataFrame) -> DataFrame:
         # The salt lets a range end amid equal windows, such as those of a much-copied text.
-        salted = _windows(shards.withColumn("salt", F.spark_partition_id()), max_len, tag)
+        salted = _windows(shards.withColumn("salt", F.spark_partition_id()), max_len, tagged=count > 1)
         return salted.repartitionByRange(tasks, "window", "salt").drop("salt")
 
     if longest <= limit:
