@@ -6,8 +6,10 @@ unordered array of ``offset`` and ``size``. No match crosses a record, so a batc
 if its texts were one.
 """
 
+from __future__ import annotations
+
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -25,8 +27,8 @@ def longest_match_tokens(text: Column | str, matches: Column | str) -> Column:
     """Cut the text from the left, always taking the longest match, else one character."""
 
     def cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        lattice = _Lattice.of_texts(texts, matches)
-        return lattice.cut_at(_walk(lattice.longest_steps().tolist()))
+        lattice = _Lattice.of_characters(texts, matches)
+        return lattice.pieces(_walk(lattice.longest_steps().tolist()))
 
     return F.arrow_udf(cut, "array<string>")(text, matches)
 
@@ -35,8 +37,8 @@ def fuse_tokens(tokens: Column | str, matches: Column | str) -> Column:
     """Like ``longest_match_tokens``, where the matches span tokens rather than characters."""
 
     def fuse(lists: pa.Array, matches: pa.Array) -> pa.Array:
-        lattice = _Lattice(_strings(lists.flatten()), lists.value_lengths(), matches)
-        return lattice.cut_at(_walk(lattice.longest_steps().tolist()))
+        lattice = _Lattice.of_tokens(lists, matches)
+        return lattice.pieces(_walk(lattice.longest_steps().tolist()))
 
     return F.arrow_udf(fuse, "array<string>")(tokens, matches)
 
@@ -49,10 +51,10 @@ def stretches(text: Column | str, matches: Column | str) -> Column:
     """
 
     def split(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        lattice = _Lattice.of_texts(texts, matches)
+        lattice = _Lattice.of_characters(texts, matches)
         places = np.arange(lattice.size)
         reached = np.maximum.accumulate(places + lattice.longest_steps())
-        return lattice.cut_at(np.append(0, reached[reached == places + 1]))
+        return lattice.pieces(np.append(0, reached[reached == places + 1]))
 
     return F.arrow_udf(split, "array<string>")(text, matches)
 
@@ -61,12 +63,11 @@ def uncovered_runs(text: Column | str, matches: Column | str) -> Column:
     """The maximal runs of characters that lie in no match."""
 
     def find(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        lattice = _Lattice.of_texts(texts, matches)
-        nodes = lattice.size + 1
-        covered = np.cumsum(np.bincount(lattice.begin, minlength=nodes) - np.bincount(lattice.end, minlength=nodes)) > 0
+        lattice = _Lattice.of_characters(texts, matches)
+        begun, ended = (np.bincount(places, minlength=lattice.size + 1) for places in (lattice.begin, lattice.end))
+        covered = np.cumsum(begun - ended) > 0
         cuts = np.union1d(lattice.bounds, np.flatnonzero(np.diff(covered)) + 1)
-        free = ~covered[cuts[:-1]]
-        return lattice.pieces(cuts[:-1][free], cuts[1:][free])
+        return lattice.pieces(cuts, keep=~covered[cuts[:-1]])
 
     return F.arrow_udf(find, "array<string>")(text, matches)
 
@@ -77,19 +78,19 @@ def cheapest_cut(
     """The ``tokens`` and total ``cost`` of the cheapest cut. Each match also has a ``cost``."""
 
     def search(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        lattice = _Lattice.of_texts(texts, matches)
+        lattice, characters = _Lattice.of_characters(texts, matches), "".join(texts.to_pylist())
         words = sorted(zip(lattice.begin.tolist(), lattice.end.tolist(), lattice.detail("cost").tolist()))
         steps, rest, totals = [1] * lattice.size, [0.0] * (lattice.size + 1), []
         for last, first in pairwise(reversed(lattice.bounds.tolist())):
             rest[last] = 0.0
             for place in reversed(range(first, last)):
-                rest[place] = character_costs.get(lattice.symbols[place], default) + rest[place + 1]
+                rest[place] = character_costs.get(characters[place], default) + rest[place + 1]
                 while words and words[-1][0] == place:
                     _, end, cost = words.pop()
                     if cost + rest[end] < rest[place]:
                         rest[place], steps[place] = cost + rest[end], end - place
             totals.append(rest[first])
-        return pa.StructArray.from_arrays([lattice.cut_at(_walk(steps)), pa.array(totals[::-1])], ["tokens", "cost"])
+        return pa.StructArray.from_arrays([lattice.pieces(_walk(steps)), pa.array(totals[::-1])], ["tokens", "cost"])
 
     return F.arrow_udf(search, "tokens array<string>, cost double")(text, matches)
 
@@ -102,7 +103,7 @@ def match_shares(text: Column | str, matches: Column | str) -> Column:
     """
 
     def weigh(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        lattice = _Lattice.of_texts(texts, matches)
+        lattice = _Lattice.of_characters(texts, matches)
         begin, end, score = lattice.begin, lattice.end, -lattice.detail("cost")
         record = matches.value_parent_indices().to_numpy()
         first, last = lattice.bounds[record], lattice.bounds[record + 1]
@@ -137,34 +138,49 @@ def token_ranges(tokens: Column | str) -> Column:
 
 
 class _Lattice:
-    """A batch of records laid end to end, with their matches as ranges of places."""
+    """A batch of records laid end to end, with their matches as ranges of places.
+
+    Attributes:
+        size: The number of places, which are characters or tokens.
+        bounds: The place where each record begins, and where the last one ends.
+        begin, end: The range of each match.
+    """
 
-    def __init__(self, symbols: Sequence[str], lengths: pa.Array, matches: pa.Array) -> None:
-        self.symbols, self.size = symbols, len(symbols)
+    def __init__(self, utf8: bytes, byte_offsets: np.ndarray, lengths: pa.Array, matches: pa.Array) -> None:
+        self._utf8, self._byte_offsets, self._matches = utf8, byte_offsets, matches.flatten()
+        self.size = len(byte_offsets) - 1
         self.bounds = _bounds(lengths)
-        self._matches = matches.flatten()
         self.begin = np.repeat(self.bounds[:-1], matches.value_lengths()) + self.detail("offset")
         self.end = self.begin + self.detail("size")
 
     @classmethod
-    def of_texts(cls, texts: pa.Array, matches: pa.Array) -> "_Lattice":
-        return cls("".join(_strings(texts)), pc.utf8_length(texts), matches)
+    def of_characters(cls, texts: pa.Array, matches: pa.Array) -> _Lattice:
+        utf8 = _joined(texts)
+        leading = np.frombuffer(utf8, np.uint8) & 0b1100_0000 != 0b1000_0000
+        return cls(utf8, np.append(np.flatnonzero(leading), len(utf8)), pc.utf8_length(texts), matches)
+
+    @classmethod
+    def of_tokens(cls, lists: pa.Array, matches: pa.Array) -> _Lattice:
+        utf8 = _joined(pc.binary_join(lists, ""))
+        return cls(utf8, _bounds(pc.binary_length(lists.flatten())), lists.value_lengths(), matches)
 
     def detail(self, name: str) -> np.ndarray:
+        """One field of all matches."""
         return self._matches.field(name).to_numpy()
 
     def longest_steps(self) -> np.ndarray:
+        """The size of the longest match at each place, or 1."""
         steps = np.ones(self.size, dtype=np.int64)
         np.maximum.at(steps, self.begin, self.end - self.begin)
         return steps
 
-    def cut_at(self, cuts: np.ndarray) -> pa.Array:
-        return self.pieces(cuts[:-1], cuts[1:])
-
-    def pieces(self, begin: np.ndarray, end: np.ndarray) -> pa.Array:
-        """The given ascending ranges as strings, in one list per record."""
-        strings = ["".join(self.symbols[low:high]) for low, high in zip(begin.tolist(), end.tolist())]
-        return pa.ListArray.from_arrays(np.searchsorted(begin, self.bounds), pa.array(strings, pa.string()))
+    def pieces(self, cuts: np.ndarray, keep: np.ndarray | None = None) -> pa.Array:
+        """The strings between consecutive cuts, or those to ``keep``, in one list per record."""
+        offsets = pa.py_buffer(self._byte_offsets[cuts].astype(np.int32))
+        strings, starts = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(self._utf8)), cuts[:-1]
+        if keep is not None:
+            strings, starts = strings.filter(keep), starts[keep]
+        return pa.ListArray.from_arrays(np.searchsorted(starts, self.bounds), strings)
 
 
 def _bounds(lengths: pa.Array) -> np.ndarray:
@@ -172,8 +188,8 @@ def _bounds(lengths: pa.Array) -> np.ndarray:
     return np.append(0, np.cumsum(lengths.to_numpy()))
 
 
-def _strings(values: pa.Array) -> list[str]:
-    return values.to_numpy(zero_copy_only=False).tolist()
+def _joined(texts: pa.Array) -> bytes:
+    return b"".join(texts.cast(pa.binary()).to_pylist())
 
 
 def _walk(steps: list[int]) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Partial aggregation of sorted context windows into n-gram counts.
 
-Once Spark has sorted the windows, all occurrences of a string are neighbours. A batch can
-therefore settle every string that lies strictly inside it, and drop the rare ones on the spot
-instead of shuffling them. Only the prefixes of a shard's first and last window in the batch may
-continue elsewhere; for those it reports raw neighbour counts, which Spark adds up.
+Once Spark has sorted the windows, all occurrences of a string are neighbours (Berberich and
+Bedathur, 2013). A batch can therefore settle every string that lies strictly inside it, and drop
+the rare ones on the spot instead of shuffling them. Only the prefixes of a shard's first and last
+window in the batch may continue elsewhere; for those it reports raw counts, which Spark adds up.
 """
 
 import itertools
@@ -43,12 +43,14 @@ class Tally:
     interleaved, as long as the windows of each are in order.
 
     Attributes:
+        neighbors: Whether to measure entropies, or only to count.
         distinct_edges: Count every edge as a neighbour of its own, not all edges as one.
         cumulative: Shard ids to report, each over all windows of that shard id or a lower one.
     """
 
     max_len: int
     min_count: int
+    neighbors: bool = True
     distinct_edges: bool = False
     cumulative: Sequence[int] = ()
 
@@ -58,45 +60,73 @@ class Tally:
             shard = batch["shard_id"].to_numpy()
             weight = batch["weight"].to_numpy() if "weight" in batch.schema.names else np.ones_like(shard)
             windows = _as_matrix(batch["window"])[:, -self.max_len - 2 :]
-            for last in self.cumulative:
-                rows = shard <= last
-                yield from self._count(np.full(rows.sum(), last), windows[rows], weight[rows])
-            if not self.cumulative:
+            if self.cumulative:
+                for last in self.cumulative:
+                    rows = shard <= last
+                    yield from self._count(np.full(rows.sum(), last), windows[rows], weight[rows])
+            else:
                 rows = np.argsort(shard, kind="stable")
                 yield from self._count(shard[rows], windows[rows], weight[rows])
 
     def _count(self, shard: np.ndarray, windows: np.ndarray, weight: np.ndarray) -> Iterator[pa.RecordBatch]:
-        opens = _changes(shard)
+        """Split the rows into ever finer groups, one character at a time. ``opens`` marks each group's first row."""
+        rows, opens = np.arange(len(shard)), _changes(shard)
         on_rim = opens | np.roll(opens, -1)
-        rows = np.arange(len(shard))
-        # The empty string, whose count is the length of the shard; its neighbours don't matter.
-        lengths = np.add.reduceat(weight, rows[opens])
-        yield _output(shard[opens], windows[opens, :0], lengths, side=["L"] * len(lengths))
-        for size in range(1, self.max_len + 1):
+        for size in range(self.max_len + 1):
             if not len(rows):
                 return
-            character = windows[rows, size - 1]
-            opens = opens | _changes(character)
+            if size:
+                opens = opens | _changes(windows[rows, size - 1])
             first = np.flatnonzero(opens)
             freq = np.add.reduceat(weight[rows], first)
             partial = np.logical_or.reduceat(on_rim[rows], first)
-            wanted = (partial | (freq >= self.min_count)) & (character[first] != _EDGE)
-            example, freq, partial = rows[first[wanted]], freq[wanted], partial[wanted]
+            wanted = (partial | (freq >= self.min_count)) & (size == 0 or windows[rows[first], size - 1] != _EDGE)
+            example = rows[first[wanted]]
+            grams = _Grams(shard[example], windows[example, :size], freq[wanted], partial[wanted])
+
             # No string is more frequent than its prefix, so the other rows are done with.
             staying = wanted[np.cumsum(opens) - 1]
             rows, opens = rows[staying], opens[staying]
+            if self.neighbors and size:
+                beside = {"L": windows[rows, -1], "R": windows[rows, size]}
+                yield from self._with_neighbors(grams, np.cumsum(opens) - 1, beside, weight[rows])
+            else:
+                yield grams.output(grams.partial, side=pa.repeat("L", grams.partial.sum()))
+                yield grams.output(~grams.partial)
+
+    def _with_neighbors(
+        self, grams: "_Grams", gram_of_row: np.ndarray, beside: dict[str, np.ndarray], weight: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        entropy = {}
+        for side, characters in beside.items():
+            pairs, pair_of_row = np.unique(gram_of_row << 16 | characters, return_inverse=True)
+            gram, neighbor, count = pairs >> 16, pairs & 0xFFFF, np.bincount(pair_of_row, weight).astype(np.int64)
+            alike = np.where(self.distinct_edges & (neighbor == _EDGE), 1, count)
+            repetition = np.bincount(gram, count / grams.freq[gram] * np.log(alike), len(grams.freq))
+            entropy[side] = (np.log(grams.freq) - repetition)[~grams.partial]
+            raw = grams.partial[gram]
+            yield grams.output(gram[raw], freq=count[raw], side=pa.repeat(side, raw.sum()), neighbor=neighbor[raw])
+        yield grams.output(~grams.partial, left_entropy=entropy["L"], right_entropy=entropy["R"])
+
+
+@dataclass(frozen=True)
+class _Grams:
+    """A batch's strings of one length."""
+
+    shard: np.ndarray
+    units: np.ndarray
+    freq: np.ndarray
+    partial: np.ndarray
 
-            entropies = {}
-            for side, name, column in (("L", "left_entropy", -1), ("R", "right_entropy", size)):
-                gram, neighbor, count = _pair_counts(np.cumsum(opens) - 1, windows[rows, column], weight[rows])
-                alike = np.where(self.distinct_edges & (neighbor == _EDGE), 1, count)
-                repetition = np.bincount(gram, count / freq[gram] * np.log(alike), len(freq))
-                entropies[name] = (np.log(freq) - repetition)[~partial]
-                raw = partial[gram]
-                at = example[gram[raw]]
-                yield _output(shard[at], windows[at, :size], count[raw], side=[side] * len(at), neighbor=neighbor[raw])
-            at = example[~partial]
-            yield _output(shard[at], windows[at, :size], freq[~partial], **entropies)
+    def output(self, chosen: np.ndarray, **columns) -> pa.RecordBatch:
+        """Rows for the chosen strings, with the given columns and null for the rest."""
+        units = self.units[chosen]
+        offsets = np.arange(len(units) + 1, dtype=np.int32) * (2 * units.shape[1])
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(units.tobytes())]
+        gram = pa.Array.from_buffers(pa.binary(), len(units), buffers)
+        nulls = {field.name: pa.nulls(len(units), field.type) for field in TALLY_SCHEMA}
+        own = {"shard_id": self.shard[chosen], "gram": gram, "freq": self.freq[chosen]}
+        return pa.record_batch(nulls | own | columns, schema=TALLY_SCHEMA)
 
 
 def _as_matrix(windows: pa.Array) -> np.ndarray:
@@ -110,18 +140,3 @@ def _changes(values: np.ndarray) -> np.ndarray:
     changed = np.ones(len(values), dtype=bool)
     changed[1:] = values[1:] != values[:-1]
     return changed
-
-
-def _pair_counts(gram: np.ndarray, neighbor: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of string number and neighbour, with their total weights."""
-    pairs, pair_of_row = np.unique(gram << 16 | neighbor, return_inverse=True)
-    return pairs >> 16, pairs & 0xFFFF, np.bincount(pair_of_row, weight).astype(np.int64)
-
-
-def _output(shard: np.ndarray, grams: np.ndarray, freq: np.ndarray, **others) -> pa.RecordBatch:
-    count, size = grams.shape
-    offsets = np.arange(count + 1, dtype=np.int32) * (2 * size)
-    gram = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(offsets), pa.py_buffer(grams.tobytes())])
-    nulls = {field.name: pa.nulls(count, field.type) for field in TALLY_SCHEMA}
-    given = {"shard_id": shard, "gram": gram, "freq": freq, **others}
-    return pa.record_batch(nulls | given, schema=TALLY_SCHEMA)

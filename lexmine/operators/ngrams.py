@@ -13,7 +13,7 @@ from lexmine.functions.units import slice_units, to_text
 from lexmine.operators.joins import Lookup
 from lexmine.operators.passages import around, positions
 from lexmine.operators.scores import neighbor_entropies
-from lexmine.session import materialize, unmeasured_arrow_batches
+from lexmine.session import materialize, materialize_table, unmeasured_arrow_batches
 from lexmine.settings import Settings
 
 # Sorting is fastest while a task's windows stay in the processor's cache. Once that would take too
@@ -36,7 +36,8 @@ def ngrams(passages: DataFrame, min_len: int, max_len: int) -> DataFrame:
 
 def ngram_counts(passages: DataFrame, max_len: int) -> DataFrame:
     """``shard_id``, ``gram`` and ``freq`` of every string of up to ``max_len`` characters, however rare."""
-    return ngrams(passages, 1, max_len).groupBy("shard_id", "gram").agg(F.count("*").alias("freq"))
+    counted = _statistics(_partitioned_windows(passages, max_len), Tally(max_len, min_count=1, neighbors=False))
+    return counted.where(F.col("gram") != "").select("shard_id", "gram", "freq")
 
 
 def frequent_ngrams(passages: DataFrame, settings: Settings, distinct_edges: bool = False) -> DataFrame:
@@ -53,8 +54,8 @@ def frequent_ngrams(passages: DataFrame, settings: Settings, distinct_edges: boo
         passages: Passages with margins of at least ``settings.max_len``.
         distinct_edges: Count every edge as a neighbour of its own, not all edges as one.
     """
-    windows = _partitioned_windows(passages.select("shard_id", "size", "units"), settings.max_len)
-    return _statistics(windows, Tally(settings.max_len, settings.min_count, distinct_edges))
+    tally = Tally(settings.max_len, settings.min_count, distinct_edges=distinct_edges)
+    return _statistics(_partitioned_windows(passages, settings.max_len), tally)
 
 
 def window_counts(passages: DataFrame, max_len: int) -> DataFrame:
@@ -103,6 +104,7 @@ def _partitioned_windows(passages: DataFrame, max_len: int) -> DataFrame:
     Shards that are small beside a core's share travel as text and become windows on arrival,
     so their windows are never shuffled. The windows of larger shards are range-partitioned.
     """
+    passages = passages.select("shard_id", "size", "units")
     lengths = passages.groupBy("shard_id").agg(F.sum("size").alias("length"))
     summary = lengths.agg(F.count("*"), F.sum("length"), F.min("length"), F.max("length"))
     count, characters, shortest, longest = summary.fillna(0).first()
@@ -138,7 +140,7 @@ def _cores(rows: DataFrame) -> int:
 def _statistics(windows: DataFrame, tally: Tally) -> DataFrame:
     counted = _as_bytes(windows.sortWithinPartitions("window")).mapInArrow(tally, from_arrow_schema(TALLY_SCHEMA))
     with unmeasured_arrow_batches(windows.sparkSession):
-        counted = materialize(counted.withColumn("gram", to_text("gram")))
+        counted = materialize_table(counted.withColumn("gram", to_text("gram")))
     settled = counted.where(F.col("side").isNull()).drop("side", "neighbor")
     partial = counted.where(F.col("side").isNotNull())
     neighbors = partial.groupBy("shard_id", "gram", "side", "neighbor").agg(F.sum("freq").alias("cnt"))

@@ -16,9 +16,8 @@ SCORE_DECIMALS = 6
 def word_index(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
     """A positional index: per ``word`` and record, its ``hits`` and their ``positions`` from 1."""
     found = matcher.occurrences_in(records.select(id_col, "clean"))
-    return found.groupBy("word", id_col).agg(
-        F.count("*").alias("hits"), F.sort_array(F.collect_list(F.col("offset") + 1)).alias("positions")
-    )
+    listed = found.groupBy(id_col, "word").agg(F.sort_array(F.collect_list(F.col("offset") + 1)).alias("positions"))
+    return listed.select("word", id_col, F.size("positions").cast("long").alias("hits"), "positions")
 
 
 def term_weights(sequences: DataFrame, id_col: str) -> DataFrame:

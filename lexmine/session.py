@@ -20,7 +20,6 @@ RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
