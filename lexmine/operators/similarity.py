@@ -1,20 +1,20 @@
 """Approximate nearest neighbours among words, at a cost linear in the size of the lexicon."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.operators.joins import Lookup, total
 from lexmine.operators.ordering import top_per_group, with_position
 from lexmine.operators.scores import PROFILE_FEATURES
-from lexmine.session import materialize, spread
+from lexmine.session import materialize, materialize_table, spread
 
 # How widely the search looks. More costs time and finds closer words; no cosine depends on it.
-_SEED_FEATURES = 6
-_WORDS_PER_FEATURE = 24
-_SEEDS_PER_WORD = 16
+_SEED_FEATURES = 5
+_WORDS_PER_FEATURE = 64
+_SEEDS_PER_WORD = 48
 _SCREENING_FEATURES = 24
-_SPARE_NEIGHBORS = 2
-_WORTHWHILE_GAIN = 0.02
+_SPARE_NEIGHBORS = 3
+_WORTHWHILE_GAIN = 0.01
 
 
 def similar_words(profiles: DataFrame, k: int = 5) -> DataFrame:
@@ -24,64 +24,73 @@ def similar_words(profiles: DataFrame, k: int = 5) -> DataFrame:
     to neighbours of neighbours (Dong, Charikar and Li, 2011) while that still pays. Candidates
     are screened on a word's strongest features; the reported cosines use all of them.
     """
-    vectors = _unit_vectors(profiles)
-    entries = vectors.table.select("id", F.posexplode("entries").alias("rank", "entry")).select("id", "rank", "entry.*")
-    cells = Lookup.of(entries.select(_cell("id"), F.col("weight").alias("other_weight")))
-
-    def best(candidates: DataFrame, count: int, features: int = PROFILE_FEATURES) -> DataFrame:
-        pairs = spread(candidates.select("id", "other").where("id != other"), "id").distinct()
-        own = vectors.join(pairs, ["id"]).select("id", "other", F.inline(F.slice("entries", 1, features)))
-        products = cells.join(own.select("id", "other", "weight", _cell("other")), ["cell"], "left")
-        cosines = products.groupBy("id", "other").agg(
-            F.zeroifnull(F.sum(F.col("weight") * F.col("other_weight"))).alias("cosine")
-        )
-        return top_per_group(cosines, ["id"], [F.desc("cosine"), "other"], count)
-
-    # The next ids in a ring make sure that even a word that shares nothing has k candidates.
-    ring = (F.col("id") + F.col("step")) % max(vectors.table.count(), 1)
-    fillers = (
-        vectors.table.select("id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("step"))
-        .select("id", ring.alias("other"))
-    )
-    candidates, quality = _seeds(entries).union(fillers), 0
+    space, kept = _VectorSpace(profiles), k + _SPARE_NEIGHBORS
+    candidates, quality = space.seeds().union(space.successors(k)), 0
     while True:
-        nearest = Lookup.of(best(candidates, k + _SPARE_NEIGHBORS, _SCREENING_FEATURES))
-        previous, quality = quality, total(nearest.table, "cosine")
+        nearest = materialize_table(space.closest(candidates, kept, _SCREENING_FEATURES))
+        previous, quality = quality, total(nearest, "cosine")
         if quality <= previous * (1 + _WORTHWHILE_GAIN):
-            break
-        candidates = _within_two_steps(nearest.derive(nearest.table.select("id", "other")))
+            return space.named(space.closest(nearest, k))
+        candidates = _within_two_steps(nearest, kept)
 
-    names = vectors.derive(vectors.table.select("id", "word"))
-    named = names.renamed(id="other", word="other_word").join(names.join(best(nearest.table, k), ["id"]), ["other"])
-    return named.select("word", "other_word", "position", "cosine")
 
+class _VectorSpace:
+    """The words as sparse unit vectors with ids from 0. Pairs of words are rows of ``id`` and ``other``."""
 
-def _cell(id_col: str):
-    return (F.col(id_col) * PROFILE_FEATURES + F.col("feature")).alias("cell")
+    def __init__(self, profiles: DataFrame) -> None:
+        # The alphabet bounds the entries of one word.
+        gathered = profiles.groupBy("word").agg(
+            F.sort_array(F.collect_list(F.struct("cnt", "feature")), asc=False).alias("entries"),
+            F.sqrt(F.sum(F.pow("cnt", 2))).alias("norm"),
+        )
+        numbered = with_position(materialize(gathered), ["word"], name="id")
+        self._vectors = Lookup.of(numbered.withColumn("id", F.col("id") - 1))
+        self._cells = Lookup.of(
+            _entries(self._vectors.table).select(_cell("id"), F.col("weight").alias("other_weight"))
+        )
+
+    def seeds(self) -> DataFrame:
+        """Pair each word with the words in which its main features weigh most."""
+        entries = _entries(self._vectors.table).selectExpr("feature", "id AS other", "weight AS other_weight")
+        leaders = Lookup.of(top_per_group(entries, ["feature"], [F.desc("other_weight"), "other"], _WORDS_PER_FEATURE))
+        main = spread(_entries(self._vectors.table, _SEED_FEATURES), "id")
+        return _best_products(leaders.join(main, ["feature"]), _SEEDS_PER_WORD).select("id", "other")
 
+    def successors(self, count: int) -> DataFrame:
+        """Pair each word with the next ids in a ring, so that even one that shares nothing has candidates."""
+        steps = self._vectors.table.select("id", F.explode(F.sequence(F.lit(1), F.lit(count))).alias("step"))
+        return steps.select("id", ((F.col("id") + F.col("step")) % max(self._vectors.table.count(), 1)).alias("other"))
 
-def _unit_vectors(profiles: DataFrame) -> Lookup:
-    """Each word with an ``id`` from 0 and its ``entries``, strongest first. The alphabet bounds their number."""
-    gathered = profiles.groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct("cnt", "feature")), asc=False).alias("counts"),
-        F.sqrt(F.sum(F.pow("cnt", 2))).alias("norm"),
-    )
-    entries = F.transform(
-        "counts",
-        lambda entry: F.struct(entry["feature"].alias("feature"), (entry["cnt"] / F.col("norm")).alias("weight")),
-    )
-    numbered = with_position(materialize(gathered), ["word"])
-    return Lookup.of(numbered.select((F.col("position") - 1).alias("id"), "word", entries.alias("entries")))
+    def closest(self, candidates: DataFrame, count: int, features: int = PROFILE_FEATURES) -> DataFrame:
+        """Each word's best candidates by ``cosine``, summed over so many of its strongest features."""
+        pairs = spread(candidates.select("id", "other").where("id != other"), "id").distinct()
+        own = _entries(self._vectors.join(pairs, ["id"]), features).select("id", "other", "weight", _cell("other"))
+        return _best_products(self._cells.join(own, ["cell"], "left"), count)
+
+    def named(self, pairs: DataFrame) -> DataFrame:
+        """The result of ``closest`` with words in place of ids."""
+        names = self._vectors.derive(self._vectors.table.select("id", "word"))
+        named = names.renamed(id="other", word="other_word").join(names.join(pairs, ["id"]), ["other"])
+        return named.select("word", "other_word", "position", "cosine")
+
+
+def _entries(vectors: DataFrame, strongest: int = PROFILE_FEATURES) -> DataFrame:
+    entries = vectors.select("*", F.inline(F.slice("entries", 1, strongest)))
+    return entries.withColumn("weight", F.col("cnt") / F.col("norm")).drop("entries")
+
+
+def _cell(id_col: str) -> Column:
+    return (F.col(id_col) * PROFILE_FEATURES + F.col("feature")).alias("cell")
 
 
-def _seeds(entries: DataFrame) -> DataFrame:
-    leaders = top_per_group(entries, ["feature"], [F.desc("weight"), "id"], _WORDS_PER_FEATURE)
-    leaders = Lookup.of(leaders.selectExpr("feature", "id AS other", "weight AS other_weight"))
-    met = leaders.join(spread(entries.where(F.col("rank") < _SEED_FEATURES), "id"), ["feature"])
-    overlaps = met.groupBy("id", "other").agg(F.sum(F.col("weight") * F.col("other_weight")).alias("overlap"))
-    return top_per_group(overlaps, ["id"], [F.desc("overlap"), "other"], _SEEDS_PER_WORD).select("id", "other")
+def _best_products(met: DataFrame, count: int) -> DataFrame:
+    product = F.zeroifnull(F.sum(F.col("weight") * F.col("other_weight"))).alias("cosine")
+    return top_per_group(met.groupBy("id", "other").agg(product), ["id"], [F.desc("cosine"), "other"], count)
 
 
-def _within_two_steps(links: Lookup) -> DataFrame:
-    onward = links.renamed(other="beyond").renamed(id="other").join(links.table, ["other"]).select("id", "beyond")
-    return links.table.union(onward).union(links.table.select("other", "id"))
+def _within_two_steps(nearest: DataFrame, count: int) -> DataFrame:
+    """The current pairs, and each word with all that its neighbours are linked to, in either direction."""
+    forward = nearest.select("id", "other")
+    closest_followers = top_per_group(nearest, ["other"], [F.desc("cosine"), "id"], count)
+    linked = Lookup.of(forward.union(closest_followers.select("other", "id")).toDF("other", "beyond"))
+    return forward.union(forward.select("other", "id")).union(linked.join(forward, ["other"]).select("id", "beyond"))
