@@ -19,8 +19,9 @@ from lexmine.functions.units import to_units
 from lexmine.operators.joins import Lookup
 from lexmine.operators.matching import attach_matches
 from lexmine.operators.ngrams import frequent_ngrams
+from lexmine.operators.partitioning import in_stable_order
 from lexmine.operators.passages import around, isolate, positions
-from lexmine.session import in_stable_order, materialize
+from lexmine.session import materialize
 from lexmine.settings import Settings
 
 # Each context's start, relative to the character after the gap, and its length.

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.operators.ordering import top_per_group
+from lexmine.operators.partitioning import in_stable_order
 from lexmine.operators.scores import freedom
-from lexmine.session import in_stable_order
 
 COHESION_GRID = tuple(range(10, 201, 10))
 FREEDOM_GRID = tuple(tenths / 10 for tenths in range(5, 31))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lexmine.functions.text import clean
 from lexmine.operators.joins import Lookup
 from lexmine.operators.ngrams import ngram_counts, ngrams
+from lexmine.operators.partitioning import spread
 from lexmine.operators.passages import isolate
-from lexmine.session import materialize, spread
+from lexmine.session import materialize
 from lexmine.settings import DEFAULT, Settings
 from lexmine.sources.store import State, Store, Table
 

@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmine.operators.corpus import assign_shards
+from lexmine.operators.corpus import locate_in_shards
 from lexmine.operators.discovery import judge
 from lexmine.operators.lexicon import merge_word_counts
 from lexmine.operators.ordering import Order
@@ -33,7 +33,7 @@ class ResumableDiscovery:
     ) -> None:
         self.store = Store(docs.sparkSession, path, TABLES)
         self._settings = settings
-        located = assign_shards(docs, text_col, order_by, settings.shard_bytes)
+        located = locate_in_shards(docs, text_col, order_by, settings.shard_bytes)
         self._records = materialize_table(located.select("shard_id", "start", "byte_offset", "raw_bytes", "clean"))
         checksums = self._records.groupBy("shard_id").agg(F.bit_xor(F.xxhash64("*")).alias("checksum"))
         self._shards = materialize(checksums)

@@ -32,17 +32,19 @@ def clean_text(docs: DataFrame, text_col: str) -> DataFrame:
 
 def cleaning_loss(docs: DataFrame, text_col: str) -> DataFrame:
     """Per deleted ``code_point``: its ``occurrences``, its ``records``, and how often it stood ``between_digits``."""
-
-    def tally(characters: Column, measure: str) -> DataFrame:
-        listed = docs.select(F.explode(characters).alias("character")).where(F.col("character") != "")
-        return listed.select(F.ascii("character").alias("code_point"), F.lit(measure).alias("measure"))
-
-    deleted = F.split(F.regexp_replace(text_col, f"[{WORD_CHARACTERS}]+", ""), "")
-    fusing = F.regexp_extract_all(text_col, F.lit(f"[0-9]([^{WORD_CHARACTERS}])(?=[0-9])"))
-    measures = {"occurrences": deleted, "records": F.array_distinct(deleted), "between_digits": fusing}
-    first, second, third = (tally(characters, name) for name, characters in measures.items())
-    counts = (F.count_if(F.col("measure") == name).alias(name) for name in measures)
-    return first.union(second).union(third).groupBy("code_point").agg(*counts)
+    lists = docs.select(
+        F.split(F.regexp_replace(text_col, f"[{WORD_CHARACTERS}]+", ""), "").alias("occurrences"),
+        F.regexp_extract_all(text_col, F.lit(f"[0-9]([^{WORD_CHARACTERS}])(?=[0-9])")).alias("between_digits"),
+    )
+    measures = ["occurrences", "records", "between_digits"]
+    return (
+        lists.withColumn("records", F.array_distinct("occurrences"))
+        .unpivot([], measures, "measure", "characters")
+        .select("measure", F.explode_outer("characters").alias("character"))
+        .where(F.col("character") != "")
+        .groupBy(F.ascii("character").alias("code_point"))
+        .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in measures))
+    )
 
 
 def shard_number(offset: Column, total: Column, shard_bytes: Column | int) -> Column:
@@ -52,6 +54,32 @@ def shard_number(offset: Column, total: Column, shard_bytes: Column | int) -> Co
     return F.least(F.call_function("div", offset, width), shards - 1)
 
 
+def assign_shards(docs: DataFrame, text_col: str, order_by: Order, shard_bytes: int) -> DataFrame:
+    """Cut the corpus into contiguous runs of whole records of about equal raw size.
+
+    The text is replaced by ``raw_bytes``, ``byte_offset`` and ``shard_id``, and is never shuffled.
+    """
+    sized = docs.withColumn("raw_bytes", raw_size(text_col)).drop(text_col)
+    summed = running_totals(sized, order_by, {"bytes": F.col("raw_bytes")})
+    shard_id = shard_number(F.col("bytes_before"), F.col("bytes_total"), shard_bytes)
+    return summed.select(*sized.columns, F.col("bytes_before").alias("byte_offset"), shard_id.alias("shard_id"))
+
+
+def shard_lengths(sharded: DataFrame, id_col: str) -> DataFrame:
+    """Describe each shard made by ``assign_shards``: its range of ids, records, raw size and cleaned length.
+
+    Args:
+        sharded: Records that also have ``clean_len``, the length of their cleaned text.
+    """
+    return sharded.groupBy("shard_id").agg(
+        F.min(id_col).alias(f"first_{id_col}"),
+        F.max(id_col).alias(f"last_{id_col}"),
+        F.count("*").alias("records"),
+        F.sum("raw_bytes").alias("raw_bytes"),
+        F.sum("clean_len").alias("total_len"),
+    )
+
+
 def measure_records(docs: DataFrame, text_col: str, order_by: Order) -> DataFrame:
     """Clean the records and place them in the corpus, both by raw bytes and by cleaned characters.
 
@@ -66,26 +94,12 @@ def measure_records(docs: DataFrame, text_col: str, order_by: Order) -> DataFram
     return running_totals(docs, order_by, amounts, derive=prepare).withColumnsRenamed(names).drop("chars_total")
 
 
-def assign_shards(docs: DataFrame, text_col: str, order_by: Order, shard_bytes: int) -> DataFrame:
-    """Locate records in shards that are contiguous runs of whole records of about equal raw size.
-
-    Also adds ``raw_bytes`` and ``byte_offset``. Here ``start`` counts from the corpus's beginning.
-    """
+def locate_in_shards(docs: DataFrame, text_col: str, order_by: Order, shard_bytes: int) -> DataFrame:
+    """Locate records in the shards of ``assign_shards``, in one pass. Here ``start`` runs through all shards."""
     shard_id = shard_number(F.col("byte_offset"), F.col("corpus_bytes"), shard_bytes)
     return measure_records(docs, text_col, order_by).withColumn("shard_id", shard_id).drop("corpus_bytes")
 
 
-def shard_lengths(sharded: DataFrame, id_col: str) -> DataFrame:
-    """Describe each shard made by ``assign_shards``: its range of ids, records, raw size and cleaned length."""
-    return sharded.groupBy("shard_id").agg(
-        F.min(id_col).alias(f"first_{id_col}"),
-        F.max(id_col).alias(f"last_{id_col}"),
-        F.count("*").alias("records"),
-        F.sum("raw_bytes").alias("raw_bytes"),
-        F.sum(F.length("clean")).alias("total_len"),
-    )
-
-
 def locate(docs: DataFrame, text_col: str, order_by: Order, cleaner: Cleaner = clean) -> DataFrame:
     """Locate records in the shards that their ``shard_id`` names, or all in shard 0 if they have none."""
     prepare = partial(cleaned_records, text_col=text_col, cleaner=cleaner)

@@ -55,14 +55,14 @@ def seller_spread(passages: DataFrame, matcher: Matcher) -> DataFrame:
     grouped = matcher.occurrences(passages).groupingSets([by_ad, by_seller], "word", "ad_id", "seller_id")
     counts = grouped.agg(F.count("*").alias("uses"), (F.grouping("ad_id") == 0).alias("per_ad"))
     seller_rank = F.when(F.col("seller_id").isNotNull(), F.struct((-F.col("uses")).alias("rarity"), "seller_id"))
-    spread = counts.groupBy("word").agg(
+    summary = counts.groupBy("word").agg(
         F.sum(F.when(F.col("per_ad"), F.col("uses"))).alias("freq"),
         F.count("ad_id").alias("ads"),
         F.count("seller_id").alias("sellers"),
         F.min(seller_rank).alias("top"),
     )
     top = {"top_seller_id": F.col("top.seller_id"), "top_share": -F.col("top.rarity") / F.col("freq")}
-    return spread.withColumns(top).drop("top")
+    return summary.withColumns(top).drop("top")
 
 
 def nested_words(passages: DataFrame, matcher: Matcher) -> DataFrame:

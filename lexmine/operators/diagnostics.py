@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.functions.text import WORD_CHARACTERS, is_clean, script
-from lexmine.operators.corpus import assign_shards, locate, measure_records, shard_by_group, shard_number
+from lexmine.operators.corpus import locate, locate_in_shards, measure_records, shard_by_group, shard_number
 from lexmine.operators.discovery import judge
 from lexmine.operators.lexicon import usable_words, with_listed
 from lexmine.operators.matching import Matcher
 from lexmine.operators.ngrams import frequent_ngrams, ngram_counts
 from lexmine.operators.ordering import Order
+from lexmine.operators.partitioning import on_all_cores
 from lexmine.operators.passages import stitch
 from lexmine.operators.scores import cohesion_scores, freedom
 from lexmine.settings import DEFAULT, Settings
@@ -37,7 +38,7 @@ class Grid:
 
 def shard_loss_report(docs: DataFrame, text_col: str, order_by: Order, settings: Settings = DEFAULT) -> DataFrame:
     """Compare each word's ``sharded_freq`` with its ``global_freq``; ``status`` names the difference."""
-    sharded = assign_shards(docs, text_col, order_by, settings.shard_bytes)
+    sharded = locate_in_shards(docs, text_col, order_by, settings.shard_bytes)
     twice = sharded.withColumn("shard_id", F.explode(F.array("shard_id", F.lit(_WHOLE_CORPUS))))
     whole = F.col("shard_id") == _WHOLE_CORPUS
     counts = (
@@ -158,7 +159,7 @@ def spaced_text_recovery(
     found = judge(stitch(locate(sharded, text_col, order_by), settings.max_len), settings)
 
     spaced = F.regexp_replace(text_col, rf"[^{WORD_CHARACTERS} \t\n\r]+", "")
-    pieces = sharded.select("shard_id", F.explode(F.split(spaced, r"\s")).alias("word"))
+    pieces = on_all_cores(sharded, *sharded.columns).select("shard_id", F.explode(F.split(spaced, r"\s")).alias("word"))
     counted = pieces.where(F.length("word").between(2, settings.max_len)).groupBy("shard_id", "word").count()
     true = counted.where(F.col("count") >= settings.min_count)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexmine.functions.text import clean_keeping_wide, fold, phrases
 from lexmine.functions.units import ENCODING, slice_units, to_text, to_units
-from lexmine.operators.corpus import assign_shards, locate, shard_by_group
+from lexmine.operators.corpus import locate, locate_in_shards, shard_by_group
 from lexmine.operators.lexicon import commonest, merge_word_counts, rank_words
 from lexmine.operators.matching import Matcher
 from lexmine.operators.ngrams import frequent_ngrams
@@ -30,7 +30,7 @@ def discover_words(docs: DataFrame, text_col: str, order_by: Order, settings: Se
 
     Returns ``word``, ``freq`` and ``position``.
     """
-    passages = stitch(assign_shards(docs, text_col, order_by, settings.shard_bytes), settings.max_len)
+    passages = stitch(locate_in_shards(docs, text_col, order_by, settings.shard_bytes), settings.max_len)
     return rank_words(merge_word_counts(judge(passages, settings)).drop("shards"))
 
 
@@ -99,7 +99,7 @@ def discover_words_recounted(
 
     Returns ``word``, the full ``freq``, ``accepted_freq``, ``accepted_shards`` and ``present_shards``.
     """
-    passages = stitch(assign_shards(docs, text_col, order_by, settings.shard_bytes), settings.max_len)
+    passages = stitch(locate_in_shards(docs, text_col, order_by, settings.shard_bytes), settings.max_len)
     accepted = merge_word_counts(judge(passages, settings)).toDF("word", "accepted_freq", "accepted_shards")
     found = Matcher(accepted, settings.max_len).occurrences(passages)
     recounted = found.groupBy(accepted.columns).agg(

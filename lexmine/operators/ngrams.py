@@ -11,6 +11,7 @@ from lexmine.functions.tally import TALLY_SCHEMA, Tally
 from lexmine.functions.text import EDGE
 from lexmine.functions.units import slice_units, to_text
 from lexmine.operators.joins import Lookup
+from lexmine.operators.partitioning import cores, shuffle_partitions
 from lexmine.operators.passages import around, positions
 from lexmine.operators.scores import neighbor_entropies
 from lexmine.session import materialize, materialize_table, unmeasured_arrow_batches
@@ -109,7 +110,7 @@ def _partitioned_windows(passages: DataFrame, max_len: int) -> DataFrame:
     summary = lengths.agg(F.count("*"), F.sum("length"), F.min("length"), F.max("length"))
     count, characters, shortest, longest = summary.fillna(0).first()
     tasks = _task_count(passages, characters)
-    limit = min(characters // _cores(passages) // 2, MAX_WHOLE_SHARD)
+    limit = min(characters // cores(passages) // 2, MAX_WHOLE_SHARD)
 
     def whole(shards: DataFrame) -> DataFrame:
         return _windows(shards.repartitionByRange(tasks, "shard_id"), max_len, tagged=count > 1)
@@ -129,12 +130,9 @@ def _partitioned_windows(passages: DataFrame, max_len: int) -> DataFrame:
 
 
 def _task_count(rows: DataFrame, windows: int) -> int:
-    waves = min(math.ceil(windows / IDEAL_WINDOWS_PER_TASK / _cores(rows)), MAX_TASKS_PER_CORE)
-    return max(1, min(waves * _cores(rows), windows // MIN_WINDOWS_PER_TASK))
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(windows / IDEAL_WINDOWS_PER_TASK / cores(rows))
+    most = max(MAX_TASKS_PER_CORE * cores(rows), shuffle_partitions(rows))
+    return max(1, min(waves * cores(rows), most, windows // MIN_WINDOWS_PER_TASK))
 
 
 def _statistics(windows: DataFrame, tally: Tally) -> DataFrame:

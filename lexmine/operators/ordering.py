@@ -7,7 +7,7 @@ rows than there are shuffle partitions, however large the group.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lexmine.session import materialize
@@ -29,10 +29,7 @@ def running_totals(
         within: Columns, never null, whose groups are summed separately.
         derive: A row-wise step to apply first. It runs once, after the rows have been spread.
     """
-    spans = _pin_spans(derive(rows.repartitionByRange(*within, *order_by)))
-    keys = [*within, "_span"]
-
-    group = Window.partitionBy(*within)
+    spans, keys, group = _pin_spans(derive(rows.repartitionByRange(*within, *order_by)), within)
     earlier_spans = group.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
     bases = spans.groupBy(keys).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     bases = bases.select(
@@ -46,7 +43,7 @@ def running_totals(
         f"{name}_before": F.col(f"{name}_before") + F.sum(amount).over(so_far) - amount
         for name, amount in amounts.items()
     }
-    return spans.join(bases.hint("shuffle_hash"), keys).withColumns(before).drop("_span")
+    return spans.join(bases.hint("shuffle_hash"), keys).withColumns(before).drop("_span", "_all")
 
 
 def with_position(rows: DataFrame, order_by: Order, within: Sequence[str] = (), name: str = "position") -> DataFrame:
@@ -57,12 +54,12 @@ def with_position(rows: DataFrame, order_by: Order, within: Sequence[str] = (),
 
 def with_previous(rows: DataFrame, column: str, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``previous_<column>``: a never-null column's value in the row before, or null in a group's first row."""
-    spans = _pin_spans(rows.repartitionByRange(*within, *order_by))
-    keys, name = [*within, "_span"], f"previous_{column}"
+    spans, keys, group = _pin_spans(rows.repartitionByRange(*within, *order_by), within)
+    name = f"previous_{column}"
     ends = spans.groupBy(keys).agg(F.max_by(column, F.struct(*order_by)).alias(name))
-    carried = ends.withColumn(name, F.lag(name).over(Window.partitionBy(*within).orderBy("_span")))
+    carried = ends.withColumn(name, F.lag(name).over(group.orderBy("_span")))
     previous = F.coalesce(F.lag(column).over(Window.partitionBy(keys).orderBy(*order_by)), name)
-    return spans.join(carried.hint("shuffle_hash"), keys).withColumn(name, previous).drop("_span")
+    return spans.join(carried.hint("shuffle_hash"), keys).withColumn(name, previous).drop("_span", "_all")
 
 
 def top_per_group(rows: DataFrame, within: Sequence[str], order_by: Order, k: int, name: str = "position") -> DataFrame:
@@ -75,6 +72,12 @@ def top_per_group(rows: DataFrame, within: Sequence[str], order_by: Order, k: in
     return ranked.where(F.col(name) <= k)
 
 
-def _pin_spans(ranged: DataFrame) -> DataFrame:
-    """Number the spans and store them: range bounds come from a sample and would differ on a second read."""
-    return materialize(ranged.withColumn("_span", F.spark_partition_id()))
+def _pin_spans(ranged: DataFrame, within: Sequence[str]) -> tuple[DataFrame, list[str], WindowSpec]:
+    """Number the spans and store them, since range bounds come from a sample and would differ on a second read.
+
+    Also returns the columns that identify a group's span, and the window of a whole group.
+    Without group columns, all rows form the one group ``_all``.
+    """
+    groups = list(within) or ["_all"]
+    spans = materialize(ranged.withColumns({"_span": F.spark_partition_id(), "_all": F.lit(True)}))
+    return spans, [*groups, "_span"], Window.partitionBy(*groups)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.functions.units import pad_units, slice_units, to_text, to_units, unit_count
-from lexmine.session import materialize, spread
+from lexmine.operators.partitioning import spread
+from lexmine.session import materialize
 
 PAGE_BITS = 10
 PAGE = 1 << PAGE_BITS
@@ -31,41 +32,18 @@ def stitch(located: DataFrame, margin: int, keep: Sequence[str] = ()) -> DataFra
     Args:
         keep: Columns of the records to carry over to their passages.
     """
-    start, end = F.col("start"), F.col("end")
-    page_start, page_end = F.col("page") * PAGE, (F.col("page") + 1) * PAGE
-
-    records = located.where(F.col("clean") != "").select("shard_id", "start", to_units("clean").alias("units"), *keep)
-    record_end = start + unit_count("units")
-    touched = F.sequence(F.shiftright(start - margin, PAGE_BITS), F.shiftright(record_end + margin - 1, PAGE_BITS))
-    low, high = F.greatest(start, page_start - margin), F.least(record_end, page_end + margin)
-    part = F.struct(start, record_end.alias("end"), slice_units("units", low - start, high - low).alias("units"), *keep)
-    pages = (
-        records.withColumn("page", F.explode(touched))
-        .select("shard_id", "page", part.alias("part"))
-        .transform(spread, "shard_id", "page")
-        .groupBy("shard_id", "page")
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
-    )
-
-    page_units = F.aggregate("parts.units", F.lit(b""), lambda joined, units: F.concat(joined, units))
-    pages = pages.withColumns(
-        {
-            "page_units": pad_units(page_units, margin),
-            "origin": F.greatest(F.col("parts")[0]["start"], page_start - margin),
-        }
-    )
-    first, size = F.greatest(start, page_start), F.least(end, page_end) - F.greatest(start, page_start)
-    passages = (
-        pages.select("shard_id", "page", "page_units", "origin", F.inline("parts"))
-        .where(size > 0)
-        .select(
-            "shard_id",
-            *keep,
-            first.alias("start"),
-            (first - start).cast("int").alias("offset"),
-            size.cast("int").alias("size"),
-            slice_units("page_units", first - F.col("origin"), size + 2 * margin).alias("units"),
-        )
+    page_start, page_end = _page_bounds()
+    first = F.greatest("start", page_start)
+    size = F.least("end", page_end) - first
+    # A record that only reaches into a page's margins has no passage there.
+    parts = _pages(located, margin, keep).select("shard_id", "page", "page_units", "origin", F.inline("parts"))
+    passages = parts.where(size > 0).select(
+        "shard_id",
+        *keep,
+        first.alias("start"),
+        (first - F.col("start")).cast("int").alias("offset"),
+        size.cast("int").alias("size"),
+        slice_units("page_units", first - F.col("origin"), size + 2 * margin).alias("units"),
     )
     return materialize(passages)
 
@@ -75,10 +53,11 @@ def isolate(records: DataFrame, margin: int) -> DataFrame:
     padded = records.withColumn("units", pad_units(to_units("clean"), margin)).drop("clean")
     length = unit_count("units") - 2 * margin
     offsets = F.when(length > 0, F.sequence(F.lit(0), length - 1, F.lit(PAGE)))
-    pieces = padded.withColumn("offset", F.explode(offsets)).withColumn(
-        "size", F.least(length - F.col("offset"), F.lit(PAGE))
+    return (
+        padded.withColumn("offset", F.explode(offsets))
+        .withColumn("size", F.least(length - F.col("offset"), F.lit(PAGE)))
+        .withColumn("units", slice_units("units", F.col("offset"), F.col("size") + 2 * margin))
     )
-    return pieces.withColumn("units", slice_units("units", F.col("offset"), F.col("size") + 2 * margin))
 
 
 def rewrap(located: DataFrame) -> DataFrame:
@@ -135,3 +114,31 @@ def context_windows(passages: DataFrame, max_len: int) -> DataFrame:
     """For each character of stitched passages: ``pos`` from 1, ``left_ch`` and a ``ctx`` of ``max_len + 1``."""
     context = {"pos": F.col("start") + 1, "left_ch": to_text(around(-1, 1)), "ctx": to_text(around(0, max_len + 1))}
     return positions(passages).withColumns(context).drop("start", "offset", "units", "at")
+
+
+def _page_bounds() -> tuple[Column, Column]:
+    return F.col("page") * PAGE, (F.col("page") + 1) * PAGE
+
+
+def _pages(located: DataFrame, margin: int, keep: Sequence[str]) -> DataFrame:
+    """Each page with the ``parts`` of records on it or in its margins.
+
+    ``page_units`` is those parts joined and padded, and ``origin`` the place where the first begins.
+    """
+    records = located.where(F.col("clean") != "").select("shard_id", "start", to_units("clean").alias("units"), *keep)
+    start, end = F.col("start"), F.col("start") + unit_count("units")
+    touched = F.sequence(F.shiftright(start - margin, PAGE_BITS), F.shiftright(end + margin - 1, PAGE_BITS))
+
+    page_start, page_end = _page_bounds()
+    low, high = F.greatest(start, page_start - margin), F.least(end, page_end + margin)
+    part = F.struct(start, end.alias("end"), slice_units("units", low - start, high - low).alias("units"), *keep)
+    joined = F.aggregate("parts.units", F.lit(b""), lambda so_far, units: F.concat(so_far, units))
+    origin = F.greatest(F.col("parts")[0]["start"], page_start - margin)
+    return (
+        records.withColumn("page", F.explode(touched))
+        .select("shard_id", "page", part.alias("part"))
+        .transform(spread, "shard_id", "page")
+        .groupBy("shard_id", "page")
+        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        .withColumns({"page_units": pad_units(joined, margin), "origin": origin})
+    )

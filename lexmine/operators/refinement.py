@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lexmine.functions import lattice
 from lexmine.operators.joins import Lookup, total
 from lexmine.operators.matching import Matcher, attach_matches
+from lexmine.operators.partitioning import spread
 from lexmine.operators.segmentation import tokenize
-from lexmine.session import materialize, materialize_table, spread
+from lexmine.session import materialize, materialize_table
 from lexmine.settings import DEFAULT, Settings
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lexmine.operators.joins import Lookup, total
 from lexmine.operators.ordering import top_per_group, with_position
+from lexmine.operators.partitioning import spread
 from lexmine.operators.scores import PROFILE_FEATURES
-from lexmine.session import materialize, materialize_table, spread
+from lexmine.session import materialize, materialize_table
 
 # How widely the search looks. More costs time and finds closer words; no cosine depends on it.
 _SEED_FEATURES = 5

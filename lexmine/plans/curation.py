@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmine.operators import curation
+from lexmine.operators.partitioning import on_all_cores
 from lexmine.operators.passages import stitch
 from lexmine.plans.inputs import (
     dictionary,
@@ -14,7 +15,6 @@ from lexmine.plans.inputs import (
     words_of,
 )
 from lexmine.settings import DEFAULT
-from lexmine.sources.tables import on_all_cores
 
 
 def new_words(spark: SparkSession, data_dir: str) -> DataFrame:

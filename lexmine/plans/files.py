@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmine.operators.corpus import assign_shards, locate
+from lexmine.operators.corpus import locate, locate_in_shards
 from lexmine.operators.discovery import judge
 from lexmine.operators.lexicon import merge_word_counts
 from lexmine.operators.passages import stitch
@@ -20,7 +20,7 @@ def words_in_files(
 ) -> DataFrame:
     """The ``word`` and ``freq`` of the words in text files, judged shard by shard or all as one text."""
     lines = read_lines(spark, input_path)
-    located = assign_shards(
+    located = locate_in_shards(
         lines, "line", LINE_ORDER, settings.shard_bytes
     ) if sharded else locate(lines, "line", LINE_ORDER)
     return merge_word_counts(judge(stitch(located, settings.max_len), settings)).drop("shards")

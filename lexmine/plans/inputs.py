@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexmine.operators.corpus import assign_shards, cleaned_records, locate
+from lexmine.operators.corpus import cleaned_records, locate, locate_in_shards
 from lexmine.operators.discovery import judge
 from lexmine.operators.lexicon import usable_words
 from lexmine.operators.matching import Matcher
+from lexmine.operators.partitioning import on_all_cores
 from lexmine.operators.passages import stitch
 from lexmine.operators.segmentation import word_sequences
 from lexmine.settings import DEFAULT
 from lexmine.sources.lexicon_files import parse_lexicon_lines
-from lexmine.sources.tables import load, on_all_cores
+from lexmine.sources.tables import load
 
 FEED_ORDER = ("line_id",)
 
@@ -25,14 +26,10 @@ def cleaned_adverts(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     return cleaned_records(on_all_cores(raw_adverts(spark, data_dir, *columns), "line_id"), "body")
 
 
-def sharded_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The adverts, located in shards of the default size."""
-    return assign_shards(raw_adverts(spark, data_dir), "body", FEED_ORDER, DEFAULT.shard_bytes)
-
-
 def shard_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passages of ``sharded_adverts``."""
-    return stitch(sharded_adverts(spark, data_dir), DEFAULT.max_len)
+    """The passages of the adverts in shards of the default size."""
+    located = locate_in_shards(raw_adverts(spark, data_dir), "body", FEED_ORDER, DEFAULT.shard_bytes)
+    return stitch(located, DEFAULT.max_len)
 
 
 def feed_passages(spark: SparkSession, data_dir: str, *columns: str, margin: int = DEFAULT.max_len) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmine.operators import discovery, lexicon
+from lexmine.operators.partitioning import on_all_cores
 from lexmine.plans.inputs import FEED_ORDER, feed_passages, raw_adverts, shard_passages
 from lexmine.settings import DEFAULT, PREVIEW, PROSE, Settings
-from lexmine.sources.tables import load, on_all_cores, output_folder, save
+from lexmine.sources.tables import load, output_folder, save
 
 
 def discover_words(

@@ -10,13 +10,14 @@ from lexmine.learning.segmenter import Segmenter
 from lexmine.learning.topics import word_topics
 from lexmine.learning.vectors import word_vectors
 from lexmine.operators.ngrams import frequent_ngrams
+from lexmine.operators.partitioning import on_all_cores
 from lexmine.operators.passages import rewrap
 from lexmine.operators.scores import cohesion_scores, neighbor_profiles
 from lexmine.operators.segmentation import marked_text, tokenize
 from lexmine.plans.inputs import cleaned_adverts, dictionary, feed_matcher, feed_passages, located_books, words_of
 from lexmine.session import materialize
 from lexmine.settings import DEFAULT
-from lexmine.sources.tables import load, on_all_cores, output_folder, save
+from lexmine.sources.tables import load, output_folder, save
 
 
 def learn_word_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmine.functions.text import clean
 from lexmine.operators import corpus, ngrams, passages, scores
 from lexmine.operators.discovery import judge
-from lexmine.plans.inputs import located_books, raw_adverts, shard_passages, sharded_adverts
+from lexmine.operators.partitioning import on_all_cores
+from lexmine.plans.inputs import FEED_ORDER, located_books, raw_adverts, shard_passages
 from lexmine.settings import DEFAULT
-from lexmine.sources.tables import on_all_cores
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +23,13 @@ def cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert's byte offset in the feed and the shard that it falls into."""
-    return sharded_adverts(spark, data_dir).select("line_id", "byte_offset", "shard_id")
+    return _sharded(raw_adverts(spark, data_dir)).drop("raw_bytes")
 
 
 def shard_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extent of each shard of the feed, in records, raw bytes and cleaned characters."""
-    return corpus.shard_lengths(sharded_adverts(spark, data_dir), "line_id")
+    adverts = raw_adverts(spark, data_dir).withColumn("clean_len", F.length(clean("body")))
+    return corpus.shard_lengths(_sharded(adverts), "line_id")
 
 
 def stitch_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +96,10 @@ def shard_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge(shard_passages(spark, data_dir))
 
 
+def _sharded(adverts: DataFrame) -> DataFrame:
+    return corpus.assign_shards(adverts, "body", FEED_ORDER, DEFAULT.shard_bytes)
+
+
 def _scored(stitched: DataFrame) -> DataFrame:
     return scores.cohesion_scores(ngrams.frequent_ngrams(stitched, DEFAULT))
 

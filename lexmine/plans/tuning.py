@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmine.operators import diagnostics, segmentation
+from lexmine.operators.partitioning import on_all_cores
 from lexmine.plans.inputs import FEED_ORDER, dictionary, feed_matcher, feed_passages, raw_adverts
 from lexmine.settings import DEFAULT
-from lexmine.sources.tables import load, on_all_cores
+from lexmine.sources.tables import load
 
 
 def shard_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,21 +63,6 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions before a step that multiplies them.
-
-    Left alone, Spark would merge the partitions by their present, deceptively small size.
-    """
-    spark = rows.sparkSession
-    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
-    return rows.repartition(int(partitions), *keys)
-
-
-def in_stable_order(rows: DataFrame, *keys: str) -> DataFrame:
-    """Store rows in an order that depends on nothing but their keys, so that fitting a model to them repeats."""
-    return materialize(spread(rows, *keys).sortWithinPartitions(*keys))
-
-
 @contextmanager
 def unmeasured_arrow_batches(spark: SparkSession) -> Iterator[None]:
     """Within the block, limit Arrow batches by rows alone.

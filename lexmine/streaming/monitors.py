@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lexmine.functions.text import clean
 from lexmine.operators.lexicon import usable_words
 from lexmine.operators.matching import Matcher
+from lexmine.operators.partitioning import spread
 from lexmine.operators.segmentation import unknown_fragments
-from lexmine.session import spread
 from lexmine.settings import DEFAULT, Settings
 from lexmine.sources.store import State, Table
 from lexmine.streaming.job import StreamJob

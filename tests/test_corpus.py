@@ -1,7 +1,7 @@
 import pytest
 
 from lexmine.functions.units import to_text
-from lexmine.operators.corpus import assign_shards, locate
+from lexmine.operators.corpus import assign_shards, locate, locate_in_shards
 from lexmine.operators.passages import PAGE, context_windows, isolate, rewrap, stitch, stitch_records
 from tests import frames, made_up, model
 from tests.compare import assert_rows
@@ -20,8 +20,9 @@ def lines():
 def test_shards_are_runs_of_equal_raw_size(spark, many_partitions, shard_bytes):
     texts = made_up.texts(40)
     expected = model.shard_numbers([len((text or "").encode()) + 1 for text in texts], shard_bytes)
-    sharded = assign_shards(frames.docs(spark, texts), "text", ["doc_id"], shard_bytes)
-    assert_rows(sharded.select("doc_id", "shard_id"), enumerate(expected))
+    for shard in (assign_shards, locate_in_shards):
+        sharded = shard(frames.docs(spark, texts), "text", ["doc_id"], shard_bytes)
+        assert_rows(sharded.select("doc_id", "shard_id"), enumerate(expected))
 
 
 def test_context_windows_read_the_joined_text(spark, many_partitions, lines):
