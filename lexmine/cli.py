@@ -25,6 +25,9 @@ from lexmine.plans import (
 from lexmine.session import build_session
 from lexmine.settings import DEFAULT, PREVIEW, Settings
 from lexmine.sources.folders import Folder
+from lexmine.sources.lexicon_files import write_lexicon
+from lexmine.sources.text_files import stream_lines
+from lexmine.streaming.lexicons import FileLexicon
 
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -38,6 +41,23 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+_SHARED_ARGUMENTS = {
+    "input": {"help": "a UTF-8 text file, a folder of them, or a pattern"},
+    "output": {"help": "a folder that does not exist yet"},
+    "job": {"choices": list(table_jobs()), "metavar": "job", "help": "a name that the command 'jobs' lists"},
+    "data_dir": {"help": "the folder of tables"},
+    "--whole": {"action": "store_true", "help": "judge all input as one text, not shard by shard"},
+}
+
+_SETTING_HELP = {
+    "max_len": "the longest word, in characters",
+    "min_count": "how often a word must occur in a shard",
+    "min_cohesion": "how many times above chance its parts must meet",
+    "min_freedom": "the entropy that its neighbours must exceed on both sides",
+    "shard_bytes": "the raw size of a shard",
+}
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(argv)
@@ -50,8 +70,27 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _discover(options: argparse.Namespace) -> None:
-    settings = _settings(options)
-    files.discover_words_files(_session(), options.input, options.output, settings, not options.whole, options.files)
+    settings, paths = _settings(options), (options.input, options.output)
+    if options.state is None:
+        files.discover_words_files(_session(), *paths, settings, not options.whole, options.files)
+    elif options.whole:
+        raise ValueError("only a sharded run can be resumed")
+    else:
+        files.discover_words_files_resumably(_session(), *paths, options.state, settings, options.files)
+
+
+def _watch(options: argparse.Namespace) -> None:
+    settings, spark = _settings(options), _session()
+    if options.output:
+        Folder(spark, options.output).require_new()
+    lines = stream_lines(spark, options.input)
+    job = FileLexicon(spark, options.state, settings)
+    if options.every:
+        job.start(lines, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(lines)
+    if options.output:
+        write_lexicon(job.lexicon(), options.output)
 
 
 def _top(options: argparse.Namespace) -> None:
@@ -87,34 +126,40 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="lexmine", description="Find the words in text that is written without spaces."
-    )
+    parser = argparse.ArgumentParser(prog="lexmine", description="Find the words in text that has no spaces.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable, summary: str, preset: Settings | None = None) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str, *arguments: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(command=action)
-        if preset:
-            sub.add_argument("--whole", action="store_true", help="judge all input as one text, not shard by shard")
-            for field in fields(Settings):
-                flag = "--" + field.name.replace("_", "-")
-                sub.add_argument(
-                    flag, type=field.type, default=getattr(preset, field.name), help="default: %(default)s"
-                )
+        for argument in arguments:
+            sub.add_argument(argument, **_SHARED_ARGUMENTS[argument])
         return sub
 
-    discover = command("discover", _discover, "write the ranked lexicon of text files as (count,word) lines", DEFAULT)
+    discover = command("discover", _discover, "write the ranked lexicon of text files", "input", "output", "--whole")
     discover.add_argument("--files", type=int, help="the most output files to write")
-    top = command("top", _top, "print the most frequent words of text files", PREVIEW)
+    discover.add_argument("--state", help="a folder for finished shards, from which a stopped run resumes")
+    _add_settings(discover, DEFAULT)
+
+    top = command("top", _top, "print the most frequent words of text files", "input", "--whole")
     top.add_argument("-k", type=int, default=1000, help="how many words (default: %(default)s)")
-    load = command("import", _import, "store text files as a table of numbered lines")
-    run = command("run", _run, "run a ready-made job on a folder of Parquet tables")
-    run.add_argument("job", choices=table_jobs(), metavar="job", help="a name that the command 'jobs' lists")
-    run.add_argument("data_dir", help="the folder of tables")
+    _add_settings(top, PREVIEW)
+
+    watch = command("watch", _watch, "add the words of each newly arrived file to a running lexicon", "input")
+    watch.add_argument("state", help="the folder that keeps the lexicon between runs")
+    mode = watch.add_mutually_exclusive_group()
+    mode.add_argument("--every", help="keep running, and look for files at an interval such as '10 minutes'")
+    mode.add_argument("--output", help="a new folder to write the ranked lexicon to afterwards")
+    _add_settings(watch, DEFAULT)
+
+    command("import", _import, "store text files as a table of numbered lines", "input", "output")
     command("jobs", _list, "list the ready-made jobs")
-    for sub in (discover, top, load):
-        sub.add_argument("input", help="a UTF-8 text file, a folder of them, or a pattern")
-    for sub in (discover, load, run):
-        sub.add_argument("output", help="a folder that does not exist yet")
+    command("run", _run, "run a ready-made job on a folder of Parquet tables", "job", "data_dir", "output")
     return parser
+
+
+def _add_settings(parser: argparse.ArgumentParser, preset: Settings) -> None:
+    for field in fields(Settings):
+        summary = f"{_SETTING_HELP[field.name]} (default: %(default)s)"
+        flag = "--" + field.name.replace("_", "-")
+        parser.add_argument(flag, type=field.type, default=getattr(preset, field.name), metavar="N", help=summary)

@@ -40,7 +40,7 @@ class LiveCounts:
     """Exact counts of every string of up to ``max_len`` characters inside the adverts' current bodies."""
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULT) -> None:
-        self.store = Store(spark, path, TABLES)
+        self.store = Store(spark, path, TABLES, {"max_len": settings.max_len})
         self._settings = settings
 
     def start_from(self, adverts: DataFrame) -> None:

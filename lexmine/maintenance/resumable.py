@@ -31,14 +31,16 @@ class ResumableDiscovery:
     def __init__(
         self, docs: DataFrame, text_col: str, order_by: Order, path: str, settings: Settings = DEFAULT
     ) -> None:
-        self.store = Store(docs.sparkSession, path, TABLES)
         self._settings = settings
         located = locate_in_shards(docs, text_col, order_by, settings.shard_bytes)
         self._records = materialize_table(located.select("shard_id", "start", "byte_offset", "raw_bytes", "clean"))
         checksums = self._records.groupBy("shard_id").agg(F.bit_xor(F.xxhash64("*")).alias("checksum"))
         self._shards = materialize(checksums)
         self.shard_count, checksum = self._shards.agg(F.count("*"), F.bit_xor("checksum")).first()
-        self._claim({"settings": asdict(settings), "input": [self.shard_count, checksum]})
+        premises = {"settings": asdict(settings), "input": [self.shard_count, checksum]}
+        self.store = Store(docs.sparkSession, path, TABLES, premises)
+        with self.store.update() as state:
+            state.notes.setdefault("published", False)
 
     def advance(self, max_shards: int) -> int:
         """Judge and store up to ``max_shards`` unfinished shards. Returns how many there were."""
@@ -56,7 +58,7 @@ class ResumableDiscovery:
         """Judge all remaining shards, then publish the lexicon and return it."""
         while self.advance(shards_per_wave) == shards_per_wave:
             continue
-        if not self.store.state().notes.get("published"):
+        if not self.store.state().notes["published"]:
             with self.store.update() as state:
                 state.replace("lexicon", merge_word_counts(state.read("shard_words")))
                 state.notes["published"] = True
@@ -65,17 +67,9 @@ class ResumableDiscovery:
     def lexicon(self) -> DataFrame:
         """The published lexicon: ``word``, ``freq`` and the number of accepting ``shards``."""
         state = self.store.state()
-        if not state.notes.get("published"):
+        if not state.notes["published"]:
             raise RuntimeError(f"the run at {self.store.path} is not finished")
         return state.read("lexicon")
 
     def _unfinished(self) -> DataFrame:
         return self._shards.select("shard_id").join(self.store.read("finished_shards"), "shard_id", "anti")
-
-    def _claim(self, identity: dict) -> None:
-        notes = self.store.state().notes
-        if not notes:
-            with self.store.update() as state:
-                state.notes.update(identity)
-        elif different := [name for name, value in identity.items() if notes[name] != value]:
-            raise ValueError(f"the run at {self.store.path} was started with other {' and '.join(different)}")

@@ -1,5 +1,7 @@
 """A lexicon that grows by one shard for each week of arrivals."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ class WeeklyLexicon:
     """Sums the words of each calendar week. Weeks may be loaded in any order, and count only once."""
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULT) -> None:
-        self.store = Store(spark, path, TABLES)
+        self.store = Store(spark, path, TABLES, {"settings": asdict(settings)})
         self._settings = settings
 
     def load(self, docs: DataFrame, text_col: str, order_by: Order, time_col: str) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmine.maintenance.resumable import ResumableDiscovery
 from lexmine.operators.corpus import locate, locate_in_shards
 from lexmine.operators.discovery import judge
 from lexmine.operators.lexicon import merge_word_counts
@@ -39,6 +40,20 @@ def discover_words_files(
     write_lexicon(words_in_files(spark, input_path, settings, sharded), output_path, num_files)
 
 
+def discover_words_files_resumably(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    state_path: str,
+    settings: Settings = DEFAULT,
+    num_files: int | None = None,
+) -> None:
+    """Like ``discover_words_files``, but keep finished shards under ``state_path`` and skip those already there."""
+    Folder(spark, output_path).require_new()
+    run = ResumableDiscovery(read_lines(spark, input_path), "line", LINE_ORDER, state_path, settings)
+    write_lexicon(run.finish(), output_path, num_files)
+
+
 def import_corpus(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Store text files as the table ``lines`` and return it. Ill-formed lines keep their bytes in ``quarantine``."""
     Folder(spark, output_path).require_new()

@@ -19,10 +19,10 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
-        # The tests run thousands of tiny stages, which favours small pages and quick compilation.
+        # The tests run thousands of tiny stages, each of which allocates fresh pages.
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     return build_session("local[*]", config)
 

@@ -31,6 +31,14 @@ def folder_of(folder, contents) -> str:
     return str(folder)
 
 
+def written_lines(folder) -> list[str]:
+    return "".join(file.read_text("utf-8") for file in sorted(folder.glob("part-*"))).splitlines()
+
+
+def ranked_lines(words) -> list[str]:
+    return [f"({freq},{word})" for word, freq, _ in model.ranked(words)]
+
+
 @pytest.fixture
 def small_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1001")
@@ -88,13 +96,19 @@ def test_damaged_lexicon_lines_are_quarantined_with_their_place(spark, tmp_path)
     assert_rows(spark.read.parquet(str(tmp_path / "out" / "quarantine")), lines[2:])
 
 
-def test_the_discover_command_goes_from_files_to_files(spark, tmp_path, corpus):
+@pytest.mark.parametrize("resumable", [False, True])
+def test_the_discover_command_goes_from_files_to_files(spark, tmp_path, corpus, resumable):
     folder, lines = corpus
-    assert cli.main(["discover", folder, str(tmp_path / "out"), "--files=3", *FLAGS]) == 0
-    written = "".join(file.read_text("utf-8") for file in sorted((tmp_path / "out").glob("part-*")))
-    assert written.splitlines() == [
-        f"({freq},{word})" for word, freq, _ in model.ranked(model.sharded_words(lines, SETTINGS))
-    ]
+    state = [f"--state={tmp_path / 'state'}"] * resumable
+    assert cli.main(["discover", folder, str(tmp_path / "out"), "--files=3", *state, *FLAGS]) == 0
+    assert written_lines(tmp_path / "out") == ranked_lines(model.sharded_words(lines, SETTINGS))
+
+
+def test_the_watch_command_takes_each_file_once(spark, tmp_path):
+    text = "".join(filter(None, made_up.texts(100)))
+    command = ["watch", folder_of(tmp_path / "in", [text.encode()]), str(tmp_path / "state"), *FLAGS]
+    assert cli.main(command) == cli.main([*command, f"--output={tmp_path / 'out'}"]) == 0
+    assert written_lines(tmp_path / "out") == ranked_lines(model.words([model.clean(text)], SETTINGS))
 
 
 def test_the_top_command_prints_the_leading_words(spark, corpus, capsys):
@@ -115,6 +129,7 @@ def test_commands_fail_clearly_and_overwrite_nothing(spark, tmp_path, corpus, ca
     assert cli.main(["discover", folder, folder]) == 1
     assert cli.main(["discover", str(tmp_path / "nowhere"), str(tmp_path / "out")]) == 1
     assert cli.main(["discover", folder, str(tmp_path / "out"), "--max-len=1"]) == 1
+    assert cli.main(["watch", str(tmp_path / "nowhere"), str(tmp_path / "out")]) == 1
     errors = capsys.readouterr().err
     assert all(message in errors for message in ("refusing to overwrite", "no input at", "max_len must be at least 2"))
     assert not (tmp_path / "out").exists()

@@ -1,6 +1,8 @@
 from collections import Counter
 from datetime import timedelta
 
+import pytest
+
 from lexmine import Settings
 from lexmine.sources.tables import SCHEMAS, stream_table
 from lexmine.sources.text_files import stream_lines
@@ -120,3 +122,9 @@ def test_fragments_recur_across_batches(spark, tmp_path):
     job.process(batch(spark, [advert(1, "xyaaxy", day=3), advert(2, "xyxyxyxyxy", day=9)]), 0)
     job.process(batch(spark, [advert(3, "x,y", day=1), advert(4, "zaaaxy", day=2), advert(5, "zz")]), 1)
     assert_rows(job.recurring(), [("xy", 4, day(1), day(3))])
+
+
+def test_a_stream_refuses_to_go_on_under_other_settings(spark, tmp_path):
+    CleanCorpus(spark, str(tmp_path)).process(batch(spark, [advert(1, "ab")]), 0)
+    with pytest.raises(ValueError, match="other settings"):
+        CleanCorpus(spark, str(tmp_path), SETTINGS).process(batch(spark, [advert(2, "ab")]), 1)
