@@ -1,7 +1,7 @@
 """Sorting a lexicon into topics."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,8 @@ def word_topics(records: DataFrame, id_col: str, matcher: Matcher, topics: int =
 
     mixes = _with_topic_mix(bags, topics, iterations).select(F.explode("words").alias("word"), "mix")
     sums = mixes.groupBy("word").agg(
-        F.array(*(F.sum(F.col("mix")[topic]) for topic in range(topics))).alias("sums"), F.count("*").alias("records")
+        F.array(*(F.round(F.sum(F.col("mix")[topic]), 6) for topic in range(topics))).alias("sums"),
+        F.count("*").alias("records"),
     )
     weight = F.array_max("sums")
     topic = F.array_position("sums", weight).cast("int")
@@ -46,23 +47,26 @@ def word_topics(records: DataFrame, id_col: str, matcher: Matcher, topics: int =
 
 def _with_topic_mix(bags: DataFrame, topics: int, iterations: int) -> DataFrame:
     """Add ``mix``, each record's share of each topic. It is even where the model knows none of the tokens."""
-    even = F.array_repeat(F.lit(1 / topics), topics)
-    vectorizer = CountVectorizer(
-        vocabSize=MODEL_WORDS, minDF=0, maxDF=_MAX_RECORD_SHARE, inputCol="tokens", outputCol="features"
-    )
-    vocabulary = vectorizer.fit(bags)
-    if not vocabulary.vocabulary:
+    even, records = F.array_repeat(F.lit(1 / topics), topics), bags.count()
+    vocabulary = _vocabulary(bags, records)
+    if not vocabulary:
         return bags.withColumn("mix", even)
 
-    counted = vocabulary.transform(bags)
-    step_share = min(1.0, max(1 / iterations, _MIN_RECORDS_PER_STEP / bags.count()))
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(bags)
     lda = LDA(
         k=topics,
         maxIter=iterations,
-        subsamplingRate=step_share,
+        subsamplingRate=min(1.0, max(1 / iterations, _MIN_RECORDS_PER_STEP / records)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=0,
     )
     mixed = lda.fit(counted).transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
     return materialize(mixed.select("words", F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even).alias("mix")))
+
+
+def _vocabulary(bags: DataFrame, records: int) -> list[str]:
+    """The words of the model, in an order without ties so that fits repeat."""
+    holders = bags.select(F.explode("tokens").alias("word")).groupBy("word").count()
+    telling = holders.where(F.col("count") <= _MAX_RECORD_SHARE * records)
+    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(MODEL_WORDS)]

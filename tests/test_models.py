@@ -141,3 +141,7 @@ def test_a_topic_leads_with_words_of_one_category(spark, medium_dir):
         np.mean([alike for same_topic, alike in pairs if same_topic is wanted]) for wanted in (True, False)
     )
     assert within > 2 * between
+
+
+def test_topics_are_the_same_on_every_run(spark, odd_dir):
+    assert_rows(models.learn_word_topics(spark, odd_dir), rows_of(models.learn_word_topics(spark, odd_dir)))
