@@ -20,7 +20,7 @@ from lexmine.operators.joins import Lookup
 from lexmine.operators.matching import attach_matches
 from lexmine.operators.ngrams import frequent_ngrams
 from lexmine.operators.partitioning import in_stable_order
-from lexmine.operators.passages import around, isolate, positions
+from lexmine.operators.passages import around, isolate, pool, positions
 from lexmine.session import materialize
 from lexmine.settings import Settings
 
@@ -41,39 +41,19 @@ class Segmenter:
     @classmethod
     def fit(cls, sentences: DataFrame, id_col: str, unmarked: DataFrame) -> Segmenter:
         """Learn from the result of ``marked_text`` and from records of unmarked ``clean`` text."""
-        ends = sentences.select(id_col, F.inline(lattice.token_ranges("pieces"))).select(
-            id_col, "offset", F.lit(1).alias("label")
-        )
-        gaps = materialize(
-            _gaps(sentences, id_col).join(ends.hint("merge"), [id_col, "offset"], "left").fillna({"label": 0})
-        )
+        gaps = _labelled_gaps(sentences, id_col)
         evidence = Lookup.of(_evidence(gaps, unmarked))
-
-        examples = _join_contexts(gaps, evidence, "evidence")
-        # A gap's own label is taken out of its counts, or the model would trust them far too much.
-        label = F.col("label")
-        features = [feature for name in CONTEXTS for feature in _features(F.col(name), label, 1 - label)]
-        examples = examples.select(id_col, "offset", "label", array_to_vector(F.array(*features)).alias("features"))
-        labels = gaps.agg(F.collect_set("label")).first()[0]
-        if len(labels) < 2:
-            nothing = evidence.table.limit(0).select("context", "key", F.lit(0.0).alias("score"))
-            return cls(Lookup.of(nothing), 1.0 if labels == [1] else -1.0)
-        model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(in_stable_order(examples, id_col, "offset"))
-
-        weights = dict(zip(CONTEXTS, model.coefficients.toArray().reshape(len(CONTEXTS), -1).tolist()))
-        own_weights = F.create_map(*(F.lit(part) for entry in weights.items() for part in entry))[F.col("context")]
-        score = sum(own_weights[index] * feature for index, feature in enumerate(_features(F.col("evidence"))))
-        return cls(Lookup.of(evidence.table.select("context", "key", score.alias("score"))), model.intercept)
+        score, bias = _fit_score(_join_contexts(gaps, evidence, "evidence"), id_col)
+        return cls(Lookup.of(evidence.table.select("context", "key", score.alias("score"))), bias)
 
     def segment(self, records: DataFrame, id_col: str) -> DataFrame:
         """Replace ``clean`` by ``segmented``, the same text with a space at each predicted cut."""
         scored = _join_contexts(_gaps(records, id_col), self.scores, "score")
         joined = scored.where(self.bias + sum(F.zeroifnull(name) for name in CONTEXTS) <= 0)
+        # An uncut gap is a match of its two characters, and a word is a chain of those.
         bridged = attach_matches(records, joined.withColumns({"offset": F.col("offset") - 1, "size": F.lit(2)}), id_col)
-        return (
-            bridged.withColumn("segmented", F.array_join(lattice.stretches("clean", "matches"), " "))
-            .drop("clean", "matches")
-        )
+        words = lattice.stretches("clean", "matches")
+        return bridged.withColumn("segmented", F.array_join(words, " ")).drop("clean", "matches")
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
@@ -84,9 +64,8 @@ class Segmenter:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Segmenter:
         """Read what ``save`` wrote."""
-        return cls(
-            Lookup.of_stored(spark.read.parquet(f"{path}/scores")), spark.read.parquet(f"{path}/bias").first().bias
-        )
+        scores = Lookup.of_stored(spark.read.parquet(f"{path}/scores"))
+        return cls(scores, spark.read.parquet(f"{path}/bias").first().bias)
 
 
 def _gaps(records: DataFrame, id_col: str) -> DataFrame:
@@ -97,20 +76,52 @@ def _gaps(records: DataFrame, id_col: str) -> DataFrame:
     )
 
 
+def _labelled_gaps(sentences: DataFrame, id_col: str) -> DataFrame:
+    """The gaps of marked sentences, with a ``label`` of 1 where a piece begins and 0 elsewhere."""
+    pieces = sentences.select(id_col, F.inline(lattice.token_ranges("pieces")))
+    cuts = pieces.select(id_col, "offset", F.lit(1).alias("label")).hint("merge")
+    return materialize(_gaps(sentences, id_col).join(cuts, [id_col, "offset"], "left").fillna({"label": 0}))
+
+
 def _evidence(gaps: DataFrame, unmarked: DataFrame) -> DataFrame:
     """All that is known about each ``context`` and ``key``."""
-    marked = gaps.unpivot("label", list(CONTEXTS), "context", "key").groupBy("context", "key")
-    marked = marked.agg(F.sum("label").alias("cuts"), F.sum(1 - F.col("label")).alias("joins"))
-    passages = isolate(unmarked.select(F.lit(0).cast("long").alias("shard_id"), "clean"), _UNMARKED.max_len)
-    statistics = frequent_ngrams(materialize(passages), _UNMARKED, distinct_edges=True).withColumn(
-        "key", F.xxhash64(to_units("gram"))
+    marked = (
+        gaps.unpivot("label", list(CONTEXTS), "context", "key")
+        .groupBy("context", "key")
+        .agg(F.sum("label").alias("cuts"), F.sum(1 - F.col("label")).alias("joins"))
+    )
+    lengths = _by_context([length for _, length in CONTEXTS.values()])
+    statistics = (
+        frequent_ngrams(pool(unmarked, _UNMARKED.max_len), _UNMARKED, distinct_edges=True)
+        .select("*", F.explode(lengths).alias("context", "length"))
+        .where("length = length(gram)")
+        .withColumn("key", F.xxhash64(to_units("gram")))
     )
-    lengths = F.create_map(*(F.lit(part) for name, (_, length) in CONTEXTS.items() for part in (name, length)))
-    statistics = statistics.select("*", F.explode(lengths).alias("context", "length")).where("length = length(gram)")
     both = marked.join(statistics, ["context", "key"], "full")
     return both.select("context", "key", F.struct(*_EVIDENCE).alias("evidence"))
 
 
+def _fit_score(gaps: DataFrame, id_col: str) -> tuple[Column, float]:
+    """From labelled gaps with their evidence, the score of a row of ``_evidence``, and the bias."""
+    # A gap's own label is taken out of its counts, or the model would trust them far too much.
+    label = F.col("label")
+    features = F.array(*(feature for name in CONTEXTS for feature in _features(F.col(name), label, 1 - label)))
+    examples = gaps.select(id_col, "offset", "label", array_to_vector(features).alias("features"))
+    examples = in_stable_order(examples, id_col, "offset")
+    labels = examples.agg(F.collect_set("label")).first()[0]
+    if len(labels) < 2:
+        return F.lit(0.0), 1.0 if labels == [1] else -1.0
+
+    model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(examples)
+    weights = _by_context(model.coefficients.toArray().reshape(len(CONTEXTS), -1).tolist())[F.col("context")]
+    return sum(weights[index] * feature for index, feature in enumerate(_features(F.col("evidence")))), model.intercept
+
+
+def _by_context(values: list) -> Column:
+    """A map from the name of each context to its value."""
+    return F.map_from_arrays(F.lit(list(CONTEXTS)), F.lit(values))
+
+
 def _join_contexts(gaps: DataFrame, table: Lookup, value: str) -> DataFrame:
     """Replace each context of the gaps by the table's value for it, or null."""
     joined = gaps

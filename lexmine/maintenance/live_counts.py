@@ -7,7 +7,7 @@ from lexmine.functions.text import clean
 from lexmine.operators.joins import Lookup
 from lexmine.operators.ngrams import ngram_counts, ngrams
 from lexmine.operators.partitioning import spread
-from lexmine.operators.passages import isolate
+from lexmine.operators.passages import isolate, pool
 from lexmine.session import materialize
 from lexmine.settings import DEFAULT, Settings
 from lexmine.sources.store import State, Store, Table
@@ -48,8 +48,8 @@ class LiveCounts:
         bodies = adverts.groupBy("ad_id").agg(clean(F.max_by("body", "line_id")).alias("clean"))
         with self.store.update() as state:
             state.replace("bodies", bodies)
-            records = spread(state.read("bodies"), "ad_id").select(F.lit(0).cast("long").alias("shard_id"), "clean")
-            state.replace("counts", ngram_counts(isolate(records, self._settings.max_len), self._settings.max_len))
+            passages = pool(spread(state.read("bodies"), "ad_id"), self._settings.max_len)
+            state.replace("counts", ngram_counts(passages, self._settings.max_len))
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Merge in each advert's last change, unless a change as new is already applied.

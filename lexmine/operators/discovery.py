@@ -14,7 +14,7 @@ from lexmine.operators.lexicon import commonest, merge_word_counts, rank_words
 from lexmine.operators.matching import Matcher
 from lexmine.operators.ngrams import frequent_ngrams
 from lexmine.operators.ordering import Order
-from lexmine.operators.passages import isolate, positions, stitch
+from lexmine.operators.passages import pool, positions, stitch
 from lexmine.operators.scores import shard_words
 from lexmine.session import materialize
 from lexmine.settings import DEFAULT, Settings
@@ -62,8 +62,8 @@ def discover_words_within_phrases(docs: DataFrame, text_col: str, settings: Sett
     A word that ends a phrase is as free as can be, so every phrase edge counts as a neighbour of
     its own. Returns ``word``, ``freq``, ``cohesion`` and ``freedom``.
     """
-    records = docs.select(F.lit(0).cast("long").alias("shard_id"), F.explode(phrases(text_col)).alias("clean"))
-    frequent = frequent_ngrams(materialize(isolate(records, settings.max_len)), settings, distinct_edges=True)
+    records = docs.select(F.explode(phrases(text_col)).alias("clean"))
+    frequent = frequent_ngrams(pool(records, settings.max_len), settings, distinct_edges=True)
     return shard_words(frequent, settings).select("word", "freq", "cohesion", "freedom")
 
 

@@ -60,6 +60,11 @@ def isolate(records: DataFrame, margin: int) -> DataFrame:
     )
 
 
+def pool(records: DataFrame, margin: int) -> DataFrame:
+    """The stored passages of records that are judged together, as shard 0, but don't run into one another."""
+    return materialize(isolate(records.select(F.lit(0).cast("long").alias("shard_id"), "clean"), margin))
+
+
 def rewrap(located: DataFrame) -> DataFrame:
     """Join wrapped lines into records of about a page, ``page_id`` and ``clean``, which break far fewer words."""
     pages = located.where(F.col("clean") != "").groupBy("shard_id", F.shiftright("start", PAGE_BITS))

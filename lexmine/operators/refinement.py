@@ -14,6 +14,8 @@ from lexmine.operators.segmentation import tokenize
 from lexmine.session import materialize, materialize_table
 from lexmine.settings import DEFAULT, Settings
 
+_PAIR = ("left_token", "right_token")
+
 
 def refine_lexicon(records: DataFrame, id_col: str, matcher: Matcher, min_uses: int) -> DataFrame:
     """Cut by longest match and drop the words used fewer than ``min_uses`` times, until none is.
@@ -69,33 +71,31 @@ def compound_phrases(
     Returns each iteration's qualifying pairs: ``round_no``, ``left_token``, ``right_token``,
     ``freq`` and ``cohesion``.
     """
-    tokenized, pair, found = tokenize(records, id_col, matcher), ["left_token", "right_token"], []
+    tokenized, found = tokenize(records, id_col, matcher), []
     for step in range(1, iterations + 1):
         tokenized = materialize(tokenized)
         adjacent = tokenized.select(id_col, "tokens", F.posexplode("tokens").alias("offset", "left_token"))
         adjacent = adjacent.withColumn("right_token", F.get("tokens", F.col("offset") + 1)).drop("tokens")
-        counts = Lookup.of(adjacent.groupBy("left_token").agg(F.count("*").alias("left_count")))
-
-        pairs = (
-            adjacent.dropna()
-            .groupBy(pair)
-            .agg(F.count("*").alias("freq"))
-            .where(F.col("freq") >= settings.min_count)
-        )
-        pairs = counts.join(pairs, ["left_token"])
-        pairs = counts.renamed(left_token="right_token", left_count="right_count").join(pairs, ["right_token"])
-        by_chance = F.col("left_count").cast("double") * F.col("right_count")
-        cohesion = F.col("freq") * float(total(counts.table, "left_count")) / by_chance
-        compounds = Lookup.of(
-            pairs.where(cohesion >= settings.min_cohesion).select(*pair, "freq", cohesion.alias("cohesion"))
-        )
+        compounds = Lookup.of(_qualifying_pairs(adjacent, settings))
         found.append(compounds.table.select(F.lit(step).alias("round_no"), "*"))
 
-        fusible = attach_matches(tokenized, compounds.join(adjacent, pair, "semi").withColumn("size", F.lit(2)), id_col)
-        tokenized = fusible.select(id_col, lattice.fuse_tokens("tokens", "matches").alias("tokens"))
+        fusible = compounds.join(adjacent, _PAIR, "semi").withColumn("size", F.lit(2))
+        matched = attach_matches(tokenized, fusible, id_col)
+        tokenized = matched.select(id_col, lattice.fuse_tokens("tokens", "matches").alias("tokens"))
     return reduce(DataFrame.union, found)
 
 
+def _qualifying_pairs(adjacent: DataFrame, settings: Settings) -> DataFrame:
+    """Gate the pairs in rows that hold every token once on the left, with the next one or null on the right."""
+    counts = Lookup.of(adjacent.groupBy("left_token").agg(F.count("*").alias("left_count")))
+    pairs = adjacent.dropna().groupBy(*_PAIR).agg(F.count("*").alias("freq"))
+    pairs = counts.join(pairs.where(F.col("freq") >= settings.min_count), ["left_token"])
+    pairs = counts.renamed(left_token="right_token", left_count="right_count").join(pairs, ["right_token"])
+    by_chance = F.col("left_count").cast("double") * F.col("right_count")
+    cohesion = F.col("freq") * float(total(counts.table, "left_count")) / by_chance
+    return pairs.where(cohesion >= settings.min_cohesion).select(*_PAIR, "freq", cohesion.alias("cohesion"))
+
+
 def _distinct_stretches(records: DataFrame, id_col: str, matcher: Matcher) -> tuple[DataFrame, DataFrame]:
     """The corpus boiled down to its distinct stretches, with their ``copies``, and the occurrences in those.
 
