@@ -1,15 +1,17 @@
 """Order-dependent computations that never put a whole group into one task.
 
-Rows are range-partitioned into *spans* of similar size. A window runs inside each span, and a
-second one carries values from span to span. That one sees a single row per span, so never more
-rows than there are shuffle partitions, however large the group.
+Rows are shuffled once, into sorted *spans* of similar size, and counted or summed where they land.
+A window then carries values from span to span. It sees a single row per span of a group, so never
+more rows than there are shuffle partitions, however large the group.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexmine.operators.joins import Lookup
 from lexmine.session import materialize
 
 Order = Sequence[Column | str]
@@ -22,44 +24,29 @@ def running_totals(
     within: Sequence[str] = (),
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """For each named amount add ``<name>_before``, its sum over earlier rows, and ``<name>_total``.
+    """For each named whole amount add ``<name>_before``, its sum over earlier rows, and ``<name>_total``.
 
     Args:
         order_by: An order without ties inside a group.
         within: Columns, never null, whose groups are summed separately.
         derive: A row-wise step to apply first. It runs once, after the rows have been spread.
     """
-    spans, keys, group = _pin_spans(derive(rows.repartitionByRange(*within, *order_by)), within)
-    earlier_spans = group.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    bases = spans.groupBy(keys).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    bases = bases.select(
-        *keys,
-        *(F.zeroifnull(F.sum(name).over(earlier_spans)).alias(f"{name}_before") for name in amounts),
-        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
-    )
-
-    so_far = Window.partitionBy(keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    before = {
-        f"{name}_before": F.col(f"{name}_before") + F.sum(amount).over(so_far) - amount
-        for name, amount in amounts.items()
-    }
-    return spans.join(bases.hint("shuffle_hash"), keys).withColumns(before).drop("_span", "_all")
+    in_span = {f"{name}_before": _sum_in_partition(amount) for name, amount in amounts.items()}
+    return _carry_over(_spans(rows, order_by, within, in_span, derive), amounts, within)
 
 
 def with_position(rows: DataFrame, order_by: Order, within: Sequence[str] = (), name: str = "position") -> DataFrame:
     """Number the rows of each group from 1."""
-    counted = running_totals(rows, order_by, {"_rows": F.lit(1)}, within)
+    spans = _spans(rows, order_by, within, {"_rows_before": F.monotonically_increasing_id()})
+    counted = _carry_over(spans, {"_rows": F.lit(1)}, within)
     return counted.select(*rows.columns, (F.col("_rows_before") + 1).alias(name))
 
 
 def with_previous(rows: DataFrame, column: str, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``previous_<column>``: a never-null column's value in the row before, or null in a group's first row."""
-    spans, keys, group = _pin_spans(rows.repartitionByRange(*within, *order_by), within)
-    name = f"previous_{column}"
-    ends = spans.groupBy(keys).agg(F.max_by(column, F.struct(*order_by)).alias(name))
-    carried = ends.withColumn(name, F.lag(name).over(group.orderBy("_span")))
-    previous = F.coalesce(F.lag(column).over(Window.partitionBy(keys).orderBy(*order_by)), name)
-    return spans.join(carried.hint("shuffle_hash"), keys).withColumn(name, previous).drop("_span", "_all")
+    numbered = with_position(rows, order_by, within, "_place")
+    earlier = numbered.select(*within, (F.col("_place") + 1).alias("_place"), F.col(column).alias(f"previous_{column}"))
+    return numbered.join(earlier, [*within, "_place"], "left").drop("_place")
 
 
 def top_per_group(rows: DataFrame, within: Sequence[str], order_by: Order, k: int, name: str = "position") -> DataFrame:
@@ -72,12 +59,50 @@ def top_per_group(rows: DataFrame, within: Sequence[str], order_by: Order, k: in
     return ranked.where(F.col(name) <= k)
 
 
-def _pin_spans(ranged: DataFrame, within: Sequence[str]) -> tuple[DataFrame, list[str], WindowSpec]:
-    """Number the spans and store them, since range bounds come from a sample and would differ on a second read.
+def _spans(
+    rows: DataFrame,
+    order_by: Order,
+    within: Sequence[str],
+    in_span: Mapping[str, Column],
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Sort rows into numbered spans and store them, since range bounds come from a sample and would differ again."""
+    ordered = derive(rows.repartitionByRange(*within, *order_by).sortWithinPartitions(*within, *order_by))
+    return materialize(ordered.withColumns({**in_span, "_span": F.spark_partition_id(), "_all": F.lit(True)}))
 
-    Also returns the columns that identify a group's span, and the window of a whole group.
-    Without group columns, all rows form the one group ``_all``.
-    """
+
+def _carry_over(spans: DataFrame, amounts: Mapping[str, Column], within: Sequence[str]) -> DataFrame:
+    """Shift each ``<name>_before`` from wherever its span began counting to the start of its group."""
     groups = list(within) or ["_all"]
-    spans = materialize(ranged.withColumns({"_span": F.spark_partition_id(), "_all": F.lit(True)}))
-    return spans, [*groups, "_span"], Window.partitionBy(*groups)
+    keys, group = [*groups, "_span"], Window.partitionBy(*groups)
+    earlier_spans = group.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    sums = spans.groupBy(keys).agg(
+        *(F.sum(amount).alias(name) for name, amount in amounts.items()),
+        *(F.min(f"{name}_before").alias(f"{name}_origin") for name in amounts),
+    )
+
+    def shift(name: str) -> Column:
+        return F.zeroifnull(F.sum(name).over(earlier_spans)) - F.col(f"{name}_origin")
+
+    shifts = sums.select(
+        *keys,
+        *(shift(name).alias(f"{name}_shift") for name in amounts),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
+    )
+    # Without groups there is one row per shuffle partition, which needs no measuring.
+    lookup = Lookup.of(shifts) if within else Lookup(shifts, small=True)
+    before = {f"{name}_before": F.col(f"{name}_before") + F.col(f"{name}_shift") for name in amounts}
+    return lookup.join(spans, keys).withColumns(before).drop("_span", "_all", *(f"{name}_shift" for name in amounts))
+
+
+def _sum_in_partition(amount: Column) -> Column:
+    """The sum over the earlier rows of a partition. A window would shuffle the rows again to compute it."""
+
+    def sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        carried = 0
+        for batch in batches:
+            values = batch.to_numpy()
+            yield pa.array(carried + values.cumsum() - values)
+            carried += values.sum()
+
+    return F.arrow_udf(sums, "long").asNondeterministic()(F.zeroifnull(amount.cast("long")))

@@ -1,17 +1,23 @@
 """Session set-up, and the shared folder that holds intermediate results."""
 
 import atexit
+import io
 import posixpath
 import re
 import shutil
 import tempfile
-import uuid
+import weakref
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexmine.sources.folders import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -24,6 +30,9 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+_scoped_tables: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_tables", default=None)
+_supplied_contexts: weakref.WeakSet = weakref.WeakSet()
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, which ``config`` extends or overrides."""
@@ -47,20 +56,58 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return OwnFolder(spark, shared_folder(spark), f"{name}-").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    The shuffle files that led to them are given up at once, not at some later garbage collection.
+    """
+    if _scoped_tables.get() is not None:
+        return materialize_table(rows)
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 def materialize_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: filters skip data, and Spark's size estimates start afresh."""
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "table-")
+    if (scoped := _scoped_tables.get()) is not None:
+        scoped.append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all that this thread materializes within the block when it ends. Results must be written by then."""
+    tables: list[OwnFolder] = []
+    outer = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for table in tables:
+            table.remove()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package. One that runs from an archive has been sent with ``--py-files`` already."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = OwnFolder(spark, shared_folder(spark), "code-")
+    folder.publish(f"{folder.name}.zip", content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{folder.name}.zip")
+    _supplied_contexts.add(spark.sparkContext)
 
 
 @contextmanager

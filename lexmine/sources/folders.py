@@ -14,6 +14,10 @@ class Folder:
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._root)
@@ -41,12 +45,28 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Create a small text file that appears whole or not at all."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self._new_path(self._root, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._new_path(self._root, name)):
             raise FileExistsError(f"another writer has created {self.path}/{name}")
+
+
+class OwnFolder(Folder):
+    """A folder under a random new name. Only this process knows it, so it may also remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        """Delete the folder and what was written to it."""
+        self._files.delete(self._root, True)

@@ -5,8 +5,6 @@ from pathlib import Path
 
 import duckdb
 
-from lexmine.sources.tables import SCHEMAS
-
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "INTEGER[]": "array<int>"}
 
 
@@ -25,8 +23,8 @@ def assert_rows(frame, expected) -> None:
 def assert_matches_sql(frame, statement: str, data_dir: str) -> int:
     """The frame has the columns, types and rows of the statement. Returns the number of rows."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{Path(data_dir, table)}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(statement)
         types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in result.types]
         assert frame.dtypes == list(zip(result.columns, types))
