@@ -1,0 +1,9 @@
+import pytest
+
+from lexmine.llm import queries, queries_sql
+from tests.compare import assert_matches_sql
+
+
+@pytest.mark.parametrize("name", ["best_matches", "repeated_passages", "near_duplicate_groups"])
+def test_job_equals_its_sql(spark, medium_dir, checked_plans, name):
+    assert assert_matches_sql(getattr(queries, name)(spark, medium_dir), getattr(queries_sql, name.upper()), medium_dir)
