@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lexmine.llm.arrays import Batches, changes, map_batches, offsets_of, pieces, ranges, scramble, sums
 from lexmine.llm.words import Words
-from lexmine.operators.partitioning import spread
+from lexmine.operators.partitioning import shuffle_partitions
 
 SHINGLES_PER_BUCKET = 1_500_000
 
@@ -58,10 +58,10 @@ def shared_shingles(texts: DataFrame, summaries: DataFrame, n: int, total_size:
     def count(packets: pa.Table) -> pa.Table:
         return census.count(packets)
 
-    packets = spread(map_batches(texts.select("key", "text"), census.pack, "bucket long, packet binary"), "bucket")
-    found = packets.groupBy("bucket").applyInArrow(count, "key long, tokens array<long>")
-    tokens = F.sort_array(F.flatten(F.collect_list("tokens")))
-    return found.repartition("key").groupBy("key").agg(tokens.alias("tokens"))
+    packets = map_batches(texts.select("key", "text"), census.pack, "bucket int, packet binary")
+    buckets = packets.repartitionById(shuffle_partitions(packets), "bucket").groupBy("bucket")
+    found = buckets.applyInArrow(count, "key long, token long")
+    return found.repartition("key").groupBy("key").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
 
 
 @dataclass(frozen=True)
@@ -86,11 +86,11 @@ class _Census:
             order = np.argsort(buckets, kind="stable")
             first = np.flatnonzero(changes(buckets[order]))
             packets = [_packed(keys[part], names[part]) for part in np.split(order, first)[1:]]
-            bucket = buckets[order[first]].astype(np.int64)
+            bucket = buckets[order[first]].astype(np.int32)
             yield pa.record_batch({"bucket": bucket, "packet": pa.array(packets, pa.binary())})
 
     def count(self, packets: pa.Table) -> pa.Table:
-        """The tokens of one bucket's shared shingles, by key."""
+        """The ``key`` and ``token`` of each occurrence of one bucket's shared shingles."""
         keys, names = np.concatenate([_unpacked(packet.as_py()) for packet in packets["packet"]], axis=1)
         order = np.argsort(names)
         names = names[order]
@@ -102,11 +102,7 @@ class _Census:
         shared = np.flatnonzero(counts > 1)
         ranks = (np.log2(counts[shared]) * _RANKS_PER_DOUBLING).round().astype(np.int64)
         tokens = np.repeat(ranks << 8 * _NAME_BYTES | names[shared], occurrences[shared])
-        keys = keys[order[ranges(first[shared], occurrences[shared])]]
-        order = np.argsort(keys)
-        first = np.flatnonzero(changes(keys[order]))
-        lists = pa.ListArray.from_arrays(np.append(first, len(order)), tokens[order])
-        return pa.table({"key": keys[order[first]], "tokens": lists})
+        return pa.table({"key": keys[order[ranges(first[shared], occurrences[shared])]], "token": tokens})
 
     def _is_hot(self, names: np.ndarray) -> np.ndarray:
         return pc.is_in(names, value_set=pa.array(self.hot_names)).to_numpy(zero_copy_only=False)
