@@ -4,9 +4,9 @@ With shingles in rare-first order, two similar sets share one among the first fe
 *prefixes*. Sets are joined on those, pruned by the length, positional and suffix filters (Xiao,
 Wang, Lin and Yu, 2008), and each remaining pair is verified once.
 
-A large group of near copies has too many pairs to list, and its components don't need them. While
-many pairs are open, each set is compared only with one pivot per prefix shingle. After that, the
-full join covers just the pairs that are still in different components, so no component is split.
+A large group of near copies has too many pairs to list, and its components don't need them. Each
+set is therefore first compared only with one pivot per prefix shingle. After that, the full join
+covers just the pairs that are still in different components, so no component is split.
 """
 
 import math
@@ -14,19 +14,20 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmine.llm.arrays import Batches, map_batches
 from lexmine.llm.rows import field, keyed, shuffled, unwrapped
-from lexmine.llm.shingles import shared_shingles, summarise_sets
+from lexmine.llm.shingles import holders, shared_shingles, summarise_sets
 from lexmine.operators.graph import connected_components
 from lexmine.operators.joins import Lookup, total
 from lexmine.session import materialize
 
-# The full join runs as soon as it makes no more than this many pairs per prefix entry.
-MAX_PAIRS_PER_POSTING = 4
+# Further pivots are tried as long as the full join would test more pairs than this per prefix entry.
+MAX_PAIRS_PER_POSTING = 256
 POSTINGS_PER_BLOCK = 256
+POSTINGS_PER_PIVOT = 2048
 
 _SUFFIX_FILTER_DEPTH = 2
 
@@ -79,41 +80,46 @@ def _members(rows: DataFrame, threshold: float, n: int, id_col: str, text_col: s
 
 def _components(sets: DataFrame, share: Fraction) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
-    labels, verified, open_before = None, None, math.inf
-    while True:
-        postings = _postings(_labelled(sets, labels), share)
+    prefixes = _prefixes(sets, share)
+    meetings = _with_local_pivots(_postings(prefixes.withColumn("component", F.col("node"))))
+    verified = _verify(_candidates(meetings, share), sets, share)
+    labels, open_before, exhaustive = _connect(verified), math.inf, False
+    while not exhaustive:
+        postings = _postings(materialize(_labelled(prefixes, labels)))
         tokens = materialize(_open_tokens(postings))
         entries, pairs = tokens.agg(F.sum("members"), F.sum(F.col("members") * 1.0 * F.col("outsiders"))).first()
         if entries is None:
-            return labels
+            break
         exhaustive = pairs <= MAX_PAIRS_PER_POSTING * entries or pairs > open_before / 2
-        postings = shuffled(tokens).join(postings, ["token"])
-        meetings = _with_all_others(postings) if exhaustive else _with_pivots(postings)
-        candidates = _candidates(meetings, share)
-        if verified is None:
-            verified = _verify(candidates, sets, share)
-        else:
-            fresh = candidates.join(verified.hint("merge"), ["a", "b"], "anti")
-            verified = verified.unionByName(_verify(fresh, sets, share))
-        links = verified.where("linked").selectExpr("a AS word_a", "b AS word_b")
-        labels, open_before = materialize(connected_components(links).withColumnRenamed("word", "node")), pairs
-        if exhaustive:
-            return labels
-
-
-def _labelled(nodes: DataFrame, labels: DataFrame | None) -> DataFrame:
+        postings = materialize(shuffled(tokens).join(postings, ["token"]))
+        meetings = _with_all_others(postings) if exhaustive else _with_outside_pivots(postings)
+        fresh = _candidates(meetings, share).join(verified.hint("merge"), ["a", "b"], "anti")
+        verified = verified.unionByName(_verify(fresh, sets, share))
+        labels, open_before = _connect(verified), pairs
+    return labels
+
+
+def _connect(verified: DataFrame) -> DataFrame:
+    links = verified.where("linked").selectExpr("a AS word_a", "b AS word_b")
+    return materialize(connected_components(links).withColumnRenamed("word", "node"))
+
+
+def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each ``node``'s ``component``, which is the node itself as long as it has no link."""
-    if labels is None:
-        return nodes.withColumn("component", F.col("node"))
     joined = nodes.join(labels.hint("merge"), "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _postings(sets: DataFrame, share: Fraction) -> DataFrame:
-    """A row per ``token`` in a prefix. Its ``entry`` has the set's size and how many shingles come ``before``."""
+def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Each set's number of ``unshared`` shingles, which open its prefix, and the rest of that ``prefix``."""
     unshared = F.col("size") - F.size("tokens")
     prefix = F.slice("tokens", 1, (F.size("tokens") - _ceiling(share, F.col("size")) + 1).cast("int"))
-    rows = sets.withColumn("unshared", unshared).select("*", F.posexplode(prefix).alias("at", "token"))
+    return sets.select("node", "size", unshared.alias("unshared"), prefix.alias("prefix"))
+
+
+def _postings(prefixes: DataFrame) -> DataFrame:
+    """A row per ``token`` in a prefix. Its ``entry`` has the set's size and how many shingles come ``before``."""
+    rows = prefixes.select("*", F.posexplode("prefix").alias("at", "token"))
     entry = F.struct("unshared", "node", "size", "component", (F.col("unshared") + F.col("at")).alias("before"))
     return rows.select("token", entry.alias("entry"))
 
@@ -121,22 +127,27 @@ def _postings(sets: DataFrame, share: Fraction) -> DataFrame:
 def _open_tokens(postings: DataFrame) -> DataFrame:
     """The tokens that are in prefixes of several components.
 
-    Each has its number of ``members``, the ``lead`` component with most of them, the number of
-    ``outsiders``, and as its ``pivot`` the member with the fewest shingles of its own.
+    Each has its number of ``members``, the ``lead`` component with most of them, and the number of ``outsiders``.
     """
-    by_component = postings.groupBy("token", F.col("entry.component").alias("component"))
-    by_component = by_component.agg(F.count("*").alias("count"), F.min("entry").alias("entry"))
-    tokens = by_component.groupBy("token").agg(
+    tokens = postings.groupBy("token", F.col("entry.component").alias("component")).count().groupBy("token")
+    return tokens.agg(
         F.sum("count").alias("members"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
-        F.max(F.struct("count", "component"))["component"].alias("lead"),
-        F.min(F.struct("count", "entry"))["entry"].alias("pivot"),
-    )
-    return tokens.where("outsiders > 0")
+        F.max_by("component", "count").alias("lead"),
+    ).where("outsiders > 0")
+
+
+def _with_local_pivots(postings: DataFrame) -> DataFrame:
+    """Let each entry meet the one with the fewest unshared shingles among a bounded number with its token."""
+    block = F.pmod(F.xxhash64("token", "entry.node"), F.ceil(holders("token") / POSTINGS_PER_PIVOT))
+    pivot = F.min("entry").over(Window.partitionBy("token", block))
+    return postings.select(F.col("entry").alias("x"), pivot.alias("y"))
 
 
-def _with_pivots(postings: DataFrame) -> DataFrame:
-    return postings.select(F.col("entry").alias("x"), F.col("pivot").alias("y"))
+def _with_outside_pivots(postings: DataFrame) -> DataFrame:
+    """Let all members of each token meet one of its outsiders."""
+    pivots = postings.where("entry.component != lead").groupBy("token").agg(F.min("entry").alias("y"))
+    return shuffled(pivots).join(postings.select("token", F.col("entry").alias("x")), ["token"])
 
 
 def _with_all_others(postings: DataFrame) -> DataFrame:

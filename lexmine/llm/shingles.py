@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.llm.arrays import Batches, changes, map_batches, offsets_of, pieces, ranges, scramble, sums
@@ -64,6 +64,11 @@ def shared_shingles(texts: DataFrame, summaries: DataFrame, n: int, total_size:
     return found.repartition("key").groupBy("key").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
 
 
+def holders(token: Column | str) -> Column:
+    """About how many sets have a token, as told by its rank."""
+    return F.pow(2, F.shiftright(token, 8 * _NAME_BYTES) / _RANKS_PER_DOUBLING)
+
+
 @dataclass(frozen=True)
 class _Census:
     """Both ends of the shuffle that counts shingles."""

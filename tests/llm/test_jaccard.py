@@ -45,7 +45,9 @@ def test_the_threshold_itself_links(spark):
     assert_rows(jaccard.near_duplicates(texts(spark, rows)), [(1, 4, 1), (2, 3, 1), (3, 3, 3), (4, 2, 4)])
 
 
-def test_small_sets_that_overlap_everywhere(spark, no_broadcast):
+def test_small_sets_that_overlap_everywhere(spark, no_broadcast, monkeypatch):
+    for limit in ("MAX_PAIRS_PER_POSTING", "POSTINGS_PER_BLOCK", "POSTINGS_PER_PIVOT"):
+        monkeypatch.setattr(jaccard, limit, 4)
     rng = random.Random(3)
     rows = [(n, " ".join(rng.sample("abcdefghijklmnopqrstuv", rng.randint(3, 9)))) for n in range(200)]
     assert_rows(jaccard.near_duplicates(texts(spark, rows), 0.6, n=1), brute_force(rows, "0.6", n=1))
