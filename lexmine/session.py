@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lexmine.sources.folders import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # No result depends on these; they only save time and disk.
 RECOMMENDED_CONFIG = {
@@ -72,13 +71,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: filters skip data, and Spark's size estimates start afresh."""
+def materialize_table(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet: filters skip data, and Spark's size estimates start afresh.
+
+    Args:
+        settings: Spark settings for this computation alone.
+    """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "table-")
     if (scoped := _scoped_tables.get()) is not None:
         scoped.append(folder)
-    rows.write.parquet(folder.path)
+    (_under_settings(rows, settings) if settings else rows).write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -110,22 +113,14 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
-@contextmanager
-def unmeasured_arrow_batches(spark: SparkSession) -> Iterator[None]:
-    """Within the block, limit Arrow batches by rows alone.
-
-    Spark otherwise measures the batch after every row, which for tiny rows of a fixed width
-    costs several times more than sending them.
-    """
-    previous = spark.conf.get(_ARROW_BATCH_BYTES, None)
-    spark.conf.set(_ARROW_BATCH_BYTES, str(2**31 - 1))
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_ARROW_BATCH_BYTES)
-        else:
-            spark.conf.set(_ARROW_BATCH_BYTES, previous)
+def _under_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same plan in a copy of its session, so that other queries and threads never see the settings."""
+    spark = rows.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    for name, value in settings.items():
+        copy.conf().set(name, value)
+    moved = spark._jvm.org.apache.spark.sql.classic.Dataset(copy, rows._jdf.logicalPlan(), rows._jdf.encoder())
+    return DataFrame(moved, spark)
 
 
 def _lies_in(path: str, folder: str) -> bool:

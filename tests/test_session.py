@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -17,9 +19,19 @@ def test_a_cluster_must_name_a_shared_folder():
         session.shared_folder(cluster)
 
 
-def test_the_arrow_limit_is_restored_after_an_error(spark):
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    with pytest.raises(KeyError), session.unmeasured_arrow_batches(spark):
+def test_settings_for_one_table_never_reach_the_session(spark, monkeypatch):
+    monkeypatch.delattr(type(spark.conf), "set")
+    zone = spark.range(1).selectExpr("current_timezone() AS zone")
+    assert session.materialize_table(zone, {"spark.sql.session.timeZone": "Asia/Tokyo"}).first().zone == "Asia/Tokyo"
+    assert zone.first().zone == "America/Los_Angeles"
+
+
+def test_a_scope_removes_its_own_tables_even_after_an_error(spark):
+    folder = Path(urlparse(session.shared_folder(spark)).path)
+    outside = session.materialize_table(spark.range(3))
+    before = set(folder.iterdir())
+    with pytest.raises(KeyError), session.scratch_scope():
+        assert session.materialize(outside).count() == session.materialize_table(outside).count() == 3
+        assert len(set(folder.iterdir()) - before) == 2
         raise KeyError
-    assert spark.conf.get(setting) == before
+    assert set(folder.iterdir()) <= before and outside.count() == 3
