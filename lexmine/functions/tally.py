@@ -18,6 +18,12 @@ from pyspark import cloudpickle
 # Sent to executors by value, so that they need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The side of a row that counts rare strings of one kind, of which its gram is an example.
+RARE = "rare"
+
+# A feature is twice a neighbour's code, plus 1 if it follows the string.
+PROFILE = pa.list_(pa.struct({"feature": pa.int32(), "cnt": pa.int64()}))
+
 # A settled string has its entropies; a partial count has a side and a neighbour instead.
 TALLY_SCHEMA = pa.schema(
     {
@@ -26,6 +32,7 @@ TALLY_SCHEMA = pa.schema(
         "freq": pa.int64(),
         "left_entropy": pa.float64(),
         "right_entropy": pa.float64(),
+        "profile": PROFILE,
         "side": pa.string(),
         "neighbor": pa.int64(),
     }
@@ -33,6 +40,8 @@ TALLY_SCHEMA = pa.schema(
 
 _ARROW_BATCHES_AT_ONCE = 16
 _EDGE = 0
+# One bit each for digits, letters and Han characters, by code.
+_SCRIPT_BITS = (1 << np.searchsorted([ord("9"), ord("z")], np.arange(1 << 16))).astype(np.uint8)
 
 
 @dataclass(frozen=True)
@@ -46,6 +55,8 @@ class Tally:
         neighbors: Whether to measure entropies, or only to count.
         distinct_edges: Count every edge as a neighbour of its own, not all edges as one.
         cumulative: Shard ids to report, each over all windows of that shard id or a lower one.
+        profiles: Also list each settled string's counts per side and neighbour.
+        census: Also count the settled strings that are dropped as rare, by length and mix of scripts.
     """
 
     max_len: int
@@ -53,6 +64,8 @@ class Tally:
     neighbors: bool = True
     distinct_edges: bool = False
     cumulative: Sequence[int] = ()
+    profiles: bool = False
+    census: bool = False
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while group := list(itertools.islice(batches, _ARROW_BATCHES_AT_ONCE)):
@@ -72,6 +85,8 @@ class Tally:
         """Split the rows into ever finer groups, one character at a time. ``opens`` marks each group's first row."""
         rows, opens = np.arange(len(shard)), _changes(shard)
         on_rim = opens | np.roll(opens, -1)
+        if self.census and len(rows):
+            yield from self._count_rare(shard, windows, weight, on_rim)
         for size in range(self.max_len + 1):
             if not len(rows):
                 return
@@ -94,10 +109,24 @@ class Tally:
                 yield grams.output(grams.partial, side=pa.repeat("L", grams.partial.sum()))
                 yield grams.output(~grams.partial)
 
+    def _count_rare(
+        self, shard: np.ndarray, windows: np.ndarray, weight: np.ndarray, on_rim: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        opens = _changes(shard)
+        kind = np.cumsum(opens) << 3
+        for size in range(1, self.max_len + 1):
+            opens, kind = opens | _changes(windows[:, size - 1]), kind | _SCRIPT_BITS[windows[:, size - 1]]
+            first = np.flatnonzero(opens)
+            settled = ~np.logical_or.reduceat(on_rim, first) & (windows[first, size - 1] != _EDGE)
+            rare = first[settled & (np.add.reduceat(weight, first) < self.min_count)]
+            _, one, strings = np.unique(kind[rare], return_index=True, return_counts=True)
+            kinds = _Grams(shard[rare[one]], windows[rare[one], :size], strings, np.ones(len(one), bool))
+            yield kinds.output(kinds.partial, side=pa.repeat(RARE, len(one)))
+
     def _with_neighbors(
         self, grams: "_Grams", gram_of_row: np.ndarray, beside: dict[str, np.ndarray], weight: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
-        entropy = {}
+        entropy, cells = {}, []
         for side, characters in beside.items():
             pairs, pair_of_row = np.unique(gram_of_row << 16 | characters, return_inverse=True)
             gram, neighbor, count = pairs >> 16, pairs & 0xFFFF, np.bincount(pair_of_row, weight).astype(np.int64)
@@ -105,8 +134,11 @@ class Tally:
             repetition = np.bincount(gram, count / grams.freq[gram] * np.log(alike), len(grams.freq))
             entropy[side] = (np.log(grams.freq) - repetition)[~grams.partial]
             raw = grams.partial[gram]
+            if self.profiles:
+                cells.append(np.stack([gram, 2 * neighbor + (side == "R"), count])[:, ~raw])
             yield grams.output(gram[raw], freq=count[raw], side=pa.repeat(side, raw.sum()), neighbor=neighbor[raw])
-        yield grams.output(~grams.partial, left_entropy=entropy["L"], right_entropy=entropy["R"])
+        listed = {"profile": _profiles(*np.hstack(cells))} if self.profiles else {}
+        yield grams.output(~grams.partial, left_entropy=entropy["L"], right_entropy=entropy["R"], **listed)
 
 
 @dataclass(frozen=True)
@@ -129,6 +161,13 @@ class _Grams:
         return pa.record_batch(nulls | own | columns, schema=TALLY_SCHEMA)
 
 
+def _profiles(gram: np.ndarray, feature: np.ndarray, count: np.ndarray) -> pa.Array:
+    """Gather features and their counts into one list for each gram that has any."""
+    order = np.argsort(gram, kind="stable")
+    cells = pa.StructArray.from_arrays([feature[order].astype(np.int32), count[order]], ["feature", "cnt"])
+    return pa.ListArray.from_arrays(np.append(np.flatnonzero(_changes(gram[order])), len(gram)), cells, PROFILE)
+
+
 def _as_matrix(windows: pa.Array) -> np.ndarray:
     """Binary values of one length as rows of UTF-16 units."""
     fixed = windows.cast(pa.binary(len(windows[0].as_py())))

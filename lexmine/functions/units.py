@@ -23,6 +23,11 @@ def to_text(units: Column | str) -> Column:
     return F.replace(F.decode(units, ENCODING), F.lit(EDGE))
 
 
+def unit_of(code: Column) -> Column:
+    """The unit with a code below 65,536."""
+    return F.unhex(F.lpad(F.hex(code), 4, "0"))
+
+
 def unit_count(units: Column | str) -> Column:
     """The number of characters."""
     return F.shiftright(F.length(units), 1)

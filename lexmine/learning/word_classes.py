@@ -19,7 +19,7 @@ def known_classes(dictionary: DataFrame) -> DataFrame:
 
 
 def usage_features(profiles: DataFrame) -> DataFrame:
-    """Give each row of ``neighbor_profiles`` a ``weight``: the root of its share, so that every word has length 1."""
+    """Give each row of ``word_profiles`` a ``weight``: the root of its share, so that every word has length 1."""
     # The alphabet bounds the rows of one word.
     share = F.col("cnt") / F.sum("cnt").over(Window.partitionBy("word"))
     return profiles.select("word", "feature", F.sqrt(share).alias("weight"))

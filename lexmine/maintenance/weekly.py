@@ -10,7 +10,6 @@ from lexmine.operators.corpus import locate
 from lexmine.operators.discovery import judge
 from lexmine.operators.joins import Lookup
 from lexmine.operators.ordering import Order
-from lexmine.operators.passages import stitch
 from lexmine.settings import DEFAULT, Settings
 from lexmine.sources.store import Store, Table
 
@@ -46,7 +45,7 @@ class WeeklyLexicon:
                 return
             state.add("loaded_weeks", fresh.select("week").distinct())
             located = locate(fresh.withColumn("shard_id", F.unix_date("week")), text_col, order_by)
-            words = judge(stitch(located, self._settings.max_len), self._settings)
+            words = judge(located, self._settings)
             week = F.date_from_unix_date(F.col("shard_id").cast("int"))
             state.add(
                 "lexicon", _merge_weeks(words.withColumns({"weeks": F.lit(1), "first_week": week, "last_week": week}))

@@ -12,10 +12,9 @@ from lexmine.operators.corpus import locate, locate_in_shards, measure_records,
 from lexmine.operators.discovery import judge
 from lexmine.operators.lexicon import usable_words, with_listed
 from lexmine.operators.matching import Matcher
-from lexmine.operators.ngrams import frequent_ngrams, ngram_counts
+from lexmine.operators.ngrams import frequent_ngrams, ngram_census
 from lexmine.operators.ordering import Order
 from lexmine.operators.partitioning import on_all_cores
-from lexmine.operators.passages import stitch
 from lexmine.operators.scores import cohesion_scores, freedom
 from lexmine.settings import DEFAULT, Settings
 
@@ -42,7 +41,7 @@ def shard_loss_report(docs: DataFrame, text_col: str, order_by: Order, settings:
     twice = sharded.withColumn("shard_id", F.explode(F.array("shard_id", F.lit(_WHOLE_CORPUS))))
     whole = F.col("shard_id") == _WHOLE_CORPUS
     counts = (
-        judge(stitch(twice, settings.max_len), settings)
+        judge(twice, settings)
         .groupBy("word")
         .agg(
             F.sum(F.when(~whole, F.col("freq"))).alias("sharded_freq"),
@@ -69,7 +68,7 @@ def shard_size_sweep(
     sharded = sharded.withColumn("shard_id", number * len(sizes) + F.col("choice"))
     shards = sharded.groupBy("choice").agg(F.count_distinct("shard_id").alias("shards"))
 
-    accepted = judge(stitch(sharded, settings.max_len), settings)
+    accepted = judge(sharded, settings)
     merged = accepted.groupBy((F.col("shard_id") % len(sizes)).alias("choice"), "word").agg(F.sum("freq").alias("freq"))
     per_word = merged.groupBy("word").agg(F.collect_list(F.struct("choice", "freq")).alias("findings"))
     lexicons = (
@@ -105,22 +104,17 @@ def threshold_sweep(passages: DataFrame, dictionary: DataFrame, grid: Grid = Gri
     return passages.sparkSession.range(1).select(points).join(totals, names, "left").fillna(0)
 
 
-def gate_funnel(passages: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def gate_funnel(text: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per ``gram_len`` and ``script``, the distinct strings ``seen``, ``frequent``, ``cohesive`` and ``accepted``."""
-    kind = [F.length("gram").alias("gram_len"), script("gram").alias("script")]
-    strings = ngram_counts(passages, settings.max_len).where(F.length("gram") > 1)
-    seen = strings.groupBy(kind).agg(F.count("*").alias("seen"))
+    frequent, rare = ngram_census(text, settings)
+    strings = cohesion_scores(frequent).unionByName(rare.where(F.length("gram") > 1), allowMissingColumns=True)
     cohesive = F.col("cohesion") >= settings.min_cohesion
-    passed = (
-        cohesion_scores(frequent_ngrams(passages, settings))
-        .groupBy(kind)
-        .agg(
-            F.count("*").alias("frequent"),
-            F.count_if(cohesive).alias("cohesive"),
-            F.count_if(cohesive & (freedom() > settings.min_freedom)).alias("accepted"),
-        )
+    return strings.groupBy(F.length("gram").alias("gram_len"), script("gram").alias("script")).agg(
+        F.sum(F.coalesce("strings", F.lit(1))).alias("seen"),
+        F.count("cohesion").alias("frequent"),
+        F.count_if(cohesive).alias("cohesive"),
+        F.count_if(cohesive & (freedom() > settings.min_freedom)).alias("accepted"),
     )
-    return seen.join(passed, ["gram_len", "script"], "left").fillna(0)
 
 
 def missed_word_diagnosis(passages: DataFrame, dictionary: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -156,7 +150,7 @@ def spaced_text_recovery(
     Returns per group the number of words ``found``, of ``true_words`` and of ``hits``, which are both.
     """
     sharded, groups = shard_by_group(docs, group_col)
-    found = judge(stitch(locate(sharded, text_col, order_by), settings.max_len), settings)
+    found = judge(locate(sharded, text_col, order_by), settings)
 
     spaced = F.regexp_replace(text_col, rf"[^{WORD_CHARACTERS} \t\n\r]+", "")
     pieces = on_all_cores(sharded, *sharded.columns).select("shard_id", F.explode(F.split(spaced, r"\s")).alias("word"))

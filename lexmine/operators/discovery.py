@@ -20,9 +20,9 @@ from lexmine.session import materialize
 from lexmine.settings import DEFAULT, Settings
 
 
-def judge(passages: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Run the three gates on every shard of the passages; see ``shard_words`` for the columns."""
-    return shard_words(frequent_ngrams(passages, settings), settings)
+def judge(text: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Run the three gates on every shard of passages or located records; see ``shard_words`` for the columns."""
+    return shard_words(frequent_ngrams(text, settings), settings)
 
 
 def discover_words(docs: DataFrame, text_col: str, order_by: Order, settings: Settings = DEFAULT) -> DataFrame:
@@ -30,8 +30,8 @@ def discover_words(docs: DataFrame, text_col: str, order_by: Order, settings: Se
 
     Returns ``word``, ``freq`` and ``position``.
     """
-    passages = stitch(locate_in_shards(docs, text_col, order_by, settings.shard_bytes), settings.max_len)
-    return rank_words(merge_word_counts(judge(passages, settings)).drop("shards"))
+    located = locate_in_shards(docs, text_col, order_by, settings.shard_bytes)
+    return rank_words(merge_word_counts(judge(located, settings)).drop("shards"))
 
 
 def discover_words_global(docs: DataFrame, text_col: str, order_by: Order, settings: Settings = DEFAULT) -> DataFrame:
@@ -39,8 +39,7 @@ def discover_words_global(docs: DataFrame, text_col: str, order_by: Order, setti
 
     Returns ``word``, ``freq``, ``cohesion``, ``freedom`` and ``position``.
     """
-    passages = stitch(locate(docs, text_col, order_by), settings.max_len)
-    return rank_words(judge(passages, settings).select("word", "freq", "cohesion", "freedom"))
+    return rank_words(judge(locate(docs, text_col, order_by), settings).select("word", "freq", "cohesion", "freedom"))
 
 
 def discover_words_by_group(
@@ -51,7 +50,7 @@ def discover_words_by_group(
     Returns the group column, ``word``, ``freq`` and ``position``.
     """
     sharded, groups = shard_by_group(docs, group_col)
-    words = judge(stitch(locate(sharded, text_col, order_by), settings.max_len), settings)
+    words = judge(locate(sharded, text_col, order_by), settings)
     ranked = rank_words(words.select("shard_id", "word", "freq"), within=["shard_id"])
     return groups.join(ranked, ["shard_id"]).select(group_col, "word", "freq", "position")
 

@@ -1,7 +1,5 @@
 """Finding the words of a lexicon in text, as joins."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +20,10 @@ class Matcher:
     Args:
         lexicon: Distinct clean words of 2 to ``max_len`` characters in ``word``. Its other
             columns are passed on to the occurrences.
-        within: Integer columns on which a word and a passage must agree, such as ``shard_id``.
     """
 
-    def __init__(self, lexicon: DataFrame, max_len: int, within: Sequence[str] = ()) -> None:
+    def __init__(self, lexicon: DataFrame, max_len: int) -> None:
         self.max_len = max_len
-        self._within = list(within)
         self._words = Lookup.of(lexicon.withColumn("_key", to_units("word")))
         heads = self._words.table.groupBy(self._head("_key", 0).alias("_head"))
         self._heads = F.broadcast(heads.agg(F.collect_set(unit_count("_key")).alias("_sizes")))
@@ -52,7 +48,7 @@ class Matcher:
         rows = rows.drop("units", "at").withColumn("_head", self._head("_window", context))
         rows = rows.join(self._heads, "_head").withColumn("size", F.explode("_sizes"))
         rows = rows.drop("_head", "_sizes").withColumn("_key", slice_units("_window", context, F.col("size")))
-        rows = self._words.join(rows, [*self._within, "_key"])
+        rows = self._words.join(rows, ["_key"])
         if context:
             before, after = slice_units("_window", 0, context), slice_units("_window", context + F.col("size"), context)
             rows = rows.withColumns({"before": before, "after": after})
@@ -68,8 +64,7 @@ class Matcher:
 
     def _head(self, units: str, skip: int) -> Column:
         """The bucket of two characters. Sharing one only adds lengths to try."""
-        scope = (F.col(name).cast("long") for name in self._within)
-        return F.xxhash64(*scope, slice_units(units, skip, 2)).bitwiseAND(_HEAD_BUCKETS - 1)
+        return F.xxhash64(slice_units(units, skip, 2)).bitwiseAND(_HEAD_BUCKETS - 1)
 
 
 def attach_matches(records: DataFrame, found: DataFrame, id_col: str, *details: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Counting character n-grams."""
+"""Counting character n-grams.
+
+A ``text`` is either passages, with margins of at least the longest length, or located records,
+which are then stitched on the way to being counted.
+"""
 
 import math
 from collections.abc import Sequence
@@ -7,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lexmine.functions.tally import TALLY_SCHEMA, Tally
+from lexmine.functions.tally import RARE, TALLY_SCHEMA, Tally
 from lexmine.functions.text import EDGE
-from lexmine.functions.units import slice_units, to_text
+from lexmine.functions.units import ENCODING, slice_units, to_text, unit_of
 from lexmine.operators.joins import Lookup
 from lexmine.operators.partitioning import cores, shuffle_partitions
-from lexmine.operators.passages import around, positions
+from lexmine.operators.passages import around, positions, stitch, stitch_in_place
 from lexmine.operators.scores import neighbor_entropies
-from lexmine.session import materialize, materialize_table, unmeasured_arrow_batches
+from lexmine.session import materialize, materialize_table
 from lexmine.settings import Settings
 
 # Sorting is fastest while a task's windows stay in the processor's cache. Once that would take too
@@ -26,6 +30,9 @@ MAX_TASKS_PER_CORE = 16
 # The longest shard that is left to a single task.
 MAX_WHOLE_SHARD = 8_000_000
 
+# Spark otherwise measures an Arrow batch after every row, which for tiny rows costs more than sending them.
+_BATCHES_BY_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 
 def ngrams(passages: DataFrame, min_len: int, max_len: int) -> DataFrame:
     """One row per occurrence of a string of ``min_len`` to ``max_len`` characters: ``gram`` and ``gram_len``."""
@@ -35,13 +42,13 @@ def ngrams(passages: DataFrame, min_len: int, max_len: int) -> DataFrame:
     return rows.withColumn("gram", F.left("ahead", "gram_len")).drop("ahead")
 
 
-def ngram_counts(passages: DataFrame, max_len: int) -> DataFrame:
+def ngram_counts(text: DataFrame, max_len: int) -> DataFrame:
     """``shard_id``, ``gram`` and ``freq`` of every string of up to ``max_len`` characters, however rare."""
-    counted = _statistics(_partitioned_windows(passages, max_len), Tally(max_len, min_count=1, neighbors=False))
+    counted = _statistics(_partitioned_windows(text, max_len), Tally(max_len, min_count=1, neighbors=False))
     return counted.where(F.col("gram") != "").select("shard_id", "gram", "freq")
 
 
-def frequent_ngrams(passages: DataFrame, settings: Settings, distinct_edges: bool = False) -> DataFrame:
+def frequent_ngrams(text: DataFrame, settings: Settings, distinct_edges: bool = False) -> DataFrame:
     """Each shard's strings that pass the count gate, with all that the later gates need.
 
     Returns ``shard_id``, ``gram``, ``freq``, ``left_entropy`` and ``right_entropy``, stored. The
@@ -52,11 +59,33 @@ def frequent_ngrams(passages: DataFrame, settings: Settings, distinct_edges: boo
     brings the occurrences of all lengths together at once.
 
     Args:
-        passages: Passages with margins of at least ``settings.max_len``.
         distinct_edges: Count every edge as a neighbour of its own, not all edges as one.
     """
     tally = Tally(settings.max_len, settings.min_count, distinct_edges=distinct_edges)
-    return _statistics(_partitioned_windows(passages, settings.max_len), tally)
+    return _statistics(_partitioned_windows(text, settings.max_len), tally)
+
+
+def profiled_ngrams(text: DataFrame, settings: Settings) -> DataFrame:
+    """``frequent_ngrams`` with each string's ``profile``: the ``cnt`` of each ``feature``, a side and a neighbour.
+
+    The tally has these counts at hand, so they cost no second pass over the text and no join with it.
+    """
+    tally = Tally(settings.max_len, settings.min_count, profiles=True)
+    return _statistics(_partitioned_windows(text, settings.max_len), tally)
+
+
+def ngram_census(text: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """``frequent_ngrams`` and, from the same pass, how many strings the count gate stops.
+
+    Those are never stored. Each row of the second result stands for a number of distinct
+    ``strings`` that have the length and script of its ``gram``.
+    """
+    tally = Tally(settings.max_len, settings.min_count, census=True)
+    counted = _tallied(_partitioned_windows(text, settings.max_len), tally)
+    merged, common = materialize(_merged(counted, tally)), F.col("freq") >= settings.min_count
+    rare = counted.where(F.col("side") == RARE).selectExpr("shard_id", "gram", "freq AS strings")
+    rare = rare.union(merged.where(~common).select("shard_id", "gram", F.lit(1)))
+    return _settled(counted, tally).unionByName(merged.where(common)), rare
 
 
 def window_counts(passages: DataFrame, max_len: int) -> DataFrame:
@@ -69,6 +98,18 @@ def window_counts(passages: DataFrame, max_len: int) -> DataFrame:
     return _as_bytes(windows.groupBy("shard_id", "window").agg(F.count("*").alias("weight")))
 
 
+def window_ngrams(counts: DataFrame, max_len: int) -> DataFrame:
+    """For each row of ``window_counts``, each string that starts it, the empty one included.
+
+    Adds its ``units``, and the characters ``before`` and ``after`` it, as units.
+    """
+    rows = counts.withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(max_len))))
+    size = F.col("size")
+    in_text = (size == 0) | (slice_units("window", size - 1, 1) != F.lit(EDGE.encode(ENCODING)))
+    parts = {"units": (0, size), "before": (max_len + 1, 1), "after": (size, 1)}
+    return rows.where(in_text).withColumns({name: slice_units("window", *part) for name, part in parts.items()})
+
+
 def cumulative_ngrams(counts: DataFrame, shard_ids: Sequence[int], settings: Settings) -> DataFrame:
     """Like ``frequent_ngrams``, from stored ``window_counts``; each of ``shard_ids`` includes all lower shards."""
     windows = _sortable(counts).repartitionByRange(_task_count(counts, counts.count()), "window")
@@ -84,10 +125,10 @@ def _windows(passages: DataFrame, max_len: int, tagged: bool = False) -> DataFra
     parts = [around(0, max_len + 1), around(-1, 1)]
     if tagged:
         # The tag goes on both ends of the units, once per passage, which keeps the margins equal.
-        tag = F.unhex(F.lpad(F.hex(F.pmod("shard_id", F.lit(1 << 16))), 4, "0"))
+        tag = unit_of(F.pmod("shard_id", F.lit(1 << 16)))
         passages = passages.withColumn("units", F.concat(tag, "units", tag))
         parts.insert(0, slice_units("units", 0, 1))
-    return _sortable(positions(passages).withColumn("window", F.concat(*parts)).drop("units", "at"))
+    return _sortable(positions(passages).select("shard_id", F.concat(*parts).alias("window")))
 
 
 def _sortable(windows: DataFrame) -> DataFrame:
@@ -99,34 +140,36 @@ def _as_bytes(windows: DataFrame) -> DataFrame:
     return windows.withColumn("window", F.col("window").cast("binary"))
 
 
-def _partitioned_windows(passages: DataFrame, max_len: int) -> DataFrame:
+def _partitioned_windows(text: DataFrame, max_len: int) -> DataFrame:
     """Windows, partitioned so that a task holds a contiguous range of each of its shards' windows.
 
-    Shards that are small beside a core's share travel as text and become windows on arrival,
-    so their windows are never shuffled. The windows of larger shards are range-partitioned.
+    Shards that are small beside a core's share travel once, as text, and are stitched and become
+    windows on arrival. The windows of larger shards are range-partitioned.
     """
-    passages = passages.select("shard_id", "size", "units")
-    lengths = passages.groupBy("shard_id").agg(F.sum("size").alias("length"))
+    stitched = "units" in text.columns
+    text = text.select("shard_id", *(("size", "units") if stitched else ("start", "clean")))
+    lengths = text.groupBy("shard_id").agg(F.sum("size" if stitched else F.length("clean")).alias("length"))
     summary = lengths.agg(F.count("*"), F.sum("length"), F.min("length"), F.max("length"))
     count, characters, shortest, longest = summary.fillna(0).first()
-    tasks = _task_count(passages, characters)
-    limit = min(characters // cores(passages) // 2, MAX_WHOLE_SHARD)
+    tasks = _task_count(text, characters)
+    limit = min(characters // cores(text) // 2, MAX_WHOLE_SHARD)
 
     def whole(shards: DataFrame) -> DataFrame:
-        return _windows(shards.repartitionByRange(tasks, "shard_id"), max_len, tagged=count > 1)
+        gathered = shards.repartitionByRange(tasks, "shard_id")
+        return _windows(gathered if stitched else stitch_in_place(gathered, max_len), max_len, tagged=count > 1)
 
     def split(shards: DataFrame) -> DataFrame:
+        windows = _windows(shards if stitched else stitch(shards, max_len), max_len, tagged=count > 1)
         # The salt lets a range end amid equal windows, such as those of a much-copied text.
-        salted = _windows(shards.withColumn("salt", F.spark_partition_id()), max_len, tagged=count > 1)
+        salted = windows.withColumn("salt", F.spark_partition_id())
         return salted.repartitionByRange(tasks, "window", "salt").drop("salt")
 
     if longest <= limit:
-        return whole(passages)
+        return whole(text)
     if shortest > limit:
-        return split(passages)
+        return split(text)
     large = Lookup.of(lengths.where(F.col("length") > limit))
-    others = whole(large.join(passages, ["shard_id"], "anti"))
-    return others.unionByName(split(large.join(passages, ["shard_id"], "semi")))
+    return whole(large.join(text, ["shard_id"], "anti")).unionByName(split(large.join(text, ["shard_id"], "semi")))
 
 
 def _task_count(rows: DataFrame, windows: int) -> int:
@@ -136,11 +179,25 @@ def _task_count(rows: DataFrame, windows: int) -> int:
 
 
 def _statistics(windows: DataFrame, tally: Tally) -> DataFrame:
+    counted = _tallied(windows, tally)
+    merged = _merged(counted, tally).where(F.col("freq") >= tally.min_count)
+    return _settled(counted, tally).unionByName(materialize(merged))
+
+
+def _tallied(windows: DataFrame, tally: Tally) -> DataFrame:
     counted = _as_bytes(windows.sortWithinPartitions("window")).mapInArrow(tally, from_arrow_schema(TALLY_SCHEMA))
-    with unmeasured_arrow_batches(windows.sparkSession):
-        counted = materialize_table(counted.withColumn("gram", to_text("gram")))
+    return materialize_table(counted.withColumn("gram", to_text("gram")), _BATCHES_BY_ROWS)
+
+
+def _settled(counted: DataFrame, tally: Tally) -> DataFrame:
     settled = counted.where(F.col("side").isNull()).drop("side", "neighbor")
-    partial = counted.where(F.col("side").isNotNull())
+    return settled if tally.profiles else settled.drop("profile")
+
+
+def _merged(counted: DataFrame, tally: Tally) -> DataFrame:
+    """Add up the partial counts of the strings that ran on from one batch of windows into another."""
+    partial = counted.where(F.col("side").isin("L", "R"))
     neighbors = partial.groupBy("shard_id", "gram", "side", "neighbor").agg(F.sum("freq").alias("cnt"))
-    merged = neighbor_entropies(neighbors, (F.col("neighbor") == ord(EDGE)) if tally.distinct_edges else None)
-    return settled.unionByName(materialize(merged.where(F.col("freq") >= tally.min_count)))
+    feature = (2 * F.col("neighbor") + (F.col("side") == "R").cast("int")).cast("int").alias("feature")
+    profile = [F.collect_list(F.struct(feature, "cnt")).alias("profile")] if tally.profiles else []
+    return neighbor_entropies(neighbors, (F.col("neighbor") == ord(EDGE)) if tally.distinct_edges else None, profile)

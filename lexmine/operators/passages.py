@@ -32,20 +32,12 @@ def stitch(located: DataFrame, margin: int, keep: Sequence[str] = ()) -> DataFra
     Args:
         keep: Columns of the records to carry over to their passages.
     """
-    page_start, page_end = _page_bounds()
-    first = F.greatest("start", page_start)
-    size = F.least("end", page_end) - first
-    # A record that only reaches into a page's margins has no passage there.
-    parts = _pages(located, margin, keep).select("shard_id", "page", "page_units", "origin", F.inline("parts"))
-    passages = parts.where(size > 0).select(
-        "shard_id",
-        *keep,
-        first.alias("start"),
-        (first - F.col("start")).cast("int").alias("offset"),
-        size.cast("int").alias("size"),
-        slice_units("page_units", first - F.col("origin"), size + 2 * margin).alias("units"),
-    )
-    return materialize(passages)
+    return materialize(_passages(spread(_page_parts(located, margin, keep), "shard_id", "page"), margin, keep))
+
+
+def stitch_in_place(located: DataFrame, margin: int) -> DataFrame:
+    """Like ``stitch``, for records that are partitioned by shard already. Nothing is shuffled or stored."""
+    return _passages(_page_parts(located, margin, ()), margin, ())
 
 
 def isolate(records: DataFrame, margin: int) -> DataFrame:
@@ -125,11 +117,8 @@ def _page_bounds() -> tuple[Column, Column]:
     return F.col("page") * PAGE, (F.col("page") + 1) * PAGE
 
 
-def _pages(located: DataFrame, margin: int, keep: Sequence[str]) -> DataFrame:
-    """Each page with the ``parts`` of records on it or in its margins.
-
-    ``page_units`` is those parts joined and padded, and ``origin`` the place where the first begins.
-    """
+def _page_parts(located: DataFrame, margin: int, keep: Sequence[str]) -> DataFrame:
+    """For each ``page`` that a record lies on or in the margins of, that ``part`` of the record."""
     records = located.where(F.col("clean") != "").select("shard_id", "start", to_units("clean").alias("units"), *keep)
     start, end = F.col("start"), F.col("start") + unit_count("units")
     touched = F.sequence(F.shiftright(start - margin, PAGE_BITS), F.shiftright(end + margin - 1, PAGE_BITS))
@@ -137,13 +126,28 @@ def _pages(located: DataFrame, margin: int, keep: Sequence[str]) -> DataFrame:
     page_start, page_end = _page_bounds()
     low, high = F.greatest(start, page_start - margin), F.least(end, page_end + margin)
     part = F.struct(start, end.alias("end"), slice_units("units", low - start, high - low).alias("units"), *keep)
+    return records.withColumn("page", F.explode(touched)).select("shard_id", "page", part.alias("part"))
+
+
+def _passages(page_parts: DataFrame, margin: int, keep: Sequence[str]) -> DataFrame:
+    """Join and pad the parts of each page, which begin at its ``origin``, and cut the passages out of that."""
+    page_start, page_end = _page_bounds()
     joined = F.aggregate("parts.units", F.lit(b""), lambda so_far, units: F.concat(so_far, units))
     origin = F.greatest(F.col("parts")[0]["start"], page_start - margin)
-    return (
-        records.withColumn("page", F.explode(touched))
-        .select("shard_id", "page", part.alias("part"))
-        .transform(spread, "shard_id", "page")
-        .groupBy("shard_id", "page")
+    parts = (
+        page_parts.groupBy("shard_id", "page")
         .agg(F.sort_array(F.collect_list("part")).alias("parts"))
         .withColumns({"page_units": pad_units(joined, margin), "origin": origin})
+        .select("shard_id", "page", "page_units", "origin", F.inline("parts"))
+    )
+    first = F.greatest("start", page_start)
+    size = F.least("end", page_end) - first
+    # A record that only reaches into a page's margins has no passage there.
+    return parts.where(size > 0).select(
+        "shard_id",
+        *keep,
+        first.alias("start"),
+        (first - F.col("start")).cast("int").alias("offset"),
+        size.cast("int").alias("size"),
+        slice_units("page_units", first - F.col("origin"), size + 2 * margin).alias("units"),
     )

@@ -1,11 +1,12 @@
 """The two measures of wordhood, cohesion and freedom, and their gates."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmine.functions.units import to_text
+from lexmine.functions.units import to_text, unit_of
 from lexmine.operators.joins import Lookup
-from lexmine.operators.matching import Matcher
 from lexmine.settings import Settings
 
 PROFILE_FEATURES = 1 << 17
@@ -46,37 +47,43 @@ def cohesive_candidates(scored: DataFrame, min_cohesion: float) -> DataFrame:
     return scored.where(F.col("cohesion") >= min_cohesion)
 
 
-def neighbor_counts(passages: DataFrame, candidates: DataFrame, max_len: int) -> DataFrame:
-    """Count the characters beside each candidate (``shard_id``, ``gram``) in its own shard.
+def neighbor_profiles(profiled: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The profiles of some of ``profiled_ngrams``, as rows of ``shard_id``, ``gram``, ``feature`` and ``cnt``.
 
-    Adds ``side`` (``L`` or ``R``), ``neighbor`` (empty at the edge of the text) and ``cnt``.
+    A feature is a number below ``PROFILE_FEATURES`` that stands for a side and a neighbour.
+
+    Args:
+        wanted: The ``shard_id`` and ``gram`` of strings with two or more characters.
     """
-    matcher = Matcher(candidates.select("shard_id", F.col("gram").alias("word")), max_len, within=["shard_id"])
-    found = matcher.occurrences(passages.select("shard_id", "size", "units"), context=1)
-    sides = F.stack(F.lit(2), F.lit("L"), F.col("before"), F.lit("R"), F.col("after")).alias("side", "neighbor")
-    neighbors = found.select("shard_id", F.col("word").alias("gram"), sides)
-    counts = neighbors.groupBy(neighbors.columns).agg(F.count("*").alias("cnt"))
-    return counts.withColumn("neighbor", to_text("neighbor"))
+    keys = ["shard_id", "gram"]
+    chosen = Lookup.of(wanted.select(keys)).join(profiled.where(F.length("gram") > 1), keys, "semi")
+    return chosen.select(*keys, F.inline("profile"))
 
 
-def neighbor_profiles(passages: DataFrame, words: DataFrame, max_len: int) -> DataFrame:
-    """The ``neighbor_counts`` of the words of one text as sparse vectors: ``word``, ``feature`` and ``cnt``.
+def word_profiles(profiled: DataFrame, settings: Settings) -> DataFrame:
+    """The words among the ``profiled_ngrams`` of one text as sparse vectors: ``word``, ``feature`` and ``cnt``."""
+    words = shard_words(profiled.drop("profile"), settings).withColumnRenamed("word", "gram")
+    return neighbor_profiles(profiled, words).selectExpr("gram AS word", "feature", "cnt")
 
-    A feature is a number below ``PROFILE_FEATURES`` that stands for a side and a neighbour.
+
+def neighbor_counts(profiled: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Count the characters beside each candidate (``shard_id``, ``gram``) among ``profiled_ngrams``.
+
+    Adds ``side`` (``L`` or ``R``), ``neighbor`` (empty at the edge of the text) and ``cnt``.
     """
-    one_text = {"shard_id": F.lit(0)}
-    counts = neighbor_counts(
-        passages.withColumns(one_text), words.withColumns({**one_text, "gram": F.col("word")}), max_len
-    )
-    feature = 2 * F.ascii("neighbor") + (F.col("side") == "R").cast("int")
-    return counts.select(F.col("gram").alias("word"), feature.alias("feature"), "cnt")
+    side = F.when(F.col("feature") % 2 == 0, "L").otherwise("R").alias("side")
+    neighbor = to_text(unit_of(F.shiftright("feature", 1))).alias("neighbor")
+    return neighbor_profiles(profiled, candidates).select("shard_id", "gram", side, neighbor, "cnt")
 
 
-def neighbor_entropies(neighbors: DataFrame, all_different: Column | None = None) -> DataFrame:
+def neighbor_entropies(
+    neighbors: DataFrame, all_different: Column | None = None, also: Sequence[Column] = ()
+) -> DataFrame:
     """Reduce ``neighbor_counts`` to each string's ``freq``, ``left_entropy`` and ``right_entropy``.
 
     Args:
         all_different: Marks rows that stand for ``cnt`` different neighbours rather than one.
+        also: Further aggregates over each string's rows.
     """
     alike = F.col("cnt") if all_different is None else F.when(all_different, 1).otherwise(F.col("cnt"))
 
@@ -92,19 +99,10 @@ def neighbor_entropies(neighbors: DataFrame, all_different: Column | None = None
         F.sum(on("L", F.col("cnt"))).alias("freq"),
         entropy("L").alias("left_entropy"),
         entropy("R").alias("right_entropy"),
+        *also,
     )
 
 
-def left_entropy(neighbors: DataFrame) -> DataFrame:
-    """The entropy of the characters before each string of ``neighbor_counts``."""
-    return neighbor_entropies(neighbors.where(F.col("side") == "L")).select("shard_id", "gram", "left_entropy")
-
-
-def right_entropy(neighbors: DataFrame) -> DataFrame:
-    """The entropy of the characters after each string of ``neighbor_counts``."""
-    return neighbor_entropies(neighbors.where(F.col("side") == "R")).select("shard_id", "gram", "right_entropy")
-
-
 def shard_words(frequent: DataFrame, settings: Settings) -> DataFrame:
     """The words that each shard accepts among its ``frequent_ngrams``, with all their scores.
 

@@ -6,8 +6,10 @@ from lexmine.operators.corpus import cleaned_records, locate, locate_in_shards
 from lexmine.operators.discovery import judge
 from lexmine.operators.lexicon import usable_words
 from lexmine.operators.matching import Matcher
+from lexmine.operators.ngrams import profiled_ngrams
 from lexmine.operators.partitioning import on_all_cores
 from lexmine.operators.passages import stitch
+from lexmine.operators.scores import word_profiles
 from lexmine.operators.segmentation import word_sequences
 from lexmine.settings import DEFAULT
 from lexmine.sources.lexicon_files import parse_lexicon_lines
@@ -26,20 +28,29 @@ def cleaned_adverts(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     return cleaned_records(on_all_cores(raw_adverts(spark, data_dir, *columns), "line_id"), "body")
 
 
-def shard_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passages of the adverts in shards of the default size."""
-    located = locate_in_shards(raw_adverts(spark, data_dir), "body", FEED_ORDER, DEFAULT.shard_bytes)
-    return stitch(located, DEFAULT.max_len)
+def located_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adverts, located in shards of the default size."""
+    return locate_in_shards(raw_adverts(spark, data_dir), "body", FEED_ORDER, DEFAULT.shard_bytes)
+
+
+def located_feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The adverts, located in one text, with ``line_id`` and any other columns asked for."""
+    return locate(raw_adverts(spark, data_dir, *columns), "body", FEED_ORDER)
 
 
 def feed_passages(spark: SparkSession, data_dir: str, *columns: str, margin: int = DEFAULT.max_len) -> DataFrame:
     """The passages of all adverts as one text, with ``line_id`` and any other columns asked for."""
-    return stitch(locate(raw_adverts(spark, data_dir, *columns), "body", FEED_ORDER), margin, ["line_id", *columns])
+    return stitch(located_feed(spark, data_dir, *columns), margin, ["line_id", *columns])
 
 
-def words_of(passages: DataFrame) -> DataFrame:
+def words_of(text: DataFrame) -> DataFrame:
     """The ``word`` and ``freq`` of the words in one text, under the default settings."""
-    return judge(passages).select("word", "freq")
+    return judge(text).select("word", "freq")
+
+
+def feed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``word_profiles`` of all adverts as one text."""
+    return word_profiles(profiled_ngrams(located_feed(spark, data_dir), DEFAULT), DEFAULT)
 
 
 def matcher_of(passages: DataFrame) -> Matcher:

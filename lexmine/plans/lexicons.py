@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexmine.operators import discovery, lexicon
 from lexmine.operators.partitioning import on_all_cores
-from lexmine.plans.inputs import FEED_ORDER, feed_passages, raw_adverts, shard_passages
+from lexmine.plans.inputs import FEED_ORDER, feed_passages, located_shards, raw_adverts
 from lexmine.settings import DEFAULT, PREVIEW, PROSE, Settings
 from lexmine.sources.tables import load, output_folder, save
 
@@ -30,7 +30,7 @@ def discover_words_global(
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
     """A first look at the feed: its most frequent words under the preview settings."""
-    words = lexicon.merge_word_counts(discovery.judge(shard_passages(spark, data_dir), PREVIEW))
+    words = lexicon.merge_word_counts(discovery.judge(located_shards(spark, data_dir), PREVIEW))
     return lexicon.top_words(words.drop("shards"), k)
 
 

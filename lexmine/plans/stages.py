@@ -7,7 +7,7 @@ from lexmine.functions.text import clean
 from lexmine.operators import corpus, ngrams, passages, scores
 from lexmine.operators.discovery import judge
 from lexmine.operators.partitioning import on_all_cores
-from lexmine.plans.inputs import FEED_ORDER, located_books, raw_adverts, shard_passages
+from lexmine.plans.inputs import FEED_ORDER, located_books, located_shards, raw_adverts
 from lexmine.settings import DEFAULT
 
 
@@ -47,38 +47,34 @@ def context_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact count of every string of up to eight characters in each book."""
-    stitched = passages.stitch(located_books(spark, data_dir), DEFAULT.max_len)
-    return _per_book(ngrams.ngram_counts(stitched, DEFAULT.max_len))
+    return _per_book(ngrams.ngram_counts(located_books(spark, data_dir), DEFAULT.max_len))
 
 
 def frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strings of each shard of the feed that pass the count gate."""
-    frequent = ngrams.frequent_ngrams(shard_passages(spark, data_dir), DEFAULT)
-    return frequent.where(F.col("gram") != "").select("shard_id", "gram", "freq")
+    return _frequent(spark, data_dir).where(F.col("gram") != "").select("shard_id", "gram", "freq")
 
 
 def cohesion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohesion of each shard's frequent strings, and whether it is enough."""
     cohesive = (F.col("cohesion") >= DEFAULT.min_cohesion).alias("cohesive")
-    return _scored(shard_passages(spark, data_dir)).select("shard_id", "gram", "freq", "cohesion", cohesive)
+    return scores.cohesion_scores(_frequent(spark, data_dir)).select("shard_id", "gram", "freq", "cohesion", cohesive)
 
 
 def cohesive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shard's candidates: the strings that pass the count and cohesion gates."""
-    return _candidates(shard_passages(spark, data_dir)).select("shard_id", "gram", "freq", "cohesion")
+    return _candidates(_frequent(spark, data_dir)).select("shard_id", "gram", "freq", "cohesion")
 
 
 def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each character stands before and after each candidate."""
-    stitched = shard_passages(spark, data_dir)
-    return scores.neighbor_counts(stitched, _candidates(stitched), DEFAULT.max_len)
+    profiled = ngrams.profiled_ngrams(located_shards(spark, data_dir), DEFAULT)
+    return scores.neighbor_counts(profiled, _candidates(profiled.drop("profile")))
 
 
 def neighbor_entropies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both entropies of every candidate. A low one marks a fragment of a longer word."""
-    return _candidates(shard_passages(spark, data_dir)).select(
-        "shard_id", "gram", "freq", "left_entropy", "right_entropy"
-    )
+    return _candidates(_frequent(spark, data_dir)).select("shard_id", "gram", "freq", "left_entropy", "right_entropy")
 
 
 def left_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,19 +89,19 @@ def right_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each shard of the feed, with the scores that got them accepted."""
-    return judge(shard_passages(spark, data_dir))
+    return judge(located_shards(spark, data_dir))
 
 
 def _sharded(adverts: DataFrame) -> DataFrame:
     return corpus.assign_shards(adverts, "body", FEED_ORDER, DEFAULT.shard_bytes)
 
 
-def _scored(stitched: DataFrame) -> DataFrame:
-    return scores.cohesion_scores(ngrams.frequent_ngrams(stitched, DEFAULT))
+def _frequent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ngrams.frequent_ngrams(located_shards(spark, data_dir), DEFAULT)
 
 
-def _candidates(stitched: DataFrame) -> DataFrame:
-    return scores.cohesive_candidates(_scored(stitched), DEFAULT.min_cohesion)
+def _candidates(frequent: DataFrame) -> DataFrame:
+    return scores.cohesive_candidates(scores.cohesion_scores(frequent), DEFAULT.min_cohesion)
 
 
 def _per_book(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexmine.operators import diagnostics, segmentation
 from lexmine.operators.partitioning import on_all_cores
-from lexmine.plans.inputs import FEED_ORDER, dictionary, feed_matcher, feed_passages, raw_adverts
+from lexmine.plans.inputs import FEED_ORDER, dictionary, feed_matcher, feed_passages, located_feed, raw_adverts
 from lexmine.settings import DEFAULT
 from lexmine.sources.tables import load
 
@@ -30,7 +30,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the feed's strings each gate lets through."""
-    return diagnostics.gate_funnel(feed_passages(spark, data_dir))
+    return diagnostics.gate_funnel(located_feed(spark, data_dir))
 
 
 def missed_word_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lexmine.operators.joins import BROADCAST_SETTING
 from lexmine.session import build_session
@@ -27,14 +28,20 @@ def spark(tmp_path_factory):
     return build_session("local[*]", config)
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("needs the sample tables; set TEST_DATA_DIR")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -60,20 +67,30 @@ def many_partitions(spark, monkeypatch):
 
 
 @pytest.fixture
-def checked_plans(spark, monkeypatch, capsys):
-    """Fail if any frame that gets stored or collected needs a cross join or row-by-row Python."""
-    frame_type = type(spark.range(1))
+def plans(spark, monkeypatch) -> list[str]:
+    """The physical plans of all frames that get stored, written or collected."""
+    seen = []
 
-    def checking(action):
-        def run(frame):
-            frame.explain()
-            assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
-            return action(frame)
+    def watching(action):
+        def run(target, *arguments, **options):
+            frame = target._df if isinstance(target, DataFrameWriter) else target
+            seen.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(target, *arguments, **options)
 
         return run
 
-    for name in ("checkpoint", "collect"):
-        monkeypatch.setattr(frame_type, name, checking(getattr(frame_type, name)))
+    actions = {type(spark.range(1)): ("checkpoint", "collect", "toArrow"), DataFrameWriter: ("parquet", "text")}
+    for owner, names in actions.items():
+        for name in names:
+            monkeypatch.setattr(owner, name, watching(getattr(owner, name)))
+    return seen
+
+
+@pytest.fixture
+def checked_plans(plans):
+    """Fail if any plan of the test needs a cross join or row-by-row Python."""
+    yield
+    assert not [plan for plan in plans if re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)]
 
 
 @pytest.fixture

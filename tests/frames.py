@@ -4,7 +4,9 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lexmine.operators.corpus import locate
 from lexmine.operators.matching import Matcher
+from lexmine.operators.passages import stitch
 
 
 def frame(spark, schema: str, rows):
@@ -13,6 +15,13 @@ def frame(spark, schema: str, rows):
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
 
 
+def shuffled_bytes(spark) -> int:
+    """How much the local session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def docs(spark, texts):
     return frame(spark, "doc_id long, text string", enumerate(texts))
 
@@ -21,6 +30,15 @@ def records(spark, texts):
     return frame(spark, "doc_id long, clean string", enumerate(texts))
 
 
+def passages(docs, margin: int = 8):
+    """The stitched passages of ``text`` in the order of ``doc_id``, with all other columns."""
+    return stitch(locate(docs, "text", ["doc_id"]), margin, docs.drop("shard_id", "text").columns)
+
+
+def dictionary(spark, *words):
+    return frame(spark, "word string", [(word,) for word in (*words, None, "")])
+
+
 def lexicon(spark, counts: dict):
     return frame(spark, "word string, freq long", counts.items())
 

@@ -1,4 +1,6 @@
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -6,9 +8,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lexmine.functions.tally import Tally
-from lexmine.operators.ngrams import cumulative_ngrams, frequent_ngrams, ngram_counts, window_counts
+from lexmine.operators.discovery import discover_words
+from lexmine.operators.ngrams import (
+    cumulative_ngrams,
+    frequent_ngrams,
+    ngram_census,
+    ngram_counts,
+    profiled_ngrams,
+    window_counts,
+)
 from lexmine.operators.passages import isolate
-from lexmine.operators.scores import left_entropy, neighbor_counts, right_entropy
+from lexmine.operators.scores import neighbor_counts
 from lexmine.settings import Settings
 from tests import frames, made_up, model
 from tests.compare import assert_rows
@@ -87,9 +97,44 @@ def test_ngram_counts_include_overlaps_and_rare_strings(spark):
     assert_rows(ngram_counts(passages_of(spark, {0: TEXTS}), 4), expected)
 
 
-def test_entropies_from_neighbor_counts_agree_with_the_tally(spark):
-    expected = [row for row in expected_statistics({0: TEXTS}) if len(row[1]) > 1]
-    candidates = frames.frame(spark, "shard_id long, gram string", [row[:2] for row in expected])
-    neighbors = neighbor_counts(passages_of(spark, {0: TEXTS, 1: TEXTS}), candidates, 4)
-    assert_rows(left_entropy(neighbors), [(shard, gram, left) for shard, gram, _, left, _ in expected])
-    assert_rows(right_entropy(neighbors), [(shard, gram, right) for shard, gram, _, _, right in expected])
+@pytest.mark.parametrize(
+    "shards",
+    [
+        pytest.param({n: [text] * 3 for n, text in enumerate(TEXTS) if len(text) < 100}, id="hundreds of shards"),
+        pytest.param({0: TEXTS}, id="one large shard"),
+    ],
+)
+def test_neighbors_come_from_the_tally_without_joining_the_text(spark, no_broadcast, many_partitions, plans, shards):
+    expected = Counter()
+    for shard_id, texts in shards.items():
+        frequent = {gram for gram in model.frequent(texts, SETTINGS) if len(gram) > 1}
+        for text in texts:
+            for at, end in model.spans(text, frequent):
+                if text[at:end] in frequent:
+                    sides = {"L": text[max(at - 1, 0) : at], "R": text[end : end + 1]}
+                    expected.update((shard_id, text[at:end], *side) for side in sides.items())
+    profiled = profiled_ngrams(passages_of(spark, shards), SETTINGS)
+    assert_rows(neighbor_counts(profiled, profiled), [(*key, count) for key, count in expected.items()])
+    assert not [plan for plan in plans if "Join" in plan and "units" in plan]
+
+
+def test_the_census_counts_rare_strings_in_one_pass_without_storing_them(spark, many_partitions, plans):
+    def kind(gram):
+        return len(gram), frozenset((character.isdigit(), character.isascii()) for character in gram)
+
+    frequent, rare = ngram_census(passages_of(spark, {0: TEXTS}), SETTINGS)
+    assert sum(plan.count("Exchange rangepartitioning(window") for plan in plans) == 1
+    assert_rows(frequent.where("gram != ''"), expected_statistics({0: TEXTS}))
+    expected = Counter(kind(gram) for gram, freq in model.counts(TEXTS, 4).items() if freq < SETTINGS.min_count)
+    assert sum((Counter({kind(row.gram): row.strings}) for row in rare.collect()), Counter()) == expected
+    assert rare.count() < expected.total() / 20
+
+
+def test_small_shards_shuffle_their_text_only_twice(spark, many_partitions, plans):
+    texts = [text for text in TEXTS if len(text) < 100] * 3
+    settings = replace(SETTINGS, min_count=2, min_cohesion=5, min_freedom=0.5, shard_bytes=700)
+    words = discover_words(frames.docs(spark, texts), "text", ["doc_id"], settings)
+    assert_rows(words.drop("position"), model.sharded_words([text.encode() for text in texts], settings).items())
+    exchanges = re.findall(r"Exchange (\w+)partitioning\((.*?)\)", "".join(plans))
+    assert [keys.split("#")[0] for kind, keys in exchanges if kind == "range"] == ["doc_id", "shard_id", "freq"]
+    assert not [keys for _, keys in exchanges if "page" in keys]
