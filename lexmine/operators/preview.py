@@ -1,42 +1,68 @@
 """A cheap look at the top of a large corpus's lexicon."""
 
-import math
-from dataclasses import replace
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmine.operators.discovery import judge
-from lexmine.operators.joins import total
+from lexmine.functions.count_sketch import BUCKETS, CountSketch, bucket_loads
+from lexmine.functions.units import to_text
 from lexmine.operators.lexicon import top_words
-from lexmine.operators.matching import Matcher
-from lexmine.session import materialize
+from lexmine.operators.scores import neighbor_entropies, shard_words
+from lexmine.session import materialize, ship_package
 from lexmine.settings import DEFAULT, Settings
 
-# The sample must show each word this often for its scores there to be trusted.
-MIN_SUPPORT = 40
-_FIRST_CHARACTERS_PER_WORD = 1500
-_LOTS = 1 << 40
+# The first floor admits this many strings for each word wanted, and every later one so many times more.
+_STRINGS_PER_WORD = 32
+_WIDENING = 4
 
 
 def preview_top_words(passages: DataFrame, k: int = 1000, settings: Settings = DEFAULT) -> DataFrame:
-    """Nearly the ``k`` most frequent words of one stitched text: ``word``, ``freq_estimate`` and ``position``.
+    """The ``k`` most frequent words of one stitched text: ``word``, ``freq_estimate`` and ``position``.
 
-    Frequent words show their scores in a sample of the passages, so only that is sorted and
-    judged. The sample grows until it holds ``k`` well-supported words, or is the whole text. Its
-    leading words are then counted in the whole text, which shuffles nothing but their sums.
+    One pass bounds all counts by hashed buckets. A second counts the strings that may reach a
+    floor, with their neighbours, and only those are judged; no window is shuffled or sorted. The
+    floor sinks until ``k`` words pass. As every word above it is found, list and counts are exact.
+
+    Args:
+        passages: Passages with margins of exactly ``settings.max_len``.
     """
-    share = k * _FIRST_CHARACTERS_PER_WORD / max(total(passages, "size"), 1)
-    while share < 0.5:
-        sample = passages.where(F.pmod(F.xxhash64("start"), F.lit(_LOTS)) < math.ceil(share * _LOTS))
-        words = judge(sample, replace(settings, min_count=max(settings.min_count, MIN_SUPPORT // 2)))
-        nominees = materialize(top_words(words.select("word", "freq"), 2 * k))
-        if nominees.where(F.col("freq") >= MIN_SUPPORT).count() >= k:
-            found = Matcher(nominees.select("word"), settings.max_len).occurrences(passages)
-            return _report(found.groupBy("word").agg(F.count("*").alias("freq")), k)
-        share *= 4
-    return _report(judge(passages, settings), k)
-
-
-def _report(words: DataFrame, k: int) -> DataFrame:
-    return top_words(words.select("word", "freq"), k).withColumnRenamed("freq", "freq_estimate")
+    spark, text = passages.sparkSession, passages.select("units")
+    ship_package(spark)
+    sketch, strings = spark.sparkContext.broadcast(_sketch(text, settings.max_len)), _STRINGS_PER_WORD * k
+    while True:
+        floor = max(sketch.value.floor_for(strings), settings.min_count)
+        words = shard_words(_strings_above(text, sketch, floor, settings), settings)
+        top = materialize(top_words(words.select("word", "freq"), k))
+        if floor == settings.min_count or top.count() == k:
+            return top.withColumnRenamed("freq", "freq_estimate")
+        strings *= _WIDENING
+
+
+def _sketch(text: DataFrame, max_len: int) -> CountSketch:
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loads = sum(np.frombuffer(row.as_buffer(), np.int64) for batch in batches for row in batch["loads"])
+        yield pa.record_batch({"size": [key[0]], "loads": [loads.tobytes()]})
+
+    schema, loads = "size long, loads binary", np.zeros((max_len, BUCKETS), np.int64)
+    by_task = text.mapInArrow(partial(bucket_loads, max_len=max_len), schema)
+    for size, row in by_task.groupBy("size").applyInArrow(add, schema).collect():
+        loads[size - 1] = np.frombuffer(row, np.int64)
+    return CountSketch(loads)
+
+
+def _strings_above(text: DataFrame, sketch: Broadcast, floor: int, settings: Settings) -> DataFrame:
+    """Like ``frequent_ngrams`` with the floor as the count gate. Strings that cannot be words may lack entropies."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return sketch.value.neighbors(batches, floor, settings.min_cohesion)
+
+    counts = text.mapInArrow(count, "units binary, feature long, cnt long").groupBy("units", "feature")
+    side = F.when(F.col("feature") % 2 == 0, "L").otherwise("R")
+    neighbors = counts.agg(F.sum("cnt").alias("cnt")).withColumns({"shard_id": F.lit(0), "side": side})
+    frequent = neighbor_entropies(neighbors.withColumnRenamed("units", "gram")).where(F.col("freq") >= floor)
+    return materialize(frequent.withColumn("gram", to_text("gram")))

@@ -1,97 +1,124 @@
-"""Approximate nearest neighbours among words, at a cost linear in the size of the lexicon."""
+"""Approximate nearest neighbours among words, searched until an exact check finds them good enough."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmine.operators.joins import Lookup, total
 from lexmine.operators.ordering import top_per_group, with_position
 from lexmine.operators.partitioning import spread
-from lexmine.operators.scores import PROFILE_FEATURES
-from lexmine.session import materialize, materialize_table
+from lexmine.session import materialize, ship_package
+
+_PAIRS = "word string, other_word string, cosine double"
+_FEATURES_AT_ONCE = 2048
+_STANDARD_ERRORS = 4
 
-# How widely the search looks. More costs time and finds closer words; no cosine depends on it.
-_SEED_FEATURES = 5
-_WORDS_PER_FEATURE = 64
-_SEEDS_PER_WORD = 48
-_SCREENING_FEATURES = 24
-_SPARE_NEIGHBORS = 3
-_WORTHWHILE_GAIN = 0.01
 
+def similar_words(
+    profiles: DataFrame, k: int = 5, quality: float = 0.95, block_words: int = 1024, checked_words: int = 512
+) -> DataFrame:
+    """For each word of ``word_profiles``, ``k`` others with a high, exact ``cosine``: ``other_word`` and ``position``.
 
-def similar_words(profiles: DataFrame, k: int = 5) -> DataFrame:
-    """For each word of ``neighbor_profiles``, ``k`` others with a high ``cosine``: ``other_word`` and ``position``.
+    The words are sorted by a few features that each draws in proportion to its weights, which
+    tends to put similar words side by side, and are compared within blocks of that order. Ever
+    more such orders are tried, until the cosines sum to ``quality`` times the best possible. That
+    is checked by comparing a random set of words with all others, with room for its sampling error.
 
-    The search starts from the words that lean most on a word's main features. It then moves on
-    to neighbours of neighbours (Dong, Charikar and Li, 2011) while that still pays. Candidates
-    are screened on a word's strongest features; the reported cosines use all of them.
+    Args:
+        block_words: The words per block, which bounds a task's memory.
+        checked_words: The size of the random set. If there are no more words, the check is exact.
     """
-    space, kept = _VectorSpace(profiles), k + _SPARE_NEIGHBORS
-    candidates, quality = space.seeds().union(space.successors(k)), 0
+    if block_words < 2 * (k + 1) or not 0 <= quality < 1:
+        raise ValueError(f"need blocks of at least {2 * (k + 1)} words and a quality below 1")
+    ship_package(profiles.sparkSession)
+    vectors = materialize(_unit_vectors(profiles))
+    count = vectors.count()
+    best_possible = _best_possible(vectors, k, block_words, checked_words)
+    nearest, orders = None, range(1)
     while True:
-        nearest = materialize_table(space.closest(candidates, kept, _SCREENING_FEATURES))
-        previous, quality = quality, total(nearest, "cosine")
-        if quality <= previous * (1 + _WORTHWHILE_GAIN):
-            return space.named(space.closest(nearest, k))
-        candidates = _within_two_steps(nearest, kept)
-
-
-class _VectorSpace:
-    """The words as sparse unit vectors with ids from 0. Pairs of words are rows of ``id`` and ``other``."""
-
-    def __init__(self, profiles: DataFrame) -> None:
-        # The alphabet bounds the entries of one word.
-        gathered = profiles.groupBy("word").agg(
-            F.sort_array(F.collect_list(F.struct("cnt", "feature")), asc=False).alias("entries"),
-            F.sqrt(F.sum(F.pow("cnt", 2))).alias("norm"),
-        )
-        numbered = with_position(materialize(gathered), ["word"], name="id")
-        self._vectors = Lookup.of(numbered.withColumn("id", F.col("id") - 1))
-        self._cells = Lookup.of(
-            _entries(self._vectors.table).select(_cell("id"), F.col("weight").alias("other_weight"))
-        )
-
-    def seeds(self) -> DataFrame:
-        """Pair each word with the words in which its main features weigh most."""
-        entries = _entries(self._vectors.table).selectExpr("feature", "id AS other", "weight AS other_weight")
-        leaders = Lookup.of(top_per_group(entries, ["feature"], [F.desc("other_weight"), "other"], _WORDS_PER_FEATURE))
-        main = spread(_entries(self._vectors.table, _SEED_FEATURES), "id")
-        return _best_products(leaders.join(main, ["feature"]), _SEEDS_PER_WORD).select("id", "other")
-
-    def successors(self, count: int) -> DataFrame:
-        """Pair each word with the next ids in a ring, so that even one that shares nothing has candidates."""
-        steps = self._vectors.table.select("id", F.explode(F.sequence(F.lit(1), F.lit(count))).alias("step"))
-        return steps.select("id", ((F.col("id") + F.col("step")) % max(self._vectors.table.count(), 1)).alias("other"))
-
-    def closest(self, candidates: DataFrame, count: int, features: int = PROFILE_FEATURES) -> DataFrame:
-        """Each word's best candidates by ``cosine``, summed over so many of its strongest features."""
-        pairs = spread(candidates.select("id", "other").where("id != other"), "id").distinct()
-        own = _entries(self._vectors.join(pairs, ["id"]), features).select("id", "other", "weight", _cell("other"))
-        return _best_products(self._cells.join(own, ["cell"], "left"), count)
-
-    def named(self, pairs: DataFrame) -> DataFrame:
-        """The result of ``closest`` with words in place of ids."""
-        names = self._vectors.derive(self._vectors.table.select("id", "word"))
-        named = names.renamed(id="other", word="other_word").join(names.join(pairs, ["id"]), ["other"])
-        return named.select("word", "other_word", "position", "cosine")
-
-
-def _entries(vectors: DataFrame, strongest: int = PROFILE_FEATURES) -> DataFrame:
-    entries = vectors.select("*", F.inline(F.slice("entries", 1, strongest)))
-    return entries.withColumn("weight", F.col("cnt") / F.col("norm")).drop("entries")
-
-
-def _cell(id_col: str) -> Column:
-    return (F.col(id_col) * PROFILE_FEATURES + F.col("feature")).alias("cell")
-
-
-def _best_products(met: DataFrame, count: int) -> DataFrame:
-    product = F.zeroifnull(F.sum(F.col("weight") * F.col("other_weight"))).alias("cosine")
-    return top_per_group(met.groupBy("id", "other").agg(product), ["id"], [F.desc("cosine"), "other"], count)
-
-
-def _within_two_steps(nearest: DataFrame, count: int) -> DataFrame:
-    """The current pairs, and each word with all that its neighbours are linked to, in either direction."""
-    forward = nearest.select("id", "other")
-    closest_followers = top_per_group(nearest, ["other"], [F.desc("cosine"), "id"], count)
-    linked = Lookup.of(forward.union(closest_followers.select("other", "id")).toDF("other", "beyond"))
-    return forward.union(forward.select("other", "id")).union(linked.join(forward, ["other"]).select("id", "beyond"))
+        found = _within_blocks(vectors, orders, count, max(1, math.ceil(count / block_words)), k)
+        found = found if nearest is None else found.unionByName(nearest.drop("position"))
+        nearest = materialize(_nearest(found.groupBy("word", "other_word").agg(F.max("cosine").alias("cosine")), k))
+        if _good_enough(nearest, best_possible, quality, count):
+            return nearest.select("word", "other_word", "position", "cosine")
+        orders = range(orders.stop, 3 * orders.stop)
+
+
+def _unit_vectors(profiles: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``features`` and their ``weights``, of which the alphabet bounds the number."""
+    cells, norm = F.sort_array(F.collect_list(F.struct("feature", "cnt"))), F.sqrt(F.sum(F.pow("cnt", 2)))
+    gathered = spread(profiles, "word").groupBy("word").agg(cells.alias("cells"), norm.alias("norm"))
+    weights = F.transform("cells.cnt", lambda count: count / F.col("norm"))
+    return gathered.select("word", F.col("cells.feature").alias("features"), weights.alias("weights"))
+
+
+def _within_blocks(vectors: DataFrame, orders: range, count: int, blocks: int, k: int) -> DataFrame:
+    def entrant(feature: Column, weight: Column) -> Column:
+        """All words share a feature's random time, and the more it weighs in one, the sooner it arrives there."""
+        lot = F.xxhash64("order", feature)
+        time = -F.ln((F.shiftrightunsigned(lot, 12) + 0.5) / 2.0**52) / (weight * weight)
+        return F.struct(time.alias("time"), F.xxhash64(lot).alias("name"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        return _closest_pairs(block, block, k)
+
+    race = F.sort_array(F.zip_with("features", "weights", entrant))
+    ordered = vectors.withColumn("order", F.explode(F.lit(list(orders))))
+    ordered = ordered.withColumns({"winners": F.slice(race["name"], 1, 3), "lot": F.xxhash64("order", "word")})
+    placed = with_position(ordered, ["winners", "lot", "word"], within=["order"])
+    placed = placed.selectExpr(*vectors.columns, "order", f"(position - 1) * {blocks} DIV {max(count, 1)} AS block")
+    return spread(placed, "order", "block").groupBy("order", "block").applyInArrow(compare, _PAIRS)
+
+
+def _best_possible(vectors: DataFrame, k: int, block_words: int, checked_words: int) -> DataFrame:
+    """For each of a random set of words, the ``best`` sum of ``k`` cosines that any search could find."""
+    sample = vectors.orderBy(F.xxhash64("word"), "word").limit(checked_words)
+    checked = vectors.sparkSession.sparkContext.broadcast(sample.toArrow())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), block_words):
+                yield from _closest_pairs(checked.value, pa.table(batch[start : start + block_words]), k).to_batches()
+
+    nearest = _nearest(vectors.mapInArrow(compare, _PAIRS), k)
+    return materialize(nearest.groupBy("word").agg(F.sum("cosine").alias("best")))
+
+
+def _good_enough(nearest: DataFrame, best_possible: DataFrame, quality: float, count: int) -> bool:
+    sums = nearest.join(F.broadcast(best_possible), "word").groupBy("word", "best").agg(F.sum("cosine").alias("found"))
+    surplus = F.col("found") - quality * F.col("best")
+    checked, mean, deviation = sums.agg(F.count("*"), F.avg(surplus), F.stddev_pop(surplus)).first()
+    return not checked or mean >= _STANDARD_ERRORS * deviation * math.sqrt(1 / checked - 1 / count)
+
+
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    return top_per_group(pairs, ["word"], [F.desc("cosine"), "other_word"], k)
+
+
+def _closest_pairs(words: pa.Table, others: pa.Table, k: int) -> pa.Table:
+    """Each of some unit vectors with the ``k`` closest of others, itself excepted."""
+    cosines = _inner_products(words, others)
+    cosines[words["word"].to_numpy()[:, None] == others["word"].to_numpy()] = -1
+    k = min(k, len(others))
+    rows, columns = np.repeat(np.arange(len(words)), k), np.argpartition(-cosines, k - 1)[:, :k].ravel()
+    pairs = {"word": words["word"].take(rows), "other_word": others["word"].take(columns)}
+    return pa.table({**pairs, "cosine": cosines[rows, columns]}).filter(cosines[rows, columns] >= 0)
+
+
+def _inner_products(*sides: pa.Table) -> np.ndarray:
+    """Multiply two sets of sparse vectors as dense matrices, over some of their common features at a time."""
+    lists = [(side["features"].combine_chunks(), side["weights"].combine_chunks()) for side in sides]
+    common = np.intersect1d(*(features.flatten() for features, _ in lists))
+    products = np.zeros([len(side) for side in sides])
+    for start in range(0, len(common), _FEATURES_AT_ONCE):
+        some, matrices = common[start : start + _FEATURES_AT_ONCE], []
+        for features, weights in lists:
+            cells, matrix = features.flatten().to_numpy(), np.zeros((len(features), len(some)))
+            rows, used = np.repeat(np.arange(len(features)), features.value_lengths()), np.isin(cells, some)
+            matrix[rows[used], some.searchsorted(cells[used])] = weights.flatten().to_numpy()[used]
+            matrices.append(matrix)
+        products += matrices[0] @ matrices[1].T
+    return products

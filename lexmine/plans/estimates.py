@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexmine.operators import preview, similarity, sketches
 from lexmine.operators.ngrams import frequent_ngrams
-from lexmine.operators.scores import neighbor_profiles
-from lexmine.plans.inputs import cleaned_adverts, dictionary_matcher, feed_passages, words_of
+from lexmine.plans.inputs import cleaned_adverts, dictionary_matcher, feed_passages, feed_profiles
 from lexmine.settings import DEFAULT
 from lexmine.sources.tables import output_folder, save
 
@@ -35,11 +34,10 @@ def approx_word_reach(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's 1,000 most frequent words, recognised in a sample and counted in the whole."""
+    """The feed's 1,000 most frequent words, found without counting or judging the rarer strings."""
     return preview.preview_top_words(feed_passages(spark, data_dir))
 
 
 def approx_similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word of the feed, five others that stand between similar characters."""
-    passages = feed_passages(spark, data_dir)
-    return similarity.similar_words(neighbor_profiles(passages, words_of(passages), DEFAULT.max_len))
+    return similarity.similar_words(feed_profiles(spark, data_dir))

@@ -1,6 +1,7 @@
 """The approximate jobs, against exact answers."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -8,9 +9,11 @@ import numpy as np
 import pytest
 
 from lexmine.operators import preview
+from lexmine.operators.ngrams import frequent_ngrams
 from lexmine.operators.similarity import similar_words
 from lexmine.plans import estimates
 from lexmine.plans.inputs import feed_passages, words_of
+from lexmine.settings import DEFAULT
 from tests import frames, made_up, model
 from tests.compare import assert_rows
 from tests.made_up import MONDAY, read_columns
@@ -93,16 +96,27 @@ def test_reach_counts_adverts_and_sellers_once_over_all_weeks(spark, odd_dir):
     assert {row.word: row[1:] for row in estimates.approx_word_reach(spark, odd_dir).collect()} == expected
 
 
-def test_a_sample_finds_the_top_words_and_their_counts_are_exact(spark, medium_dir, monkeypatch):
-    passages, judged = feed_passages(spark, medium_dir), []
-    exact, judge = dict(words_of(passages).collect()), preview.judge
-    monkeypatch.setattr(
-        preview, "judge", lambda sample, settings: judged.append(sample.count()) or judge(sample, settings)
-    )
-    reported = {row.word: row.freq_estimate for row in preview.preview_top_words(passages, k=100).collect()}
-    assert sum(judged) < passages.count() / 2
-    assert reported.items() <= exact.items()
-    assert len(reported.keys() & {word for word, _, _ in model.ranked(exact)[:100]}) >= 90
+def test_the_top_words_are_found_among_few_strings(spark, medium_dir, monkeypatch):
+    passages, judged, judge = feed_passages(spark, medium_dir), [], preview.shard_words
+    monkeypatch.setattr(preview, "shard_words", lambda rows, _: judged.append(rows.count()) or judge(rows, DEFAULT))
+    assert_rows(preview.preview_top_words(passages, k=100), model.ranked(dict(words_of(passages).collect()))[:100])
+    assert sum(judged) < frequent_ngrams(passages, DEFAULT).count() / 2
+
+
+def test_the_top_words_of_a_corpus_whose_words_are_all_about_equally_common(spark, tmp_path):
+    rng = random.Random(0)
+    vocabulary = [chr(0x4E00 + 2 * number) + chr(0x4E01 + 2 * number) for number in range(6000)]
+    drawn = [rng.choices(vocabulary, k=50) for _ in range(36_000)]
+    adverts = [(number, number, None, None, None, MONDAY, "".join(words)) for number, words in enumerate(drawn)]
+    found = estimates.approx_top_words(spark, made_up.write_tables(tmp_path, adverts=adverts))
+    assert_rows(found, model.ranked(Counter(word for words in drawn for word in words))[:1000])
+
+
+def test_the_floor_sinks_below_a_much_copied_slogan(spark):
+    slogan = "".join(chr(0x6000 + number) for number in range(300))
+    texts = [*made_up.texts(300), *[slogan] * 500]
+    passages = frames.passages(frames.docs(spark, texts))
+    assert_rows(preview.preview_top_words(passages, k=20), model.ranked(dict(words_of(passages).collect()))[:20])
 
 
 def test_a_small_corpus_is_previewed_exactly(spark, odd_dir):
@@ -127,6 +141,17 @@ def test_similar_words_are_nearly_the_best_and_their_cosines_exact(spark, medium
     assert reported.sum() >= 0.95 * np.sort(cosines)[:, -5:].sum()
 
 
+def test_the_search_widens_until_flat_profiles_reach_the_quality(spark):
+    counts = (np.random.default_rng(0).random((1500, 3000)) < 0.02).astype(int)
+    rows = [(str(word), int(feature), 1) for word, feature in zip(*counts.nonzero())]
+    found = similar_words(frames.frame(spark, "word string, feature int, cnt long", rows), block_words=100).collect()
+    vectors = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    cosines = vectors @ vectors.T - 2 * np.eye(len(vectors))
+    assert len({row[:2] for row in found}) == 5 * len(vectors)
+    assert [row.cosine for row in found] == pytest.approx([cosines[int(row[0]), int(row[1])] for row in found])
+    assert sum(row.cosine for row in found) >= 0.95 * np.sort(cosines)[:, -5:].sum()
+
+
 def test_words_that_share_nothing_still_list_each_other(spark):
     profiles = frames.frame(spark, "word string, feature int, cnt long", [("aa", 1, 5), ("bb", 2, 5)])
     assert_rows(similar_words(profiles), [("aa", "bb", 1, 0.0), ("bb", "aa", 1, 0.0)])
