@@ -1,72 +1,71 @@
-"""Sorting a lexicon into topics."""
+"""Sorting a lexicon into topics.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is a mixture of unigrams (Nigam and others, 2000), fitted by expectation-maximisation. It
+is a table with a row per word, and every step is a join and two sums over all words and all
+records, so neither has to fit one machine.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmine.functions import lattice
-from lexmine.operators.matching import Matcher
+from lexmine.operators.joins import Lookup
 from lexmine.operators.ordering import with_position
+from lexmine.operators.partitioning import spread
 from lexmine.session import materialize
 
-# The model knows this many of the commonest words, which bounds its size.
-MODEL_WORDS = 1 << 16
-_MIN_RECORDS_PER_STEP = 5000
-# A word in more than this share of the records says little about their topic.
-_MAX_RECORD_SHARE = 0.3
+# Each topic borrows this share of its word frequencies from the whole corpus, so that none rules a word out.
+_SMOOTHING = 0.1
+# A record's words are not independent, so their log-likelihood is scaled by this over the root of their number.
+_CONFIDENCE = 2.0
+# Sums are rounded to this many decimals, so that the order of adding them leaves no trace.
+_DECIMALS = 6
 
 
-def word_topics(records: DataFrame, id_col: str, matcher: Matcher, topics: int = 16, iterations: int = 20) -> DataFrame:
-    """Put every word that occurs in a record into the ``topic`` that its records are most about.
+def word_topics(occurrences: DataFrame, id_col: str, topics: int = 16, iterations: int = 10) -> DataFrame:
+    """Put every ``word`` of some occurrences into the ``topic`` that its records are most about.
 
-    Latent Dirichlet allocation gives each record a mix of topics, and each word, known to the
-    model or not, inherits the mixes of all its records. ``weight`` is the number of those that
-    fall to the topic and ``share`` their fraction. ``position`` ranks a topic's words by the
-    product of the two, so that its leading words are both common in it and particular to it.
+    The model gives each record a mix of topics, and a word inherits the mixes of all its records.
+    ``weight`` is the number of those that fall to the topic and ``share`` their fraction.
+    ``position`` ranks a topic's words by the product of the two, so that its leading words are
+    both common in it and particular to it.
     """
-    matched = matcher.with_matches(records, id_col, "word")
-    tokens = F.filter(lattice.longest_match_tokens("clean", "matches"), lambda token: F.length(token) > 1)
-    bags = materialize(
-        matched.select(F.array_distinct(tokens).alias("tokens"), F.array_distinct("matches.word").alias("words"))
-    )
+    if topics < 1:
+        raise ValueError(f"there must be at least 1 topic, got {topics}")
+    uses = materialize(spread(occurrences.select(F.col(id_col).alias("record"), "word"), "record").distinct())
 
-    mixes = _with_topic_mix(bags, topics, iterations).select(F.explode("words").alias("word"), "mix")
-    sums = mixes.groupBy("word").agg(
-        F.array(*(F.round(F.sum(F.col("mix")[topic]), 6) for topic in range(topics))).alias("sums"),
-        F.count("*").alias("records"),
-    )
-    weight = F.array_max("sums")
-    topic = F.array_position("sums", weight).cast("int")
-    placed = materialize(
-        sums.select(topic.alias("topic"), "word", weight.alias("weight"), (weight / F.col("records")).alias("share"))
-    )
-    return with_position(placed, [(F.col("weight") * F.col("share")).desc(), "word"], within=["topic"])
+    def per_topic(value: Callable[[int], Column]) -> Column:
+        return F.array(*map(value, range(topics)))
 
+    def summed_by_word(mixed: DataFrame) -> DataFrame:
+        sums = per_topic(lambda topic: F.round(F.sum(F.col("mix")[topic]), _DECIMALS))
+        return materialize(mixed.groupBy("word").agg(sums.alias("sums"), F.count("*").alias("records")))
 
-def _with_topic_mix(bags: DataFrame, topics: int, iterations: int) -> DataFrame:
-    """Add ``mix``, each record's share of each topic. It is even where the model knows none of the tokens."""
-    even, records = F.array_repeat(F.lit(1 / topics), topics), bags.count()
-    vocabulary = _vocabulary(bags, records)
-    if not vocabulary:
-        return bags.withColumn("mix", even)
+    def improved(model: Lookup) -> Lookup:
+        (totals,) = model.table.agg(per_topic(lambda topic: F.sum(F.col("sums")[topic]))).first()
+        sizes = [1 + round(total or 0) for total in totals]
+        overall = _SMOOTHING * F.col("records") / sum(sizes)
+        logs = per_topic(lambda topic: F.ln((1 - _SMOOTHING) * F.col("sums")[topic] / sizes[topic] + overall))
+        records = model.derive(model.table.select("word", logs.alias("logs"))).join(uses, ["word"]).groupBy("record")
+        scores = per_topic(lambda topic: _CONFIDENCE * F.sum(F.col("logs")[topic]) / F.sqrt(F.count("*")))
+        mixes = _softmax(records.agg(scores.alias("mix"), F.collect_list("word").alias("words")))
+        return model.derive(summed_by_word(mixes.select(F.explode("words").alias("word"), "mix")))
 
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(bags)
-    lda = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(1 / iterations, _MIN_RECORDS_PER_STEP / records)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=0,
-    )
-    mixed = lda.fit(counted).transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    return materialize(mixed.select("words", F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even).alias("mix")))
+    at_random = per_topic(lambda topic: (F.pmod(F.xxhash64("record"), F.lit(topics)) == topic).cast("double"))
+    model = Lookup.of_stored(summed_by_word(uses.withColumn("mix", at_random)))
+    for _ in range(iterations):
+        model = improved(model)
+
+    weight = F.array_max("sums")
+    topic, share = F.array_position("sums", weight).cast("int"), weight / F.col("records")
+    placed = model.table.select(topic.alias("topic"), "word", weight.alias("weight"), share.alias("share"))
+    return with_position(placed, [(F.col("weight") * F.col("share")).desc(), "word"], within=["topic"])
 
 
-def _vocabulary(bags: DataFrame, records: int) -> list[str]:
-    """The words of the model, in an order without ties so that fits repeat."""
-    holders = bags.select(F.explode("tokens").alias("word")).groupBy("word").count()
-    telling = holders.where(F.col("count") <= _MAX_RECORD_SHARE * records)
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(MODEL_WORDS)]
+def _softmax(records: DataFrame) -> DataFrame:
+    """Turn each record's ``mix`` from log-likelihoods into shares."""
+    shifted = records.withColumn("peak", F.array_max("mix"))
+    odds = shifted.withColumn("mix", F.transform("mix", lambda score: F.exp(score - F.col("peak"))))
+    totalled = odds.withColumn("total", F.aggregate("mix", F.lit(0.0), lambda total, value: total + value))
+    return totalled.withColumn("mix", F.transform("mix", lambda value: value / F.col("total")))

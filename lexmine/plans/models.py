@@ -12,9 +12,17 @@ from lexmine.learning.vectors import word_vectors
 from lexmine.operators.ngrams import frequent_ngrams
 from lexmine.operators.partitioning import on_all_cores
 from lexmine.operators.passages import rewrap
-from lexmine.operators.scores import cohesion_scores, neighbor_profiles
+from lexmine.operators.scores import cohesion_scores
 from lexmine.operators.segmentation import marked_text, tokenize
-from lexmine.plans.inputs import cleaned_adverts, dictionary, feed_matcher, feed_passages, located_books, words_of
+from lexmine.plans.inputs import (
+    cleaned_adverts,
+    dictionary,
+    feed_matcher,
+    feed_passages,
+    feed_profiles,
+    located_books,
+    matcher_of,
+)
 from lexmine.session import materialize
 from lexmine.settings import DEFAULT
 from lexmine.sources.tables import load, output_folder, save
@@ -55,10 +63,10 @@ def learn_segmenter(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def learn_word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed class for each word of the feed, beside the one that the dictionary gives it."""
-    passages = feed_passages(spark, data_dir)
-    words = words_of(passages).join(word_classes.known_classes(dictionary(spark, data_dir)), "word", "left")
+    features = materialize(word_classes.usage_features(feed_profiles(spark, data_dir)))
+    known = word_classes.known_classes(dictionary(spark, data_dir))
+    words = features.select("word").distinct().join(known, "word", "left")
     words = materialize(words.select("word", "known_class", _held_out_text("word").alias("held_out")))
-    features = materialize(word_classes.usage_features(neighbor_profiles(passages, words, DEFAULT.max_len)))
     centroids = word_classes.fit_centroids(features, words.where("known_class IS NOT NULL AND NOT held_out"))
     return words.join(word_classes.predict_classes(features, centroids), "word")
 
@@ -83,7 +91,8 @@ def learn_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_word_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the feed, sorted into topics and ranked within each."""
-    return word_topics(cleaned_adverts(spark, data_dir), "line_id", feed_matcher(spark, data_dir))
+    passages = feed_passages(spark, data_dir)
+    return word_topics(matcher_of(passages).occurrences(passages), "line_id")
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexmine.learning.categories import CategoryModel
 from lexmine.learning.segmenter import Segmenter
+from lexmine.learning.topics import word_topics
 from lexmine.learning.wordhood import fit_word_classifier, word_probability
 from lexmine.plans import models
-from lexmine.plans.inputs import cleaned_adverts
+from lexmine.plans.inputs import cleaned_adverts, located_feed, words_of
 from tests import frames, made_up, model
 from tests.compare import assert_rows, rows_of
 from tests.made_up import read_columns
@@ -144,4 +146,26 @@ def test_a_topic_leads_with_words_of_one_category(spark, medium_dir):
 
 
 def test_topics_are_the_same_on_every_run(spark, odd_dir):
-    assert_rows(models.learn_word_topics(spark, odd_dir), rows_of(models.learn_word_topics(spark, odd_dir)))
+    topics = rows_of(models.learn_word_topics(spark, odd_dir))
+    assert_rows(models.learn_word_topics(spark, odd_dir), topics)
+    assert_rows(words_of(located_feed(spark, odd_dir)).select("word"), [row[1:2] for row in topics])
+
+
+def test_a_word_that_always_spans_two_adverts_gets_a_topic(spark, tmp_path):
+    bodies = [f"售{text or ''}急" for text in made_up.texts(12) if len(text or "") < 200]
+    bodies += [text for text in made_up.texts(100, seed=1) if "急" not in (text or "")]
+    adverts = [(number, number, None, None, None, made_up.MONDAY, body) for number, body in enumerate(bodies)]
+    words = model.words(["".join(map(model.clean, bodies))])
+    assert "急售" in words
+    topics = models.learn_word_topics(spark, made_up.write_tables(tmp_path, adverts=adverts))
+    assert_rows(topics.select("word"), zip(words))
+
+
+def test_all_words_of_a_large_lexicon_shape_the_topics(spark, no_broadcast):
+    # Even records use only the even words, and odd ones only the odd.
+    word = "CAST(pmod(xxhash64(id), 35000) * 2 + id DIV 30 % 2 AS STRING) AS word"
+    uses = spark.range(600_000).selectExpr("id DIV 30 AS doc", word)
+    cells = word_topics(uses, "doc", topics=2, iterations=25).groupBy("topic", F.col("word") % 2).count()
+    sizes = sorted(row["count"] for row in cells.collect())
+    assert sum(sizes) == uses.select("word").distinct().count() > 65_536
+    assert sum(sizes[-2:]) > 0.95 * sum(sizes)
