@@ -1,12 +1,13 @@
 """Words that are related by their spelling. Each word looks up its own variants; none are compared in pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmine.operators.graph import connected_components
 from lexmine.operators.joins import Lookup
-from lexmine.operators.lexicon import commonest
-from lexmine.session import materialize
+from lexmine.operators.lexicon import commonest, rank_words
+from lexmine.operators.partitioning import spread
+from lexmine.session import materialize, materialize_table
 
 # Stands for any one character; no word holds it.
 _WILDCARD = "?"
@@ -43,24 +44,50 @@ def spelling_variants(words: DataFrame, min_len: int = 3) -> DataFrame:
     """Point each word to the most frequent word one insertion, deletion or replacement away, if that is more frequent.
 
     Words are filed under themselves and under each pattern with one character masked. A pattern
-    keeps only its best word, so a crowded one costs no more than any other. Returns ``word``,
-    ``freq``, ``standard`` and ``standard_freq``.
+    keeps only its best word, so a crowded one costs no more than any other. Patterns are hashes
+    and words travel as their ranks, so the work is linear in a word's length; each match is then
+    confirmed on the words themselves. Returns ``word``, ``freq``, ``standard`` and ``standard_freq``.
     """
-    words = materialize(words.select("word", "freq").where(F.length("word") >= min_len))
-
-    def edits(removed: int, inserted: str):
-        places = F.sequence(F.lit(0), F.length("word") - removed)
-        return F.transform(
-            places, lambda at: F.concat(F.left("word", at), F.lit(inserted), F.substr("word", at + removed + 1))
-        )
-
-    masked = edits(1, _WILDCARD)
-    filed = words.withColumn("pattern", F.explode(F.array_append(masked, F.col("word"))))
-    best = filed.groupBy("pattern").agg(
-        commonest("word", "freq").alias("standard"), F.max("freq").alias("standard_freq")
+    ranked = Lookup.of(rank_words(materialize(words.select("word", "freq").where(F.length("word") >= min_len))))
+    patterns = materialize_table(_patterns(ranked.table))
+
+    def under(*kinds: str) -> DataFrame:
+        return patterns.select("position", F.explode(F.array(*kinds)).alias("pattern")).dropna()
+
+    best = Lookup.of(under("masked", "whole").groupBy("pattern").agg(F.min("position").alias("better")))
+    pairs = best.join(under("masked", "widened", "shortened"), ["pattern"]).where("better < position")
+    standards = ranked.renamed(position="better", word="standard", freq="standard_freq")
+    spelled = standards.join(ranked.join(pairs.select("position", "better").distinct(), ["position"]), ["better"])
+    confirmed = spelled.where((F.col("standard_freq") > F.col("freq")) & (F.levenshtein("word", "standard", 1) == 1))
+    return confirmed.groupBy("word", "freq").agg(
+        F.min_by("standard", "better").alias("standard"), F.max("standard_freq").alias("standard_freq")
     )
-    sought = words.withColumn("pattern", F.explode(F.concat(masked, edits(0, _WILDCARD), edits(1, ""))))
-    better = Lookup.of(best).join(sought, ["pattern"]).where("standard_freq > freq")
-    return better.groupBy("word", "freq").agg(
-        commonest("standard", "standard_freq").alias("standard"), F.max("standard_freq").alias("standard_freq")
+
+
+def _patterns(ranked: DataFrame) -> DataFrame:
+    """For each place in a word, its end included, the hashes of the word with an edit there.
+
+    These are ``masked`` (a wildcard for the character), ``widened`` (a wildcard before it) and
+    ``shortened`` (without it), and at the end also the ``whole`` word. A string's hash is the
+    exclusive or of one hash per character and place, so each follows from two running totals.
+    """
+    characters = F.posexplode(F.array_append(F.split("word", ""), F.lit(None))).alias("place", "character")
+    place, inside = F.col("place"), F.col("character").isNotNull()
+
+    def hashed(shift: int) -> Column:
+        return F.when(inside, F.xxhash64("character", place + shift)).otherwise(0)
+
+    def total(order: Column, shift: int) -> Column:
+        passed = Window.partitionBy("position").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.bit_xor(hashed(shift)).over(passed))
+
+    before, wildcard = total(place.asc(), 0), F.xxhash64(F.lit(_WILDCARD), place)
+    others = {shift: before.bitwiseXOR(total(place.desc(), shift)) for shift in (-1, 0, 1)}
+    places = spread(ranked, "position").select("position", characters)
+    return places.select(
+        "position",
+        F.when(inside, others[0].bitwiseXOR(wildcard)).alias("masked"),
+        others[1].bitwiseXOR(wildcard).bitwiseXOR(hashed(1)).alias("widened"),
+        F.when(inside, others[-1]).alias("shortened"),
+        F.when(~inside, before).alias("whole"),
     )

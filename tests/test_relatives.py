@@ -26,6 +26,13 @@ def test_spelling_variants_agree_with_comparing_all_pairs(spark):
     assert_rows(spelling_variants(frames.lexicon(spark, words)), expected)
 
 
+def test_very_long_words_find_their_variants(spark):
+    word = "".join(random.Random(0).choices("aA急1", k=20_000))
+    slips = [word[:9000] + "x" + word[9001:], word[1:], word + "x"]
+    words = {word: 9, word[2:-2]: 1, **dict.fromkeys(slips, 2)}
+    assert_rows(spelling_variants(frames.lexicon(spark, words)), [(slip, 2, word, 9) for slip in slips])
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = [f"w{number}" for number in range(300)]
     links = frames.frame(spark, "word_a string, word_b string", [*itertools.pairwise(chain), ("x", "y")])
