@@ -1,9 +1,13 @@
+import random
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from lexmine import Settings
+from lexmine.session import shared_folder
 from lexmine.sources.tables import SCHEMAS, stream_table
 from lexmine.sources.text_files import stream_lines
 from lexmine.streaming.ingest import CleanCorpus
@@ -11,6 +15,7 @@ from lexmine.streaming.lexicons import FileLexicon, NewWordAlerts, RunningLexico
 from lexmine.streaming.monitors import UnknownFragments, WordWindows
 from tests import frames, made_up, model
 from tests.compare import assert_rows
+from tests.frames import dictionary
 from tests.made_up import MONDAY
 
 SETTINGS = Settings(5, 4, 20, 1.0)
@@ -26,10 +31,6 @@ def batch(spark, rows):
     return frames.frame(spark, SCHEMAS["adverts"], rows)
 
 
-def dictionary(spark, *words):
-    return frames.frame(spark, "word string", [(word,) for word in (*words, None, "")])
-
-
 def day(number):
     return (MONDAY + timedelta(days=number)).date()
 
@@ -89,7 +90,38 @@ def test_the_running_lexicon_gains_and_loses_words(spark, tmp_path):
     assert bound not in model.words(received, SETTINGS)
 
 
-def test_alerts_follow_weeks_however_batches_cut_them(spark, tmp_path):
+def test_a_small_batch_neither_shuffles_the_stored_windows_nor_leaves_scratch(spark, tmp_path):
+    rng = random.Random(0)
+    noise = ["".join(chr(0x6000 + rng.randrange(3000)) for _ in range(100)) for _ in range(1500)]
+    deliveries = [[*TEXTS[:100], *noise], [text for text in TEXTS[100:130] if len(text or "") < 200], []]
+    job, scratch = RunningLexicon(spark, str(tmp_path), SETTINGS), Path(urlparse(shared_folder(spark)).path)
+    before, moved = set(scratch.iterdir()), [frames.shuffled_bytes(spark)]
+    for batch_id, texts in enumerate(deliveries):
+        job.process(batch(spark, [advert(n, text) for n, text in enumerate(texts)]), batch_id)
+        moved.append(frames.shuffled_bytes(spark))
+    assert moved[3] - moved[1] < (moved[1] - moved[0]) / 10
+    assert set(scratch.iterdir()) <= before and len(list(tmp_path.glob("lexicon/*"))) == 2
+
+    early, late = (model.words([*map(model.clean, sum(deliveries[:n], []))], SETTINGS) for n in (1, 2))
+    assert late.keys() - early.keys()
+    assert_rows(job.lexicon().select("word", "freq"), late.items())
+
+
+@pytest.fixture(params=[0, 2], ids=["sorted again", "recounted in place"])
+def either_update(request, monkeypatch):
+    monkeypatch.setattr("lexmine.operators.running_counts.RESORTED_SHARE", request.param)
+
+
+def test_a_late_row_counts_from_the_next_judged_week(spark, tmp_path, either_update):
+    job = NewWordAlerts(spark, str(tmp_path), dictionary(spark), SETTINGS)
+    job.process(batch(spark, [advert(0, "first", day=0), advert(1, "second", day=7)]), 0)
+    job.process(batch(spark, [advert(n + 2, text, day=0) for n, text in enumerate(TEXTS[:100])]), 1)
+    job.close_week()
+    words = model.words(["first", "second", *map(model.clean, TEXTS[:100])], SETTINGS)
+    assert_rows(job.alerts(), [(word, day(7), freq) for word, freq in words.items()])
+
+
+def test_alerts_follow_weeks_however_batches_cut_them(spark, tmp_path, either_update):
     days = [n // 10 + 7 * (n > 140) for n in range(len(TEXTS))]
     rows = [advert(n, text, day=days[n]) for n, text in enumerate(TEXTS)]
     known = made_up.vocabulary()[::2]
