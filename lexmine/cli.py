@@ -76,7 +76,7 @@ def _discover(options: argparse.Namespace) -> None:
     elif options.whole:
         raise ValueError("only a sharded run can be resumed")
     else:
-        files.discover_words_files_resumably(_session(), *paths, options.state, settings, options.files)
+        files.discover_words_files_resumably(_session(), *paths, options.state, settings, options.files, options.wave)
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -139,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     discover = command("discover", _discover, "write the ranked lexicon of text files", "input", "output", "--whole")
     discover.add_argument("--files", type=int, help="the most output files to write")
     discover.add_argument("--state", help="a folder for finished shards, from which a stopped run resumes")
+    discover.add_argument("--wave", type=int, help="with --state, the shards between saves (default: 8 per core)")
     _add_settings(discover, DEFAULT)
 
     top = command("top", _top, "print the most frequent words of text files", "input", "--whole")

@@ -1,5 +1,6 @@
 """Sharded discovery that survives being stopped."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,17 @@ from pyspark.sql import functions as F
 from lexmine.operators.corpus import locate_in_shards
 from lexmine.operators.discovery import judge
 from lexmine.operators.lexicon import merge_word_counts
-from lexmine.operators.ordering import Order
-from lexmine.operators.passages import stitch
-from lexmine.session import materialize, materialize_table
+from lexmine.operators.partitioning import cores
+from lexmine.session import materialize, scratch_scope
 from lexmine.settings import DEFAULT, Settings
 from lexmine.sources.store import Store, Table
 
+# A wave keeps every core busy with about this many shards, which takes a minute or less.
+SHARDS_PER_CORE = 8
+
 TABLES = {
+    "records": Table("shard_id long, start long, byte_offset long, raw_bytes long, clean string"),
+    "shards": Table("shard_id long"),
     "shard_words": Table("shard_id long, word string, freq long"),
     "finished_shards": Table("shard_id long"),
     "lexicon": Table("word string, freq long, shards long"),
@@ -25,40 +30,51 @@ class ResumableDiscovery:
     """Judges shards in waves and stores each wave, so that a stop costs at most one wave's work.
 
     Creating it on a path that already holds a run resumes that run, provided that settings and
-    input are the same.
+    input are the same. The records are stored in their shards, so a restart only has to scan the
+    input once, for its checksum.
     """
 
     def __init__(
-        self, docs: DataFrame, text_col: str, order_by: Order, path: str, settings: Settings = DEFAULT
+        self, docs: DataFrame, text_col: str, order_by: Sequence[str], path: str, settings: Settings = DEFAULT
     ) -> None:
         self._settings = settings
-        located = locate_in_shards(docs, text_col, order_by, settings.shard_bytes)
-        self._records = materialize_table(located.select("shard_id", "start", "byte_offset", "raw_bytes", "clean"))
-        checksums = self._records.groupBy("shard_id").agg(F.bit_xor(F.xxhash64("*")).alias("checksum"))
-        self._shards = materialize(checksums)
-        self.shard_count, checksum = self._shards.agg(F.count("*"), F.bit_xor("checksum")).first()
-        premises = {"settings": asdict(settings), "input": [self.shard_count, checksum]}
-        self.store = Store(docs.sparkSession, path, TABLES, premises)
-        with self.store.update() as state:
-            state.notes.setdefault("published", False)
+        self.store = Store(docs.sparkSession, path, TABLES, {"settings": asdict(settings)})
+        notes, checksum = self.store.state().notes, _checksum(docs.select(*order_by, text_col))
+        if notes.get("checksum") != checksum:
+            with scratch_scope(), self.store.update() as state:
+                located = locate_in_shards(docs, text_col, order_by, settings.shard_bytes)
+                records = state.read("records")
+                if not state.version:
+                    state.replace("shards", state.add("records", located).select("shard_id").distinct())
+                # Order keys may differ while the order is the same, as when Spark splits a file otherwise.
+                elif _checksum(located.select(records.columns)) != _checksum(records):
+                    raise ValueError(f"the job at {path} was started with other input")
+                state.notes["checksum"] = checksum
+        self._records, self._shards = self.store.read("records"), self.store.read("shards")
+        self.shard_count = self._shards.count()
 
     def advance(self, max_shards: int) -> int:
         """Judge and store up to ``max_shards`` unfinished shards. Returns how many there were."""
-        wave = materialize(self._unfinished().orderBy("shard_id").limit(max_shards))
-        count, first, last = wave.agg(F.count("*"), F.min("shard_id"), F.max("shard_id")).first()
-        if count:
-            # Waves go in shard order, so each is a range and the scan skips the other shards.
-            records = self._records.where(F.col("shard_id").between(first, last))
-            with self.store.update() as state:
-                state.add("shard_words", judge(stitch(records, self._settings.max_len), self._settings))
-                state.add("finished_shards", wave)
+        with scratch_scope():
+            wave = materialize(self._unfinished().orderBy("shard_id").limit(max_shards))
+            count, first, last = wave.agg(F.count("*"), F.min("shard_id"), F.max("shard_id")).first()
+            if count:
+                # Waves go in shard order, so each is a range and the scan skips the other shards.
+                records = self._records.where(F.col("shard_id").between(first, last))
+                with self.store.update() as state:
+                    state.add("shard_words", judge(records, self._settings))
+                    state.add("finished_shards", wave)
         return count
 
-    def finish(self, shards_per_wave: int = 100_000) -> DataFrame:
-        """Judge all remaining shards, then publish the lexicon and return it."""
+    def finish(self, shards_per_wave: int | None = None) -> DataFrame:
+        """Judge all remaining shards, by default a few per core at a time, then publish the lexicon and return it."""
+        if shards_per_wave is None:
+            shards_per_wave = SHARDS_PER_CORE * cores(self._records)
+        if shards_per_wave < 1:
+            raise ValueError(f"a wave must have at least 1 shard, got {shards_per_wave}")
         while self.advance(shards_per_wave) == shards_per_wave:
             continue
-        if not self.store.state().notes["published"]:
+        if not self.store.state().notes.get("published"):
             with self.store.update() as state:
                 state.replace("lexicon", merge_word_counts(state.read("shard_words")))
                 state.notes["published"] = True
@@ -67,9 +83,14 @@ class ResumableDiscovery:
     def lexicon(self) -> DataFrame:
         """The published lexicon: ``word``, ``freq`` and the number of accepting ``shards``."""
         state = self.store.state()
-        if not state.notes["published"]:
+        if not state.notes.get("published"):
             raise RuntimeError(f"the run at {self.store.path} is not finished")
         return state.read("lexicon")
 
     def _unfinished(self) -> DataFrame:
-        return self._shards.select("shard_id").join(self.store.read("finished_shards"), "shard_id", "anti")
+        return self._shards.join(self.store.read("finished_shards"), "shard_id", "anti")
+
+
+def _checksum(rows: DataFrame) -> list[int]:
+    """The number of some distinct rows, and a hash of them all that their order does not affect."""
+    return list(rows.select(F.xxhash64("*").alias("hash")).agg(F.count("*"), F.bit_xor("hash")).first())

@@ -7,7 +7,6 @@ from lexmine.maintenance.resumable import ResumableDiscovery
 from lexmine.operators.corpus import locate, locate_in_shards
 from lexmine.operators.discovery import judge
 from lexmine.operators.lexicon import merge_word_counts
-from lexmine.operators.passages import stitch
 from lexmine.session import materialize
 from lexmine.settings import DEFAULT, Settings
 from lexmine.sources.folders import Folder
@@ -21,10 +20,11 @@ def words_in_files(
 ) -> DataFrame:
     """The ``word`` and ``freq`` of the words in text files, judged shard by shard or all as one text."""
     lines = read_lines(spark, input_path)
-    located = locate_in_shards(
-        lines, "line", LINE_ORDER, settings.shard_bytes
-    ) if sharded else locate(lines, "line", LINE_ORDER)
-    return merge_word_counts(judge(stitch(located, settings.max_len), settings)).drop("shards")
+    if sharded:
+        located = locate_in_shards(lines, "line", LINE_ORDER, settings.shard_bytes)
+    else:
+        located = locate(lines, "line", LINE_ORDER)
+    return merge_word_counts(judge(located, settings)).drop("shards")
 
 
 def discover_words_files(
@@ -47,11 +47,12 @@ def discover_words_files_resumably(
     state_path: str,
     settings: Settings = DEFAULT,
     num_files: int | None = None,
+    shards_per_wave: int | None = None,
 ) -> None:
     """Like ``discover_words_files``, but keep finished shards under ``state_path`` and skip those already there."""
     Folder(spark, output_path).require_new()
     run = ResumableDiscovery(read_lines(spark, input_path), "line", LINE_ORDER, state_path, settings)
-    write_lexicon(run.finish(), output_path, num_files)
+    write_lexicon(run.finish(shards_per_wave), output_path, num_files)
 
 
 def import_corpus(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

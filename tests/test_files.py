@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from lexmine import Settings, cli, read_corpus, write_lexicon
+from lexmine.operators.discovery import judge
 from lexmine.plans.files import import_corpus
 from lexmine.plans.saved_runs import merge_word_counts
 from lexmine.sources.lexicon_files import parse_lexicon_lines, read_lexicon_lines
@@ -104,6 +105,26 @@ def test_the_discover_command_goes_from_files_to_files(spark, tmp_path, corpus,
     assert written_lines(tmp_path / "out") == ranked_lines(model.sharded_words(lines, SETTINGS))
 
 
+def test_a_stopped_discover_command_judges_only_the_unfinished_shards(spark, tmp_path, corpus, monkeypatch):
+    folder, lines = corpus
+    command = ["discover", folder, str(tmp_path / "out"), f"--state={tmp_path / 'state'}", "--wave=1", *FLAGS]
+    waves = []
+
+    def judge_or_stop(records, settings):
+        waves.append({row.shard_id for row in records.collect()})
+        if len(waves) == 2:
+            raise KeyboardInterrupt
+        return judge(records, settings)
+
+    monkeypatch.setattr("lexmine.maintenance.resumable.judge", judge_or_stop)
+    with pytest.raises(KeyboardInterrupt):
+        cli.main(command)
+    monkeypatch.delattr("lexmine.maintenance.resumable.locate_in_shards")
+    assert cli.main(command) == 0
+    assert waves == [{0}, {1}, *({number} for number in range(1, len(waves) - 1))]
+    assert written_lines(tmp_path / "out") == ranked_lines(model.sharded_words(lines, SETTINGS))
+
+
 def test_the_watch_command_takes_each_file_once(spark, tmp_path):
     text = "".join(filter(None, made_up.texts(100)))
     command = ["watch", folder_of(tmp_path / "in", [text.encode()]), str(tmp_path / "state"), *FLAGS]

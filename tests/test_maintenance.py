@@ -48,6 +48,12 @@ def test_a_run_refuses_other_settings_or_input(spark, tmp_path):
         resumable(spark, tmp_path, ["cd", "ab"])
 
 
+def test_a_run_takes_the_same_text_under_other_order_keys(spark, tmp_path):
+    resumable(spark, tmp_path, ["ab", "cd"]).advance(1)
+    renumbered = frames.frame(spark, "doc_id long, text string", [(5, "ab"), (9, "cd")])
+    assert ResumableDiscovery(renumbered, "text", ["doc_id"], str(tmp_path), SETTINGS).advance(1) == 0
+
+
 def test_weeks_count_once_in_any_order(spark, tmp_path):
     last_instant = MONDAY + timedelta(days=7, microseconds=-1)
     weeks = {MONDAY: TEXTS[:200], MONDAY + timedelta(days=7): TEXTS[200:]}
