@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Mapping
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ def longest_match_tokens(text: Column | str, matches: Column | str) -> Column:
 
     def cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
         lattice = _Lattice.of_characters(texts, matches)
-        return lattice.pieces(_walk(lattice.longest_steps().tolist()))
+        return lattice.pieces(_walk(lattice.longest_steps()))
 
     return F.arrow_udf(cut, "array<string>")(text, matches)
 
@@ -38,7 +37,7 @@ def fuse_tokens(tokens: Column | str, matches: Column | str) -> Column:
 
     def fuse(lists: pa.Array, matches: pa.Array) -> pa.Array:
         lattice = _Lattice.of_tokens(lists, matches)
-        return lattice.pieces(_walk(lattice.longest_steps().tolist()))
+        return lattice.pieces(_walk(lattice.longest_steps()))
 
     return F.arrow_udf(fuse, "array<string>")(tokens, matches)
 
@@ -52,9 +51,7 @@ def stretches(text: Column | str, matches: Column | str) -> Column:
 
     def split(texts: pa.Array, matches: pa.Array) -> pa.Array:
         lattice = _Lattice.of_characters(texts, matches)
-        places = np.arange(lattice.size)
-        reached = np.maximum.accumulate(places + lattice.longest_steps())
-        return lattice.pieces(np.append(0, reached[reached == places + 1]))
+        return lattice.pieces(_forced_cuts(lattice.longest_steps()))
 
     return F.arrow_udf(split, "array<string>")(text, matches)
 
@@ -76,21 +73,19 @@ def cheapest_cut(
     text: Column | str, matches: Column | str, character_costs: Mapping[str, float], default: float
 ) -> Column:
     """The ``tokens`` and total ``cost`` of the cheapest cut. Each match also has a ``cost``."""
+    by_code = np.full(1 << 16, default)
+    by_code[[ord(character) for character in character_costs]] = list(character_costs.values())
 
     def search(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        lattice, characters = _Lattice.of_characters(texts, matches), "".join(texts.to_pylist())
-        words = sorted(zip(lattice.begin.tolist(), lattice.end.tolist(), lattice.detail("cost").tolist()))
-        steps, rest, totals = [1] * lattice.size, [0.0] * (lattice.size + 1), []
-        for last, first in pairwise(reversed(lattice.bounds.tolist())):
-            rest[last] = 0.0
-            for place in reversed(range(first, last)):
-                rest[place] = character_costs.get(characters[place], default) + rest[place + 1]
-                while words and words[-1][0] == place:
-                    _, end, cost = words.pop()
-                    if cost + rest[end] < rest[place]:
-                        rest[place], steps[place] = cost + rest[end], end - place
-            totals.append(rest[first])
-        return pa.StructArray.from_arrays([lattice.pieces(_walk(steps)), pa.array(totals[::-1])], ["tokens", "cost"])
+        lattice = _Lattice.of_characters(texts, matches)
+        longest = lattice.longest_steps()
+        costs = np.full((lattice.size, longest.max(initial=1)), np.inf)
+        costs[:, 0] = by_code[np.frombuffer(_joined(texts).decode().encode("utf-16-le"), "<u2")]
+        costs[lattice.begin, lattice.end - lattice.begin - 1] = lattice.detail("cost")
+        cuts = _walk(_cheapest_steps(costs, _forced_cuts(longest)))
+        records = np.searchsorted(lattice.bounds, cuts[:-1], side="right") - 1
+        totals = np.bincount(records, costs[cuts[:-1], np.diff(cuts) - 1], len(texts)).astype(float)
+        return pa.StructArray.from_arrays([lattice.pieces(cuts), totals], ["tokens", "cost"])
 
     return F.arrow_udf(search, "tokens array<string>, cost double")(text, matches)
 
@@ -192,10 +187,41 @@ def _joined(texts: pa.Array) -> bytes:
     return b"".join(texts.cast(pa.binary()).to_pylist())
 
 
-def _walk(steps: list[int]) -> np.ndarray:
-    """The places reached by stepping on from place 0, the end included."""
-    place, visited = 0, [0]
-    while place < len(steps):
-        place += steps[place]
-        visited.append(place)
-    return np.array(visited)
+def _forced_cuts(steps: np.ndarray) -> np.ndarray:
+    """The places that no step runs over, both ends included."""
+    places = np.arange(len(steps))
+    reached = np.maximum.accumulate(places + steps)
+    return np.append(0, reached[reached == places + 1])
+
+
+def _cheapest_steps(costs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The first step of the cheapest way from each place to the next of some forced cuts.
+
+    All stretches between the cuts are solved together, one place back from their ends at a time.
+
+    Args:
+        costs: For each place, the cost of a step of 1, 2 and so on.
+    """
+    sizes, steps = np.arange(1, costs.shape[1] + 1), np.ones(len(costs), np.int64)
+    rest = np.zeros(len(costs) + len(sizes))
+    firsts, places = cuts[:-1], cuts[1:] - 1
+    while len(places):
+        ways = costs[places] + rest[places[:, None] + sizes]
+        steps[places], inner = ways.argmin(axis=1) + 1, places > firsts
+        # A stretch's first place keeps 0, since the stretch before it ends there.
+        rest[places[inner]] = ways[inner].min(axis=1)
+        firsts, places = firsts[inner], places[inner] - 1
+    return steps
+
+
+def _walk(steps: np.ndarray) -> np.ndarray:
+    """The places reached by stepping on from place 0, the end included.
+
+    The walk starts from all forced cuts at once, and every pass doubles the steps in a jump.
+    """
+    jumps, visited = np.append(np.arange(len(steps)) + steps, len(steps)), np.zeros(len(steps) + 1, bool)
+    reached = _forced_cuts(steps)
+    while not visited[reached].all():
+        visited[reached] = True
+        reached, jumps = jumps[visited], jumps[jumps]
+    return np.flatnonzero(visited)
