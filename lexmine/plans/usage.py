@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexmine.operators import graph, usage
-from lexmine.plans.inputs import advert_words, cleaned_adverts, feed_matcher, feed_passages, matcher_of
+from lexmine.operators import completions, graph, usage
+from lexmine.plans.inputs import (
+    advert_words,
+    cleaned_adverts,
+    feed_matcher,
+    feed_passages,
+    located_feed,
+    matcher_of,
+    words_of,
+)
 from lexmine.session import materialize
 from lexmine.sources.tables import output_folder, save
 
@@ -15,6 +23,13 @@ def word_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return save(index.orderBy("word", "line_id"), path)
 
 
+def word_completions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a type-ahead table, sorted by prefix: for whatever is typed, the ten commonest words that begin so."""
+    path = output_folder(spark, out_dir)
+    suggestions = materialize(completions.word_completions(words_of(located_feed(spark, data_dir))))
+    return save(suggestions.orderBy("prefix", "position"), path)
+
+
 def advert_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five words that say most about each advert."""
     return usage.record_keywords(advert_words(spark, data_dir, feed_matcher(spark, data_dir)), "line_id")

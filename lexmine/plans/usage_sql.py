@@ -16,6 +16,13 @@ WITH {_FOUND}
 SELECT word, id AS line_id, count(*) AS hits, list(place::INT ORDER BY place) AS positions
 FROM found WHERE inside GROUP BY ALL"""
 
+WORD_COMPLETIONS = f"""
+WITH {sql.FEED_WORDS},
+entries AS (SELECT left(word, unnest(generate_series(1, length(word)))) AS prefix, word, freq FROM words)
+SELECT prefix, word, (row_number() OVER (PARTITION BY prefix ORDER BY freq DESC, word))::INT AS position, freq,
+       count(*) OVER (PARTITION BY prefix) AS matches
+FROM entries QUALIFY position <= 10"""
+
 ADVERT_KEYWORDS = f"""
 WITH RECURSIVE {_SEQUENCES},
 scored AS (
