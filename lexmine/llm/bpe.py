@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lexmine.llm.arrays import Batches, map_batches, pieces
 from lexmine.llm.bpe_monoid import TokenMonoid, token_monoid
+from lexmine.llm.rows import readable
 from lexmine.operators.partitioning import spread
 from lexmine.session import materialize
 
@@ -35,7 +36,7 @@ class ByteBpe:
         block_size: The most characters of one text that a task encodes.
     """
 
-    def __init__(self, spark: SparkSession, ranks_path: str, leaf_size: int = 2048, block_size: int = 1 << 20) -> None:
+    def __init__(self, spark: SparkSession, ranks_path: str, leaf_size: int = 512, block_size: int = 1 << 20) -> None:
         if min(leaf_size, block_size) < 1:
             raise ValueError("leaf_size and block_size must be at least 1")
         self._rank_file = spark.sparkContext.broadcast(Path(ranks_path).read_bytes())
@@ -47,7 +48,7 @@ class ByteBpe:
         Null and empty texts have no ids. Rows with a null or shared id, even repeated ones, are
         encoded one by one. Other columns are ignored, and no rows give no rows.
         """
-        texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+        texts = docs.select(F.col(id_col).cast("long").alias("id"), readable(text_col).alias("text"))
         is_long = F.octet_length("text") > self._block_size
         encoded = map_batches(texts.where(~is_long), self._encode_texts, "id long, ids binary")
         long = materialize(texts.where(is_long).withColumn("key", F.monotonically_increasing_id()))

@@ -73,7 +73,7 @@ def _members(rows: DataFrame, threshold: float, n: int, id_col: str, text_col: s
 
     nodes = members.where("key = node").select("key", "size")
     originals = Lookup.of_stored(members.where("key != node").select("key")).join(texts, ["key"], "anti")
-    sets = shared_shingles(originals, summaries, n, total(nodes, "size")).join(nodes.hint("shuffle_hash"), "key")
+    sets = shared_shingles(originals, summaries, n, total(nodes, "size")).join(nodes, "key")
     sets = sets.where(F.size("tokens") >= _ceiling(share, F.col("size"))).withColumnRenamed("key", "node")
     return materialize(_labelled(members, _components(materialize(sets), share)).drop("node"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.llm.arrays import Batches, as_bytes, map_batches, offsets_of, pieces, ranges, slices
-from lexmine.llm.rows import field, unwrapped, wrapped
+from lexmine.llm.rows import field, readable, unwrapped, wrapped
 from lexmine.session import ship_package
 
 UNDETERMINED = "und"
@@ -53,7 +53,7 @@ def learn_languages(
     Raises:
         ValueError: If there are more than ``max_languages``, which bounds the size of the model.
     """
-    labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL")
+    labelled = docs.select(F.col(lang_col).alias("lang"), readable(text_col).alias("text")).where("lang IS NOT NULL")
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"{lang_col} has more than {max_languages} values")
     partial = map_batches(labelled, _gram_counts, "lang string, bucket long, count long")
@@ -89,7 +89,8 @@ def identify_languages(
         return pa.concat_arrays([_verdicts(texts[part], shared.value, penalty) for part in slices(texts)])
 
     # Declared nondeterministic so that a filter on the result does not compute it a second time.
-    rows = wrapped(docs).withColumn("verdict", F.arrow_udf(judge, _VERDICT).asNondeterministic()(field(text_col)))
+    verdict = F.arrow_udf(judge, _VERDICT).asNondeterministic()
+    rows = wrapped(docs).withColumn("verdict", verdict(readable(field(text_col))))
     return unwrapped(rows, {name: F.col("verdict")[name] for name in ("lang_pred", "score", "languages")})
 
 

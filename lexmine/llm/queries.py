@@ -116,7 +116,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language, under a model that has not seen the held-out quarter of them."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     docs = _texts(spark, data_dir, "lang").withColumn("held_out", held_out)
     identified = identify_languages(docs, learn_languages(docs.where(~F.col("held_out"))))
     return identified.select("doc_id", "held_out", "lang_pred", "score", F.size("languages").alias("n_languages"))

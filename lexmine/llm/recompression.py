@@ -1,7 +1,7 @@
-"""Recompression (Jez, 2015): rounds that replace runs and pairs of symbols by new symbols.
+"""Recompression (Jez, 2015): steps that replace runs and pairs of symbols by new symbols.
 
 Whether two neighbours merge depends only on their names, and a new symbol's name is a hash of what
-it replaces. Names are thus global without a dictionary that every round would have to shuffle, and
+it replaces. Names are thus global without a dictionary that every level would have to shuffle, and
 equal passages are parsed alike wherever they stand, except near their ends.
 """
 
@@ -74,14 +74,14 @@ def depth_for(width: int) -> int:
     return max(1, round(math.log((width / 2 + 12) / 13, 4 / 3)))
 
 
-def anchors(words: Words, windows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's *anchor*, as the range of words that the anchor depends on.
+def anchors(words: Words, windows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's *anchor*: the name of a symbol, and the range of words that the symbol depends on.
 
     A symbol is interior to a window if all words that it depends on are in the window. The anchor
     is the interior symbol of the highest level, among those the least by name, and then the first.
     Equal windows have the same interior symbols, and so the same anchor at the same offset.
     """
-    low, high = np.empty_like(windows), np.empty_like(windows)
+    names, low, high = np.empty(len(windows), np.uint64), np.empty_like(windows), np.empty_like(windows)
     pending = np.arange(len(windows))
     for level in reversed(parse(words.names, depth_for(width))):
         if not len(pending):
@@ -90,9 +90,9 @@ def anchors(words: Words, windows: np.ndarray, width: int) -> tuple[np.ndarray,
         stop = np.searchsorted(level.high[1:], windows[pending] + width, side="right")
         interior = first < stop
         chosen = _least(level.names, first[interior], stop[interior])
-        low[pending[interior]], high[pending[interior]] = level.low[chosen], level.high[chosen + 1]
-        pending = pending[~interior]
-    return low, high
+        anchored, pending = pending[interior], pending[~interior]
+        names[anchored], low[anchored], high[anchored] = level.names[chosen], level.low[chosen], level.high[chosen + 1]
+    return names, low, high
 
 
 def _least(names: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexmine.functions.text import or_empty
 from lexmine.operators.joins import Lookup
 from lexmine.operators.ordering import with_position
 
@@ -45,6 +46,11 @@ def keyed(docs: DataFrame, id_col: str) -> DataFrame:
     return others.unionByName(numbered.select(F.xxhash64("position").alias("key"), "row"))
 
 
+def readable(text: Column | str) -> Column:
+    """Text that Python can decode: null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def shuffled(table: DataFrame) -> Lookup:
     """A table that grows with the corpus. It is never broadcast, and hot keys are salted when it is joined."""
     return Lookup(table, small=False)

@@ -62,13 +62,15 @@ def top_inner_products(
 
     trees = _trees(vectors.withColumn("shard", _lot("number", shards)), width)
     trees = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    step = F.pmod(F.col("shard") - F.col("block"), F.lit(shards))
     queries = queries.select(F.col("id").alias("query_id"), "vector", _lot("id", blocks).alias("block"))
     best, searched = None, 0
     while searched < shards:
         reach = min(shards, max(1, searched * _WAVE_GROWTH))
         steps = F.sequence(F.lit(searched), F.lit(reach - 1))
         asking = _with_floors(queries, best, k).withColumn("step", F.explode(steps))
-        found = _search(asking.withColumn("shard", (F.col("block") + F.col("step")) % shards), trees, width, k)
+        asking = asking.withColumn("shard", (F.col("block") + F.col("step")) % shards)
+        found = _search(asking, trees.where(step.between(searched, reach - 1)), width, k)
         found = found if best is None else found.unionByName(best.drop("rank"))
         best, searched = materialize(top_per_group(found, ["query_id"], [F.desc("score"), "id"], k, "rank")), reach
     return best.select("query_id", "rank", "id", "score")

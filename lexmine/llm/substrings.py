@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, width: int = 35, id_col: str = "doc_id", tex
     rows = keyed(docs, id_col)
     unique = _unique_windows(rows.select("key", field(text_col).alias("text")), width)
     by_text = unique.repartition("key").groupBy("key").agg(F.collect_list(F.struct("first", "size")).alias("unique"))
-    cut = rows.join(by_text.hint("shuffle_hash"), "key", "left")
+    cut = rows.join(by_text, "key", "left")
     cut = cut.select("row", _cut(field(text_col), F.col("unique"), width).alias("cut"))
     counts = {name: F.col("cut")[name] for name in ("n_words", "n_removed", "removed")}
     return unwrapped(cut, {text_col: F.when(field(text_col).isNotNull(), F.col("cut.text")), **counts})
@@ -84,13 +84,15 @@ def _stretches(batches: Batches, width: int) -> Batches:
     for batch in pieces(batches):
         words = Words(batch["text"])
         windows = words.windows(width)
-        low, high = anchors(words, windows, width)
+        symbols, low, high = anchors(words, windows, width)
         opening = np.flatnonzero(changes(low) | changes(high))
         first, size = windows[opening], np.diff(opening, append=len(windows))
         text = np.searchsorted(words.offsets, first, side="right") - 1
+        # Symbols count as shared only along with the words that shaped them, which rules out common phrases.
+        in_context = symbols[opening] + words.fingerprints(low[opening], high[opening])
         yield pa.record_batch(
             {
-                "anchor": words.fingerprints(low[opening], high[opening]).view(np.int64),
+                "anchor": in_context.view(np.int64),
                 "stretch": words.fingerprints(first, first + size + width - 1).view(np.int64),
                 "key": batch["key"].take(text),
                 "first": (first - words.offsets[text]).astype(np.int32),

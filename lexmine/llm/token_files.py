@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lexmine.llm.arrays import Batches, as_bytes, from_bytes, map_batches, pieces
+from lexmine.llm.rows import readable
 from lexmine.operators.ordering import running_totals
 from lexmine.operators.partitioning import spread
 from lexmine.session import materialize
@@ -73,7 +74,7 @@ def write_token_files(
 
     # The salt lets a range end amid the copies of a much-repeated row.
     ties = {"content": F.xxhash64("text"), "salt": F.spark_partition_id()}
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), readable(text_col).alias("text"))
     order = [F.col("id").asc_nulls_last(), *ties]
     ordered = texts.withColumns(ties).repartitionByRange(*order).sortWithinPartitions(*order).drop(*ties)
     files = materialize(map_batches(ordered, writer, "file string, tokens long, sequences long"))

@@ -61,18 +61,18 @@ def test_no_words(spark, rows):
 
 
 @pytest.mark.parametrize(("alphabet", "width"), [("ab", 12), ("aaab", 20), ("aaaaaaaaab", 35)])
-def test_equal_windows_have_their_anchor_at_the_same_offset(alphabet, width):
+def test_equal_windows_have_the_same_anchor_at_the_same_offset(alphabet, width):
     letters = random.Random(0).choices(alphabet, k=30_000)
     words = Words(pa.array([" ".join(letters)]))
     windows = words.windows(width)
     offsets = defaultdict(set)
-    for at, low, high in zip(windows, *anchors(words, windows, width)):
+    for at, name, low, high in zip(windows, *anchors(words, windows, width)):
         assert at <= low < high <= at + width
-        offsets[tuple(letters[at : at + width])].add((low - at, high - at))
+        offsets[tuple(letters[at : at + width])].add((name, low - at, high - at))
     assert len(offsets) < len(windows) and all(len(found) == 1 for found in offsets.values())
 
 
 def test_prose_has_far_fewer_anchors_than_windows():
     words = Words(pa.array([prose(1, 20_000)]))
-    low, high = anchors(words, words.windows(35), 35)
+    _, low, high = anchors(words, words.windows(35), 35)
     assert len(set(zip(low, high))) < len(words) / 7
