@@ -5,6 +5,8 @@ the last return the columns of ``documents``, and leave any others behind. A row
 shared id is a document like any other, texts of any length count whole, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from lexmine.llm.language import identify_languages, learn_languages
 from lexmine.llm.mixing import plan_mix, take_copies
 from lexmine.llm.queries import BYTE_VOCABULARY, MIX, table, vocabulary, with_token_count
 from lexmine.llm.substrings import remove_repeats
-from lexmine.session import scratch_scope
+from lexmine.session import build_session, scratch_scope
 from lexmine.sources.tables import output_folder, save
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -50,8 +52,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of ``doc_id``, ``ids`` and ``n_tokens`` for each row of the mix, repeated ones included."""
-    return with_token_count(ByteBpe(spark, vocabulary(BYTE_VOCABULARY)).encode(docs))
+    """For each row of the mix, repeats included: ``doc_id``, ``ids``, ``n_tokens`` and ``decoded_sha256``.
+
+    That digest is taken of what the ids decode to, so it ties them to the text that they came from.
+    """
+    codec = ByteBpe(spark, vocabulary(BYTE_VOCABULARY))
+    decoded = with_token_count(codec.decode(codec.encode(docs)))
+    return decoded.select("doc_id", "ids", "n_tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -74,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         with scratch_scope():
             docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a table of documents.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet, for one table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()
