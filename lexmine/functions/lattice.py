@@ -1,6 +1,6 @@
 """Choosing among the overlapping word matches of a record.
 
-Spark finds the matches with joins. What is left is a left-to-right scan, which has no linear
+Once ``Matcher`` has found them, what is left is a left-to-right scan, which has no linear
 form as a column expression, so it runs here on Arrow batches. A text's ``matches`` are an
 unordered array of ``offset`` and ``size``. No match crosses a record, so a batch is scanned as
 if its texts were one.

@@ -1,11 +1,15 @@
-"""Finding the words of a lexicon in text, as joins."""
+"""Finding the words of a lexicon in text."""
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexmine.functions.trie import Trie
 from lexmine.functions.units import slice_units, to_units, unit_count
 from lexmine.operators.joins import Lookup
 from lexmine.operators.passages import around, isolate, positions
+from lexmine.session import ship_package
 
 # Bounds the table of leading characters, which can thus be broadcast however large the lexicon is.
 _HEAD_BUCKETS = 1 << 20
@@ -27,6 +31,7 @@ class Matcher:
         self._words = Lookup.of(lexicon.withColumn("_key", to_units("word")))
         heads = self._words.table.groupBy(self._head("_key", 0).alias("_head"))
         self._heads = F.broadcast(heads.agg(F.collect_set(unit_count("_key")).alias("_sizes")))
+        self._tries: dict[tuple[str, ...], Broadcast] = {}
 
     @property
     def lexicon(self) -> Lookup:
@@ -59,9 +64,28 @@ class Matcher:
         return self.occurrences(isolate(records, self.max_len - 1))
 
     def with_matches(self, records: DataFrame, id_col: str, *details: str) -> DataFrame:
-        """Add ``matches`` to each record: the ``offset``, ``size`` and ``details`` of its occurrences."""
+        """Add ``matches`` to each record: the ``offset``, ``size`` and ``details`` of its occurrences.
+
+        If the lexicon is small enough to broadcast, they are found beside their record and nothing is shuffled.
+        """
+        if self._words.small:
+            return records.withColumn("matches", self._matches_in_place(details))
         return attach_matches(records, self.occurrences_in(records.select(id_col, "clean")), id_col, *details)
 
+    def _matches_in_place(self, details: tuple[str, ...]) -> Column:
+        table = self._words.table
+        if details not in self._tries:
+            ship_package(table.sparkSession)
+            words, *columns = (column.combine_chunks() for column in table.select("word", *details).toArrow().columns)
+            self._tries[details] = table.sparkSession.sparkContext.broadcast(Trie(words, dict(zip(details, columns))))
+        trie = self._tries[details]
+
+        def find(texts: pa.Array) -> pa.Array:
+            return trie.value.matches(texts)
+
+        kinds = "".join(f", {name}: {table.schema[name].dataType.simpleString()}" for name in details)
+        return F.arrow_udf(find, f"array<struct<offset: int, size: int{kinds}>>")("clean")
+
     def _head(self, units: str, skip: int) -> Column:
         """The bucket of two characters. Sharing one only adds lengths to try."""
         return F.xxhash64(slice_units(units, skip, 2)).bitwiseAND(_HEAD_BUCKETS - 1)
