@@ -8,9 +8,10 @@ import shutil
 import tempfile
 import weakref
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -29,7 +30,7 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
-_scoped_tables: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_tables", default=None)
+_scoped_removals: ContextVar[list[Callable[[], None]] | None] = ContextVar("scoped_removals", default=None)
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -63,11 +64,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The shuffle files that led to them are given up at once, not at some later garbage collection.
     """
-    if _scoped_tables.get() is not None:
-        return materialize_table(rows)
     shared_folder(rows.sparkSession)
     stored = rows.checkpoint()
     rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    if (removals := _scoped_removals.get()) is not None:
+        cleaner = rows.sparkSession.sparkContext._jsc.sc().cleaner()
+        if cleaner.isDefined():
+            removals.append(partial(cleaner.get().doCleanCheckpoint, stored._jdf.logicalPlan().rdd().id()))
     return stored
 
 
@@ -79,8 +82,8 @@ def materialize_table(rows: DataFrame, settings: Mapping[str, str] | None = None
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "table-")
-    if (scoped := _scoped_tables.get()) is not None:
-        scoped.append(folder)
+    if (removals := _scoped_removals.get()) is not None:
+        removals.append(folder.remove)
     (_under_settings(rows, settings) if settings else rows).write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -88,14 +91,14 @@ def materialize_table(rows: DataFrame, settings: Mapping[str, str] | None = None
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove all that this thread materializes within the block when it ends. Results must be written by then."""
-    tables: list[OwnFolder] = []
-    outer = _scoped_tables.set(tables)
+    removals: list[Callable[[], None]] = []
+    outer = _scoped_removals.set(removals)
     try:
         yield
     finally:
-        _scoped_tables.reset(outer)
-        for table in tables:
-            table.remove()
+        _scoped_removals.reset(outer)
+        for remove in removals:
+            remove()
 
 
 def ship_package(spark: SparkSession) -> None:
