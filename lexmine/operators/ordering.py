@@ -7,6 +7,7 @@ more rows than there are shuffle partitions, however large the group.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,13 +32,12 @@ def running_totals(
         within: Columns, never null, whose groups are summed separately.
         derive: A row-wise step to apply first. It runs once, after the rows have been spread.
     """
-    in_span = {f"{name}_before": _sum_in_partition(amount) for name, amount in amounts.items()}
-    return _carry_over(_spans(rows, order_by, within, in_span, derive), amounts, within)
+    return _carry_over(_spans(rows, order_by, within, _sums_in_partition(amounts), derive), amounts, within)
 
 
 def with_position(rows: DataFrame, order_by: Order, within: Sequence[str] = (), name: str = "position") -> DataFrame:
     """Number the rows of each group from 1."""
-    spans = _spans(rows, order_by, within, {"_rows_before": F.monotonically_increasing_id()})
+    spans = _spans(rows, order_by, within, F.struct(F.monotonically_increasing_id().alias("_rows")))
     counted = _carry_over(spans, {"_rows": F.lit(1)}, within)
     return counted.select(*rows.columns, (F.col("_rows_before") + 1).alias(name))
 
@@ -63,22 +63,22 @@ def _spans(
     rows: DataFrame,
     order_by: Order,
     within: Sequence[str],
-    in_span: Mapping[str, Column],
+    sums: Column,
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Sort rows into numbered spans and store them, since range bounds come from a sample and would differ again."""
     ordered = derive(rows.repartitionByRange(*within, *order_by).sortWithinPartitions(*within, *order_by))
-    return materialize(ordered.withColumns({**in_span, "_span": F.spark_partition_id(), "_all": F.lit(True)}))
+    return materialize(ordered.withColumns({"_sums": sums, "_span": F.spark_partition_id(), "_all": F.lit(True)}))
 
 
 def _carry_over(spans: DataFrame, amounts: Mapping[str, Column], within: Sequence[str]) -> DataFrame:
-    """Shift each ``<name>_before`` from wherever its span began counting to the start of its group."""
+    """Shift the ``_sums`` of each row from wherever its span began counting to the start of its group."""
     groups = list(within) or ["_all"]
     keys, group = [*groups, "_span"], Window.partitionBy(*groups)
     earlier_spans = group.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
     sums = spans.groupBy(keys).agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items()),
-        *(F.min(f"{name}_before").alias(f"{name}_origin") for name in amounts),
+        *(F.min(F.col("_sums")[name]).alias(f"{name}_origin") for name in amounts),
     )
 
     def shift(name: str) -> Column:
@@ -91,18 +91,21 @@ def _carry_over(spans: DataFrame, amounts: Mapping[str, Column], within: Sequenc
     )
     # Without groups there is one row per shuffle partition, which needs no measuring.
     lookup = Lookup.of(shifts) if within else Lookup(shifts, small=True)
-    before = {f"{name}_before": F.col(f"{name}_before") + F.col(f"{name}_shift") for name in amounts}
-    return lookup.join(spans, keys).withColumns(before).drop("_span", "_all", *(f"{name}_shift" for name in amounts))
+    before = {f"{name}_before": F.col("_sums")[name] + F.col(f"{name}_shift") for name in amounts}
+    summed = lookup.join(spans, keys).withColumns(before)
+    return summed.drop("_sums", "_span", "_all", *(f"{name}_shift" for name in amounts))
 
 
-def _sum_in_partition(amount: Column) -> Column:
-    """The sum over the earlier rows of a partition. A window would shuffle the rows again to compute it."""
+def _sums_in_partition(amounts: Mapping[str, Column]) -> Column:
+    """Each amount's sum over the earlier rows of a partition. A window would shuffle the rows again for it."""
+    names = list(amounts)
 
     def sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         carried = 0
         for batch in batches:
-            values = batch.to_numpy()
-            yield pa.array(carried + values.cumsum() - values)
-            carried += values.sum()
+            values = np.stack(batch.flatten())
+            yield pa.StructArray.from_arrays(list(carried + values.cumsum(axis=1) - values), names)
+            carried += values.sum(axis=1, keepdims=True)
 
-    return F.arrow_udf(sums, "long").asNondeterministic()(F.zeroifnull(amount.cast("long")))
+    whole = F.struct(*(F.zeroifnull(amount.cast("long")).alias(name) for name, amount in amounts.items()))
+    return F.arrow_udf(sums, ", ".join(f"{name} long" for name in names)).asNondeterministic()(whole)
