@@ -13,7 +13,7 @@ from lexmine.session import ship_package
 Batches = Iterator[pa.RecordBatch]
 
 # The arrays that are derived from this much text still fit a processor's cache.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -21,9 +21,14 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` with a function of this package."""
+    """``mapInArrow`` with a function of this package, after which the worker gives its spare memory back."""
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def slices(values: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:

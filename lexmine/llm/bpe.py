@@ -25,6 +25,8 @@ ID_TYPE = np.dtype("<u4")
 
 _BLOCKS_PER_JOIN = 16
 _BLOCK = "id long, key long, block long"
+_ENCODED = "id long, ids binary"
+_DECODED = f"{_ENCODED}, decoded binary"
 
 
 class ByteBpe:
@@ -48,21 +50,32 @@ class ByteBpe:
         Null and empty texts have no ids. Rows with a null or shared id, even repeated ones, are
         encoded one by one. Other columns are ignored, and no rows give no rows.
         """
-        texts = docs.select(F.col(id_col).cast("long").alias("id"), readable(text_col).alias("text"))
-        is_long = F.octet_length("text") > self._block_size
-        encoded = map_batches(texts.where(~is_long), self._encode_texts, "id long, ids binary")
-        long = materialize(texts.where(is_long).withColumn("key", F.monotonically_increasing_id()))
-        if longest := long.agg(F.max(F.length("text"))).first()[0]:
-            encoded = encoded.unionByName(self._encode_in_blocks(long, longest))
-        return encoded.withColumnRenamed("id", id_col)
+        short, long = self._by_length(docs, id_col, text_col)
+        encoded = map_batches(short, self._encode_texts, _ENCODED)
+        return encoded.unionByName(self._encode_in_blocks(long)).withColumnRenamed("id", id_col)
 
     def decode(self, encoded: DataFrame, id_col: str = "doc_id") -> DataFrame:
         """For each row its id, its ``ids`` and their ``decoded`` bytes. Null or unknown ids stand for no bytes."""
         rows = encoded.select(F.col(id_col).cast("long").alias("id"), "ids")
-        decoded = map_batches(rows, self._decode_ids, "id long, ids binary, decoded binary")
-        return decoded.withColumnRenamed("id", id_col)
+        return map_batches(rows, self._decode_ids, _DECODED).withColumnRenamed("id", id_col)
+
+    def round_trip(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """``encode`` and then ``decode``, with one Python worker per task where the two calls would take two."""
+        short, long = self._by_length(docs, id_col, text_col)
+        decoded = map_batches(short, lambda batches: self._decode_ids(self._encode_texts(batches)), _DECODED)
+        return decoded.unionByName(self.decode(self._encode_in_blocks(long), "id")).withColumnRenamed("id", id_col)
+
+    def _by_length(self, docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+        """The ``id`` and ``text`` of the rows that fit one block, and of the others, which also get a ``key``."""
+        texts = docs.select(F.col(id_col).cast("long").alias("id"), readable(text_col).alias("text"))
+        is_long = F.octet_length("text") > self._block_size
+        long = texts.where(is_long).withColumn("key", F.monotonically_increasing_id())
+        return texts.where(~is_long), materialize(long)
+
+    def _encode_in_blocks(self, texts: DataFrame) -> DataFrame:
+        if not (longest := texts.agg(F.max(F.length("text"))).first()[0]):
+            return texts.sparkSession.createDataFrame([], _ENCODED).limit(0)
 
-    def _encode_in_blocks(self, texts: DataFrame, longest: int) -> DataFrame:
         def join(neighbours: pa.Table) -> pa.Table:
             lists = (np.frombuffer(ids.as_py(), ID_TYPE).tolist() for ids in neighbours.sort_by("child")["ids"])
             ids = pa.array([_packed(reduce(self._monoid().join, lists))], pa.binary())

@@ -24,6 +24,7 @@ _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
 _GRAM_BYTES = (2, 4)
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
+_SORTED_BYTES = 4 << 20
 _SEGMENT_BYTES = 24
 _ITERATIONS = 10
 # Every language borrows this share of the average model, so that strings that none has seen favour none.
@@ -112,7 +113,7 @@ def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 def _gram_counts(batches: Batches) -> Batches:
     counts: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in pieces(batches, piece_bytes=_SORTED_BYTES):
         for language in batch["lang"].unique().to_pylist():
             for piece in pieces([batch.filter(pc.equal(batch["lang"], language))]):
                 found = np.bincount(np.concatenate(_grams(piece["text"])[0]), minlength=_BUCKETS)

@@ -102,7 +102,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, with digests of the ids and of the bytes that come back."""
     codec = ByteBpe(spark, vocabulary(BYTE_VOCABULARY, tokenizer_dir))
-    decoded = with_token_count(codec.decode(codec.encode(_texts(spark, data_dir))))
+    decoded = with_token_count(codec.round_trip(_texts(spark, data_dir)))
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
     return decoded.select("doc_id", "n_tokens", *digests)
 

@@ -22,7 +22,7 @@ from lexmine.llm.arrays import Batches, changes, map_batches, offsets_of, pieces
 from lexmine.llm.words import Words
 from lexmine.operators.partitioning import shuffle_partitions
 
-SHINGLES_PER_BUCKET = 1_500_000
+SHINGLES_PER_BUCKET = 750_000
 
 # Shingles seen this often while the sets are summarised are spread over all buckets, so that they
 # cannot swell one, and are ranked by those sightings. That affects speed, but never a result.
@@ -30,7 +30,8 @@ MIN_HOT_COUNT = 1000
 _MIN_HOT_COUNT_IN_PIECE = 3
 _MAX_HOT_SHINGLES = 100_000
 
-_PIECES_PER_PACKET = 12
+_SIGHTING_BYTES = 1 << 20
+_PIECES_PER_PACKET = 48
 _NAME_BYTES = 6
 _NAME_MASK = (1 << 8 * _NAME_BYTES) - 1
 _RANKS_PER_DOUBLING = 256
@@ -80,17 +81,13 @@ class _Census:
 
     def pack(self, batches: Batches) -> Batches:
         """Deal every shingle and its text's key to a bucket."""
-        sets = ((batch["key"].to_numpy(), *_shingle_sets(batch["text"], self.n)) for batch in pieces(batches))
-        while group := list(itertools.islice(sets, _PIECES_PER_PACKET)):
-            keys = np.concatenate([np.repeat(keys, np.diff(offsets)) for keys, _, offsets in group])
-            hashes = np.concatenate([hashes for _, hashes, _ in group])
-            names = hashes.view(np.int64) & _NAME_MASK
-            hot = self._is_hot(names)
-            hashes[hot] = scramble(keys[hot].view(np.uint64))
-            buckets = ((hashes >> np.uint64(32)) % np.uint64(self.buckets)).astype(np.min_scalar_type(self.buckets))
-            order = np.argsort(buckets, kind="stable")
+        dealt = map(self._deal, pieces(batches))
+        while columns := [np.concatenate(parts) for parts in zip(*itertools.islice(dealt, _PIECES_PER_PACKET))]:
+            keys, sizes, names, buckets = columns
+            ends, order = sizes.cumsum(), np.argsort(buckets, kind="stable")
             first = np.flatnonzero(changes(buckets[order]))
-            packets = [_packed(keys[part], names[part]) for part in np.split(order, first)[1:]]
+            parts = np.split(order, first)[1:]
+            packets = [_packed(keys[ends.searchsorted(part, "right")], names[part]) for part in parts]
             bucket = buckets[order[first]].astype(np.int32)
             yield pa.record_batch({"bucket": bucket, "packet": pa.array(packets, pa.binary())})
 
@@ -109,6 +106,14 @@ class _Census:
         tokens = np.repeat(ranks << 8 * _NAME_BYTES | names[shared], occurrences[shared])
         return pa.table({"key": keys[order[ranges(first[shared], occurrences[shared])]], "token": tokens})
 
+    def _deal(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """The key and set size of each text, and the name and bucket of each of their shingles."""
+        keys, (hashes, offsets) = batch["key"].to_numpy().copy(), _shingle_sets(batch["text"], self.n)
+        names, sizes = hashes.view(np.int64) & _NAME_MASK, np.diff(offsets)
+        lots = np.where(self._is_hot(names), np.repeat(scramble(keys.view(np.uint64)), sizes), hashes)
+        buckets = (lots >> np.uint64(32)) % np.uint64(self.buckets)
+        return keys, sizes, names, buckets.astype(np.min_scalar_type(self.buckets))
+
     def _is_hot(self, names: np.ndarray) -> np.ndarray:
         return pc.is_in(names, value_set=pa.array(self.hot_names)).to_numpy(zero_copy_only=False)
 
@@ -128,7 +133,7 @@ def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _summaries(batches: Batches, n: int) -> Batches:
-    for batch in pieces(batches):
+    for batch in pieces(batches, piece_bytes=_SIGHTING_BYTES):
         hashes, offsets = _shingle_sets(batch["text"], n)
         halves = np.column_stack([sums(values, offsets, np.uint64) for values in (hashes, scramble(hashes))])
         names, counts = np.unique(hashes.view(np.int64) & _NAME_MASK, return_counts=True)

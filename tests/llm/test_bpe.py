@@ -61,6 +61,7 @@ def test_odd_rows_whole_and_in_blocks(spark, library, block_size):
     rows = [*odd_rows(), (1, "<|endoftext|>"), (2, "汉" * 200)]
     expected = [(doc_id, packed(library, text), (text or "").encode()) for doc_id, text in rows]
     assert_rows(codec.decode(codec.encode(texts(spark, rows))), expected)
+    assert_rows(codec.round_trip(texts(spark, rows)), expected)
 
 
 def test_no_rows_and_unusable_ids(spark):
