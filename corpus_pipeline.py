@@ -56,8 +56,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     That digest is taken of what the ids decode to, so it ties them to the text that they came from.
     """
-    codec = ByteBpe(spark, vocabulary(BYTE_VOCABULARY))
-    decoded = with_token_count(codec.decode(codec.encode(docs)))
+    decoded = with_token_count(ByteBpe(spark, vocabulary(BYTE_VOCABULARY)).round_trip(docs))
     return decoded.select("doc_id", "ids", "n_tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
