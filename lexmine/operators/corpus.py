@@ -103,9 +103,9 @@ def locate_in_shards(docs: DataFrame, text_col: str, order_by: Order, shard_byte
 def locate(docs: DataFrame, text_col: str, order_by: Order, cleaner: Cleaner = clean) -> DataFrame:
     """Locate records in the shards that their ``shard_id`` names, or all in shard 0 if they have none."""
     prepare = partial(cleaned_records, text_col=text_col, cleaner=cleaner)
-    shard_id = F.col("shard_id") if "shard_id" in docs.columns else F.lit(0)
-    sharded = docs.withColumn("shard_id", shard_id.cast("long"))
-    located = running_totals(sharded, order_by, {"chars": F.length("clean")}, ["shard_id"], prepare)
+    within = ["shard_id"] if "shard_id" in docs.columns else []
+    sharded = docs.withColumn("shard_id", (F.col("shard_id") if within else F.lit(0)).cast("long"))
+    located = running_totals(sharded, order_by, {"chars": F.length("clean")}, within, prepare)
     return located.withColumnRenamed("chars_before", "start").drop("chars_total")
 
 

@@ -15,6 +15,8 @@ from lexmine.session import materialize, ship_package
 _PAIRS = "word string, other_word string, cosine double"
 _FEATURES_AT_ONCE = 2048
 _STANDARD_ERRORS = 4
+# A word draws a feature in proportion to this power of its weight. It decides only how soon the search ends.
+_FAVOUR = 4
 
 
 def similar_words(
@@ -22,7 +24,7 @@ def similar_words(
 ) -> DataFrame:
     """For each word of ``word_profiles``, ``k`` others with a high, exact ``cosine``: ``other_word`` and ``position``.
 
-    The words are sorted by a few features that each draws in proportion to its weights, which
+    The words are sorted by a few features that each draws at random, mostly heavy ones, which
     tends to put similar words side by side, and are compared within blocks of that order. Ever
     more such orders are tried, until the cosines sum to ``quality`` times the best possible. That
     is checked by comparing a random set of words with all others, with room for its sampling error.
@@ -59,7 +61,7 @@ def _within_blocks(vectors: DataFrame, orders: range, count: int, blocks: int, k
     def entrant(feature: Column, weight: Column) -> Column:
         """All words share a feature's random time, and the more it weighs in one, the sooner it arrives there."""
         lot = F.xxhash64("order", feature)
-        time = -F.ln((F.shiftrightunsigned(lot, 12) + 0.5) / 2.0**52) / (weight * weight)
+        time = -F.ln((F.shiftrightunsigned(lot, 12) + 0.5) / 2.0**52) / weight**_FAVOUR
         return F.struct(time.alias("time"), F.xxhash64(lot).alias("name"))
 
     def compare(block: pa.Table) -> pa.Table:
