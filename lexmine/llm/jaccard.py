@@ -75,39 +75,36 @@ def _members(rows: DataFrame, threshold: float, n: int, id_col: str, text_col: s
     originals = Lookup.of_stored(members.where("key != node").select("key")).join(texts, ["key"], "anti")
     sets = shared_shingles(originals, summaries, n, total(nodes, "size")).join(nodes, "key")
     sets = sets.where(F.size("tokens") >= _ceiling(share, F.col("size"))).withColumnRenamed("key", "node")
-    return materialize(_labelled(members, _components(materialize(sets), share)).drop("node"))
+    labelled = shuffled(_components(materialize(sets), share)).join(members, ["node"], "left")
+    return materialize(labelled.selectExpr("key", "id", "size", "nvl(component, node) AS component"))
 
 
 def _components(sets: DataFrame, share: Fraction) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link."""
-    prefixes = _prefixes(sets, share)
-    meetings = _with_local_pivots(_postings(prefixes.withColumn("component", F.col("node"))))
-    verified = _verify(_candidates(meetings, share), sets, share)
-    labels, open_before, exhaustive = _connect(verified), math.inf, False
+    """The ``component`` of each ``node``, in waves of meetings of which the last leaves no pair open."""
+    prefixes = _prefixes(sets, share).withColumn("component", F.col("node"))
+    verified = _verify(_candidates(_with_local_pivots(_postings(prefixes)), share), sets, share)
+    prefixes, open_before, exhaustive = _merged(prefixes, verified), math.inf, False
     while not exhaustive:
-        postings = _postings(materialize(_labelled(prefixes, labels)))
-        tokens = materialize(_open_tokens(postings))
+        tokens = materialize(_open_tokens(_postings(prefixes)))
         entries, pairs = tokens.agg(F.sum("members"), F.sum(F.col("members") * 1.0 * F.col("outsiders"))).first()
         if entries is None:
             break
         exhaustive = pairs <= MAX_PAIRS_PER_POSTING * entries or pairs > open_before / 2
-        postings = materialize(shuffled(tokens).join(postings, ["token"]))
+        postings = materialize(shuffled(tokens).join(_postings(prefixes), ["token"]))
         meetings = _with_all_others(postings) if exhaustive else _with_outside_pivots(postings)
-        fresh = _candidates(meetings, share).join(verified.hint("merge"), ["a", "b"], "anti")
-        verified = verified.unionByName(_verify(fresh, sets, share))
-        labels, open_before = _connect(verified), pairs
-    return labels
+        verdicts = _verify(_candidates(meetings, share).join(verified.hint("merge"), ["a", "b"], "anti"), sets, share)
+        prefixes, verified, open_before = _merged(prefixes, verdicts), verified.unionByName(verdicts), pairs
+    return prefixes.select("node", "component")
 
 
-def _connect(verified: DataFrame) -> DataFrame:
-    links = verified.where("linked").selectExpr("a AS word_a", "b AS word_b")
-    return materialize(connected_components(links).withColumnRenamed("word", "node"))
-
-
-def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add each ``node``'s ``component``, which is the node itself as long as it has no link."""
-    joined = nodes.join(labels.hint("merge"), "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
+def _merged(prefixes: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Give the components that some links connect one name."""
+    links = verdicts.where("linked").selectExpr("one_component AS word_a", "other_component AS word_b")
+    if links.isEmpty():
+        return prefixes
+    names = connected_components(links).selectExpr("word AS component", "component AS name")
+    renamed = shuffled(names).join(prefixes, ["component"], "left")
+    return materialize(renamed.withColumn("component", F.coalesce("name", "component")).drop("name"))
 
 
 def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
@@ -170,7 +167,12 @@ def _candidates(meetings: DataFrame, share: Fraction) -> DataFrame:
     lengths_fit = F.least(x["size"], y["size"]) >= _ceiling(share, F.greatest(x["size"], y["size"]))
     positions_fit = F.least(x["size"] - x["before"], y["size"] - y["before"]) >= _needed(share, x["size"], y["size"])
     passing = meetings.where((x["component"] != y["component"]) & lengths_fit & positions_fit)
-    return passing.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b").distinct()
+    return passing.selectExpr(
+        "least(x.node, y.node) AS a",
+        "greatest(x.node, y.node) AS b",
+        "least(x.component, y.component) AS one_component",
+        "greatest(x.component, y.component) AS other_component",
+    ).distinct()
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
@@ -180,15 +182,16 @@ def _verify(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
         side = sets.selectExpr(f"node AS {end}", f"size AS {end}_size", f"tokens AS {end}_tokens")
         loaded = shuffled(side).join(loaded, [end], keys_from=pairs)
     needed = _needed(share, F.col("a_size"), F.col("b_size")).alias("needed")
-    loaded = loaded.select("a", "b", "a_tokens", "b_tokens", needed)
-    return materialize(map_batches(loaded, _verdicts, "a long, b long, linked boolean"))
+    loaded = loaded.select(F.struct(pairs.columns).alias("pair"), "a_tokens", "b_tokens", needed)
+    verdicts = map_batches(loaded, _verdicts, f"pair {pairs.schema.simpleString()}, linked boolean")
+    return materialize(verdicts.select("pair.*", "linked"))
 
 
 def _verdicts(batches: Batches) -> Batches:
     for batch in batches:
         pairs = zip(batch["a_tokens"], batch["b_tokens"], batch["needed"].to_pylist())
         linked = [_overlap_reaches(a.values.to_numpy(), b.values.to_numpy(), needed) for a, b, needed in pairs]
-        yield pa.record_batch({"a": batch["a"], "b": batch["b"], "linked": pa.array(linked, pa.bool_())})
+        yield pa.record_batch({"pair": batch["pair"], "linked": pa.array(linked, pa.bool_())})
 
 
 def _overlap_reaches(a: np.ndarray, b: np.ndarray, needed: int) -> bool:
