@@ -34,9 +34,9 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     # Structs are equal even when both hold null, so the null conversation survives the joins.
     rows = turns.select(F.struct("conv_id").alias("chat"), F.struct(F.isnull("turn"), "turn", role, text).alias("turn"))
-    parts = _in_parts(rows, turns_per_part).groupBy("chat", "part")
+    parts = _in_parts(rows, turns_per_part).groupBy(F.col("chat.conv_id").alias("conv_id"), "part")
     parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    parts = parts.select("chat.conv_id", "part", _pieces(_messages(F.col("turns")), trained_role).alias("pieces"))
+    parts = parts.select("conv_id", "part", _pieces(_messages(F.col("turns")), trained_role).alias("pieces"))
     return parts.select(
         "conv_id", "part", F.array_join("pieces.text", "").alias("text"), _spans(F.col("pieces")).alias("loss_spans")
     )
