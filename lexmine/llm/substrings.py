@@ -32,10 +32,9 @@ from lexmine.llm.arrays import (
     sums,
 )
 from lexmine.llm.recompression import anchors
-from lexmine.llm.rows import field, keyed, unwrapped
+from lexmine.llm.rows import field, keyed, shuffled, unwrapped
 from lexmine.llm.words import Words
-from lexmine.operators.joins import Lookup
-from lexmine.session import materialize, materialize_table
+from lexmine.session import materialize
 
 _CUT_TEXT = "text string, n_words long, n_removed long, removed array<struct<first: long, size: long>>"
 
@@ -66,14 +65,15 @@ def _unique_windows(texts: DataFrame, width: int) -> DataFrame:
     schema = "anchor long, stretch long, key long, first int, size int"
     stretches = map_batches(texts, partial(_stretches, width=width), schema).groupBy("anchor", "stretch", "size")
     one_place = F.min("key").alias("key"), F.min_by("first", "key").alias("first")
-    distinct = materialize_table(stretches.agg(F.count("*").alias("copies"), *one_place).drop("stretch"))
-    shared = Lookup.of(distinct.groupBy("anchor").count().where("count > 1").select("anchor"))
-    settled = shared.join(distinct.where("copies = 1"), ["anchor"], "anti").select("key", "first", "size")
+    distinct = materialize(stretches.agg(F.count("*").alias("copies"), *one_place).drop("stretch"))
+    shared = distinct.groupBy("anchor").count().where("count > 1").selectExpr("anchor", "anchor AS shared")
+    marked = materialize(shuffled(shared).join(distinct, ["anchor"], "left").drop("anchor"))
+    settled = marked.where("shared IS NULL AND copies = 1").select("key", "first", "size")
 
-    doubtful = shared.join(distinct, ["anchor"], "semi").groupBy("key")
-    doubtful = Lookup.of(doubtful.agg(F.collect_list(F.struct("first", "size", "anchor", "copies")).alias("runs")))
+    doubtful = marked.where("shared IS NOT NULL").withColumnRenamed("shared", "anchor").groupBy("key")
+    doubtful = doubtful.agg(F.collect_list(F.struct("first", "size", "anchor", "copies")).alias("runs"))
     schema = "anchor long, window long, copies long, key long, first int"
-    windows = map_batches(doubtful.join(texts, ["key"]), partial(_single_windows, width=width), schema)
+    windows = map_batches(texts.join(doubtful, "key"), partial(_single_windows, width=width), schema)
     compared = windows.groupBy("anchor", "window").agg(
         F.sum("copies").alias("copies"), F.min("key").alias("key"), F.min("first").alias("first")
     )
