@@ -32,10 +32,8 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     columns are ignored, and no rows give no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    # Structs are equal even when both hold null, so the null conversation survives the joins.
-    rows = turns.select(F.struct("conv_id").alias("chat"), F.struct(F.isnull("turn"), "turn", role, text).alias("turn"))
-    parts = _in_parts(rows, turns_per_part).groupBy(F.col("chat.conv_id").alias("conv_id"), "part")
-    parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    rows = turns.select("conv_id", F.struct(F.isnull("turn"), "turn", role, text).alias("turn"))
+    parts = _gathered(rows, turns_per_part)
     parts = parts.select("conv_id", "part", _pieces(_messages(F.col("turns")), trained_role).alias("pieces"))
     return parts.select(
         "conv_id", "part", F.array_join("pieces.text", "").alias("text"), _spans(F.col("pieces")).alias("loss_spans")
@@ -89,18 +87,20 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     )
 
 
-def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each turn's ``part``. Only the turns of overlong conversations need numbering."""
-    first_part = F.lit(0).cast("long")
-    overlong = rows.groupBy("chat").count().where(F.col("count") > turns_per_part).select("chat")
+def _gathered(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each ``part`` of each conversation with its sorted ``turns``. Only overlong ones need their turns numbered."""
+    turns, first_part = F.sort_array(F.collect_list("turn")).alias("turns"), F.lit(0).cast("long")
+    # Structs are equal even when both hold null, so the null conversation survives the joins.
+    chat = F.struct("conv_id").alias("chat")
+    overlong = rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select(chat)
     if overlong.isEmpty():
-        return rows.withColumn("part", first_part)
-    lookup = Lookup.of(overlong)
+        return rows.groupBy("conv_id").agg(turns).withColumn("part", first_part)
+    lookup, rows = Lookup.of(overlong), rows.select("*", chat)
+    whole = lookup.join(rows, ["chat"], "anti").groupBy("conv_id").agg(turns).withColumn("part", first_part)
     # The salt lets a range end amid the copies of a much-repeated turn.
     salted = lookup.join(rows, ["chat"], "semi").withColumn("salt", F.spark_partition_id())
-    numbered = with_position(salted, ["turn", "salt"], ["chat"])
-    split = numbered.selectExpr("chat", "turn", f"(position - 1) DIV {turns_per_part} AS part")
-    return lookup.join(rows, ["chat"], "anti").withColumn("part", first_part).unionByName(split)
+    part = F.expr(f"(position - 1) DIV {turns_per_part}").alias("part")
+    return whole.unionByName(with_position(salted, ["turn", "salt"], ["chat"]).groupBy("conv_id", part).agg(turns))
 
 
 def _messages(turns: Column) -> Column:

@@ -51,8 +51,9 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, many_partitions):
         assert max(len(turns) for (turns,) in formatted.select(parse_chats("text")).collect()) <= turns_per_part
 
 
-def test_no_rows_and_no_python(spark, capsys):
+def test_no_rows_one_shuffle_and_no_python(spark, capsys):
     assert audit_chats(format_chats(turns_of(spark, []))).isEmpty()
     audit_chats(format_chats(turns_of(spark, [(1, 0, "user", "hello")]))).explain()
     plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
     assert not any(word in plan for word in ("Python", "Pandas", "InArrow"))
