@@ -82,15 +82,15 @@ def _members(rows: DataFrame, threshold: float, n: int, id_col: str, text_col: s
 def _components(sets: DataFrame, share: Fraction) -> DataFrame:
     """The ``component`` of each ``node``, in waves of meetings of which the last leaves no pair open."""
     prefixes = _prefixes(sets, share).withColumn("component", F.col("node"))
-    verified = _verify(_candidates(_with_local_pivots(_postings(prefixes)), share), sets, share)
+    verified = _verify(_candidates(_with_local_pivots(_postings(prefixes, share)), share), sets, share)
     prefixes, open_before, exhaustive = _merged(prefixes, verified), math.inf, False
     while not exhaustive:
-        tokens = materialize(_open_tokens(_postings(prefixes)))
-        entries, pairs = tokens.agg(F.sum("members"), F.sum(F.col("members") * 1.0 * F.col("outsiders"))).first()
+        tokens = materialize(_open_tokens(_postings(prefixes, share)))
+        entries, pairs = tokens.agg(F.sum("members"), F.sum("pairs")).first()
         if entries is None:
             break
         exhaustive = pairs <= MAX_PAIRS_PER_POSTING * entries or pairs > open_before / 2
-        postings = materialize(shuffled(tokens).join(_postings(prefixes), ["token"]))
+        postings = materialize(shuffled(tokens).join(_postings(prefixes, share), ["token"]))
         meetings = _with_all_others(postings) if exhaustive else _with_outside_pivots(postings)
         verdicts = _verify(_candidates(meetings, share).join(verified.hint("merge"), ["a", "b"], "anti"), sets, share)
         prefixes, verified, open_before = _merged(prefixes, verdicts), verified.unionByName(verdicts), pairs
@@ -114,24 +114,35 @@ def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
     return sets.select("node", "size", unshared.alias("unshared"), prefix.alias("prefix"))
 
 
-def _postings(prefixes: DataFrame) -> DataFrame:
-    """A row per ``token`` in a prefix. Its ``entry`` has the set's size and how many shingles come ``before``."""
+def _postings(prefixes: DataFrame, share: Fraction) -> DataFrame:
+    """A row per ``token`` in a prefix. Its ``entry`` has the set's size and how many shingles come ``before``.
+
+    An entry is ``early`` if enough of its set is left to match a set of the same size. At the first
+    common token of two similar sets the smaller one's entry is, so two late entries need never meet.
+    That spares the pairs among pages that share a template but are not near copies.
+    """
     rows = prefixes.select("*", F.posexplode("prefix").alias("at", "token"))
-    entry = F.struct("unshared", "node", "size", "component", (F.col("unshared") + F.col("at")).alias("before"))
-    return rows.select("token", entry.alias("entry"))
+    size, before = F.col("size"), F.col("unshared") + F.col("at")
+    entry = F.struct("unshared", "node", "size", "component", before.alias("before"))
+    return rows.select("token", entry.alias("entry"), (size - before >= _needed(share, size, size)).alias("early"))
 
 
 def _open_tokens(postings: DataFrame) -> DataFrame:
-    """The tokens that are in prefixes of several components.
+    """The tokens at which sets of different components have yet to meet.
 
-    Each has its number of ``members``, the ``lead`` component with most of them, and the number of ``outsiders``.
+    Each has its number of ``members`` and ``early_members``, the ``lead`` component with most
+    members, and the number of ``pairs`` that the others, its outsiders, would make in a full join.
     """
-    tokens = postings.groupBy("token", F.col("entry.component").alias("component")).count().groupBy("token")
-    return tokens.agg(
-        F.sum("count").alias("members"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
-        F.max_by("component", "count").alias("lead"),
-    ).where("outsiders > 0")
+    parts = postings.groupBy("token", F.col("entry.component").alias("component"))
+    parts = parts.agg(F.count("*").alias("members"), F.count_if("early").alias("early"))
+    tokens = parts.groupBy("token").agg(
+        F.sum("members").alias("members"),
+        F.sum("early").alias("early_members"),
+        F.max(F.struct("members", "early", "component")).alias("lead"),
+    )
+    members, early = F.col("members").cast("double"), F.col("early_members")
+    pairs = (members - F.col("lead.members")) * early + (early - F.col("lead.early")) * (members - early)
+    return tokens.withColumns({"pairs": pairs, "lead": F.col("lead.component")}).where("pairs > 0")
 
 
 def _with_local_pivots(postings: DataFrame) -> DataFrame:
@@ -148,14 +159,15 @@ def _with_outside_pivots(postings: DataFrame) -> DataFrame:
 
 
 def _with_all_others(postings: DataFrame) -> DataFrame:
-    """Let each token's outsiders meet all its members, in blocks so that a common token spreads over tasks."""
-    blocks = F.ceil(F.col("members") / POSTINGS_PER_BLOCK)
-    block = F.pmod(F.xxhash64("entry.node"), blocks)
-    members = postings.select("token", block.alias("block"), F.col("entry").alias("x"))
-    outsiders = postings.where("entry.component != lead").select(
-        "token", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("entry").alias("y")
-    )
-    return outsiders.join(members.hint("merge"), ["token", "block"])
+    """Let each token's outsiders meet its members, unless both are late, in blocks that spread a common token."""
+    early = F.col("early_members")
+    blocks = F.ceil(F.when(F.col("early"), early).otherwise(F.col("members") - early) / POSTINGS_PER_BLOCK)
+    members = postings.withColumn("block", F.pmod(F.xxhash64("entry.node"), blocks))
+    partners = F.when(F.col("early"), F.lit([True, False])).otherwise(F.lit([True]))
+    outsiders = postings.where("entry.component != lead").withColumn("early", F.explode(partners))
+    outsiders = outsiders.withColumn("block", F.explode(F.when(blocks > 0, F.sequence(F.lit(0), blocks - 1))))
+    keys = ["token", "early", "block"]
+    return outsiders.selectExpr(*keys, "entry AS y").join(members.selectExpr(*keys, "entry AS x").hint("merge"), keys)
 
 
 def _candidates(meetings: DataFrame, share: Fraction) -> DataFrame:

@@ -69,6 +69,17 @@ def test_a_large_group_is_joined_without_listing_its_pairs(spark, monkeypatch):
     assert len(set(verified)) == len(verified) < 5 * len(rows)
 
 
+def test_pages_of_one_template_do_not_meet_one_another(spark, monkeypatch):
+    meetings, prune = [], jaccard._candidates
+    monkeypatch.setattr(jaccard, "_candidates", lambda met, share: meetings.append(met.count()) or prune(met, share))
+    template = prose(0, 84)
+    rows = [(n, f"{template} {prose(n, 15 + n % 20)}") for n in range(1, 600)] + [(0, f"{template} {prose(700, 9)}")]
+    expected = brute_force(rows)
+    assert 1 < len({component for *_, component in expected}) < len(rows)
+    assert_rows(jaccard.near_duplicates(texts(spark, rows)), expected)
+    assert sum(meetings) < 20 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(None, text), (7, edited(text, 1, 1)), (7, edited(text, 1, 1)), (9, text), (3, None), (4, None)]
