@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
+PARTS = 128
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _ARROW_BATCHES_AT_ONCE = 4
@@ -22,14 +23,14 @@ _EDGE = 0
 
 
 def bucket_loads(batches: Iterator[pa.RecordBatch], max_len: int) -> Iterator[pa.RecordBatch]:
-    """One row for each string ``size``, with the ``loads`` that these passages put on its buckets."""
+    """The ``loads`` that these passages put on each ``part`` of the table, whose parts are summed separately."""
     loads = np.zeros((max_len, BUCKETS), np.int64)
     for text, places in _texts(batches, max_len):
         hashes = np.zeros(len(places), np.uint32)
         for size in range(1, max_len + 1):
             hashes, buckets = _extend(hashes, text[places + (size - 1)], size)
             loads[size - 1] += np.bincount(buckets, minlength=BUCKETS)
-    yield pa.record_batch({"size": np.arange(1, max_len + 1), "loads": [row.tobytes() for row in loads]})
+    yield pa.record_batch({"part": np.arange(PARTS), "loads": [part.tobytes() for part in loads.reshape(PARTS, -1)]})
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmine.functions.count_sketch import BUCKETS, CountSketch, bucket_loads
+from lexmine.functions.count_sketch import BUCKETS, PARTS, CountSketch, bucket_loads
 from lexmine.functions.units import to_text
 from lexmine.operators.lexicon import top_words
 from lexmine.operators.scores import neighbor_entropies, shard_words
@@ -46,12 +46,12 @@ def preview_top_words(passages: DataFrame, k: int = 1000, settings: Settings = D
 def _sketch(text: DataFrame, max_len: int) -> CountSketch:
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = sum(np.frombuffer(row.as_buffer(), np.int64) for batch in batches for row in batch["loads"])
-        yield pa.record_batch({"size": [key[0]], "loads": [loads.tobytes()]})
+        yield pa.record_batch({"part": [key[0]], "loads": [loads.tobytes()]})
 
-    schema, loads = "size long, loads binary", np.zeros((max_len, BUCKETS), np.int64)
+    schema, loads = "part long, loads binary", np.zeros((max_len, BUCKETS), np.int64)
     by_task = text.mapInArrow(partial(bucket_loads, max_len=max_len), schema)
-    for size, row in by_task.groupBy("size").applyInArrow(add, schema).collect():
-        loads[size - 1] = np.frombuffer(row, np.int64)
+    for part, sums in by_task.groupBy("part").applyInArrow(add, schema).collect():
+        loads.reshape(PARTS, -1)[part] = np.frombuffer(sums, np.int64)
     return CountSketch(loads)
 
 
