@@ -20,6 +20,7 @@ from lexmine.operators.passages import around, positions, stitch, stitch_in_plac
 from lexmine.operators.scores import neighbor_entropies
 from lexmine.session import materialize, materialize_table
 from lexmine.settings import Settings
+from lexmine.sources.sorted_files import in_key_ranges
 
 # Sorting is fastest while a task's windows stay in the processor's cache. Once that would take too
 # many tasks they grow instead, and spill if they must.
@@ -111,8 +112,11 @@ def window_ngrams(counts: DataFrame, max_len: int) -> DataFrame:
 
 
 def cumulative_ngrams(counts: DataFrame, shard_ids: Sequence[int], settings: Settings) -> DataFrame:
-    """Like ``frequent_ngrams``, from stored ``window_counts``; each of ``shard_ids`` includes all lower shards."""
-    windows = _sortable(counts).repartitionByRange(_task_count(counts, counts.count()), "window")
+    """Like ``frequent_ngrams``, from stored ``window_counts``; each of ``shard_ids`` includes all lower shards.
+
+    The counts are merged from their files, which should be sorted by window, and are never shuffled.
+    """
+    windows = _sortable(in_key_ranges(counts, "window", _task_count(counts, counts.count())))
     return _statistics(windows, Tally(settings.max_len, settings.min_count, cumulative=shard_ids))
 
 

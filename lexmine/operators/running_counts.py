@@ -12,24 +12,23 @@ from lexmine.operators.scores import neighbor_entropies
 from lexmine.session import materialize
 from lexmine.settings import Settings
 
-# All windows are sorted again only if the new ones are at least this share of them. The state must
-# thus grow by that much between two sorts, so that all sorts together cost a fixed multiple of the last.
-RESORTED_SHARE = 1 / 16
+# Below this share of all windows, recounting the strings of the new ones is cheaper than merging them all.
+MERGED_SHARE = 1 / 16
 
 
 def updated_ngrams(
     counts: DataFrame, fresh: DataFrame, previous: DataFrame, shard_ids: Sequence[int], settings: Settings
 ) -> DataFrame:
-    """What ``cumulative_ngrams`` gives for ``counts``, without moving them if few are new.
+    """What ``cumulative_ngrams`` gives for ``counts``, without even merging them if few are new.
 
-    Only the strings in the new windows can have changed. Those are broadcast and recounted where
-    the stored windows lie, so nothing but their sums is shuffled, and all others keep their row.
+    Only the strings in the new windows can have changed. If those can be broadcast, they are
+    recounted in a plain scan, and all other strings keep their row.
 
     Args:
         fresh: The rows of ``counts`` that are new.
         previous: The ``frequent_ngrams`` of all the other rows as one text, without ``shard_id``.
     """
-    if fresh.count() < RESORTED_SHARE * counts.count():
+    if fresh.count() < MERGED_SHARE * counts.count():
         touched = Lookup.of(window_ngrams(fresh, settings.max_len).select("units").distinct())
         if touched.small:
             same = touched.join(previous.withColumn("units", to_units("gram")), ["units"], "anti").drop("units")

@@ -86,9 +86,12 @@ def test_edges_can_count_as_distinct_neighbours(spark, many_partitions):
     assert_rows(frequent.where("gram != ''"), expected_statistics(shards, distinct_edges=True))
 
 
-def test_window_counts_give_the_statistics_of_all_shards_so_far(spark, many_partitions):
-    counts = window_counts(passages_of(spark, {1: TEXTS[:2], 2: TEXTS[2:90], 5: TEXTS[90:]}), SETTINGS.max_len)
-    frequent = cumulative_ngrams(counts, [0, 1, 3], SETTINGS)
+def test_window_counts_give_the_statistics_of_all_shards_so_far(spark, tmp_path, many_partitions):
+    path = str(tmp_path / "stored counts")
+    for shard_id, texts in {1: TEXTS[:2], 2: TEXTS[2:90], 5: TEXTS[90:]}.items():
+        counts = window_counts(passages_of(spark, {shard_id: texts}), SETTINGS.max_len)
+        counts.orderBy("window").write.mode("append").parquet(path)
+    frequent = cumulative_ngrams(spark.read.parquet(path), [0, 1, 3], SETTINGS)
     assert_rows(frequent.where("gram != ''"), expected_statistics({1: TEXTS[:2], 3: TEXTS[:90]}))
 
 

@@ -90,7 +90,7 @@ def test_the_running_lexicon_gains_and_loses_words(spark, tmp_path):
     assert bound not in model.words(received, SETTINGS)
 
 
-def test_a_small_batch_neither_shuffles_the_stored_windows_nor_leaves_scratch(spark, tmp_path):
+def test_a_small_batch_neither_shuffles_the_stored_windows_nor_leaves_scratch(spark, tmp_path, either_update):
     rng = random.Random(0)
     noise = ["".join(chr(0x6000 + rng.randrange(3000)) for _ in range(100)) for _ in range(1500)]
     deliveries = [[*TEXTS[:100], *noise], [text for text in TEXTS[100:130] if len(text or "") < 200], []]
@@ -107,9 +107,9 @@ def test_a_small_batch_neither_shuffles_the_stored_windows_nor_leaves_scratch(sp
     assert_rows(job.lexicon().select("word", "freq"), late.items())
 
 
-@pytest.fixture(params=[0, 2], ids=["sorted again", "recounted in place"])
+@pytest.fixture(params=[0, 2], ids=["merged", "recounted in place"])
 def either_update(request, monkeypatch):
-    monkeypatch.setattr("lexmine.operators.running_counts.RESORTED_SHARE", request.param)
+    monkeypatch.setattr("lexmine.operators.running_counts.MERGED_SHARE", request.param)
 
 
 def test_a_late_row_counts_from_the_next_judged_week(spark, tmp_path, either_update):
