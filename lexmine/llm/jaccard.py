@@ -1,4 +1,4 @@
-"""Grouping near copies by an exact Jaccard join of their word shingles.
+"""An exact Jaccard join of word shingles, and the groups of near copies that its links form.
 
 With shingles in rare-first order, two similar sets share one among the first few of each, their
 *prefixes*. Sets are joined on those, pruned by the length, positional and suffix filters (Xiao,
@@ -11,6 +11,7 @@ covers just the pairs that are still in different components, so no component is
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,46 @@ POSTINGS_PER_PIVOT = 2048
 _SUFFIX_FILTER_DEPTH = 2
 
 
+class Links(NamedTuple):
+    """The result of a join. Rows with equal sets form one *class*, so that copies make no pairs.
+
+    Attributes:
+        members: For each row its id, ``n_shingles``, ``class_id`` and ``n_links``, the number of other
+            rows that it links with, its copies included.
+        pairs: For each two linked classes ``class_a < class_b``, their ``n_common`` shingles and ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similarity_join(
+    docs: DataFrame, threshold: float = 0.75, n: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> Links:
+    """Every link between different sets, with sets, links and odd rows as in ``near_duplicates``.
+
+    A class is named by its least id; if it has rows with a null or shared id, by a number that is the
+    same on every run. The work grows with the number of pairs, so where only groups are needed,
+    ``near_duplicates`` is the cheaper way.
+    """
+    share = _share(threshold, n)
+    members, sets = _distinct_sets(keyed(docs, id_col), share, n, id_col, text_col)
+    postings = _postings(_prefixes(sets, share), share)
+    postings = materialize(shuffled(materialize(_open_tokens(postings))).join(postings, ["token"]))
+    links = _verify(_candidates(_with_all_others(postings), share), sets, share).where("common > 0")
+
+    classes = materialize(members.groupBy("node").agg(F.count("*").alias("rows")))
+    ends = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "partner"))
+    reached = shuffled(classes).join(ends, ["node"]).selectExpr("partner AS node", "rows").unionByName(classes)
+    degrees = shuffled(reached.groupBy("node").agg((F.sum("rows") - 1).alias("n_links")))
+    counted = degrees.join(members, ["node"]).select("id", "size", "node", "n_links")
+    pairs = links.selectExpr("a", "b", "common", "common / (sizes - common)")
+    return Links(
+        counted.toDF(id_col, "n_shingles", "class_id", "n_links"),
+        pairs.toDF("class_a", "class_b", "n_common", "similarity"),
+    )
+
+
 def near_duplicates(
     docs: DataFrame, threshold: float = 0.75, n: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -52,7 +93,10 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.75, n: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep one unchanged row of each component of ``near_duplicates``: one with the least id, null counting last."""
+    """Keep one row of each component of ``near_duplicates``: one with the least id, null counting last.
+
+    Its columns stay as they are, whatever their names.
+    """
     rows = keyed(docs, id_col)
     members = _members(rows, threshold, n, id_col, text_col)
     keepers = members.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "key"))["key"].alias("key"))
@@ -61,10 +105,25 @@ def drop_near_duplicates(
 
 
 def _members(rows: DataFrame, threshold: float, n: int, id_col: str, text_col: str) -> DataFrame:
-    """Each row's ``key``, ``id``, ``size`` and ``component``. Rows with equal sets enter the join as one ``node``."""
+    """Each row's ``key``, ``id``, ``size`` and ``component``."""
+    share = _share(threshold, n)
+    members, sets = _distinct_sets(rows, share, n, id_col, text_col)
+    labelled = shuffled(_components(sets, share)).join(members, ["node"], "left")
+    return materialize(labelled.selectExpr("key", "id", "size", "nvl(component, node) AS component"))
+
+
+def _share(threshold: float, n: int) -> Fraction:
     if not 0 < threshold <= 1 or n < 1:
         raise ValueError(f"need a threshold in (0, 1] and n of at least 1, got {threshold} and {n}")
-    share = Fraction(threshold).limit_denominator(10_000)
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _distinct_sets(rows: DataFrame, share: Fraction, n: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Rows with equal sets enter the join as one ``node``.
+
+    Returns each row's ``key``, ``id``, ``size`` and ``node``, and the ``size`` and ``tokens`` of the
+    nodes that share enough shingles to link at all.
+    """
     texts = rows.select("key", field(id_col).cast("long").alias("id"), field(text_col).alias("text"))
     summaries = materialize(summarise_sets(texts, n))
     firsts = shuffled(summaries.where("size > 0").groupBy("digest").agg(F.min("key").alias("node")))
@@ -75,13 +134,12 @@ def _members(rows: DataFrame, threshold: float, n: int, id_col: str, text_col: s
     originals = Lookup.of_stored(members.where("key != node").select("key")).join(texts, ["key"], "anti")
     sets = shared_shingles(originals, summaries, n, total(nodes, "size")).join(nodes, "key")
     sets = sets.where(F.size("tokens") >= _ceiling(share, F.col("size"))).withColumnRenamed("key", "node")
-    labelled = shuffled(_components(materialize(sets), share)).join(members, ["node"], "left")
-    return materialize(labelled.selectExpr("key", "id", "size", "nvl(component, node) AS component"))
+    return members, materialize(sets)
 
 
 def _components(sets: DataFrame, share: Fraction) -> DataFrame:
     """The ``component`` of each ``node``, in waves of meetings of which the last leaves no pair open."""
-    prefixes = _prefixes(sets, share).withColumn("component", F.col("node"))
+    prefixes = _prefixes(sets, share)
     verified = _verify(_candidates(_with_local_pivots(_postings(prefixes, share)), share), sets, share)
     prefixes, open_before, exhaustive = _merged(prefixes, verified), math.inf, False
     while not exhaustive:
@@ -99,7 +157,7 @@ def _components(sets: DataFrame, share: Fraction) -> DataFrame:
 
 def _merged(prefixes: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Give the components that some links connect one name."""
-    links = verdicts.where("linked").selectExpr("one_component AS word_a", "other_component AS word_b")
+    links = verdicts.where("common > 0").selectExpr("one_component AS word_a", "other_component AS word_b")
     if links.isEmpty():
         return prefixes
     names = connected_components(links).selectExpr("word AS component", "component AS name")
@@ -108,10 +166,10 @@ def _merged(prefixes: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
-    """Each set's number of ``unshared`` shingles, which open its prefix, and the rest of that ``prefix``."""
-    unshared = F.col("size") - F.size("tokens")
-    prefix = F.slice("tokens", 1, (F.size("tokens") - _ceiling(share, F.col("size")) + 1).cast("int"))
-    return sets.select("node", "size", unshared.alias("unshared"), prefix.alias("prefix"))
+    """Each set, as a ``component`` of its own, with the ``unshared`` shingles that open its ``prefix`` as a count."""
+    unshared = (F.col("size") - F.size("tokens")).alias("unshared")
+    prefix = F.slice("tokens", 1, (F.size("tokens") - _ceiling(share, F.col("size")) + 1).cast("int")).alias("prefix")
+    return sets.select("node", "size", F.col("node").alias("component"), unshared, prefix)
 
 
 def _postings(prefixes: DataFrame, share: Fraction) -> DataFrame:
@@ -119,12 +177,14 @@ def _postings(prefixes: DataFrame, share: Fraction) -> DataFrame:
 
     An entry is ``early`` if enough of its set is left to match a set of the same size. At the first
     common token of two similar sets the smaller one's entry is, so two late entries need never meet.
-    That spares the pairs among pages that share a template but are not near copies.
+    That spares the pairs among pages that share a template but are not near copies. Nor need two
+    entries meet that have the same ``previous`` token, for theirs cannot be the first in common.
     """
-    rows = prefixes.select("*", F.posexplode("prefix").alias("at", "token"))
+    steps = F.arrays_zip(F.col("prefix").alias("token"), F.array_prepend("prefix", F.lit(None)).alias("previous"))
+    rows = prefixes.select("*", F.posexplode(F.slice(steps, 1, F.size("prefix"))).alias("at", "step"))
     size, before = F.col("size"), F.col("unshared") + F.col("at")
     entry = F.struct("unshared", "node", "size", "component", before.alias("before"))
-    return rows.select("token", entry.alias("entry"), (size - before >= _needed(share, size, size)).alias("early"))
+    return rows.select("step.*", entry.alias("entry"), (size - before >= _needed(share, size, size)).alias("early"))
 
 
 def _open_tokens(postings: DataFrame) -> DataFrame:
@@ -167,7 +227,9 @@ def _with_all_others(postings: DataFrame) -> DataFrame:
     outsiders = postings.where("entry.component != lead").withColumn("early", F.explode(partners))
     outsiders = outsiders.withColumn("block", F.explode(F.when(blocks > 0, F.sequence(F.lit(0), blocks - 1))))
     keys = ["token", "early", "block"]
-    return outsiders.selectExpr(*keys, "entry AS y").join(members.selectExpr(*keys, "entry AS x").hint("merge"), keys)
+    members = members.selectExpr(*keys, "entry AS x", "previous AS x_previous").hint("merge")
+    meetings = outsiders.selectExpr(*keys, "entry AS y", "previous AS y_previous").join(members, keys)
+    return meetings.where("(x_previous = y_previous) IS NOT TRUE")
 
 
 def _candidates(meetings: DataFrame, share: Fraction) -> DataFrame:
@@ -188,34 +250,36 @@ def _candidates(meetings: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """Say of each pair whether it is ``linked``."""
+    """Add the sum of each pair's ``sizes``, and its number of ``common`` shingles if it links, or else 0."""
     loaded = pairs = materialize(pairs)
     for end in ("a", "b"):
         side = sets.selectExpr(f"node AS {end}", f"size AS {end}_size", f"tokens AS {end}_tokens")
         loaded = shuffled(side).join(loaded, [end], keys_from=pairs)
     needed = _needed(share, F.col("a_size"), F.col("b_size")).alias("needed")
-    loaded = loaded.select(F.struct(pairs.columns).alias("pair"), "a_tokens", "b_tokens", needed)
-    verdicts = map_batches(loaded, _verdicts, f"pair {pairs.schema.simpleString()}, linked boolean")
-    return materialize(verdicts.select("pair.*", "linked"))
+    pair = F.struct(*pairs.columns, F.expr("a_size + b_size").alias("sizes"))
+    loaded = loaded.select(pair.alias("pair"), "a_tokens", "b_tokens", needed)
+    verdicts = map_batches(loaded, _verdicts, f"pair {loaded.schema['pair'].dataType.simpleString()}, common long")
+    return materialize(verdicts.select("pair.*", "common"))
 
 
 def _verdicts(batches: Batches) -> Batches:
     for batch in batches:
         pairs = zip(batch["a_tokens"], batch["b_tokens"], batch["needed"].to_pylist())
-        linked = [_overlap_reaches(a.values.to_numpy(), b.values.to_numpy(), needed) for a, b, needed in pairs]
-        yield pa.record_batch({"pair": batch["pair"], "linked": pa.array(linked, pa.bool_())})
+        common = [_overlap(a.values.to_numpy(), b.values.to_numpy(), needed) for a, b, needed in pairs]
+        yield pa.record_batch({"pair": batch["pair"], "common": pa.array(common, pa.int64())})
 
 
-def _overlap_reaches(a: np.ndarray, b: np.ndarray, needed: int) -> bool:
-    """Whether two sorted lists share ``needed`` tokens. Their suffixes are intersected only if they may be enough."""
+def _overlap(a: np.ndarray, b: np.ndarray, needed: int) -> int:
+    """How many tokens two sorted lists share, or 0 if under ``needed``. Hopeless suffixes are not intersected."""
     if min(len(a), len(b)) < needed:
-        return False
+        return 0
     last = min(a[-needed], b[-needed])
     i, j = a.searchsorted(last, "right"), b.searchsorted(last, "right")
-    needed -= len(np.intersect1d(a[:i], b[:j], assume_unique=True))
-    if _overlap_bound(a[i:], b[j:], _SUFFIX_FILTER_DEPTH) < needed:
-        return False
-    return len(np.intersect1d(a[i:], b[j:], assume_unique=True)) >= needed
+    common = len(np.intersect1d(a[:i], b[:j], assume_unique=True))
+    if common + _overlap_bound(a[i:], b[j:], _SUFFIX_FILTER_DEPTH) < needed:
+        return 0
+    common += len(np.intersect1d(a[i:], b[j:], assume_unique=True))
+    return common if common >= needed else 0
 
 
 def _overlap_bound(a: np.ndarray, b: np.ndarray, depth: int) -> int:

@@ -12,9 +12,17 @@ from tests.compare import assert_rows
 from tests.llm.made_up import odd_rows, prose, texts, words_of
 
 
-def brute_force(rows, threshold="0.75", n=5):
+def shingle_sets(rows, n):
     split = [words_of((text or "").encode().lower().decode()) for _, text in rows]
-    sets = [{tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))} for words in split]
+    return [{tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))} for words in split]
+
+
+def link(a, b, threshold="0.75"):
+    return bool(a & b) and len(a & b) >= Fraction(threshold) * len(a | b)
+
+
+def brute_force(rows, threshold="0.75", n=5):
+    sets = shingle_sets(rows, n)
     groups = [{index} for index in range(len(rows))]
     for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
         if j not in groups[i] and (common := len(a & b)) and common >= Fraction(threshold) * (len(a) + len(b) - common):
@@ -80,6 +88,34 @@ def test_pages_of_one_template_do_not_meet_one_another(spark, monkeypatch):
     assert sum(meetings) < 20 * len(rows)
 
 
+def test_the_join_loses_no_link_between_different_sets(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(jaccard, "POSTINGS_PER_BLOCK", 4)
+    rng = random.Random(5)
+    rows = [(n, " ".join(rng.sample("abcdefghijklmn", rng.randint(0, 9)))) for n in range(250)]
+    sets = shingle_sets(rows, n=1)
+    classes = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    pairs = [(a, b) for a, b in itertools.combinations(sorted(set(classes)), 2) if link(sets[a], sets[b], "0.6")]
+    degrees = [sum(link(own, other, "0.6") for other in sets) - bool(own) for own in sets]
+
+    members, found = jaccard.similarity_join(texts(spark, rows), 0.6, n=1)
+    assert_rows(members, list(zip(range(len(rows)), map(len, sets), classes, degrees)))
+    overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs]
+    assert_rows(found, [(a, b, common, common / union) for a, b, common, union in overlaps])
+
+
+def test_the_join_counts_links_of_odd_rows_and_meets_near_copies_at_few_tokens(spark, monkeypatch):
+    meetings, prune = [], jaccard._candidates
+    monkeypatch.setattr(jaccard, "_candidates", lambda met, share: meetings.append(met.count()) or prune(met, share))
+    rows = [*((n, edited(prose(0, 1000), n, 1)) for n in range(40)), (40, prose(906, 60)), *odd_rows()]
+    sets = shingle_sets(rows, n=5)
+    expected = [(i, len(own), sum(link(own, other) for other in sets) - bool(own)) for (i, _), own in zip(rows, sets)]
+
+    members, pairs = jaccard.similarity_join(texts(spark, rows))
+    assert_rows(members.drop("class_id"), expected)
+    # Each pair has over 200 prefix tokens in common.
+    assert sum(meetings) < 30 * pairs.count()
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(None, text), (7, edited(text, 1, 1)), (7, edited(text, 1, 1)), (9, text), (3, None), (4, None)]
@@ -92,8 +128,12 @@ def test_one_row_of_each_group_stays(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_words(spark, rows):
     assert_rows(jaccard.near_duplicates(texts(spark, rows)), brute_force(rows))
+    members, pairs = jaccard.similarity_join(texts(spark, rows))
+    assert_rows(members, [(doc_id, 0, doc_id, 0) for doc_id, _ in rows])
+    assert pairs.isEmpty()
 
 
 @given(st.sets(st.integers(0, 30)), st.sets(st.integers(0, 30)), st.integers(1, 15))
 def test_the_suffix_filter_never_changes_a_verdict(a, b, needed):
-    assert jaccard._overlap_reaches(np.array(sorted(a)), np.array(sorted(b)), needed) == (len(a & b) >= needed)
+    expected = len(a & b) if len(a & b) >= needed else 0
+    assert jaccard._overlap(np.array(sorted(a)), np.array(sorted(b)), needed) == expected
