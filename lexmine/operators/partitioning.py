@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 
 from lexmine.session import materialize
 
+# Parquet's usual row group, the least that a scan can give to a task.
+ROW_GROUP_BYTES = 128 << 20
+
 
 def cores(rows: DataFrame) -> int:
     """How many tasks the session of these rows runs at once."""
@@ -24,8 +27,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a table of few files before heavy work on each row. Larger tables are not shuffled."""
-    return spread(rows, *keys) if len(rows.inputFiles()) < cores(rows) else rows
+    """Spread a table before heavy work on each row, unless it has a file or a row group's bytes for every core."""
+    scan = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    small = scan.stats().sizeInBytes() < cores(rows) * ROW_GROUP_BYTES
+    return spread(rows, *keys) if small and len(rows.inputFiles()) < cores(rows) else rows
 
 
 def in_stable_order(rows: DataFrame, *keys: str) -> DataFrame:
