@@ -1,10 +1,16 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop address as PyArrow spells it, which knows one scheme for S3 where Hadoop has three."""
+    return re.sub("^s3[an]:", "s3:", uri)
+
+
 class Folder:
     """A folder, which need not exist yet, seen through Hadoop's file system interface."""
 
@@ -15,8 +21,8 @@ class Folder:
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The folder's full address, which means the same on every machine."""
-        return self._files.makeQualified(self._root).toUri().toASCIIString()
+        """The folder's full address for PyArrow, which means the same on every machine."""
+        return arrow_uri(self._files.makeQualified(self._root).toUri().toASCIIString())
 
     def exists(self) -> bool:
         """Whether anything lies at this path."""

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lexmine.sources.folders import arrow_uri
+
 _SAMPLES_PER_RANGE = 20
 
 
@@ -24,11 +26,12 @@ def in_key_ranges(stored: DataFrame, key: str, tasks: int) -> DataFrame:
     share = _SAMPLES_PER_RANGE * tasks / max(sum(extent.rows for extent in extents), 1)
     sample = sorted({row[key] for row in stored.select(key).sample(min(share, 1.0), seed=0).collect()})
     ranges = list(itertools.pairwise([b"", *sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE], None]))
+    files = [(arrow_uri(path), least, most) for path, least, most, _ in extents]
 
     def fetch(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for low, high in (ranges[number] for batch in numbers for number in batch["id"].to_pylist()):
             wanted = (ds.field(key) >= low) & (ds.field(key) < high) if high else ds.field(key) >= low
-            for path, least, most, _ in extents:
+            for path, least, most in files:
                 if most >= low and (not high or least < high):
                     yield from ds.dataset(path, schema).to_batches(filter=wanted, use_threads=False)
 

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from lexmine import session
+from lexmine.sources.folders import arrow_uri
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -19,6 +20,11 @@ def test_a_cluster_must_name_a_shared_folder():
         session.shared_folder(cluster)
 
 
+def test_only_the_scheme_of_an_address_changes_for_pyarrow():
+    assert arrow_uri("s3a://bucket/s3a:/a%20b") == "s3://bucket/s3a:/a%20b"
+    assert arrow_uri("hdfs://host/s3n:") == "hdfs://host/s3n:"
+
+
 def test_settings_for_one_table_never_reach_the_session(spark, monkeypatch):
     monkeypatch.delattr(type(spark.conf), "set")
     zone = spark.range(1).selectExpr("current_timezone() AS zone")
