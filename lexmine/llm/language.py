@@ -25,6 +25,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 _GRAM_BYTES = (2, 4)
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _SORTED_BYTES = 4 << 20
+_LANGUAGES_HELD = 32
 _SEGMENT_BYTES = 24
 _ITERATIONS = 10
 # Every language borrows this share of the average model, so that strings that none has seen favour none.
@@ -51,6 +52,8 @@ def learn_languages(
 ) -> LanguageModel:
     """Count the n-grams of all whole texts by language. Rows without a language or a letter teach nothing.
 
+    Repeated rows count each time, other columns are ignored, and no rows give a model without languages.
+
     Raises:
         ValueError: If there are more than ``max_languages``, which bounds the size of the model.
     """
@@ -58,15 +61,12 @@ def learn_languages(
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"{lang_col} has more than {max_languages} values")
     partial = map_batches(labelled, _gram_counts, "lang string, bucket long, count long")
-    counts = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
-    languages = sorted(counts["lang"].unique().to_pylist())
-    shares = np.zeros((len(languages), _BUCKETS))
-    if languages:
-        rows = pc.index_in(counts["lang"], pa.array(languages)).to_numpy()
-        shares[rows, counts["bucket"].to_numpy()] = counts["count"].to_numpy()
-        shares /= shares.sum(axis=1, keepdims=True)
+    counts = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
+    profiles = sorted(counts.groupBy("lang").applyInArrow(_profile, "lang string, shares binary").collect())
+    shares = np.array([np.frombuffer(row.shares, "<f4") for row in profiles], np.float32).reshape(-1, _BUCKETS)
+    if profiles:
         shares = (1 - _SMOOTHING) * shares + _SMOOTHING * (shares.mean(axis=0) + 1 / _BUCKETS) / 2
-    return LanguageModel(languages, (np.log(shares) / _OVERLAP).astype(np.float32))
+    return LanguageModel([row.lang for row in profiles], np.log(shares) / _OVERLAP)
 
 
 def identify_languages(
@@ -77,7 +77,8 @@ def identify_languages(
     The score is the main language's share times the certainty of the chosen set, from 0 to 1.
     Ties go to the first language by name. A text that is null or has no letter, and any text under
     a model without languages, is ``und`` with a score of 0. Nothing but a row's own text matters,
-    so repeated rows get equal results, and no rows give no rows.
+    so repeated rows get equal results, and no rows give no rows. The three results replace columns
+    of their names, and all others stay.
 
     Args:
         penalty: What each further language must add to the log-likelihood, times the logarithm of
@@ -112,15 +113,27 @@ def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def _gram_counts(batches: Batches) -> Batches:
+    """Sum the first few languages, among which are the common ones, over the whole task. Others leave at once."""
     counts: dict[str, np.ndarray] = {}
     for batch in pieces(batches, piece_bytes=_SORTED_BYTES):
         for language in batch["lang"].unique().to_pylist():
             for piece in pieces([batch.filter(pc.equal(batch["lang"], language))]):
                 found = np.bincount(np.concatenate(_grams(piece["text"])[0]), minlength=_BUCKETS)
                 counts[language] = counts.get(language, 0) + found
-    for language, found in counts.items():
-        buckets = np.flatnonzero(found)
-        yield pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "count": found[buckets]})
+            if len(counts) > _LANGUAGES_HELD:
+                yield _filled_buckets(language, counts.pop(language))
+    yield from map(_filled_buckets, counts, counts.values())
+
+
+def _filled_buckets(language: str, counts: np.ndarray) -> pa.RecordBatch:
+    buckets = np.flatnonzero(counts)
+    return pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "count": counts[buckets]})
+
+
+def _profile(counts: pa.Table) -> pa.Table:
+    """One language's summed counts, at most a row per bucket, as the ``shares`` of all buckets in a single value."""
+    found = np.bincount(counts["bucket"].to_numpy(), counts["count"].to_numpy(), _BUCKETS)
+    return pa.table({"lang": counts["lang"][:1], "shares": [(found / found.sum()).astype("<f4").tobytes()]})
 
 
 def _verdicts(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.StructArray:

@@ -1,5 +1,6 @@
 import zlib
 
+import numpy as np
 import pytest
 
 from lexmine.llm.language import identify_languages, learn_languages
@@ -51,6 +52,14 @@ def test_odd_rows_depend_on_nothing_but_their_text(spark, model):
     assert_rows(identify_languages(texts(spark, rows[::-1]).coalesce(1), model), rows_of(found))
 
 
+def test_the_model_does_not_depend_on_how_many_languages_a_task_holds(spark, model):
+    rows = [(prose(seed, 300, parts), name) for seed in range(5) for name, parts in SYLLABLES.items()]
+    many = [(text, f"{name}-{copy:02}") for copy in range(15) for text, name in rows]
+    learned = learn_languages(labelled(spark, many).coalesce(1))
+    assert learned.languages == sorted({name for _, name in many})
+    assert np.allclose(learned.log_likelihoods, np.repeat(model.log_likelihoods, 15, axis=0), atol=1e-5)
+
+
 def test_no_rows_no_labels_and_too_many_labels(spark, model):
     assert identify_languages(texts(spark, []), model).isEmpty()
     ignorant = learn_languages(labelled(spark, []))
