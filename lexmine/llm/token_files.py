@@ -16,20 +16,21 @@ import functools
 import itertools
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lexmine.llm.arrays import Batches, as_bytes, from_bytes, map_batches, pieces
+from lexmine.llm.arrays import Batches, as_bytes, from_bytes, map_batches, offsets_of, pieces
 from lexmine.llm.rows import readable
 from lexmine.operators.ordering import running_totals
 from lexmine.operators.partitioning import spread
@@ -40,6 +41,7 @@ SEQUENCES_PER_BATCH = 256
 
 _PIECE_BYTES = 4 << 20
 _REMEMBERED_WORDS = 1 << 20
+_OPEN_FILES = 128
 _MANIFEST = "file string, start long, tokens long, first_sequence long, sequences long"
 
 
@@ -140,6 +142,34 @@ class TokenFile:
                 unfinished, start = [ids[ends[-1] :]], start + ends[-1]
 
 
+class TokenSequences(Sequence):
+    """The ids and attention masks of a whole folder as one list, for a trainer to index without Spark.
+
+    Files are opened as they are needed, so an instance can be sent to loader processes.
+
+    Args:
+        uri: An absolute path, or an address that PyArrow can open.
+    """
+
+    def __init__(self, uri: str) -> None:
+        manifest = pq.read_table(f"{uri}/manifest").sort_by("first_sequence")
+        self._files = [f"{uri}/{name}" for name in manifest["file"].to_pylist()]
+        self._offsets = offsets_of(manifest["sequences"].to_numpy())
+
+    def __len__(self) -> int:
+        return int(self._offsets[-1])
+
+    def __getitem__(self, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        index = range(len(self))[index]
+        file = self._offsets.searchsorted(index, "right") - 1
+        return _opened(self._files[file]).sequence(int(index - self._offsets[file]))
+
+
+@functools.lru_cache(maxsize=_OPEN_FILES)
+def _opened(uri: str) -> TokenFile:
+    return TokenFile(uri)
+
+
 class _Encoder:
     """A tokenizer that remembers the ids of the first million distinct words, among which are all common ones."""
 

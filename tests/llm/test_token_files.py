@@ -1,4 +1,5 @@
 import itertools
+import pickle
 import shutil
 import zlib
 from collections import Counter
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lexmine.llm.queries import WORD_VOCABULARY, token_file_index, vocabulary
-from lexmine.llm.token_files import TokenFile, read_token_files, write_token_files
+from lexmine.llm.token_files import TokenFile, TokenSequences, read_token_files, write_token_files
 from tests.compare import assert_rows
 from tests.llm.made_up import odd_rows, prose, sample_table, texts
 
@@ -47,6 +48,18 @@ def test_sequences_are_equally_long_and_not_copied(spark, tmp_path):
             assert ids[mask.to_pylist()].tolist() == expected[9 * index : 9 * index + 9].tolist()
 
 
+def test_a_folder_is_indexed_as_one_list(spark, tmp_path, many_partitions):
+    rows, path = [(n, prose(n, 30)) for n in range(40)], str(tmp_path / "a folder")
+    manifest = write_token_files(texts(spark, rows), path, vocabulary(WORD_VOCABULARY), 1, 16).collect()
+    sequences = pickle.loads(pickle.dumps(TokenSequences(path)))
+    assert len(manifest) > 1 and len(sequences) == sum(entry.sequences for entry in manifest)
+
+    expected = np.concatenate(list(map(encoder(WORD_VOCABULARY), (text for _, text in rows))))
+    assert np.concatenate([ids[mask.to_pylist()] for ids, mask in sequences]).tolist() == expected.tolist()
+    last, mask = sequences[-1]
+    assert not last.flags.owndata and last[mask.to_pylist()].tolist() == expected[-mask.true_count :].tolist()
+
+
 def test_files_roll_over_and_only_listed_ones_count(spark, tmp_path):
     rows, path = [(n, "word " * 30_000) for n in range(300)], tmp_path / "tokens"
     options = {"tokens_per_file": 1000, "by_word": True}
@@ -59,6 +72,7 @@ def test_files_roll_over_and_only_listed_ones_count(spark, tmp_path):
 def test_no_rows_and_no_overwriting(spark, tmp_path):
     arguments = texts(spark, []), str(tmp_path / "tokens"), vocabulary(WORD_VOCABULARY), 1
     assert write_token_files(*arguments).isEmpty() and read_token_files(spark, arguments[1]).isEmpty()
+    assert not list(TokenSequences(arguments[1]))
     with pytest.raises(FileExistsError):
         write_token_files(*arguments)
 
