@@ -43,6 +43,7 @@ def plan_mix(
     Null is a source like any other. Texts without words, null included, have no copies, and long
     ones are taken whole or not at all. Rows with a null or shared id, even repeated ones, are drawn
     one by one. Equal input gives equal output however it is partitioned, and no rows give no rows.
+    The four results replace columns of their names, and all others stay.
 
     Args:
         weights: Whole numbers, either by source, where others weigh 0, or as a pattern that repeats

@@ -89,9 +89,10 @@ class Topology:
 def assign_slots(docs: DataFrame, topology: Topology, id_col: str = "doc_id") -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there: its place in id order, from 0 and without gaps.
 
-    Nothing but the id decides the shard, so the other columns may hold anything. Rows with the
-    same id share a shard and have neighbouring slots, in an order that their content fixes; null
-    ids count as one and come last. No rows give no rows.
+    Nothing but the id decides the shard, so null, empty and very long texts are placed like any
+    other. Rows with the same id share a shard and have neighbouring slots, in an order that their
+    content fixes; null ids count as one and come last. The two results replace columns of their
+    names, and all others stay. No rows give no rows.
     """
     # The salt lets a range end amid the copies of a much-repeated row.
     ties = {"content": F.xxhash64(F.col("row").cast("string")), "salt": F.spark_partition_id()}

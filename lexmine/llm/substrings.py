@@ -46,8 +46,9 @@ def remove_repeats(docs: DataFrame, width: int = 35, id_col: str = "doc_id", tex
     Returns every row with its remaining text, ``n_words`` (before), ``n_removed`` and the
     ``removed`` runs, each as its ``first`` word, from 0, and its ``size``.
 
-    Null and empty texts, and those shorter than a window, are unchanged. Rows with a null or shared
-    id count like any other, so a repeated row loses all its windows. No rows give no rows.
+    Null and empty texts, and those shorter than a window, are unchanged; long ones count whole. Rows
+    with a null or shared id count like any other, so a repeated row loses all its windows. The
+    results replace columns of their names, and all others stay. No rows give no rows.
     """
     if width < 1:
         raise ValueError(f"width must be at least 1, got {width}")
