@@ -180,11 +180,11 @@ def _postings(prefixes: DataFrame, share: Fraction) -> DataFrame:
     That spares the pairs among pages that share a template but are not near copies. Nor need two
     entries meet that have the same ``previous`` token, for theirs cannot be the first in common.
     """
-    steps = F.arrays_zip(F.col("prefix").alias("token"), F.array_prepend("prefix", F.lit(None)).alias("previous"))
-    rows = prefixes.select("*", F.posexplode(F.slice(steps, 1, F.size("prefix"))).alias("at", "step"))
+    rows = prefixes.select("*", F.posexplode("prefix").alias("at", "token"))
     size, before = F.col("size"), F.col("unshared") + F.col("at")
     entry = F.struct("unshared", "node", "size", "component", before.alias("before"))
-    return rows.select("step.*", entry.alias("entry"), (size - before >= _needed(share, size, size)).alias("early"))
+    early, previous = size - before >= _needed(share, size, size), F.get("prefix", F.col("at") - 1)
+    return rows.select("token", entry.alias("entry"), early.alias("early"), previous.alias("previous"))
 
 
 def _open_tokens(postings: DataFrame) -> DataFrame:

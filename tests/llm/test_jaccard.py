@@ -53,6 +53,12 @@ def test_the_threshold_itself_links(spark):
     assert_rows(jaccard.near_duplicates(texts(spark, rows)), [(1, 4, 1), (2, 3, 1), (3, 3, 3), (4, 2, 4)])
 
 
+def test_very_long_near_copies_link(spark):
+    rows = [(n, edited(prose(0, 200_000), n, 100)) for n in range(2)]
+    a, b = shingle_sets(rows, n=5)
+    assert_rows(jaccard.similarity_join(texts(spark, rows)).pairs, [(0, 1, len(a & b), len(a & b) / len(a | b))])
+
+
 def test_small_sets_that_overlap_everywhere(spark, no_broadcast, monkeypatch):
     for limit in ("MAX_PAIRS_PER_POSTING", "POSTINGS_PER_BLOCK", "POSTINGS_PER_PIVOT"):
         monkeypatch.setattr(jaccard, limit, 4)
