@@ -1,9 +1,10 @@
 """Iterative algorithms on graphs of words."""
 
 import itertools
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.operators.joins import Lookup
@@ -22,16 +23,18 @@ def both_ways(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked ``word`` with a ``component``, which is one of the words connected to it.
 
-    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): each node points to the member
-    of its neighbourhood with the lowest hash and merges into the node that a few such pointers
-    lead to. Then a fresh hash is drawn for the smaller graph. The steps grow with the logarithm
-    of its size, however long its chains are.
+    Uses randomised contraction (after Boegeholz, Brand and Todor, 2020): each node points to its
+    neighbour with the lowest hash and merges into the node that a few such pointers lead to. Then
+    a fresh hash is drawn for the smaller graph. The steps grow with the logarithm of its size,
+    however long its chains are. As no node points to itself, a star of any size takes one step.
     """
     edges, merges = materialize_table(both_ways(links)), []
     for step in itertools.count():
-        lottery = F.least(*(F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("end")) for end in edges.columns))
-        pointers = Lookup.of(edges.groupBy("word").agg(F.min(lottery)["end"].alias("component")))
-        merge = pointers.derive(materialize(reduce(_relabel, [pointers] * _POINTERS_FOLLOWED, pointers.table)))
+        lowest = F.min_by("other", F.xxhash64("other", F.lit(step)))
+        pointers = Lookup.of(edges.groupBy("word").agg(lowest.alias("component")))
+        reached = reduce(_relabel, [pointers] * _POINTERS_FOLLOWED, pointers.table)
+        # Every trail ends in two nodes that point to each other, of which the lesser stands for both.
+        merge = pointers.derive(materialize(_relabel(reached, pointers, F.least)))
         merges.append(merge)
         merged = merge.renamed(word="other", component="other_component").join(merge.join(edges, ["word"]), ["other"])
         between = merged.where("component != other_component").select("component", "other_component")
@@ -63,7 +66,7 @@ def centrality(words: DataFrame, links: DataFrame, iterations: int = 20, damping
     return ranked.select("word", "links", "score").fillna({"links": 0, "score": 1 - damping})
 
 
-def _relabel(labels: DataFrame, merge: Lookup) -> DataFrame:
-    """Move each ``component`` on to where a merge puts it, if anywhere."""
+def _relabel(labels: DataFrame, merge: Lookup, choose: Callable[[str, str], Column] = F.coalesce) -> DataFrame:
+    """Move each ``component`` on to where a merge puts it, if anywhere, or ``choose`` between there and here."""
     moved = merge.renamed(component="later").renamed(word="component").join(labels, ["component"], "left")
-    return moved.select("word", F.coalesce("later", "component").alias("component"))
+    return moved.select("word", choose("later", "component").alias("component"))

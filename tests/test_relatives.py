@@ -42,6 +42,24 @@ def test_a_long_chain_is_one_component(spark):
     assert component["x"] == component["y"] != component["w0"]
 
 
+def test_stars_of_any_size_take_one_step(spark, plans):
+    links = spark.range(3, 30_000).selectExpr("id % 3 AS word_a", "id AS word_b")
+    component = dict(connected_components(links).collect())
+    assert len(set(component.values())) == 3 and all(component[node] % 3 == node % 3 for node in range(30_000))
+    assert sum("min_by" in plan for plan in plans) == 1
+
+
+def test_components_of_a_random_graph_with_loops_and_repeated_links(spark):
+    rng = random.Random(1)
+    links = [(rng.randrange(600), rng.randrange(600)) for _ in range(350)] * 2 + [(600, 600)]
+    groups = {node: frozenset([node]) for link in links for node in link}
+    for a, b in links:
+        groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
+    component = dict(connected_components(frames.frame(spark, "word_a long, word_b long", links)).collect())
+    assert all(component[node] in group for node, group in groups.items())
+    assert len(set(component.values())) == len(set(groups.values()))
+
+
 def test_words_without_links_are_families_of_one(spark):
     assert_rows(word_families(frames.lexicon(spark, {"ab": 2, "cde": 3})), [("ab", "ab", 1, 2), ("cde", "cde", 1, 3)])
 
