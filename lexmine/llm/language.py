@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lexmine.llm.arrays import Batches, as_bytes, map_batches, offsets_of, pieces, ranges, slices
@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
+_BUCKETS_PER_PART = 1 << 11
 _GRAM_BYTES = (2, 4)
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _SORTED_BYTES = 4 << 20
@@ -62,11 +63,8 @@ def learn_languages(
         raise ValueError(f"{lang_col} has more than {max_languages} values")
     partial = map_batches(labelled, _gram_counts, "lang string, bucket long, count long")
     counts = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
-    profiles = sorted(counts.groupBy("lang").applyInArrow(_profile, "lang string, shares binary").collect())
-    shares = np.array([np.frombuffer(row.shares, "<f4") for row in profiles], np.float32).reshape(-1, _BUCKETS)
-    if profiles:
-        shares = (1 - _SMOOTHING) * shares + _SMOOTHING * (shares.mean(axis=0) + 1 / _BUCKETS) / 2
-    return LanguageModel([row.lang for row in profiles], np.log(shares) / _OVERLAP)
+    parts = counts.withColumn("part", F.expr(f"bucket DIV {_BUCKETS_PER_PART}")).groupBy("lang", "part")
+    return _model(parts.applyInArrow(_packed_part, "lang string, part long, counts binary").collect())
 
 
 def identify_languages(
@@ -130,10 +128,22 @@ def _filled_buckets(language: str, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "count": counts[buckets]})
 
 
-def _profile(counts: pa.Table) -> pa.Table:
-    """One language's summed counts, at most a row per bucket, as the ``shares`` of all buckets in a single value."""
-    found = np.bincount(counts["bucket"].to_numpy(), counts["count"].to_numpy(), _BUCKETS)
-    return pa.table({"lang": counts["lang"][:1], "shares": [(found / found.sum()).astype("<f4").tobytes()]})
+def _packed_part(counts: pa.Table) -> pa.Table:
+    """The summed ``counts`` of one part of a language's buckets, at most a row for each, as a single value."""
+    found = np.bincount(counts["bucket"].to_numpy() % _BUCKETS_PER_PART, counts["count"].to_numpy(), _BUCKETS_PER_PART)
+    return counts.select(["lang", "part"])[:1].append_column("counts", pa.array([found.astype("<f4").tobytes()]))
+
+
+def _model(parts: list[Row]) -> LanguageModel:
+    """Put the packed parts together and smooth them. A part in which a language has no n-gram is absent."""
+    languages = sorted({row.lang for row in parts})
+    shares = np.zeros((len(languages), _BUCKETS), np.float32)
+    for language, part, counts in parts:
+        shares[languages.index(language)].reshape(-1, _BUCKETS_PER_PART)[part] = np.frombuffer(counts, "<f4")
+    if languages:
+        shares /= shares.sum(axis=1, keepdims=True)
+        shares = (1 - _SMOOTHING) * shares + _SMOOTHING * (shares.mean(axis=0) + 1 / _BUCKETS) / 2
+    return LanguageModel(languages, np.log(shares) / _OVERLAP)
 
 
 def _verdicts(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.StructArray:
