@@ -1,19 +1,26 @@
 """String counts that follow the edits and withdrawals of adverts."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmine.functions.text import clean
 from lexmine.operators.joins import Lookup
-from lexmine.operators.ngrams import ngram_counts, ngrams
-from lexmine.operators.partitioning import spread
-from lexmine.operators.passages import isolate, pool
+from lexmine.operators.ngrams import sorted_ngram_counts
+from lexmine.operators.partitioning import cores, spread
+from lexmine.operators.passages import isolate
 from lexmine.session import materialize
 from lexmine.settings import DEFAULT, Settings
+from lexmine.sources.sorted_files import map_key_ranges
 from lexmine.sources.store import State, Store, Table
 
 CHANGE_KINDS = ("upsert", "delete")
 
+_STRINGS_PER_RANGE = 2_000_000
+
 
 def _newest_bodies(bodies: DataFrame) -> DataFrame:
     return bodies.groupBy("ad_id").agg(F.max(F.struct("version", "clean")).alias("newest")).select("ad_id", "newest.*")
@@ -28,7 +35,7 @@ TABLES = {
     "bodies": Table(
         "ad_id long, version struct<changed_at: timestamp_ntz, change_id: long>, clean string", _newest_bodies
     ),
-    "counts": Table("gram string, freq long", _summed_counts),
+    "counts": Table("gram string, freq long", _summed_counts, sorted_by="gram", partial_rows=True),
     "quarantine": Table(
         "change_id long, ad_id long, change_kind string, changed_at timestamp_ntz, body string",
         lambda changes: changes.distinct(),
@@ -48,8 +55,7 @@ class LiveCounts:
         bodies = adverts.groupBy("ad_id").agg(clean(F.max_by("body", "line_id")).alias("clean"))
         with self.store.update() as state:
             state.replace("bodies", bodies)
-            passages = pool(spread(state.read("bodies"), "ad_id"), self._settings.max_len)
-            state.replace("counts", ngram_counts(passages, self._settings.max_len))
+            state.replace("counts", self._counted(spread(state.read("bodies"), "ad_id")), in_order=True)
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Merge in each advert's last change, unless a change as new is already applied.
@@ -61,19 +67,21 @@ class LiveCounts:
         with self.store.update() as state:
             state.add("quarantine", changes.where(~known).distinct())
             edits = materialize(_effective_edits(changes.where(known), state))
-            before, increments = state.increments("counts"), len(state.folders.get("counts", []))
-            differences = state.add("counts", self._differences(edits))
+            before = state.increments("counts")
+            differences = state.add("counts", self._differences(edits), in_order=True)
             state.add("bodies", edits)
-        return _frequent_moves(before, increments, differences, self._settings.min_count)
+        return _frequent_moves(before, differences, self._settings.min_count)
 
     def counts(self) -> DataFrame:
         """Each ``gram`` that occurs, with its ``freq``."""
         return self.store.read("counts")
 
     def _differences(self, edits: DataFrame) -> DataFrame:
-        signed = F.stack(F.lit(2), F.col("clean"), F.lit(1), F.col("old_clean"), F.lit(-1)).alias("clean", "freq")
-        texts = spread(edits.where("clean != old_clean"), "ad_id").select(signed)
-        return _summed_counts(ngrams(isolate(texts, self._settings.max_len), 1, self._settings.max_len))
+        signed = F.stack(F.lit(2), F.col("clean"), F.lit(1), F.col("old_clean"), F.lit(-1)).alias("clean", "weight")
+        return self._counted(spread(edits.where("clean != old_clean"), "ad_id").select(signed))
+
+    def _counted(self, records: DataFrame) -> DataFrame:
+        return sorted_ngram_counts(materialize(isolate(records, self._settings.max_len)), self._settings.max_len)
 
 
 def _effective_edits(changes: DataFrame, state: State) -> DataFrame:
@@ -87,11 +95,16 @@ def _effective_edits(changes: DataFrame, state: State) -> DataFrame:
     return compared.where("old_version IS NULL OR version > old_version").fillna({"old_clean": ""})
 
 
-def _frequent_moves(before: DataFrame, increments: int, differences: DataFrame, min_count: int) -> DataFrame:
-    terms = before.selectExpr("gram", "freq AS old", "freq AS new").union(differences.selectExpr("gram", "0", "freq"))
-    # A sum can only reach the gate if some term reaches its share of it. This spares the rare
-    # strings, which are most of the table, from being shuffled.
-    large = terms.where(F.col("new") >= min_count // (increments + 1)).select("gram").distinct()
-    sums = Lookup.of(large).join(terms, ["gram"], "semi").groupBy("gram")
-    moves = sums.agg(F.sum("old").alias("old_freq"), F.sum("new").alias("new_freq")).where("old_freq != new_freq")
-    return moves.where(F.greatest("old_freq", "new_freq") >= min_count)
+def _frequent_moves(before: DataFrame, differences: DataFrame, min_count: int) -> DataFrame:
+    """Both tables are sorted, so they are compared range by range and their many rare strings are never shuffled."""
+
+    def compare(old: pa.Table, change: pa.Table) -> Iterator[pa.RecordBatch]:
+        old = old.filter(pc.is_in(old["gram"], change["gram"]))
+        terms = [old.append_column("old", old["freq"]), change.append_column("old", pc.multiply(change["freq"], 0))]
+        sums = pa.concat_tables(terms).group_by("gram", use_threads=False).aggregate([("old", "sum"), ("freq", "sum")])
+        moves = pa.table({"gram": sums["gram"], "old_freq": sums["old_sum"], "new_freq": sums["freq_sum"]})
+        was, now = pc.field("old_freq"), pc.field("new_freq")
+        yield from moves.filter((was != now) & ((was >= min_count) | (now >= min_count))).to_batches()
+
+    ranges = max(cores(before), (before.count() + 4 * differences.count()) // _STRINGS_PER_RANGE)
+    return map_key_ranges([before, differences], "gram", ranges, compare, "gram string, old_freq long, new_freq long")

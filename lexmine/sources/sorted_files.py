@@ -1,4 +1,4 @@
-"""Reading several sorted Parquet tables as one, in ranges of their key, without a shuffle.
+"""Merging several sorted Parquet tables in ranges of their key, without a shuffle.
 
 Spark gives a task whole files or splits, so it would have to shuffle every row to bring the same
 keys of different tables together. Here each task fetches its range from the files that reach into
@@ -6,33 +6,65 @@ it, and skips all other row groups. The files must be on a file system that PyAr
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.dataset as ds
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
+from lexmine.session import materialize
 from lexmine.sources.folders import arrow_uri
 
-_SAMPLES_PER_RANGE = 20
+_TASKS_PER_CORE = 16
 
 
-def in_key_ranges(stored: DataFrame, key: str, tasks: int) -> DataFrame:
-    """The rows of some files that are each sorted by a binary key, in about ``tasks`` partitions of adjoining keys."""
-    spark, schema = stored.sparkSession, to_arrow_schema(stored.schema)
-    extents = stored.groupBy("_metadata.file_path").agg(F.min(key), F.max(key), F.count("*").alias("rows")).collect()
-    share = _SAMPLES_PER_RANGE * tasks / max(sum(extent.rows for extent in extents), 1)
-    sample = sorted({row[key] for row in stored.select(key).sample(min(share, 1.0), seed=0).collect()})
-    ranges = list(itertools.pairwise([b"", *sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE], None]))
-    files = [(arrow_uri(path), least, most) for path, least, most, _ in extents]
+def map_key_ranges(
+    tables: Sequence[DataFrame],
+    key: str,
+    ranges: int,
+    merge: Callable[..., Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Call ``merge`` on each of about so many ranges of a key, with every table's rows in that range.
 
-    def fetch(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for low, high in (ranges[number] for batch in numbers for number in batch["id"].to_pylist()):
-            wanted = (ds.field(key) >= low) & (ds.field(key) < high) if high else ds.field(key) >= low
-            for path, least, most in files:
-                if most >= low and (not high or least < high):
-                    yield from ds.dataset(path, schema).to_batches(filter=wanted, use_threads=False)
+    Args:
+        tables: Whole files of one schema, each sorted by the key.
+    """
+    spark, stored = tables[0].sparkSession, to_arrow_schema(tables[0].schema)
+    paths = [(number, arrow_uri(path)) for number, table in enumerate(tables) for path in table.inputFiles()]
+    kind, cores = stored.field(key).type, spark.sparkContext.defaultParallelism
+    described = pa.schema({"file": pa.int64(), "least": kind, "most": kind})
 
-    return spark.range(len(ranges), numPartitions=len(ranges)).mapInArrow(fetch, stored.schema)
+    def describe(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (number for batch in numbers for number in batch["id"].to_pylist()):
+            (fragment,) = ds.dataset(paths[file][1]).get_fragments()
+            limits = [group.statistics[key] for group in fragment.row_groups if group.num_rows]
+            ends = ([limit[end] for limit in limits] for end in ("min", "max"))
+            yield pa.record_batch([[file] * len(limits), *ends], schema=described)
+
+    groups = materialize(spark.range(0, len(paths), 1, cores).mapInArrow(describe, from_arrow_schema(described)))
+    extents = groups.groupBy("file").agg(F.min("least"), F.max("most")).collect()
+    files = [(*paths[file], least, most) for file, least, most in extents]
+    firsts = groups.repartitionByRange(ranges, "least").groupBy(F.spark_partition_id()).agg(F.min("least"))
+    starts = sorted(least for _, least in firsts.collect()) if ranges > 1 else []
+    spans = list(itertools.pairwise([None, *starts[1:], None]))
+
+    def fetch(table: int, low: bytes | str | None, high: bytes | str | None) -> pa.Table:
+        wanted = ds.scalar(True) if low is None else ds.field(key) >= low
+        wanted = wanted if high is None else wanted & (ds.field(key) < high)
+        parts = (
+            ds.dataset(path, stored).to_table(filter=wanted, use_threads=False)
+            for number, path, least, most in files
+            if number == table and (low is None or most >= low) and (high is None or least < high)
+        )
+        return pa.concat_tables([stored.empty_table(), *parts])
+
+    def run(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for span in (spans[number] for batch in numbers for number in batch["id"].to_pylist()):
+            yield from merge(*(fetch(table, *span) for table in range(count)))
+
+    count = len(tables)
+    return spark.range(0, len(spans), 1, min(len(spans), _TASKS_PER_CORE * cores)).mapInArrow(run, schema)
