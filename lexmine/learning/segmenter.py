@@ -7,26 +7,27 @@ regression weighs this evidence.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmine.functions import lattice
-from lexmine.functions.units import to_units
-from lexmine.operators.joins import Lookup
-from lexmine.operators.matching import attach_matches
+from lexmine.functions.batches import short_batches, text_codes, text_slices
+from lexmine.functions.text import EDGE
+from lexmine.learning.contexts import CONTEXTS, ContextTable, gaps_and_keys, key_of
 from lexmine.operators.ngrams import frequent_ngrams
 from lexmine.operators.partitioning import in_stable_order
-from lexmine.operators.passages import around, isolate, pool, positions
-from lexmine.session import materialize
+from lexmine.operators.passages import pool
+from lexmine.session import materialize, ship_package
 from lexmine.settings import Settings
 
-# Each context's start, relative to the character after the gap, and its length.
-CONTEXTS = {"pair_before": (-2, 2), "pair_across": (-1, 2), "pair_after": (0, 2), "before": (-1, 1), "after": (0, 1)}
-
 _UNMARKED = Settings(max_len=2, min_count=3)
 _EVIDENCE = ("freq", "left_entropy", "right_entropy", "cuts", "joins")
 
@@ -35,56 +36,75 @@ _EVIDENCE = ("freq", "left_entropy", "right_entropy", "cuts", "joins")
 class Segmenter:
     """A gap is cut if the ``bias`` and the ``score`` of each of its contexts add up to more than zero."""
 
-    scores: Lookup
+    scores: DataFrame
     bias: float
 
     @classmethod
     def fit(cls, sentences: DataFrame, id_col: str, unmarked: DataFrame) -> Segmenter:
         """Learn from the result of ``marked_text`` and from records of unmarked ``clean`` text."""
-        gaps = _labelled_gaps(sentences, id_col)
-        evidence = Lookup.of(_evidence(gaps, unmarked))
-        score, bias = _fit_score(_join_contexts(gaps, evidence, "evidence"), id_col)
-        return cls(Lookup.of(evidence.table.select("context", "key", score.alias("score"))), bias)
+        sentences = sentences.select(id_col, "clean", "pieces")
+        evidence = materialize(_evidence(_labelled_gaps(sentences), unmarked))
+        score, bias = _fit_score(sentences, id_col, evidence)
+        uses = F.greatest("uses", "freq").alias("uses")
+        return cls(evidence.select("context", "key", score.alias("score"), uses), bias)
+
+    @cached_property
+    def _table(self) -> ContextTable:
+        return ContextTable(self.scores, ["score"])
 
     def segment(self, records: DataFrame, id_col: str) -> DataFrame:
         """Replace ``clean`` by ``segmented``, the same text with a space at each predicted cut."""
-        scored = _join_contexts(_gaps(records, id_col), self.scores, "score")
-        joined = scored.where(self.bias + sum(F.zeroifnull(name) for name in CONTEXTS) <= 0)
-        # An uncut gap is a match of its two characters, and a word is a chain of those.
-        bridged = attach_matches(records, joined.withColumns({"offset": F.col("offset") - 1, "size": F.lit(2)}), id_col)
-        words = lattice.stretches("clean", "matches")
-        return bridged.withColumn("segmented", F.array_join(words, " ")).drop("clean", "matches")
+        read, bias = self._table.reader(), self.bias
+
+        def cut(texts: pa.Array, rare: pa.Array) -> pa.Array:
+            segmented = []
+            for rows in text_slices(texts):
+                codes, _ = text_codes(texts[rows])
+                gaps, scores = read(codes, rare[rows])
+                spaced = np.insert(codes, gaps[bias + sum(scores)[:, 0] > 0], ord(" "))
+                segmented += spaced.tobytes().decode("utf-16-le").split(EDGE)[:-1]
+            return pa.array(segmented, pa.string())
+
+        segmented = F.arrow_udf(cut, "string")("clean", "rare")
+        return self._table.with_rare(records, id_col).withColumn("segmented", segmented).drop("clean", "rare")
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        self.scores.table.write.parquet(f"{path}/scores")
-        one_row = self.scores.table.sparkSession.range(1, numPartitions=1)
+        self.scores.write.parquet(f"{path}/scores")
+        one_row = self.scores.sparkSession.range(1, numPartitions=1)
         one_row.select(F.lit(self.bias).alias("bias")).write.parquet(f"{path}/bias")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Segmenter:
         """Read what ``save`` wrote."""
-        scores = Lookup.of_stored(spark.read.parquet(f"{path}/scores"))
+        scores = spark.read.parquet(f"{path}/scores")
+        if "uses" not in scores.columns:
+            raise ValueError(f"the model at {path} has hashed keys and must be fitted again")
         return cls(scores, spark.read.parquet(f"{path}/bias").first().bias)
 
 
-def _gaps(records: DataFrame, id_col: str) -> DataFrame:
-    """One row per gap, with the ``offset`` of the character after it and the hashed text of each context."""
-    places = positions(isolate(records.select(id_col, "clean"), 2)).where(F.col("offset") > 0)
-    return places.select(
-        id_col, "offset", *(F.xxhash64(around(*extent)).alias(name) for name, extent in CONTEXTS.items())
-    )
+def _labels(sentences: pa.RecordBatch, gaps: np.ndarray) -> np.ndarray:
+    """For gaps among the ``text_codes`` of sentences, 1 where a piece begins and 0 elsewhere."""
+    pieces = sentences["pieces"]
+    sentence = np.repeat(np.arange(len(pieces)), pieces.value_lengths())
+    return np.isin(gaps, pc.utf8_length(pieces.flatten()).to_numpy().cumsum() + sentence).astype(np.int64)
+
 
+def _labelled_gaps(sentences: DataFrame) -> DataFrame:
+    """One row per gap of marked sentences, with its ``label`` and the key of each context."""
+    ship_package(sentences.sparkSession)
 
-def _labelled_gaps(sentences: DataFrame, id_col: str) -> DataFrame:
-    """The gaps of marked sentences, with a ``label`` of 1 where a piece begins and 0 elsewhere."""
-    pieces = sentences.select(id_col, F.inline(lattice.token_ranges("pieces")))
-    cuts = pieces.select(id_col, "offset", F.lit(1).alias("label")).hint("merge")
-    return materialize(_gaps(sentences, id_col).join(cuts, [id_col, "offset"], "left").fillna({"label": 0}))
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in short_batches(batches):
+            gaps, keys = gaps_and_keys(text_codes(batch["clean"])[0])
+            contexts = {name: keys[length][gaps + start] for name, (start, length) in CONTEXTS.items()}
+            yield pa.record_batch({"label": _labels(batch, gaps), **contexts})
+
+    return sentences.mapInArrow(label, ", ".join(f"{name} long" for name in ("label", *CONTEXTS)))
 
 
 def _evidence(gaps: DataFrame, unmarked: DataFrame) -> DataFrame:
-    """All that is known about each ``context`` and ``key``."""
+    """All that is known about each ``context`` and ``key``, and its ``uses`` among the labelled gaps."""
     marked = (
         gaps.unpivot("label", list(CONTEXTS), "context", "key")
         .groupBy("context", "key")
@@ -95,26 +115,39 @@ def _evidence(gaps: DataFrame, unmarked: DataFrame) -> DataFrame:
         frequent_ngrams(pool(unmarked, _UNMARKED.max_len), _UNMARKED, distinct_edges=True)
         .select("*", F.explode(lengths).alias("context", "length"))
         .where("length = length(gram)")
-        .withColumn("key", F.xxhash64(to_units("gram")))
+        .withColumn("key", key_of("gram"))
     )
     both = marked.join(statistics, ["context", "key"], "full")
-    return both.select("context", "key", F.struct(*_EVIDENCE).alias("evidence"))
-
-
-def _fit_score(gaps: DataFrame, id_col: str) -> tuple[Column, float]:
-    """From labelled gaps with their evidence, the score of a row of ``_evidence``, and the bias."""
+    known = both.select("context", "key", *_EVIDENCE).fillna(0)
+    return known.withColumn("uses", F.col("cuts") + F.col("joins"))
+
+
+def _fit_score(sentences: DataFrame, id_col: str, evidence: DataFrame) -> tuple[Column, float]:
+    """From all gaps of marked sentences, the score of a row of their ``_evidence``, and the bias."""
+    cuts, joins = evidence.agg(F.sum("cuts"), F.sum("joins")).first()
+    if not (cuts and joins):
+        return F.lit(0.0), 1.0 if cuts else -1.0
+    table = ContextTable(evidence.where("uses > 0"), _EVIDENCE)
+    read = table.reader()
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in short_batches(batches):
+            gaps, known = read(text_codes(batch["clean"])[0], batch["rare"])
+            columns = (pa.StructArray.from_arrays(list(values.T), _EVIDENCE) for values in known)
+            yield pa.record_batch({"label": _labels(batch, gaps), **dict(zip(CONTEXTS, columns))})
+
+    fields = ", ".join(f"{name}: double" for name in _EVIDENCE)
+    schema = ", ".join(["label long", *(f"{name} struct<{fields}>" for name in CONTEXTS)])
+    gaps = in_stable_order(table.with_rare(sentences, id_col), id_col).mapInArrow(describe, schema)
     # A gap's own label is taken out of its counts, or the model would trust them far too much.
     label = F.col("label")
     features = F.array(*(feature for name in CONTEXTS for feature in _features(F.col(name), label, 1 - label)))
-    examples = gaps.select(id_col, "offset", "label", array_to_vector(features).alias("features"))
-    examples = in_stable_order(examples, id_col, "offset")
-    labels = examples.agg(F.collect_set("label")).first()[0]
-    if len(labels) < 2:
-        return F.lit(0.0), 1.0 if labels == [1] else -1.0
+    examples = gaps.select("label", array_to_vector(features).alias("features"))
 
     model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(examples)
     weights = _by_context(model.coefficients.toArray().reshape(len(CONTEXTS), -1).tolist())[F.col("context")]
-    return sum(weights[index] * feature for index, feature in enumerate(_features(F.col("evidence")))), model.intercept
+    terms = (weights[index] * feature for index, feature in enumerate(_features(F.struct(*_EVIDENCE))))
+    return sum(terms), model.intercept
 
 
 def _by_context(values: list) -> Column:
@@ -122,15 +155,6 @@ def _by_context(values: list) -> Column:
     return F.map_from_arrays(F.lit(list(CONTEXTS)), F.lit(values))
 
 
-def _join_contexts(gaps: DataFrame, table: Lookup, value: str) -> DataFrame:
-    """Replace each context of the gaps by the table's value for it, or null."""
-    joined = gaps
-    for name in CONTEXTS:
-        own = table.derive(table.table.where(F.col("context") == name).select(F.col("key").alias(name), value))
-        joined = own.join(joined, [name], "left", keys_from=gaps).drop(name).withColumnRenamed(value, name)
-    return joined
-
-
 def _features(evidence: Column, own_cuts: Column | int = 0, own_joins: Column | int = 0) -> list[Column]:
     """The features of one context, all 0 if nothing is known about it."""
     freq, left, right, cuts, joins = (F.zeroifnull(evidence[name]) for name in _EVIDENCE)

@@ -39,9 +39,8 @@ class Lookup:
     @classmethod
     def of_stored(cls, table: DataFrame) -> Lookup:
         """Measure a table that is already cheap to read again."""
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
-        return cls(table, total(table, row_bytes) <= limit)
+        return cls(table, total(table, row_bytes) <= broadcast_limit(table))
 
     def derive(self, table: DataFrame) -> Lookup:
         """A table that is no larger than this one, such as some of its rows or columns, and so needs no measuring."""
@@ -65,6 +64,11 @@ class Lookup:
         return _salted_join(rows, self.table, list(on), how, _hot_keys((keys_from or rows).select(*on)))
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The bytes that the session of these rows allows a broadcast table."""
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def total(rows: DataFrame, amount: Column | str) -> int | float:
     """The sum of an amount over all rows, 0 if there are none."""
     return rows.agg(F.sum(amount)).first()[0] or 0

@@ -2,12 +2,14 @@
 import re
 from datetime import timedelta
 import pytest
+from lexmine.learning.segmenter import Segmenter
 from lexmine.maintenance.live_counts import LiveCounts
+from lexmine.operators import segmentation
 from lexmine.operators.joins import BROADCAST_SETTING
 from lexmine.settings import Settings
 from lexmine.sources.tables import SCHEMAS
 from tests import frames, made_up, model
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 SETTINGS = Settings(5, 4, 20, 1.0)
 TEXTS = [model.clean(text) for text in made_up.texts(120)]
@@ -40,3 +42,13 @@ def test_stored_counts_follow_changes_without_shuffling_strings(spark, tmp_path,
     assert_rows(stored.apply(frames.frame(spark, SCHEMAS["advert_changes"], changes)), moves)
     assert not shuffled_by(plans, "gram")
     assert_rows(stored.counts(), new.items())
+
+
+def test_a_segmenter_too_large_to_broadcast_shuffles_no_gaps(spark, limit_broadcast, plans):
+    pieces = [(n, model.longest_match(text, WORDS)) for n, text in enumerate(TEXTS[:80])]
+    sentences = segmentation.marked_text(frames.frame(spark, "doc_id long, pieces array<string>", pieces))
+    records = frames.records(spark, TEXTS)
+    expected = rows_of(Segmenter.fit(sentences, "doc_id", records).segment(records, "doc_id"))
+    limit_broadcast(10_000)
+    assert_rows(Segmenter.fit(sentences, "doc_id", records).segment(records, "doc_id"), expected)
+    assert not shuffled_by(plans, "pair_across") and not shuffled_by(plans, "offset")
