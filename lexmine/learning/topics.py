@@ -2,18 +2,22 @@
 
 The model is a mixture of unigrams (Nigam and others, 2000), fitted by expectation-maximisation. It
 is a table with a row per word, and every step is a join and two sums over all words and all
-records, so neither has to fit one machine.
+records, so neither has to fit one machine. A model that can be broadcast needs no join: each task
+then takes both sums over its own records, and sends one row per word.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.operators.joins import Lookup
 from lexmine.operators.ordering import with_position
-from lexmine.operators.partitioning import spread
-from lexmine.session import materialize
+from lexmine.operators.partitioning import cores
+from lexmine.session import materialize, ship_package
 
 # Each topic borrows this share of its word frequencies from the whole corpus, so that none rules a word out.
 _SMOOTHING = 0.1
@@ -33,20 +37,25 @@ def word_topics(occurrences: DataFrame, id_col: str, topics: int = 16, iteration
     """
     if topics < 1:
         raise ValueError(f"there must be at least 1 topic, got {topics}")
-    uses = materialize(spread(occurrences.select(F.col(id_col).alias("record"), "word"), "record").distinct())
+    bags = occurrences.groupBy(F.col(id_col).alias("record"))
+    bags = materialize(bags.agg(F.array_distinct(F.collect_list("word")).alias("words")))
+    uses = bags.select("record", F.explode("words").alias("word"))
 
     def per_topic(value: Callable[[int], Column]) -> Column:
         return F.array(*map(value, range(topics)))
 
     def summed_by_word(mixed: DataFrame) -> DataFrame:
         sums = per_topic(lambda topic: F.round(F.sum(F.col("mix")[topic]), _DECIMALS))
-        return materialize(mixed.groupBy("word").agg(sums.alias("sums"), F.count("*").alias("records")))
+        records = F.sum("records") if "records" in mixed.columns else F.count("*")
+        return materialize(mixed.groupBy("word").agg(sums.alias("sums"), records.alias("records")))
 
     def improved(model: Lookup) -> Lookup:
         (totals,) = model.table.agg(per_topic(lambda topic: F.sum(F.col("sums")[topic]))).first()
         sizes = [1 + round(total or 0) for total in totals]
         overall = _SMOOTHING * F.col("records") / sum(sizes)
         logs = per_topic(lambda topic: F.ln((1 - _SMOOTHING) * F.col("sums")[topic] / sizes[topic] + overall))
+        if numbered:
+            return model.derive(summed_by_word(numbered.mixes(model.table.select("word", logs.alias("logs")), topics)))
         records = model.derive(model.table.select("word", logs.alias("logs"))).join(uses, ["word"]).groupBy("record")
         scores = per_topic(lambda topic: _CONFIDENCE * F.sum(F.col("logs")[topic]) / F.sqrt(F.count("*")))
         mixes = _softmax(records.agg(scores.alias("mix"), F.collect_list("word").alias("words")))
@@ -54,6 +63,7 @@ def word_topics(occurrences: DataFrame, id_col: str, topics: int = 16, iteration
 
     at_random = per_topic(lambda topic: (F.pmod(F.xxhash64("record"), F.lit(topics)) == topic).cast("double"))
     model = Lookup.of_stored(summed_by_word(uses.withColumn("mix", at_random)))
+    numbered = _NumberedBags(bags, model.table) if model.small else None
     for _ in range(iterations):
         model = improved(model)
 
@@ -63,6 +73,43 @@ def word_topics(occurrences: DataFrame, id_col: str, topics: int = 16, iteration
     return with_position(placed, [(F.col("weight") * F.col("share")).desc(), "word"], within=["topic"])
 
 
+class _NumberedBags:
+    """The records' ``words`` as their ranks in a small lexicon, stored in blocks of many records."""
+
+    def __init__(self, bags: DataFrame, lexicon: DataFrame) -> None:
+        ship_package(bags.sparkSession)
+        self._context = bags.sparkSession.sparkContext
+        self._words = words = self._context.broadcast(lexicon.select("word").toArrow()["word"].combine_chunks().sort())
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lists in (batch["words"] for batch in batches):
+                columns = {"sizes": lists.value_lengths(), "ranks": pc.index_in(lists.flatten(), words.value)}
+                yield pa.record_batch({name: [np.asarray(column, "<i4").tobytes()] for name, column in columns.items()})
+
+        bags = bags.select("words").where(F.size("words") > 0)
+        self._blocks = materialize(bags.mapInArrow(pack, "sizes binary, ranks binary")).coalesce(cores(bags))
+
+    def mixes(self, model: DataFrame, topics: int) -> DataFrame:
+        """Per task and ``word``, its ``records`` and their summed ``mix`` under each word's ``logs`` per topic."""
+        logs = model.toArrow().sort_by("word")["logs"].combine_chunks().flatten().to_numpy()
+        words, by_topic = self._words, self._context.broadcast(logs.reshape(-1, topics).T.copy())
+
+        def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums, records = np.zeros_like(by_topic.value), np.zeros(len(words.value), np.int64)
+            for block in (block for batch in batches for block in zip(*batch.columns)):
+                sizes, ranks = (np.frombuffer(packed.as_buffer(), "<i4").astype(np.intp) for packed in block)
+                scores = np.stack([np.add.reduceat(logs[ranks], sizes.cumsum() - sizes) for logs in by_topic.value])
+                scores = _CONFIDENCE * scores / np.sqrt(sizes)
+                odds = np.exp(scores - scores.max(axis=0))
+                for topic, shares in enumerate(odds / odds.sum(axis=0)):
+                    np.add.at(sums[topic], ranks, np.repeat(shares, sizes))
+                np.add.at(records, ranks, 1)
+            mixes = pa.ListArray.from_arrays(topics * np.arange(len(records) + 1), sums.T.ravel())
+            yield pa.record_batch({"word": words.value, "mix": mixes, "records": records}).filter(records > 0)
+
+        return self._blocks.mapInArrow(mix, "word string, mix array<double>, records long")
+
+
 def _softmax(records: DataFrame) -> DataFrame:
     """Turn each record's ``mix`` from log-likelihoods into shares."""
     shifted = records.withColumn("peak", F.array_max("mix"))

@@ -3,6 +3,7 @@ import re
 from datetime import timedelta
 import pytest
 from lexmine.learning.segmenter import Segmenter
+from lexmine.learning.topics import word_topics
 from lexmine.maintenance.live_counts import LiveCounts
 from lexmine.operators import segmentation
 from lexmine.operators.joins import BROADCAST_SETTING
@@ -52,3 +53,12 @@ def test_a_segmenter_too_large_to_broadcast_shuffles_no_gaps(spark, limit_broadc
     limit_broadcast(10_000)
     assert_rows(Segmenter.fit(sentences, "doc_id", records).segment(records, "doc_id"), expected)
     assert not shuffled_by(plans, "pair_across") and not shuffled_by(plans, "offset")
+
+
+def test_a_small_topic_model_is_not_joined_to_the_uses(spark, limit_broadcast, plans):
+    uses = spark.range(3000).selectExpr("id DIV 10 AS doc", "CAST(pmod(xxhash64(id), 90) AS STRING) AS word")
+    in_place = {row.word: (row.topic, row.weight) for row in word_topics(uses, "doc", 3, 2).collect()}
+    assert not [plan for plan in plans if "logs" in plan and "Join" in plan]
+    limit_broadcast(-1)
+    joined = word_topics(uses, "doc", 3, 2).collect()
+    assert in_place == {row.word: (row.topic, pytest.approx(row.weight)) for row in joined}
