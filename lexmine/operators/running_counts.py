@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.functions.units import to_text, to_units
-from lexmine.operators.joins import Lookup
+from lexmine.operators.joins import Lookup, broadcast_limit
 from lexmine.operators.ngrams import cumulative_ngrams, window_ngrams
 from lexmine.operators.scores import neighbor_entropies
 from lexmine.session import materialize
@@ -15,6 +15,9 @@ from lexmine.settings import Settings
 # Below this share of all windows, recounting the strings of the new ones is cheaper than merging them all.
 MERGED_SHARE = 1 / 16
 
+# About what a broadcast string takes. Listing more of them than can fit would be a large shuffle in vain.
+_STRING_BYTES = 32
+
 
 def updated_ngrams(
     counts: DataFrame, fresh: DataFrame, previous: DataFrame, shard_ids: Sequence[int], settings: Settings
@@ -28,7 +31,7 @@ def updated_ngrams(
         fresh: The rows of ``counts`` that are new.
         previous: The ``frequent_ngrams`` of all the other rows as one text, without ``shard_id``.
     """
-    if fresh.count() < MERGED_SHARE * counts.count():
+    if fresh.count() < min(MERGED_SHARE * counts.count(), broadcast_limit(fresh) / _STRING_BYTES / settings.max_len):
         touched = Lookup.of(window_ngrams(fresh, settings.max_len).select("units").distinct())
         if touched.small:
             same = touched.join(previous.withColumn("units", to_units("gram")), ["units"], "anti").drop("units")

@@ -9,6 +9,7 @@ from lexmine.operators import segmentation
 from lexmine.operators.joins import BROADCAST_SETTING
 from lexmine.settings import Settings
 from lexmine.sources.tables import SCHEMAS
+from lexmine.streaming.lexicons import NewWordAlerts
 from tests import frames, made_up, model
 from tests.compare import assert_rows, rows_of
 
@@ -62,3 +63,12 @@ def test_a_small_topic_model_is_not_joined_to_the_uses(spark, limit_broadcast, p
     limit_broadcast(-1)
     joined = word_topics(uses, "doc", 3, 2).collect()
     assert in_place == {row.word: (row.topic, pytest.approx(row.weight)) for row in joined}
+
+
+def test_a_week_too_large_to_broadcast_does_not_list_its_strings(spark, tmp_path, monkeypatch, no_broadcast, plans):
+    monkeypatch.setattr("lexmine.operators.running_counts.MERGED_SHARE", 2)
+    job = NewWordAlerts(spark, str(tmp_path), frames.dictionary(spark), SETTINGS)
+    job.process(adverts(spark, TEXTS), 0)
+    job.close_week()
+    assert_rows(job.alerts().drop("week"), WORDS.items())
+    assert not shuffled_by(plans, "units")
