@@ -128,8 +128,12 @@ class Tally:
     ) -> Iterator[pa.RecordBatch]:
         entropy, cells = {}, []
         for side, characters in beside.items():
-            pairs, pair_of_row = np.unique(gram_of_row << 16 | characters, return_inverse=True)
-            gram, neighbor, count = pairs >> 16, pairs & 0xFFFF, np.bincount(pair_of_row, weight).astype(np.int64)
+            pairs, weights = gram_of_row << 16 | characters, weight
+            # The characters that follow a string are in order already.
+            if side == "L":
+                pairs, weights = _sorted_along(pairs, weight)
+            first = np.flatnonzero(_changes(pairs))
+            gram, neighbor, count = pairs[first] >> 16, pairs[first] & 0xFFFF, np.add.reduceat(weights, first)
             alike = np.where(self.distinct_edges & (neighbor == _EDGE), 1, count)
             repetition = np.bincount(gram, count / grams.freq[gram] * np.log(alike), len(grams.freq))
             entropy[side] = (np.log(grams.freq) - repetition)[~grams.partial]
@@ -174,6 +178,13 @@ def _as_matrix(windows: pa.Array) -> np.ndarray:
     return np.frombuffer(fixed.buffers()[1], ">u2", len(fixed) * fixed.type.byte_width // 2).reshape(len(fixed), -1)
 
 
+def _sorted_along(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort small keys with their values. A row number in the low bits is much faster than an indirect sort."""
+    bits = len(keys).bit_length()
+    numbered = np.sort(keys << bits | np.arange(len(keys)))
+    return numbered >> bits, values[numbered & (1 << bits) - 1]
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     """Which values differ from the one before; the first always does."""
     changed = np.ones(len(values), dtype=bool)

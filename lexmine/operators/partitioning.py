@@ -1,12 +1,15 @@
 """Spreading rows over tasks where Spark's own size estimates would mislead it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from lexmine.session import materialize
 
 # Parquet's usual row group, the least that a scan can give to a task.
 ROW_GROUP_BYTES = 128 << 20
 
+# So many short rows can be sorted or grouped in a task's memory.
+ROWS_PER_TASK = 1_000_000
+
 
 def cores(rows: DataFrame) -> int:
     """How many tasks the session of these rows runs at once."""
@@ -26,6 +29,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def tasks_for(rows: DataFrame, count: int) -> int:
+    """Enough full waves of tasks that none spills when it sorts or groups its share of ``count`` short rows."""
+    return cores(rows) * (1 + count // (cores(rows) * ROWS_PER_TASK))
+
+
+def spread_rows(rows: DataFrame, count: int, *keys: Column | str) -> DataFrame:
+    """Like ``spread``, over the ``tasks_for`` the rows that these are or will become."""
+    return rows.repartition(tasks_for(rows, count), *keys)
+
+
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a table before heavy work on each row, unless it has a file or a row group's bytes for every core."""
     scan = rows._jdf.queryExecution().analyzed().collectLeaves().head()

@@ -1,16 +1,25 @@
 """The two measures of wordhood, cohesion and freedom, and their gates."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.functions.units import to_text, unit_of
 from lexmine.operators.joins import Lookup
+from lexmine.operators.partitioning import spread_rows
 from lexmine.settings import Settings
 
 PROFILE_FEATURES = 1 << 17
 
+# Up to this many frequent strings, looking up each part of each one is cheaper than sorting them twice.
+MAX_JOINED_STRINGS = 50_000
+
+# The strings that share a first character are dealt into one more group for each so many characters of their shard.
+_CHARACTERS_PER_GROUP = 20_000_000
+
 
 def freedom() -> Column:
     """The smaller of a row's two neighbour entropies."""
@@ -21,14 +30,63 @@ def cohesion_scores(frequent: DataFrame, wanted: DataFrame | None = None) -> Dat
     """Add ``cohesion`` to the strings of two or more characters.
 
     Cohesion is the smallest ``f(a + b) * N / (f(a) * f(b))`` over all splits. Both parts of a
-    frequent string are frequent themselves, so one join with ``frequent`` finds every count.
+    frequent string are frequent themselves, so ``frequent`` has every count.
 
     Args:
         frequent: The result of ``frequent_ngrams``.
         wanted: The rows of ``frequent`` to score, if not all.
     """
-    wanted = (frequent if wanted is None else wanted).where(F.length("gram") > 1)
-    counts = Lookup.of_stored(frequent.selectExpr("shard_id", "gram AS part", "freq AS part_freq"))
+    others = frequent.where(F.length("gram") < 2) if wanted is None else frequent
+    wanted, strings = (frequent if wanted is None else wanted).where(F.length("gram") > 1), frequent.count()
+    if strings <= MAX_JOINED_STRINGS:
+        counts = Lookup.of_stored(frequent.selectExpr("shard_id", "gram AS part", "freq AS part_freq"))
+        if counts.small:
+            return _cohesion_by_joining(wanted, counts)
+    return _cohesion_by_sorting(wanted, others.select("shard_id", "gram", "freq"), strings)
+
+
+def _cohesion_by_sorting(wanted: DataFrame, others: DataFrame, strings: int) -> DataFrame:
+    """Sorted strings come after all their prefixes, and reversed ones after their suffixes.
+
+    Two sorts thus give each string the counts of all its parts, which must be ``wanted`` or among the ``others``.
+    """
+    lengths = Lookup.of(others.where(F.col("gram") == "").selectExpr("shard_id", "freq AS _length"))
+    groups, size = F.ceil(F.col("_length") / _CHARACTERS_PER_GROUP), F.length("gram")
+    own_group = F.array(F.pmod(F.xxhash64(F.substring("gram", 2, 1)), groups))
+    group = F.explode(F.when(size > 1, own_group).otherwise(F.sequence(F.lit(0), groups - 1)))
+    scored, others = wanted.withColumn("_wanted", F.lit(True)), others.where(size > 0)
+    for parts in ("_heads", "_tails"):
+        rows = lengths.join(scored.unionByName(others, allowMissingColumns=True), ["shard_id"])
+        rows = rows.withColumn("_group", group).drop("_length")
+        rows = spread_rows(rows, strings, "shard_id", F.substring("gram", 1, 1), "_group")
+        rows = rows.sortWithinPartitions("shard_id", "gram").withColumn(parts, _prefix_counts())
+        scored = rows.where("_wanted").drop("_group").withColumn("gram", F.reverse("gram"))
+        others = others.withColumn("gram", F.reverse("gram"))
+    by_chance = F.array_max(F.zip_with("_heads", F.reverse("_tails"), lambda head, tail: head.cast("double") * tail))
+    cohesion = F.col("freq") * F.col("_length").cast("double") / by_chance
+    return lengths.join(scored, ["shard_id"]).select(*wanted.columns, cohesion.alias("cohesion"))
+
+
+def _prefix_counts() -> Column:
+    """For each ``_wanted`` one of some sorted strings, the ``freq`` of the last string of every shorter length."""
+
+    def gather(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        latest = {}
+        for batch in batches:
+            sizes, freq, parts = (column.to_numpy() for column in batch.flatten())
+            offsets = np.append(0, parts.cumsum())
+            counts = np.zeros(offsets[-1], np.int64)
+            for size in range(1, sizes.max(initial=0) + 1):
+                seen, longer = np.append(latest.get(size, 0), freq[sizes == size]), np.flatnonzero(parts >= size)
+                counts[offsets[longer] + size - 1], latest[size] = seen[np.cumsum(sizes == size)[longer]], seen[-1]
+            yield pa.ListArray.from_arrays(offsets, counts)
+
+    size = F.length("gram")
+    strings = F.struct(size.alias("size"), "freq", F.when(F.col("_wanted"), size - 1).otherwise(0).alias("parts"))
+    return F.arrow_udf(gather, "array<long>").asNondeterministic()(strings)
+
+
+def _cohesion_by_joining(wanted: DataFrame, counts: Lookup) -> DataFrame:
     # Side -k is the part before a cut after k characters, and side k the part behind it.
     # Side 0 is the empty string, whose count is N.
     side = F.col("side")

@@ -5,8 +5,9 @@ import pytest
 from lexmine.learning.segmenter import Segmenter
 from lexmine.learning.topics import word_topics
 from lexmine.maintenance.live_counts import LiveCounts
-from lexmine.operators import segmentation
+from lexmine.operators import ngrams, scores, segmentation
 from lexmine.operators.joins import BROADCAST_SETTING
+from lexmine.operators.passages import isolate
 from lexmine.settings import Settings
 from lexmine.sources.tables import SCHEMAS
 from lexmine.streaming.lexicons import NewWordAlerts
@@ -72,3 +73,15 @@ def test_a_week_too_large_to_broadcast_does_not_list_its_strings(spark, tmp_path
     job.close_week()
     assert_rows(job.alerts().drop("week"), WORDS.items())
     assert not shuffled_by(plans, "units")
+
+
+def test_cohesion_of_many_strings_shuffles_no_parts(spark, monkeypatch, limit_broadcast, plans):
+    monkeypatch.setattr("lexmine.operators.scores._CHARACTERS_PER_GROUP", 1000)
+    records = frames.frame(spark, "shard_id long, clean string", [(n % 2, text) for n, text in enumerate(TEXTS)])
+    frequent = ngrams.frequent_ngrams(isolate(records, 5), SETTINGS)
+    choices = [None, frequent.where("left_entropy > 1")]
+    expected = [rows_of(scores.cohesion_scores(frequent, wanted)) for wanted in choices]
+    limit_broadcast(-1)
+    for wanted, rows in zip(choices, expected):
+        assert_rows(scores.cohesion_scores(frequent, wanted), rows)
+    assert all(expected) and not shuffled_by(plans, "part")
