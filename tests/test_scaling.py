@@ -10,7 +10,7 @@ from lexmine.operators.joins import BROADCAST_SETTING
 from lexmine.operators.passages import isolate
 from lexmine.settings import Settings
 from lexmine.sources.tables import SCHEMAS
-from lexmine.streaming.lexicons import NewWordAlerts
+from lexmine.streaming.lexicons import NewWordAlerts, RunningLexicon
 from tests import frames, made_up, model
 from tests.compare import assert_rows, rows_of
 
@@ -85,3 +85,10 @@ def test_cohesion_of_many_strings_shuffles_no_parts(spark, monkeypatch, limit_br
     for wanted, rows in zip(choices, expected):
         assert_rows(scores.cohesion_scores(frequent, wanted), rows)
     assert all(expected) and not shuffled_by(plans, "part")
+
+
+def test_a_stream_sorts_its_windows_only_once(spark, tmp_path, plans):
+    job = RunningLexicon(spark, str(tmp_path), SETTINGS)
+    job.process(adverts(spark, TEXTS), 0)
+    assert_rows(job.lexicon().select("word", "freq"), WORDS.items())
+    assert not [plan for plan in plans if "Sort [window" in plan]
