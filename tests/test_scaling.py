@@ -8,6 +8,7 @@ from lexmine.maintenance.live_counts import LiveCounts
 from lexmine.operators import ngrams, scores, segmentation
 from lexmine.operators.joins import BROADCAST_SETTING
 from lexmine.operators.passages import isolate
+from lexmine.plans import models
 from lexmine.settings import Settings
 from lexmine.sources.tables import SCHEMAS
 from lexmine.streaming.lexicons import NewWordAlerts, RunningLexicon
@@ -92,3 +93,8 @@ def test_a_stream_sorts_its_windows_only_once(spark, tmp_path, plans):
     job.process(adverts(spark, TEXTS), 0)
     assert_rows(job.lexicon().select("word", "freq"), WORDS.items())
     assert not [plan for plan in plans if "Sort [window" in plan]
+
+
+def test_the_word_classifier_shuffles_no_parts(spark, odd_dir, no_broadcast, plans):
+    assert models.learn_word_classifier(spark, odd_dir).where("probability BETWEEN 0 AND 1").count() > 0
+    assert not shuffled_by(plans, "part")
