@@ -5,9 +5,9 @@ import pytest
 from lexmine.learning.segmenter import Segmenter
 from lexmine.learning.topics import word_topics
 from lexmine.maintenance.live_counts import LiveCounts
-from lexmine.operators import ngrams, scores, segmentation
+from lexmine.operators import diagnostics, ngrams, scores, segmentation
 from lexmine.operators.joins import BROADCAST_SETTING
-from lexmine.operators.passages import isolate
+from lexmine.operators.passages import isolate, pool
 from lexmine.plans import models
 from lexmine.settings import Settings
 from lexmine.sources.tables import SCHEMAS
@@ -98,3 +98,10 @@ def test_a_stream_sorts_its_windows_only_once(spark, tmp_path, plans):
 def test_the_word_classifier_shuffles_no_parts(spark, odd_dir, no_broadcast, plans):
     assert models.learn_word_classifier(spark, odd_dir).where("probability BETWEEN 0 AND 1").count() > 0
     assert not shuffled_by(plans, "part")
+
+
+def test_the_funnel_shuffles_no_parts(spark, no_broadcast, plans):
+    funnel = diagnostics.gate_funnel(pool(frames.records(spark, TEXTS), 5), SETTINGS).collect()
+    assert sum(row.accepted for row in funnel) == len(WORDS)
+    assert sum(row.seen for row in funnel) == sum(len(gram) > 1 for gram in model.counts(TEXTS, 5))
+    assert not shuffled_by(plans, "part")
