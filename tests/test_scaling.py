@@ -1,11 +1,12 @@
 """The paths that large inputs take give the same results and move little data. All texts are made up."""
 import re
+from collections import Counter
 from datetime import timedelta
 import pytest
 from lexmine.learning.segmenter import Segmenter
 from lexmine.learning.topics import word_topics
 from lexmine.maintenance.live_counts import LiveCounts
-from lexmine.operators import diagnostics, ngrams, scores, segmentation
+from lexmine.operators import diagnostics, ngrams, scores, segmentation, sketches
 from lexmine.operators.joins import BROADCAST_SETTING
 from lexmine.operators.passages import isolate, pool
 from lexmine.plans import models
@@ -105,3 +106,10 @@ def test_the_funnel_shuffles_no_parts(spark, no_broadcast, plans):
     assert sum(row.accepted for row in funnel) == len(WORDS)
     assert sum(row.seen for row in funnel) == sum(len(gram) > 1 for gram in model.counts(TEXTS, 5))
     assert not shuffled_by(plans, "part")
+
+
+def test_score_quantiles_shuffle_no_parts(spark, no_broadcast, plans):
+    quantiles = sketches.score_quantiles(ngrams.frequent_ngrams(pool(frames.records(spark, TEXTS), 5), SETTINGS))
+    expected = Counter(len(gram) for gram in model.frequent(TEXTS, SETTINGS) if len(gram) > 1)
+    assert {row.gram_len: row.strings for row in quantiles.collect()} == expected
+    assert not shuffled_by(plans, "part")
