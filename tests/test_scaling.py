@@ -2,7 +2,10 @@
 import re
 from collections import Counter
 from datetime import timedelta
+
+import pyarrow as pa
 import pytest
+from lexmine.functions.windows import in_chunks
 from lexmine.learning.segmenter import Segmenter
 from lexmine.learning.topics import word_topics
 from lexmine.maintenance.live_counts import LiveCounts
@@ -113,3 +116,9 @@ def test_score_quantiles_shuffle_no_parts(spark, no_broadcast, plans):
     expected = Counter(len(gram) for gram in model.frequent(TEXTS, SETTINGS) if len(gram) > 1)
     assert {row.gram_len: row.strings for row in quantiles.collect()} == expected
     assert not shuffled_by(plans, "part")
+
+
+def test_small_shards_stay_whole_however_passages_are_batched():
+    passages = pa.record_batch({"shard_id": [1, 1, 1, 2, 3, 3, 4], "size": [5, 5, 5, 1, 5, 5, 5]})
+    chunks = in_chunks([passages[:2], passages[2:3], passages[3:]], 8, whole_shards=True)
+    assert [chunk["shard_id"].to_pylist() for chunk in chunks] == [[1, 1, 1], [2, 3, 3], [4]]
