@@ -6,6 +6,7 @@ which are then stitched on the way to being counted.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from lexmine.operators.joins import Lookup, total
 from lexmine.operators.partitioning import cores
 from lexmine.operators.passages import around, positions, stitch, stitch_in_place
 from lexmine.operators.scores import neighbor_entropies
-from lexmine.operators.window_ranges import map_whole_shards, map_window_ranges
+from lexmine.operators.window_ranges import map_whole_shards, map_window_ranges, stem_sieve
 from lexmine.session import materialize, materialize_table, ship_package
 from lexmine.settings import Settings
 from lexmine.sources.sorted_files import map_key_ranges
@@ -31,6 +32,7 @@ MIN_WINDOWS_PER_TASK = 40_000
 # The longest shard that is left to a single task.
 MAX_WHOLE_SHARD = 4_500_000
 
+_STEM = 8
 _TALLIED = from_arrow_schema(TALLY_SCHEMA)
 _COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd", "parquet.writer.version": "v2"}
 
@@ -73,7 +75,12 @@ def frequent_ngrams(text: DataFrame, settings: Settings, distinct_edges: bool =
         distinct_edges: Count every edge as a neighbour of its own, not all edges as one.
     """
     tally = Tally(settings.max_len, settings.min_count, distinct_edges=distinct_edges)
-    return _statistics(_tallied(text, tally), tally)
+    if settings.max_len <= 2 * _STEM:
+        return _statistics(_tallied(text, tally), tally)
+    # A long string is frequent only if its stem is, so the wide windows of all other places are never sent.
+    short = frequent_ngrams(text, replace(settings, max_len=_STEM), distinct_edges)
+    sieve = stem_sieve(short.where(F.length("gram") == _STEM).select("gram"), _STEM)
+    return short.unionByName(_statistics(_tallied(text, tally, sieve), tally).where(F.length("gram") > _STEM))
 
 
 def profiled_ngrams(text: DataFrame, settings: Settings) -> DataFrame:

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+
+from lexmine.functions.batches import text_codes
 from lexmine.functions.windows import BLOCK_SCHEMA, WINDOW_SCHEMA, Windows, in_chunks, windows_at_once
 from lexmine.operators.joins import total
 from lexmine.session import ship_package
@@ -15,6 +17,7 @@ Reducer = Callable[[Windows], Iterator[pa.RecordBatch]]
 
 _SAMPLES_PER_RANGE = 400
 _SAMPLED_AT_ONCE = 1 << 16
+_SIEVE_BITS = 27
 
 
 def map_window_ranges(
@@ -71,6 +74,36 @@ def map_whole_shards(passages: DataFrame, max_len: int, reducer: Reducer, schema
     return passages.select("shard_id", "size", "units").sortWithinPartitions("shard_id").mapInArrow(reduce, schema)
 
 
+def stem_sieve(stems: DataFrame, size: int) -> Callable[[Windows], Windows]:
+    """Keeps all windows that begin with a ``gram`` of this size. Of any other beginning it keeps all or none.
+
+    The stems are hashed into a fixed number of bits, which can be broadcast however many there are.
+    """
+    ship_package(stems.sparkSession)
+
+    def bit_of(grams: pa.Array) -> pa.Array:
+        return pa.array(_stem_bits(text_codes(grams)[0].reshape(-1, size + 1)[:, :size]))
+
+    bits = stems.select(F.arrow_udf(bit_of, "long")("gram").alias("bit"))
+    masks = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS INT)))")).toArrow()
+    table = np.zeros(1 << (_SIEVE_BITS - 6), np.int64)
+    table[masks[0].to_numpy()] = masks[1].to_numpy()
+    shared = stems.sparkSession.sparkContext.broadcast(table)
+
+    def sieve(windows: Windows) -> Windows:
+        bit = _stem_bits(windows.units[:, :size])
+        return windows.take(np.flatnonzero(shared.value[bit >> 6] >> (bit & 63) & 1))
+
+    return sieve
+
+
+def _stem_bits(stems: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(stems), np.uint64)
+    for characters in stems.T:
+        hashes = (hashes ^ hashes >> np.uint64(32) ^ characters) * np.uint64(0x9E3779B97F4A7C15)
+    return (hashes >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)
+
+
 def _range_starts(sample: DataFrame, ranges: int) -> list[bytes]:
     sample = sample.select("window").persist()
     try:

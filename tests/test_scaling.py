@@ -1,4 +1,5 @@
 """The paths that large inputs take give the same results and move little data. All texts are made up."""
+import random
 import re
 from collections import Counter
 from datetime import timedelta
@@ -122,3 +123,16 @@ def test_small_shards_stay_whole_however_passages_are_batched():
     passages = pa.record_batch({"shard_id": [1, 1, 1, 2, 3, 3, 4], "size": [5, 5, 5, 1, 5, 5, 5]})
     chunks = in_chunks([passages[:2], passages[2:3], passages[3:]], 8, whole_shards=True)
     assert [chunk["shard_id"].to_pylist() for chunk in chunks] == [[1, 1, 1], [2, 3, 3], [4]]
+
+
+def test_long_windows_travel_only_from_frequent_stems(spark, many_partitions):
+    rng = random.Random(0)
+    noise = ["".join(chr(0x6000 + rng.randrange(3000)) for _ in range(60)) for _ in range(400)]
+    texts = [*noise, *(text[:5] + noise[0][:40] for text in noise[:12])]
+    text, moved = pool(frames.records(spark, texts), 32), [frames.shuffled_bytes(spark)]
+    for max_len in (8, 32):
+        frequent = ngrams.frequent_ngrams(text, Settings(max_len))
+        moved.append(frames.shuffled_bytes(spark))
+    expected = [(0, gram, *statistics) for gram, statistics in model.frequent(texts, Settings(32)).items()]
+    assert_rows(frequent.where("gram != ''"), expected)
+    assert moved[2] - moved[1] < 1.5 * (moved[1] - moved[0])
