@@ -32,6 +32,18 @@ def longest_match_tokens(text: Column | str, matches: Column | str) -> Column:
     return F.arrow_udf(cut, "array<string>")(text, matches)
 
 
+def postings(texts: pa.Array, matches: pa.Array) -> pa.Array:
+    """For each text, in order, each distinct ``word`` of its matches with its ascending ``positions`` from 1."""
+    flat, record = matches.flatten(), np.repeat(np.arange(len(texts)), matches.value_lengths())
+    words, offset = flat.field("word").dictionary_encode(), flat.field("offset").to_numpy()
+    entry = record << 32 | pc.rank(words.dictionary).to_numpy().astype(np.int64)[words.indices.to_numpy()]
+    order = np.lexsort([offset, entry])
+    first = np.flatnonzero(np.diff(entry[order], prepend=-1))
+    positions = pa.ListArray.from_arrays(np.append(first, len(order)), offset[order] + 1)
+    entries = pa.StructArray.from_arrays([flat.field("word").take(order[first]), positions], ["word", "positions"])
+    return pa.ListArray.from_arrays(np.searchsorted(record[first], np.arange(len(texts) + 1)), entries)
+
+
 def fuse_tokens(tokens: Column | str, matches: Column | str) -> Column:
     """Like ``longest_match_tokens``, where the matches span tokens rather than characters."""
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexmine.functions import lattice
 from lexmine.operators.graph import both_ways
 from lexmine.operators.joins import Lookup, total
 from lexmine.operators.matching import Matcher
@@ -15,8 +16,10 @@ SCORE_DECIMALS = 6
 
 def word_index(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
     """A positional index: per ``word`` and record, its ``hits`` and their ``positions`` from 1."""
-    found = matcher.occurrences_in(records.select(id_col, "clean"))
-    listed = found.groupBy(id_col, "word").agg(F.sort_array(F.collect_list(F.col("offset") + 1)).alias("positions"))
+    kind = "array<struct<word: string, positions: array<int>>>"
+    found = matcher.scan(records.select(id_col, "clean"), id_col, "postings", lattice.postings, kind, "word")
+    # A plain inline would add a filter for empty arrays, and with it search every record twice.
+    listed = found.select(id_col, F.inline_outer("postings")).where(F.col("word").isNotNull())
     return listed.select("word", id_col, F.size("positions").cast("long").alias("hits"), "positions")
 
 

@@ -1,8 +1,10 @@
 """Jobs that put the words of the feed to use: search, keywords, trends and associations."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexmine.operators import completions, graph, usage
+from lexmine.operators.partitioning import tasks_for
 from lexmine.plans.inputs import (
     advert_words,
     cleaned_adverts,
@@ -20,7 +22,9 @@ def word_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Write an index from words to adverts, sorted by word so that a look-up skips nearly all of it."""
     path = output_folder(spark, out_dir)
     index = materialize(usage.word_index(cleaned_adverts(spark, data_dir), "line_id", feed_matcher(spark, data_dir)))
-    return save(index.orderBy("word", "line_id"), path)
+    ranges = index.drop("hits").repartitionByRange(tasks_for(index, index.count() // 2), "word", "line_id")
+    ordered = ranges.sortWithinPartitions("word", "line_id").withColumn("hits", F.size("positions").cast("long"))
+    return save(ordered.select(index.columns), path, compression="zstd")
 
 
 def word_completions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

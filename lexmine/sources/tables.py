@@ -41,7 +41,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as stored."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

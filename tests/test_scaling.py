@@ -10,7 +10,7 @@ from lexmine.functions.windows import in_chunks
 from lexmine.learning.segmenter import Segmenter
 from lexmine.learning.topics import word_topics
 from lexmine.maintenance.live_counts import LiveCounts
-from lexmine.operators import diagnostics, ngrams, scores, segmentation, sketches
+from lexmine.operators import diagnostics, ngrams, scores, segmentation, sketches, usage
 from lexmine.operators.joins import BROADCAST_SETTING
 from lexmine.operators.passages import isolate, pool
 from lexmine.plans import models
@@ -136,3 +136,10 @@ def test_long_windows_travel_only_from_frequent_stems(spark, many_partitions):
     expected = [(0, gram, *statistics) for gram, statistics in model.frequent(texts, Settings(32)).items()]
     assert_rows(frequent.where("gram != ''"), expected)
     assert moved[2] - moved[1] < 1.5 * (moved[1] - moved[0])
+
+
+def test_postings_are_made_beside_their_record(spark, plans):
+    words = frames.matcher(spark, {"aa": 3, "ba": 1})
+    index = usage.word_index(frames.records(spark, ["", "aaabaa", "x"]), "doc_id", words)
+    assert_rows(index, [("aa", 1, 3, [1, 2, 5]), ("ba", 1, 1, [4])])
+    assert not shuffled_by(plans, "doc_id")
