@@ -9,6 +9,7 @@ from lexmine.operators.joins import Lookup, total
 from lexmine.operators.lexicon import commonest, with_listed
 from lexmine.operators.matching import Matcher
 from lexmine.operators.ordering import top_per_group
+from lexmine.operators.partitioning import cores
 from lexmine.operators.passages import PAGE_BITS
 from lexmine.operators.relatives import containments
 
@@ -118,7 +119,15 @@ def word_concordance(passages: DataFrame, id_col: str, matcher: Matcher, example
     Args:
         passages: One stitched text, with margins of ``max_len + context``.
     """
+    # Deal each word's occurrences into classes. As many different classes as there are examples have
+    # begun by some start, so no later occurrence can be an example, and none has to be sorted.
+    classes = 2 * max(examples, 1)
+    dealt = matcher.occurrences(passages).withColumn("class", F.pmod(F.xxhash64("start"), F.lit(classes)))
+    firsts = F.array(*(F.min(F.when(F.col("class") == number, F.col("start"))) for number in range(classes)))
+    latest = F.get(F.array_sort(firsts), examples - 1).alias("latest")
+    bounds = Lookup.of(dealt.coalesce(cores(dealt)).groupBy("word").agg(latest))
     found = matcher.occurrences(passages, context).select("word", "start", id_col, "offset", "before", "after")
+    found = bounds.join(found, ["word"]).where("latest IS NULL OR start <= latest")
     return top_per_group(found, ["word"], ["start"], examples, name="example_no").select(
         "word",
         "example_no",

@@ -10,7 +10,7 @@ from lexmine.functions.windows import in_chunks
 from lexmine.learning.segmenter import Segmenter
 from lexmine.learning.topics import word_topics
 from lexmine.maintenance.live_counts import LiveCounts
-from lexmine.operators import diagnostics, ngrams, scores, segmentation, sketches, usage
+from lexmine.operators import curation, diagnostics, ngrams, scores, segmentation, sketches, usage
 from lexmine.operators.joins import BROADCAST_SETTING
 from lexmine.operators.passages import isolate, pool
 from lexmine.plans import models
@@ -143,3 +143,17 @@ def test_postings_are_made_beside_their_record(spark, plans):
     index = usage.word_index(frames.records(spark, ["", "aaabaa", "x"]), "doc_id", words)
     assert_rows(index, [("aa", 1, 3, [1, 2, 5]), ("ba", 1, 1, [4])])
     assert not shuffled_by(plans, "doc_id")
+
+
+def test_a_concordance_ranks_only_early_occurrences(spark, monkeypatch):
+    ranked, rank = [], curation.top_per_group
+
+    def watched(rows, *arguments, **options):
+        ranked.append(rows.count())
+        return rank(rows, *arguments, **options)
+
+    monkeypatch.setattr(curation, "top_per_group", watched)
+    text = frames.passages(frames.docs(spark, ["ab" * 3000, "cd"]), margin=10)
+    found = curation.word_concordance(text, "doc_id", frames.matcher(spark, {"ab": 3000, "cd": 1}), 3, 2)
+    assert_rows(found.select("word", "example_no", "pos"), [("ab", 1, 1), ("ab", 2, 3), ("ab", 3, 5), ("cd", 1, 1)])
+    assert ranked[0] < 50
