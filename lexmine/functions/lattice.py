@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def longest_match_tokens(text: Column | str, matches: Column | str) -> Column:
-    """Cut the text from the left, always taking the longest match, else one character."""
+def longest_match_tokens(texts: pa.Array, matches: pa.Array) -> pa.Array:
+    """Cut each text from the left, always taking the longest match, else one character."""
+    lattice = _Lattice.of_characters(texts, matches)
+    return lattice.pieces(_walk(lattice.longest_steps()))
 
-    def cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        lattice = _Lattice.of_characters(texts, matches)
-        return lattice.pieces(_walk(lattice.longest_steps()))
 
-    return F.arrow_udf(cut, "array<string>")(text, matches)
+def longest_match_words(texts: pa.Array, matches: pa.Array) -> pa.Array:
+    """The ``longest_match_tokens`` without the single characters."""
+    lattice = _Lattice.of_characters(texts, matches)
+    cuts = _walk(lattice.longest_steps())
+    return lattice.pieces(cuts, keep=np.diff(cuts) > 1)
 
 
 def postings(texts: pa.Array, matches: pa.Array) -> pa.Array:

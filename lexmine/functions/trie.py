@@ -1,14 +1,15 @@
 """Finding the words of a broadcast lexicon in a batch of cleaned texts."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
+from lexmine.functions.batches import text_codes
 from lexmine.functions.text import EDGE
 
 
 class Trie:
-    """A lexicon as one sorted array of edges per depth. An edge is a node of the depth before and a character.
+    """A lexicon as one hash index of edges per depth. An edge is a node of the depth before and a character.
 
     Args:
         words: Distinct clean words.
@@ -17,24 +18,26 @@ class Trie:
 
     def __init__(self, words: pa.Array, details: dict[str, pa.Array]) -> None:
         self._details, self._depths = details, []
-        codes, places = _codes(words)
+        codes, places = text_codes(words)
         rows, nodes = np.arange(len(words)), np.zeros(len(words), np.int64)
         while len(rows):
             edges, nodes = np.unique(nodes << 16 | codes[places], return_inverse=True)
             longer, ending_here = codes[places + 1] != ord(EDGE), np.full(len(edges), -1)
             ending_here[nodes[~longer]] = rows[~longer]
-            self._depths.append((edges, ending_here))
+            self._depths.append((pd.Index(edges), ending_here))
             rows, nodes, places = rows[longer], nodes[longer], places[longer] + 1
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text the ``offset``, ``size`` and details of all words in it. All positions descend together."""
-        codes, firsts = _codes(texts)
+        codes, firsts = text_codes(texts)
         starts, nodes, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), [np.zeros((3, 0), np.int64)]
         for depth, (edges, ending_here) in enumerate(self._depths):
-            nodes = pc.index_in(nodes << 16 | codes[starts + depth], pa.array(edges)).fill_null(-1).to_numpy()
-            starts, nodes = starts[nodes >= 0], nodes[nodes >= 0].astype(np.int64)
+            nodes = edges.get_indexer(nodes << 16 | codes[starts + depth])
+            alive = np.flatnonzero(nodes >= 0)
+            starts, nodes = starts[alive], nodes[alive]
             rows = ending_here[nodes]
-            found.append(np.stack([starts, np.full_like(starts, depth + 1), rows])[:, rows >= 0])
+            ended = np.flatnonzero(rows >= 0)
+            found.append(np.stack([starts[ended], np.full_like(ended, depth + 1), rows[ended]]))
 
         found = np.hstack(found)
         starts, sizes, rows = found[:, np.argsort(found[0], kind="stable")]
@@ -43,9 +46,3 @@ class Trie:
         details = {name: column.take(rows) for name, column in self._details.items()}
         columns = pa.record_batch({"offset": offsets.astype(np.int32), "size": sizes.astype(np.int32), **details})
         return pa.ListArray.from_arrays(bounds, columns.to_struct_array())
-
-
-def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of all texts, with an edge mark after each, and the place where each text begins."""
-    spans = pc.utf8_length(texts).to_numpy().astype(np.int64) + 1
-    return np.frombuffer(EDGE.join([*texts.to_pylist(), ""]).encode("utf-16-le"), "<u2"), spans.cumsum() - spans

@@ -2,7 +2,6 @@
 
 import itertools
 from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from lexmine.functions import lattice
 from lexmine.operators.joins import Lookup, total
 from lexmine.operators.matching import Matcher, attach_matches
 from lexmine.operators.partitioning import spread
-from lexmine.operators.segmentation import tokenize
+from lexmine.operators.segmentation import tokenize, with_words
 from lexmine.session import materialize, materialize_table
 from lexmine.settings import DEFAULT, Settings
 
@@ -22,19 +21,32 @@ def refine_lexicon(records: DataFrame, id_col: str, matcher: Matcher, min_uses:
 
     Adds to the matcher's lexicon ``dropped_round``, null for survivors, and the ``uses`` of each
     word in the last cut that it took part in.
+
+    A record's cut changes only if it used a dropped word, and each of those has few uses. So only
+    the first round cuts all records; the others correct the counts by cutting those few again.
     """
-    stretches, found = _distinct_stretches(records, id_col, matcher)
-    live, outcomes = matcher.lexicon, []
+
+    def used(cut: DataFrame, sign: int) -> DataFrame:
+        return cut.select(F.explode_outer("words").alias("word"), F.lit(sign).alias("change"))
+
+    record = F.monotonically_increasing_id().alias("record")
+    cuts = materialize(with_words(records, id_col, matcher).select(record, "clean", "words"))
+    live, changes, outcomes = matcher.lexicon.table.withColumn("uses", F.lit(0)), used(cuts, 1), []
     for step in itertools.count(1):
-        matched = attach_matches(stretches, live.join(found, ["word"], "semi"), "stretch")
-        tokens = matched.select(F.explode(lattice.longest_match_tokens("clean", "matches")).alias("word"), "copies")
-        uses = tokens.groupBy("word").agg(F.sum("copies").alias("uses"))
-        counted = materialize_table(live.table.join(uses.hint("shuffle_hash"), "word", "left").fillna({"uses": 0}))
-        dropped = counted.where(F.col("uses") < min_uses)
+        summed = changes.groupBy("word").agg(F.sum("change").alias("change")).hint("shuffle_hash")
+        counted = live.join(summed, "word", "left").withColumn("uses", F.col("uses") + F.zeroifnull("change"))
+        counted = materialize_table(counted.drop("change"))
+        dropped, live = counted.where(F.col("uses") < min_uses), counted.where(F.col("uses") >= min_uses)
         if dropped.isEmpty():
             return reduce(DataFrame.union, outcomes, counted.withColumn("dropped_round", F.lit(None).cast("int")))
         outcomes.append(dropped.withColumn("dropped_round", F.lit(step)))
-        live = live.derive(counted.where(F.col("uses") >= min_uses).drop("uses"))
+
+        uses = cuts.select("record", "clean", F.explode("words").alias("word"))
+        touched = matcher.lexicon.derive(dropped.where("uses > 0")).join(uses, ["word"], "semi").drop("word")
+        before = materialize(with_words(spread(touched, "record").distinct(), "record", matcher))
+        matcher = Matcher(live.select("word"), matcher.max_len)
+        after = materialize(with_words(before.drop("words"), "record", matcher))
+        cuts, changes = cuts.unionByName(after), used(after, 1).union(used(before, -1))
 
 
 def word_probabilities(records: DataFrame, id_col: str, matcher: Matcher, iterations: int = 5) -> DataFrame:

@@ -15,16 +15,17 @@ from lexmine.session import materialize
 
 def tokenize(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
     """Replace ``clean`` by its ``tokens``: from the left, always the longest word, else one character."""
-    matched = matcher.with_matches(records, id_col)
-    return matched.withColumn("tokens", lattice.longest_match_tokens("clean", "matches")).drop("clean", "matches")
+    return matcher.scan(records, id_col, "tokens", lattice.longest_match_tokens, "array<string>").drop("clean")
+
+
+def with_words(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
+    """Add ``words``, each record's tokens without the single characters."""
+    return matcher.scan(records, id_col, "words", lattice.longest_match_words, "array<string>")
 
 
 def word_sequences(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
-    """Replace ``clean`` by ``words``, its tokens without the single characters. The result is stored."""
-    tokenized = tokenize(records, id_col, matcher)
-    return materialize(
-        tokenized.withColumn("words", F.filter("tokens", lambda token: F.length(token) > 1)).drop("tokens")
-    )
+    """Replace ``clean`` by its ``words``. The result is stored."""
+    return materialize(with_words(records, id_col, matcher).drop("clean"))
 
 
 def segment_longest_match(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:

@@ -10,7 +10,7 @@ from lexmine.functions.windows import in_chunks
 from lexmine.learning.segmenter import Segmenter
 from lexmine.learning.topics import word_topics
 from lexmine.maintenance.live_counts import LiveCounts
-from lexmine.operators import curation, diagnostics, ngrams, scores, segmentation, sketches, usage
+from lexmine.operators import curation, diagnostics, ngrams, refinement, scores, segmentation, sketches, usage
 from lexmine.operators.joins import BROADCAST_SETTING
 from lexmine.operators.passages import isolate, pool
 from lexmine.plans import models
@@ -157,3 +157,11 @@ def test_a_concordance_ranks_only_early_occurrences(spark, monkeypatch):
     found = curation.word_concordance(text, "doc_id", frames.matcher(spark, {"ab": 3000, "cd": 1}), 3, 2)
     assert_rows(found.select("word", "example_no", "pos"), [("ab", 1, 1), ("ab", 2, 3), ("ab", 3, 5), ("cd", 1, 1)])
     assert ranked[0] < 50
+
+
+def test_refinement_never_gathers_the_matches_of_a_small_lexicon(spark, plans):
+    records = frames.records(spark, ["xabc", "bc", "ab", "ab", *["yz"] * 50])
+    words = frames.matcher(spark, {"xa": 1, "bc": 2, "ab": 3, "yz": 50})
+    refined = refinement.refine_lexicon(records, "doc_id", words, 2)
+    assert_rows(refined, [("xa", 1, 1, 1), ("bc", 2, 1, 2), ("ab", 3, 3, None), ("yz", 50, 50, None)])
+    assert not [plan for plan in plans if "collect_list" in plan]
