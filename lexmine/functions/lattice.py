@@ -47,6 +47,12 @@ def postings(texts: pa.Array, matches: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(record[first], np.arange(len(texts) + 1)), entries)
 
 
+def distinct_words(texts: pa.Array, matches: pa.Array) -> pa.Array:
+    """The words of the ``postings`` alone."""
+    listed = postings(texts, matches)
+    return pa.ListArray.from_arrays(listed.offsets, listed.values.field("word"))
+
+
 def fuse_tokens(tokens: Column | str, matches: Column | str) -> Column:
     """Like ``longest_match_tokens``, where the matches span tokens rather than characters."""
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmine.functions import lattice
 from lexmine.operators.joins import Lookup, total
 from lexmine.operators.lexicon import commonest
 from lexmine.operators.matching import Matcher
@@ -29,7 +30,7 @@ class CategoryModel:
     def fit(cls, records: DataFrame, id_col: str, matcher: Matcher) -> CategoryModel:
         """Learn from the cleaned records that have a ``category``."""
         filed = records.where(F.col("category").isNotNull()).select(id_col, "category", "clean")
-        uses = matcher.occurrences_in(filed).select(id_col, "category", "word").distinct()
+        uses = _uses(filed, id_col, matcher)
         counts = materialize(uses.groupBy("category", "word").agg(F.count("*").alias("uses")))
 
         overall = Lookup.of(counts.groupBy("word").agg((F.sum("uses") + 1).alias("overall")))
@@ -49,9 +50,7 @@ class CategoryModel:
 
         A record with no such word gets the largest category, or null if the model has none.
         """
-        found = self.matcher.occurrences_in(records.select(id_col, "clean"))
-        bags = found.groupBy(id_col).agg(F.sort_array(F.collect_set("word")).alias("words"))
-        uses = bags.select(id_col, F.size("words").alias("size"), F.explode("words").alias("word"))
+        uses = _uses(records.select(id_col, "clean"), id_col, self.matcher)
         sums = self.weights.join(uses, ["word"]).groupBy(id_col, "size", "code").agg(F.sum("weight").alias("weight"))
         # In whole millionths, so that the order of summing cannot break a tie.
         score = F.rint((F.col("weight") + F.col("size") * F.col("bias")) * 1e6)
@@ -76,3 +75,11 @@ class CategoryModel:
         )
         longest = words.agg(F.max(F.length("word"))).first()[0] or 2
         return cls(Matcher(words, longest), Lookup.of_stored(weights), Lookup.of_stored(categories))
+
+
+def _uses(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
+    """One row per record and distinct ``word`` in it, with the number of those as ``size``."""
+    bags = matcher.scan(records, id_col, "words", lattice.distinct_words, "array<string>", "word")
+    # A plain explode would add a filter for empty arrays, and with it search every record twice.
+    uses = bags.withColumn("size", F.size("words")).withColumn("word", F.explode_outer("words"))
+    return uses.where(F.col("word").isNotNull()).drop("clean", "words")

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pyarrow as pa
 import pytest
 from lexmine.functions.windows import in_chunks
+from lexmine.learning.categories import CategoryModel
 from lexmine.learning.segmenter import Segmenter
 from lexmine.learning.topics import word_topics
 from lexmine.maintenance.live_counts import LiveCounts
@@ -165,3 +166,11 @@ def test_refinement_never_gathers_the_matches_of_a_small_lexicon(spark, plans):
     refined = refinement.refine_lexicon(records, "doc_id", words, 2)
     assert_rows(refined, [("xa", 1, 1, 1), ("bc", 2, 1, 2), ("ab", 3, 3, None), ("yz", 50, 50, None)])
     assert not [plan for plan in plans if "collect_list" in plan]
+
+
+def test_the_words_for_a_category_are_found_beside_their_record(spark, plans):
+    rows = [(0, "x", "ababab"), (1, "y", "cd"), (2, "y", ""), (3, None, "zab")]
+    records = frames.frame(spark, "doc_id long, category string, clean string", rows)
+    fitted = CategoryModel.fit(records, "doc_id", frames.matcher(spark, {"ab": 4, "cd": 1}))
+    assert not shuffled_by(plans, "doc_id")
+    assert_rows(fitted.predict(records, "doc_id").drop("category"), [(0, "x"), (1, "y"), (2, "y"), (3, "x")])
