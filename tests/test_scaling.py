@@ -139,6 +139,13 @@ def test_long_windows_travel_only_from_frequent_stems(spark, many_partitions):
     assert moved[2] - moved[1] < 1.5 * (moved[1] - moved[0])
 
 
+def test_equal_windows_are_added_up_before_the_shuffle(spark):
+    text = pool(frames.records(spark, ["解放高栏货车急售"] * 50_000), 5)
+    before = frames.shuffled_bytes(spark)
+    assert_rows(ngrams.frequent_ngrams(text, SETTINGS).where("gram = '货车'").select("freq"), [(50_000,)])
+    assert frames.shuffled_bytes(spark) - before < 200_000
+
+
 def test_postings_are_made_beside_their_record(spark, plans):
     words = frames.matcher(spark, {"aa": 3, "ba": 1})
     index = usage.word_index(frames.records(spark, ["", "aaabaa", "x"]), "doc_id", words)
