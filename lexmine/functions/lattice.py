@@ -63,18 +63,14 @@ def fuse_tokens(tokens: Column | str, matches: Column | str) -> Column:
     return F.arrow_udf(fuse, "array<string>")(tokens, matches)
 
 
-def stretches(text: Column | str, matches: Column | str) -> Column:
-    """Cut the text wherever no match runs over.
+def stretches(texts: pa.Array, matches: pa.Array) -> pa.Array:
+    """Cut each text wherever no match runs over.
 
     Every way of cutting it into matches and single characters also cuts there, so each stretch
     can be worked on alone.
     """
-
-    def split(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        lattice = _Lattice.of_characters(texts, matches)
-        return lattice.pieces(_forced_cuts(lattice.longest_steps()))
-
-    return F.arrow_udf(split, "array<string>")(text, matches)
+    lattice = _Lattice.of_characters(texts, matches)
+    return lattice.pieces(_forced_cuts(lattice.longest_steps()))
 
 
 def uncovered_runs(text: Column | str, matches: Column | str) -> Column:
@@ -111,33 +107,29 @@ def cheapest_cut(
     return F.arrow_udf(search, "tokens array<string>, cost double")(text, matches)
 
 
-def match_shares(text: Column | str, matches: Column | str) -> Column:
+def match_shares(texts: pa.Array, matches: pa.Array) -> pa.Array:
     """For each match, the share of all cuts that use it, a cut weighing ``exp(-total cost)``.
 
     Here every single character must be a match too, and each match has a ``cost``. This is the
     forward-backward algorithm, in logarithms so that long texts don't underflow.
     """
-
-    def weigh(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        lattice = _Lattice.of_characters(texts, matches)
-        begin, end, score = lattice.begin, lattice.end, -lattice.detail("cost")
-        record = matches.value_parent_indices().to_numpy()
-        first, last = lattice.bounds[record], lattice.bounds[record + 1]
-
-        def sweep(source: np.ndarray, target: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Summed path weights per place, and at each match's source, for all records in step."""
-            paths = np.full(lattice.size + 1, -np.inf)
-            order = np.argsort(depth)
-            for level, tokens in enumerate(np.split(order, np.flatnonzero(np.diff(depth[order])) + 1)):
-                np.logaddexp.at(paths, target[tokens], score[tokens] + (paths[source[tokens]] if level else 0))
-            return paths, np.where(depth > 0, paths[source], 0)
-
-        forward, before = sweep(begin, end, begin - first)
-        _, after = sweep(end, begin, last - end)
-        shares = np.exp(before + score + after - forward[last])
-        return pa.ListArray.from_arrays(_bounds(matches.value_lengths()), shares)
-
-    return F.arrow_udf(weigh, "array<double>")(text, matches)
+    lattice = _Lattice.of_characters(texts, matches)
+    begin, end, score = lattice.begin, lattice.end, -lattice.detail("cost")
+    record = matches.value_parent_indices().to_numpy()
+    first, last = lattice.bounds[record], lattice.bounds[record + 1]
+
+    def sweep(source: np.ndarray, target: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Summed path weights per place, and at each match's source, for all records in step."""
+        paths = np.full(lattice.size + 1, -np.inf)
+        order = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
+        for level, tokens in enumerate(np.split(order, np.flatnonzero(np.diff(depth[order])) + 1)):
+            np.logaddexp.at(paths, target[tokens], score[tokens] + (paths[source[tokens]] if level else 0))
+        return paths, np.where(depth > 0, paths[source], 0)
+
+    forward, before = sweep(begin, end, begin - first)
+    _, after = sweep(end, begin, last - end)
+    shares = np.exp(before + score + after - forward[last])
+    return pa.ListArray.from_arrays(_bounds(matches.value_lengths()), shares)
 
 
 def token_ranges(tokens: Column | str) -> Column:

@@ -1,16 +1,22 @@
 """Improving a lexicon by cutting the corpus with it again and again."""
 
 import itertools
+from collections.abc import Iterator
 from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.functions import lattice
+from lexmine.functions.batches import short_batches
+from lexmine.functions.trie import Trie
 from lexmine.operators.joins import Lookup, total
 from lexmine.operators.matching import Matcher, attach_matches
-from lexmine.operators.partitioning import spread
+from lexmine.operators.partitioning import cores, spread
 from lexmine.operators.segmentation import tokenize, with_words
-from lexmine.session import materialize, materialize_table
+from lexmine.session import materialize, materialize_table, ship_package
 from lexmine.settings import DEFAULT, Settings
 
 _PAIR = ("left_token", "right_token")
@@ -56,18 +62,16 @@ def word_probabilities(records: DataFrame, id_col: str, matcher: Matcher, iterat
     iteration weighs every cut of every record by the current model, and counts each token once
     more than it is expected to be used.
     """
-    stretches, found = _distinct_stretches(records, id_col, matcher)
+    stretches = _distinct_stretches(records, id_col, matcher)
     characters = stretches.select("stretch", "copies", F.posexplode(F.split("clean", "")).alias("offset", "word"))
-    tokens = found.unionByName(characters.drop("copies").withColumn("size", F.lit(1)))
     raw_counts = matcher.lexicon.table.select("word", "freq").union(characters.select("word", "copies"))
     model = Lookup.of(raw_counts.groupBy("word").agg(F.sum("freq").cast("double").alias("mass")))
+    if not model.small:
+        found = materialize(matcher.occurrences_in(stretches).select("stretch", "offset", "size", "word"))
+        tokens = found.unionByName(characters.drop("copies").withColumn("size", F.lit(1)))
 
     for _ in range(iterations):
-        costed = model.join(tokens, ["word"]).withColumn("cost", F.ln(total(model.table, "mass") / F.col("mass")))
-        matched = attach_matches(stretches, costed, "stretch", "word", "cost")
-        shared = matched.withColumn("share", lattice.match_shares("clean", "matches"))
-        uses = shared.select(F.inline(F.arrays_zip("matches", "share")), "copies")
-        expected = uses.select("matches.word", (F.col("share") * F.col("copies")).alias("mass"))
+        expected = _uses_in_place(stretches, model) if model.small else _uses_by_joining(stretches, tokens, model)
         smoothed = expected.union(model.table.withColumn("mass", F.lit(1.0)))
         model = model.derive(materialize(smoothed.groupBy("word").agg(F.sum("mass").alias("mass"))))
 
@@ -108,17 +112,49 @@ def _qualifying_pairs(adjacent: DataFrame, settings: Settings) -> DataFrame:
     return pairs.where(cohesion >= settings.min_cohesion).select(*_PAIR, "freq", cohesion.alias("cohesion"))
 
 
-def _distinct_stretches(records: DataFrame, id_col: str, matcher: Matcher) -> tuple[DataFrame, DataFrame]:
-    """The corpus boiled down to its distinct stretches, with their ``copies``, and the occurrences in those.
+def _uses_in_place(stretches: DataFrame, model: Lookup) -> DataFrame:
+    """The expected ``mass`` of each ``word`` of a model that can be broadcast, summed per task."""
+    words, mass = (column.combine_chunks() for column in model.table.select("word", "mass").toArrow().columns)
+    details = {"number": pa.array(np.arange(len(words))), "cost": pa.array(np.log(np.sum(mass.to_numpy()) / mass))}
+    shared = stretches.sparkSession.sparkContext.broadcast((words, Trie(words, details)))
+    ship_package(stretches.sparkSession)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, trie = shared.value
+        sums = np.zeros(len(words))
+        for batch in short_batches(batches):
+            matches = trie.matches(batch["clean"])
+            shares = lattice.match_shares(batch["clean"], matches).values.to_numpy()
+            copies = np.repeat(batch["copies"].to_numpy(), matches.value_lengths())
+            np.add.at(sums, matches.values.field("number").to_numpy(), shares * copies)
+        yield pa.record_batch({"word": words, "mass": sums})
+
+    return stretches.select("clean", "copies").coalesce(cores(stretches)).mapInArrow(weigh, "word string, mass double")
+
+
+def _uses_by_joining(stretches: DataFrame, tokens: DataFrame, model: Lookup) -> DataFrame:
+    """The expected ``mass`` of each occurrence of a ``word`` among the tokens, for a model of any size."""
+    costed = model.join(tokens, ["word"]).withColumn("cost", F.ln(total(model.table, "mass") / F.col("mass")))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in short_batches(batches):
+            matches = pa.concat_arrays([batch["matches"]])
+            shares = lattice.match_shares(batch["clean"], matches).values.to_numpy()
+            copies = np.repeat(batch["copies"].to_numpy(), matches.value_lengths())
+            yield pa.record_batch({"word": matches.flatten().field("word"), "mass": shares * copies})
+
+    ship_package(stretches.sparkSession)
+    return attach_matches(stretches, costed, "stretch", "word", "cost").mapInArrow(weigh, "word string, mass double")
+
+
+def _distinct_stretches(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
+    """The corpus boiled down to its distinct stretches, with their ``copies``.
 
     Stretches are short and repeat far more than records do, so iterations over them cost a
     fraction of a pass over the text.
     """
-    matched = matcher.with_matches(records, id_col)
-    pieces = matched.select(F.explode(lattice.stretches("clean", "matches")).alias("clean"))
-    counted = pieces.groupBy("clean").count()
-    stretches = materialize(
+    cut = matcher.scan(records, id_col, "stretches", lattice.stretches, "array<string>")
+    counted = cut.select(F.explode_outer("stretches").alias("clean")).groupBy("clean").count().dropna()
+    return materialize(
         counted.select(F.monotonically_increasing_id().alias("stretch"), "clean", F.col("count").alias("copies"))
     )
-    found = matcher.occurrences_in(spread(stretches.drop("copies"), "stretch"))
-    return stretches, materialize(found.select("stretch", "offset", "size", "word"))

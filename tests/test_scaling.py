@@ -6,6 +6,8 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pytest
+
+from lexmine.functions.batches import CHARACTERS_AT_ONCE, text_slices
 from lexmine.functions.windows import in_chunks
 from lexmine.learning.categories import CategoryModel
 from lexmine.learning.segmenter import Segmenter
@@ -181,3 +183,17 @@ def test_the_words_for_a_category_are_found_beside_their_record(spark, plans):
     fitted = CategoryModel.fit(records, "doc_id", frames.matcher(spark, {"ab": 4, "cd": 1}))
     assert not shuffled_by(plans, "doc_id")
     assert_rows(fitted.predict(records, "doc_id").drop("category"), [(0, "x"), (1, "y"), (2, "y"), (3, "x")])
+
+
+def test_probabilities_are_weighed_in_bounded_slices(spark, limit_broadcast, plans):
+    texts = pa.array(["a" * 999] * 1000)
+    sizes = [len(texts[rows]) for rows in text_slices(texts)]
+    assert sum(sizes) == 1000 and max(sizes) <= CHARACTERS_AT_ONCE // 1000 + 1
+
+    def fitted():
+        return refinement.word_probabilities(frames.records(spark, TEXTS), "doc_id", frames.matcher(spark, WORDS), 2)
+
+    in_place = rows_of(fitted())
+    assert not [plan for plan in plans if "collect_list" in plan]
+    limit_broadcast(-1)
+    assert_rows(fitted(), in_place)
