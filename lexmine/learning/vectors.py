@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.operators.joins import Lookup
+from lexmine.operators.partitioning import cores
 from lexmine.operators.relatives import containments
 from lexmine.session import materialize
 
@@ -59,7 +60,8 @@ def _context_matrix(tokenized: DataFrame) -> DataFrame:
 
 def _weighted_sums(rows: DataFrame, key: str, size: int) -> DataFrame:
     sums = (F.sum(F.col("weight") * F.col("vector")[axis]) for axis in range(size))
-    return rows.groupBy(key).agg(F.array(*sums).alias("vector"))
+    # Every task sends a vector for nearly every key, so their number must not grow with the text.
+    return rows.coalesce(cores(rows)).groupBy(key).agg(F.array(*sums).alias("vector"))
 
 
 def _orthonormaliser(directions: DataFrame, size: int) -> np.ndarray:

@@ -9,6 +9,7 @@ import pytest
 
 from lexmine.functions.batches import CHARACTERS_AT_ONCE, text_slices
 from lexmine.functions.windows import in_chunks
+from lexmine.learning import vectors
 from lexmine.learning.categories import CategoryModel
 from lexmine.learning.segmenter import Segmenter
 from lexmine.learning.topics import word_topics
@@ -197,3 +198,15 @@ def test_probabilities_are_weighed_in_bounded_slices(spark, limit_broadcast, pla
     assert not [plan for plan in plans if "collect_list" in plan]
     limit_broadcast(-1)
     assert_rows(fitted(), in_place)
+
+
+def test_partial_vectors_do_not_multiply_with_the_partitions(spark):
+    def moved(partitions):
+        rows = spark.range(0, 500 * partitions, 1, partitions)
+        rows = rows.selectExpr("id % 500 AS key", "rand(0) AS weight", "array_repeat(1D, 4) AS vector")
+        before = frames.shuffled_bytes(spark)
+        assert len(vectors._weighted_sums(rows, "key", 4).collect()) == 500
+        return frames.shuffled_bytes(spark) - before
+
+    cores = spark.sparkContext.defaultParallelism
+    assert moved(8 * cores) < 2 * moved(cores)
