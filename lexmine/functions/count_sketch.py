@@ -5,7 +5,7 @@ full. Single characters have a bucket each. Both passes read passages as a colum
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +44,22 @@ class CountSketch:
         loads = self.loads[1:].ravel()
         return int(np.partition(loads, -strings)[-strings]) if strings < len(loads) else 0
 
+    def counts(self, batches: Iterator[pa.RecordBatch], floors: Mapping[int, int]) -> Iterator[pa.RecordBatch]:
+        """Exact partial counts, as ``units`` and ``cnt``, of every string that may reach the floor for its length."""
+        for text, places in _texts(batches, len(self.loads)):
+            hashes, strings = np.zeros(len(places), np.uint32), np.zeros_like(places)
+            for size in range(1, max(floors, default=0) + 1):
+                last = text[places + (size - 1)]
+                hashes, buckets = _extend(hashes, last, size)
+                floor = min(floor for length, floor in floors.items() if length >= size)
+                heavy = np.flatnonzero((self.loads[size - 1] >= floor)[buckets] & (last != _EDGE))
+                places, hashes = places[heavy], hashes[heavy]
+                strings = pc.dictionary_encode(strings[heavy] << 16 | last[heavy]).indices.to_numpy().astype(np.int64)
+                if size in floors:
+                    kept = (self.loads[size - 1] >= floors[size])[buckets[heavy]]
+                    counted = _neighbor_rows(text, places[kept], size, strings[kept], np.zeros(kept.sum(), bool))
+                    yield counted.drop_columns("feature")
+
     def neighbors(self, batches: Iterator[pa.RecordBatch], floor: int, min_cohesion: float) -> Iterator[pa.RecordBatch]:
         """Exact partial counts, as ``units``, ``feature`` and ``cnt``, of every string that may reach the floor.
 

@@ -33,7 +33,7 @@ def preview_top_words(passages: DataFrame, k: int = 1000, settings: Settings = D
     """
     spark, text = passages.sparkSession, passages.select("units")
     ship_package(spark)
-    sketch, strings = spark.sparkContext.broadcast(_sketch(text, settings.max_len)), _STRINGS_PER_WORD * k
+    sketch, strings = spark.sparkContext.broadcast(count_sketch(text, settings.max_len)), _STRINGS_PER_WORD * k
     while True:
         floor = max(sketch.value.floor_for(strings), settings.min_count)
         words = shard_words(_strings_above(text, sketch, floor, settings), settings)
@@ -43,7 +43,9 @@ def preview_top_words(passages: DataFrame, k: int = 1000, settings: Settings = D
         strings *= _WIDENING
 
 
-def _sketch(text: DataFrame, max_len: int) -> CountSketch:
+def count_sketch(text: DataFrame, max_len: int) -> CountSketch:
+    """Bounds for the counts of all strings in the ``units`` of passages with margins of exactly ``max_len``."""
+
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = sum(np.frombuffer(row.as_buffer(), np.int64) for batch in batches for row in batch["loads"])
         yield pa.record_batch({"part": [key[0]], "loads": [loads.tobytes()]})

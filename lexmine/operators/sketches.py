@@ -1,22 +1,24 @@
 """Estimates from mergeable summaries of bounded size, for questions that don't need exact counts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmine.functions.dates import week_of
-from lexmine.operators.joins import Lookup
+from lexmine.functions.units import to_text, unit_count
 from lexmine.operators.matching import Matcher
 from lexmine.operators.ngrams import ngrams
+from lexmine.operators.partitioning import cores
 from lexmine.operators.passages import isolate
+from lexmine.operators.preview import count_sketch
 from lexmine.operators.scores import cohesion_scores, freedom
+from lexmine.session import materialize, ship_package
 
 # 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
 HLL_BITS = 14
 
-_BUCKETS_PER_HEAVY_STRING = 6
-
 
 def distinct_ngram_growth(records: DataFrame, time_col: str, max_len: int) -> DataFrame:
     """Up to the end of each ``week``, per ``gram_len``: the exact ``occurrences`` and a ``distinct_estimate``."""
@@ -43,18 +45,21 @@ def heavy_ngrams(records: DataFrame, max_len: int, one_in: int = 5000) -> DataFr
     A first pass counts into a fixed number of hash buckets. A heavy string needs a heavy bucket,
     so the second pass counts only the strings in those few, and ``freq_estimate`` is in fact exact.
     """
-    buckets = _BUCKETS_PER_HEAVY_STRING * one_in
-    bucket = F.col("gram_len") * buckets + F.pmod(F.xxhash64("gram"), F.lit(buckets))
-    strings = ngrams(isolate(records.select("clean"), max_len), 2, max_len).withColumn("bucket", bucket)
-    # The number of buckets bounds this window.
-    loads = (
-        strings.groupBy("bucket")
-        .count()
-        .withColumn("total", F.sum("count").over(Window.partitionBy(F.floor(F.col("bucket") / buckets))))
-    )
-    heavy = F.col("count") * one_in >= F.col("total")
-    suspects = Lookup.of(loads.where(heavy).drop("count")).join(strings, ["bucket"])
-    return suspects.groupBy("gram", "total").count().where(heavy).withColumnRenamed("count", "freq_estimate")
+    ship_package(records.sparkSession)
+    records, sizes = materialize(records.select("clean")), range(2, max_len + 1)
+    places = records.agg(*(F.sum(F.greatest(F.length("clean") - size + 1, F.lit(0))) for size in sizes)).first()
+    totals = {size: count for size, count in zip(sizes, places) if count}
+    floors = {size: -(-count // one_in) for size, count in totals.items()}
+    text = isolate(records, max_len).select("units").coalesce(cores(records))
+    sketch = records.sparkSession.sparkContext.broadcast(count_sketch(text, max_len))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return sketch.value.counts(batches, floors)
+
+    suspects = text.mapInArrow(count, "units binary, cnt long").groupBy("units")
+    total = F.lit([totals.get(size, 0) for size in range(max_len + 1)]).cast("array<long>")[unit_count("units")]
+    counted = suspects.agg(to_text("units").alias("gram"), total.alias("total"), F.sum("cnt").alias("freq_estimate"))
+    return counted.drop("units").where(F.col("freq_estimate") * one_in >= F.col("total"))
 
 
 def score_quantiles(frequent: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:

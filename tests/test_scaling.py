@@ -210,3 +210,13 @@ def test_partial_vectors_do_not_multiply_with_the_partitions(spark):
 
     cores = spark.sparkContext.defaultParallelism
     assert moved(8 * cores) < 2 * moved(cores)
+
+
+def test_heavy_strings_are_exact_without_a_row_per_occurrence(spark, plans):
+    counts = model.counts(TEXTS, 4)
+    totals = {size: sum(freq for gram, freq in counts.items() if len(gram) == size) for size in (2, 3, 4)}
+    strings = [(gram, totals[len(gram)], freq) for gram, freq in counts.items() if len(gram) > 1]
+    heavy = [(gram, total, freq) for gram, total, freq in strings if freq * 500 >= total]
+    assert_rows(sketches.heavy_ngrams(frames.records(spark, TEXTS), 4, one_in=500), heavy)
+    assert_rows(sketches.heavy_ngrams(frames.records(spark, ["", "a"]), 4), [])
+    assert heavy and not [plan for plan in plans if "posexplode" in plan]
