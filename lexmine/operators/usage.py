@@ -8,6 +8,7 @@ from lexmine.operators.graph import both_ways
 from lexmine.operators.joins import Lookup, total
 from lexmine.operators.matching import Matcher
 from lexmine.operators.ordering import top_per_group
+from lexmine.operators.pair_counts import frequent_meetings
 from lexmine.session import materialize
 
 # Scores that agree to this many decimals rank as equal, so that rounding noise never decides.
@@ -83,9 +84,13 @@ def meetings(sequences: DataFrame, reach: int) -> DataFrame:
 
 def word_cooccurrence(sequences: DataFrame, reach: int = 4, min_meetings: int = 12) -> DataFrame:
     """The pairs with enough ``meetings``, and ``pmi``, the logarithm of how far that is above chance."""
-    pairs = materialize(meetings(sequences, reach))
-    involving = Lookup.of(both_ways(pairs).groupBy("word").agg(F.sum("meetings").alias("involved")))
-    scored = pairs.where(F.col("meetings") >= min_meetings)
+    lexicon = Lookup.of(sequences.select(F.explode("words").alias("word")).dropna().distinct())
+    if lexicon.small:
+        scored, involved = frequent_meetings(sequences, lexicon.table, reach, min_meetings)
+    else:
+        pairs = materialize(meetings(sequences, reach))
+        scored, involved = pairs.where(F.col("meetings") >= min_meetings), both_ways(pairs)
+    involving = Lookup.of(involved.groupBy("word").agg(F.sum("meetings").alias("involved")))
     for end in "ab":
         scored = involving.renamed(word=f"word_{end}", involved=f"involved_{end}").join(scored, [f"word_{end}"])
     all_meetings = total(involving.table, "involved") / 2

@@ -220,3 +220,11 @@ def test_heavy_strings_are_exact_without_a_row_per_occurrence(spark, plans):
     assert_rows(sketches.heavy_ngrams(frames.records(spark, TEXTS), 4, one_in=500), heavy)
     assert_rows(sketches.heavy_ngrams(frames.records(spark, ["", "a"]), 4), [])
     assert heavy and not [plan for plan in plans if "posexplode" in plan]
+
+
+def test_rare_pairs_are_not_shuffled_as_rows(spark, limit_broadcast, plans):
+    sequences = segmentation.word_sequences(frames.records(spark, TEXTS), "doc_id", frames.matcher(spark, WORDS))
+    packed = rows_of(usage.word_cooccurrence(sequences, min_meetings=3))
+    assert packed and not shuffled_by(plans, "word_a")
+    limit_broadcast(-1)
+    assert_rows(usage.word_cooccurrence(sequences, min_meetings=3), packed)
