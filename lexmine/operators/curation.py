@@ -9,10 +9,13 @@ from lexmine.operators.joins import Lookup, total
 from lexmine.operators.lexicon import commonest, with_listed
 from lexmine.operators.matching import Matcher
 from lexmine.operators.ordering import top_per_group
-from lexmine.operators.partitioning import cores
+from lexmine.operators.partitioning import cores, spread_rows
 from lexmine.operators.passages import PAGE_BITS
 from lexmine.operators.relatives import containments
 
+# The most text of one advert or seller that is left to a single task.
+MAX_GATHERED_CHARACTERS = 1_000_000
+
 
 def new_words(passages: DataFrame, id_col: str, words: DataFrame, dictionary: DataFrame, max_len: int) -> DataFrame:
     """The words that equal no cleaned dictionary entry, with the lowest id where one starts and their ``script``."""
@@ -51,10 +54,9 @@ def boundary_artifacts(docs: DataFrame, text_col: str, matcher: Matcher) -> Data
 
 def seller_spread(passages: DataFrame, matcher: Matcher) -> DataFrame:
     """How each word spreads over the ``ad_id`` and ``seller_id`` of the passages, and who uses it most."""
-    # One pass counts both ways; the rows that count per advert have no seller.
-    by_ad, by_seller = ["word", "ad_id"], ["word", "seller_id"]
-    grouped = matcher.occurrences(passages).groupingSets([by_ad, by_seller], "word", "ad_id", "seller_id")
-    counts = grouped.agg(F.count("*").alias("uses"), (F.grouping("ad_id") == 0).alias("per_ad"))
+    # The rows that count per advert have no seller.
+    by_ad = _uses_by(passages, "ad_id", matcher).withColumn("per_ad", F.lit(True))
+    counts = by_ad.unionByName(_uses_by(passages, "seller_id", matcher), allowMissingColumns=True)
     seller_rank = F.when(F.col("seller_id").isNotNull(), F.struct((-F.col("uses")).alias("rarity"), "seller_id"))
     summary = counts.groupBy("word").agg(
         F.sum(F.when(F.col("per_ad"), F.col("uses"))).alias("freq"),
@@ -138,6 +140,24 @@ def word_concordance(passages: DataFrame, id_col: str, matcher: Matcher, example
     )
 
 
+def _uses_by(passages: DataFrame, owner: str, matcher: Matcher) -> DataFrame:
+    """The ``uses`` of each ``word`` by each value of a column.
+
+    An owner's text is far smaller than its counts, so the text is gathered and counted on arrival.
+    That of the few large owners stays where it is, and their partial counts are shuffled instead.
+    """
+
+    def counted(text: DataFrame) -> DataFrame:
+        return matcher.occurrences(text).groupBy("word", owner).agg(F.count("*").alias("uses"))
+
+    passages = passages.select(owner, "size", "units")
+    sizes = passages.groupBy(owner).agg(F.sum("size").alias("_size"))
+    large = Lookup.of(sizes.where(F.col("_size") > MAX_GATHERED_CHARACTERS))
+    known = passages.where(F.isnotnull(owner))
+    gathered = spread_rows(large.join(known, [owner], "anti"), total(passages, "size") // 4, owner)
+    return counted(gathered).union(counted(large.join(known, [owner], "semi").union(passages.where(F.isnull(owner)))))
+
+
 def _with_count(words: DataFrame, found: DataFrame, name: str) -> DataFrame:
     counts = found.groupBy("word").agg(F.count("*").alias(name))
     return words.join(counts, "word", "left").fillna({name: 0})

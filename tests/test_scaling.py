@@ -228,3 +228,11 @@ def test_rare_pairs_are_not_shuffled_as_rows(spark, limit_broadcast, plans):
     assert packed and not shuffled_by(plans, "word_a")
     limit_broadcast(-1)
     assert_rows(usage.word_cooccurrence(sequences, min_meetings=3), packed)
+
+
+def test_large_small_and_unknown_sellers_count_alike(spark, monkeypatch, plans):
+    monkeypatch.setattr(curation, "MAX_GATHERED_CHARACTERS", 5)
+    rows = [(0, 1, 7, "ababab"), (1, 2, 8, "ab"), (2, 2, None, "ab"), (3, None, 8, "ab")]
+    text = frames.passages(frames.frame(spark, "doc_id long, ad_id long, seller_id long, text string", rows))
+    assert_rows(curation.seller_spread(text, frames.matcher(spark, {"ab": 6})), [("ab", 6, 2, 2, 7, 0.5)])
+    assert not [plan for plan in plans if "Expand" in plan]
