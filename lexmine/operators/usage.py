@@ -9,6 +9,7 @@ from lexmine.operators.joins import Lookup, total
 from lexmine.operators.matching import Matcher
 from lexmine.operators.ordering import top_per_group
 from lexmine.operators.pair_counts import frequent_meetings
+from lexmine.operators.partitioning import spread_rows
 from lexmine.session import materialize
 
 # Scores that agree to this many decimals rank as equal, so that rounding noise never decides.
@@ -26,8 +27,10 @@ def word_index(records: DataFrame, id_col: str, matcher: Matcher) -> DataFrame:
 
 def term_weights(sequences: DataFrame, id_col: str) -> DataFrame:
     """Per record of ``word_sequences`` and ``word`` in it: the count ``tf`` and the tf-idf ``score``."""
+    # Records travel whole and once, so counting and ranking their words needs no further shuffle.
     counts = (
-        sequences.select(id_col, F.explode("words").alias("word"))
+        spread_rows(sequences, total(sequences, F.size("words")), id_col)
+        .select(id_col, F.explode("words").alias("word"))
         .groupBy(id_col, "word")
         .agg(F.count("*").alias("tf"))
     )

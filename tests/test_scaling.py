@@ -1,4 +1,6 @@
 """The paths that large inputs take give the same results and move little data. All texts are made up."""
+
+import math
 import random
 import re
 from collections import Counter
@@ -236,3 +238,10 @@ def test_large_small_and_unknown_sellers_count_alike(spark, monkeypatch, plans):
     text = frames.passages(frames.frame(spark, "doc_id long, ad_id long, seller_id long, text string", rows))
     assert_rows(curation.seller_spread(text, frames.matcher(spark, {"ab": 6})), [("ab", 6, 2, 2, 7, 0.5)])
     assert not [plan for plan in plans if "Expand" in plan]
+
+
+def test_keywords_shuffle_each_record_once(spark, plans):
+    sequences = frames.frame(spark, "doc_id long, words array<string>", [(0, ["ab", "cd", "ab"]), (1, ["cd"])])
+    best = usage.record_keywords(sequences, "doc_id", k=1)
+    assert_rows(best, [(0, "ab", 1, 2, 2 * math.log(2)), (1, "cd", 1, 1, 0.0)])
+    assert plans[-1].count("Exchange hashpartitioning(doc_id") == 1
