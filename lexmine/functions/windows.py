@@ -2,7 +2,7 @@
 
 A window is ``max_len + 1`` characters and then the character before them. As a row of its own it
 costs several times its information. Sorted windows mostly begin like the one before, so a block
-of them keeps only what differs, and equal ones become one with a weight.
+of them keeps only what differs, as ranks in an ``Alphabet``, and equal ones become one with a weight.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
+from lexmine.functions.alphabet import Alphabet
+
 WINDOW_SCHEMA = "shard_id long, window binary, weight long"
 BLOCK_SCHEMA = "range int, shard_id long, rows long, size long, packed binary"
 
@@ -56,20 +58,26 @@ class Windows:
         return cls(rows["shard_id"].to_numpy(), units, rows["weight"].to_numpy())
 
     @classmethod
-    def of_blocks(cls, blocks: pa.Table, max_len: int) -> Windows:
+    def of_blocks(cls, blocks: pa.Table, max_len: int, alphabet: Alphabet) -> Windows:
         """The inverse of ``blocks``."""
         codec, counts, width = pa.Codec("zstd"), blocks["rows"].to_numpy(), max_len + 2
         heads, tails = [], []
         for count, size, packed in zip(counts.tolist(), blocks["size"].to_pylist(), blocks["packed"].to_pylist()):
             content = np.frombuffer(codec.decompress(packed, size, asbytes=True), np.uint8)
+            low, high = content[8 * count :].reshape(2, -1)
             heads.append(content[: 8 * count].reshape(8, count))
-            tails.append(content[8 * count :])
+            tails.append(high.astype(np.uint16) << 8 | low)
         shared, weight = np.ascontiguousarray(np.hstack(heads).T).view("<i4").T.copy()
-        units, rows = np.empty((len(shared), width), np.uint16), np.arange(len(shared))
-        units[np.arange(width, dtype=np.int32) >= shared[:, None]] = np.concatenate(tails).view(np.uint16)
-        for place in range(shared.max()):
-            column = units[:, place].copy()
-            units[:, place] = column[np.maximum.accumulate(rows * (shared <= place))]
+        units = np.empty((len(shared), width), np.uint16)
+        units[_unshared(shared, width)] = np.concatenate(tails)
+        starts = counts.cumsum() - counts
+        cuts = starts[np.diff(starts // _BATCH_ROWS, prepend=-1) > 0]
+        for rows in map(slice, cuts, [*cuts[1:], None]):
+            ranks = np.zeros(len(shared[rows]), np.uint16)
+            for place, codes in enumerate(units[rows].T):
+                new = np.flatnonzero(shared[rows] <= place)
+                ranks = np.repeat(alphabet.swap_expected(ranks[new], codes[new]), np.diff(new, append=len(codes)))
+                codes.view(">u2")[:] = alphabet.units.take(ranks)
         return cls(np.repeat(blocks["shard_id"].to_numpy(), counts), units.view(">u2"), weight)
 
     def take(self, rows: np.ndarray) -> Windows:
@@ -109,7 +117,7 @@ class Windows:
             shard, weight = self.shard[rows].astype(np.int64), self.weight[rows].astype(np.int64)
             yield pa.record_batch({"shard_id": shard, "window": fixed.cast(pa.binary()), "weight": weight})
 
-    def blocks(self, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def blocks(self, bounds: np.ndarray, alphabet: Alphabet) -> Iterator[pa.RecordBatch]:
         """Pack merged windows into one row of ``BLOCK_SCHEMA`` per shard and range between some sorted windows."""
         codec, shards = pa.Codec("zstd", 1), pc.unique(self.shard).to_pylist()
         for shard in shards:
@@ -118,12 +126,13 @@ class Windows:
             ranges, shared = np.flatnonzero(np.diff(cuts)), own._shared()
             shared[cuts[ranges]] = 0
             heads = np.stack([shared, own.weight], axis=1, dtype="<i4").view(np.uint8)
-            new = np.arange(own.units.shape[1], dtype=np.int32) >= shared[:, None]
+            codes, new = own._codes(alphabet), _unshared(shared, own.units.shape[1])
             sizes, packed = [], []
             for rows in map(slice, cuts[ranges], cuts[ranges + 1]):
-                parts = heads[rows].T.tobytes(), own.units[rows][new[rows]].tobytes()
+                tails = codes[rows][new[rows]]
+                parts = [part.astype(np.uint8, copy=False).tobytes() for part in (heads[rows].T, tails, tails >> 8)]
                 sizes.append(sum(map(len, parts)))
-                # Numbers and characters each get a frame, and so a code, of their own.
+                # The numbers, the low bytes and the high bytes each get a frame, and so a code, of their own.
                 packed.append(b"".join(codec.compress(part, asbytes=True) for part in parts))
             place = {"range": ranges.astype(np.int32), "shard_id": np.full(len(ranges), shard)}
             yield pa.record_batch(place | {"rows": np.diff(cuts)[ranges], "size": sizes, "packed": packed})
@@ -143,6 +152,16 @@ class Windows:
             batch = pa.concat_batches(found)
             yield batch.drop_columns("row").take(np.argsort(batch["row"].to_numpy(), kind="stable"))
 
+    def _codes(self, alphabet: Alphabet) -> np.ndarray:
+        """The rank of each unit, but 0 where it is the usual follower of the one before."""
+        codes = np.empty(self.units.shape, np.uint16)
+        for start in range(0, len(codes), _BATCH_ROWS):
+            ranks = alphabet.ranks.take(self.units[start : start + _BATCH_ROWS])
+            before = np.roll(ranks, 1)
+            before[:, 0] = 0
+            codes[start : start + _BATCH_ROWS] = alphabet.swap_expected(before, ranks)
+        return codes
+
     def _shared(self) -> np.ndarray:
         """How many leading units each of some distinct windows has in common with the one before."""
         return np.append(0, (self.units[1:].view(np.uint16) != self.units[:-1].view(np.uint16)).argmax(1)).astype("i4")
@@ -167,6 +186,11 @@ def in_chunks(passages: Iterable[pa.RecordBatch], characters: int, whole_shards:
         yield pa.Table.from_batches(held)
 
 
+def _unshared(shared: np.ndarray, width: int) -> np.ndarray:
+    """Marks, in each window, the units from the first that differs from the window before."""
+    return np.triu(np.ones((width, width), bool)).take(shared, axis=0)
+
+
 def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts some keys, and which of them then differ from the one before."""
     order, opens = np.argsort(keys), np.ones(len(keys), bool)

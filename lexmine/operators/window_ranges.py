@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lexmine.functions.alphabet import Alphabet
 from lexmine.functions.batches import text_codes
 from lexmine.functions.windows import BLOCK_SCHEMA, WINDOW_SCHEMA, Windows, in_chunks, windows_at_once
 from lexmine.operators.joins import total
@@ -17,6 +18,7 @@ Reducer = Callable[[Windows], Iterator[pa.RecordBatch]]
 
 _SAMPLES_PER_RANGE = 400
 _SAMPLED_AT_ONCE = 1 << 16
+_ALPHABET_SAMPLES = 50_000
 _SIEVE_BITS = 27
 
 
@@ -31,14 +33,15 @@ def map_window_ranges(
     """Apply a function to each of some adjoining ranges of the ``merged`` windows of passages.
 
     Each task merges its own windows first and sends them as one packed block per range, so even the
-    commonest window reaches its range only once per chunk of text. A sample decides nothing but the bounds.
+    commonest window reaches its range only once per chunk of text. A sample decides only bounds and codes.
 
     Args:
         sieve: Picks the windows that take part.
     """
     ship_package(passages.sparkSession)
     passages = passages.select([name for name in ("shard_id", "size", "units", "weight") if name in passages.columns])
-    share = min(_SAMPLES_PER_RANGE * ranges / max(total(passages, "size"), 1), 1) if ranges > 1 else 0
+    samples = max(_SAMPLES_PER_RANGE * ranges, _ALPHABET_SAMPLES)
+    share = min(samples / max(total(passages, "size"), 1), 1) if ranges > 1 else 0
 
     def cut(batches: Iterator[pa.RecordBatch], characters: int) -> Iterator[Windows]:
         return (sieve(Windows.of_passages(chunk, max_len)) for chunk in in_chunks(batches, characters))
@@ -50,14 +53,16 @@ def map_window_ranges(
             yield from windows.take(random.integers(count, size=random.binomial(count, share))).batches()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for blocks in map(lambda windows: windows.merged().blocks(bounds), cut(batches, windows_at_once(max_len))):
+        chunks = cut(batches, windows_at_once(max_len))
+        for blocks in map(lambda windows: windows.merged().blocks(bounds, alphabet), chunks):
             yield from blocks
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if blocks := list(batches):
-            yield from reducer(Windows.of_blocks(pa.Table.from_batches(blocks), max_len).merged())
+            yield from reducer(Windows.of_blocks(pa.Table.from_batches(blocks), max_len, alphabet).merged())
 
-    starts = _range_starts(passages.mapInArrow(sample, WINDOW_SCHEMA), ranges) if share else []
+    starts, examples = _starts_and_examples(passages.mapInArrow(sample, WINDOW_SCHEMA), ranges) if share else ([], [])
+    alphabet = Alphabet.of(np.frombuffer(b"".join(examples), ">u2").reshape(-1, max_len + 2)[:, :-1])
     bounds = np.array(starts[1:], f"S{2 * (max_len + 2)}")
     blocks = passages.mapInArrow(pack, BLOCK_SCHEMA).repartitionById(len(bounds) + 1, F.col("range"))
     return blocks.mapInArrow(unpack, schema)
@@ -104,10 +109,13 @@ def _stem_bits(stems: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)
 
 
-def _range_starts(sample: DataFrame, ranges: int) -> list[bytes]:
+def _starts_and_examples(sample: DataFrame, ranges: int) -> tuple[list[bytes], list[bytes]]:
+    """The first window of each range, and a bounded number of windows to learn an alphabet from."""
     sample = sample.select("window").persist()
     try:
-        firsts = sample.repartitionByRange(ranges, "window").groupBy(F.spark_partition_id()).agg(F.min("window"))
-        return sorted(bytes(window) for _, window in firsts.collect())
+        size = max(sample.count(), 1)
+        few, many = (sample.sample(min(n / size, 1.0), 0) for n in (_SAMPLES_PER_RANGE * ranges, _ALPHABET_SAMPLES))
+        firsts = few.repartitionByRange(ranges, "window").groupBy(F.spark_partition_id()).agg(F.min("window"))
+        return sorted(bytes(window) for _, window in firsts.collect()), many.toArrow()["window"].to_pylist()
     finally:
         sample.unpersist()

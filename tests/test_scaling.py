@@ -6,11 +6,13 @@ import re
 from collections import Counter
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from lexmine.functions.alphabet import Alphabet
 from lexmine.functions.batches import CHARACTERS_AT_ONCE, text_slices
-from lexmine.functions.windows import in_chunks
+from lexmine.functions.windows import Windows, in_chunks
 from lexmine.learning import vectors
 from lexmine.learning.categories import CategoryModel
 from lexmine.learning.segmenter import Segmenter
@@ -245,3 +247,16 @@ def test_keywords_shuffle_each_record_once(spark, plans):
     best = usage.record_keywords(sequences, "doc_id", k=1)
     assert_rows(best, [(0, "ab", 1, 2, 2 * math.log(2)), (1, "cd", 1, 1, 0.0)])
     assert plans[-1].count("Exchange hashpartitioning(doc_id") == 1
+
+
+@pytest.mark.parametrize(("sampled", "most_bytes"), [(20_000, 7), (0, 20)])
+def test_short_blocks_of_windows_are_small_and_lose_nothing(sampled, most_bytes):
+    rng = random.Random(0)
+    words = ["".join(chr(0x4E00 + rng.randrange(20_000)) for _ in range(3)) for _ in range(300)]
+    units = ("\0" * 8 + "".join(rng.choices(words, k=20_000)) + "\uffff" + "\0" * 8).encode("utf-16-be")
+    text = Windows.of_passages(pa.table({"shard_id": [4], "size": [60_001], "units": [units]}), 8)
+    alphabet, windows = Alphabet.of(text.units[:sampled, :-1]), text.merged()
+    blocks = pa.Table.from_batches(windows.blocks(windows.units.view("S20")[500::500, 0], alphabet))
+    restored = Windows.of_blocks(blocks, 8, alphabet)
+    assert all(np.array_equal(vars(restored)[name], values) for name, values in vars(windows).items())
+    assert blocks["packed"].nbytes < most_bytes * 60_000
