@@ -107,13 +107,14 @@ def threshold_sweep(passages: DataFrame, dictionary: DataFrame, grid: Grid = Gri
 def gate_funnel(text: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per ``gram_len`` and ``script``, the distinct strings ``seen``, ``frequent``, ``cohesive`` and ``accepted``."""
     frequent, rare = ngram_census(text, settings)
+    frequent = frequent.select("shard_id", "gram", "freq", (freedom() > settings.min_freedom).alias("free"))
     strings = cohesion_scores(frequent).unionByName(rare.where(F.length("gram") > 1), allowMissingColumns=True)
     cohesive = F.col("cohesion") >= settings.min_cohesion
     return strings.groupBy(F.length("gram").alias("gram_len"), script("gram").alias("script")).agg(
         F.sum(F.coalesce("strings", F.lit(1))).alias("seen"),
         F.count("cohesion").alias("frequent"),
         F.count_if(cohesive).alias("cohesive"),
-        F.count_if(cohesive & (freedom() > settings.min_freedom)).alias("accepted"),
+        F.count_if(cohesive & F.col("free")).alias("accepted"),
     )
 
 

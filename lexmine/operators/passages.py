@@ -10,29 +10,51 @@ large, however long its record or its shard. Besides its record's columns a pass
 * ``start``, if it was stitched: the characters of the joined text before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmine.functions.units import pad_units, slice_units, to_text, to_units, unit_count
-from lexmine.operators.partitioning import spread
-from lexmine.session import materialize
+from lexmine.functions.batches import short_batches
+from lexmine.functions.text import EDGE
+from lexmine.functions.units import ENCODING, pad_units, slice_units, to_text, to_units, unit_count
+from lexmine.session import materialize, ship_package
 
 PAGE_BITS = 10
 PAGE = 1 << PAGE_BITS
 
+# The pages of a longer record are always shuffled, so that later work on them is not left to one task.
+_LONG_RECORD = 256 * PAGE
+
 
 def stitch(located: DataFrame, margin: int, keep: Sequence[str] = ()) -> DataFrame:
     """Cut located records into passages whose margins run across record ends, but not across shards.
 
     Records meet by page, a fixed stretch of the joined text plus both margins, so no group is
-    larger than that, and a margin may span any number of short records. The result is stored.
+    larger than that, and a margin may span any number of short records. A page whose records
+    lie together already is finished where it is, and only the others are shuffled. The result is stored.
 
     Args:
         keep: Columns of the records to carry over to their passages.
     """
-    return materialize(_passages(spread(_page_parts(located, margin, keep), "shard_id", "page"), margin, keep))
+    ship_package(located.sparkSession)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ordered = (batch.sort_by([("shard_id", "ascending"), ("start", "ascending")]) for batch in batches)
+        return (_draft_passages(batch, margin) for batch in short_batches(ordered))
+
+    records = located.where(F.col("clean") != "").select("shard_id", *keep, F.col("start").cast("long"), "clean")
+    added = {"offset": F.lit(0), "size": F.lit(0), "units": F.lit(b""), "_done": F.lit(True), "_sent": F.lit(True)}
+    drafts = materialize(records.mapInArrow(cut, records.drop("clean").withColumns(added).schema))
+    done = drafts.where("_done").drop("_done", "_sent")
+
+    own, carried = to_text(slice_units("units", margin, F.col("size"))), [*keep, "_offset", "_done"]
+    sent = drafts.where("_sent").withColumns({"clean": own, "_offset": F.col("offset")})
+    rest = _passages(_page_parts(sent, margin, carried), margin, carried).where("NOT _done")
+    return done.unionByName(materialize(rest.withColumn("offset", F.col("_offset")).select(done.columns)))
 
 
 def stitch_in_place(located: DataFrame, margin: int) -> DataFrame:
@@ -113,6 +135,45 @@ def context_windows(passages: DataFrame, max_len: int) -> DataFrame:
     return positions(passages).withColumns(context).drop("start", "offset", "units", "at")
 
 
+def _draft_passages(records: pa.RecordBatch, margin: int) -> pa.RecordBatch:
+    """The passages of some sorted records.
+
+    One is ``_done`` if its page lies, with both margins, inside a run of adjoining records. The
+    others may have wrong margins, and are ``_sent`` on with all passages that those reach into.
+    """
+    shard, start = records["shard_id"].to_numpy(zero_copy_only=False), records["start"].to_numpy()
+    length = pc.utf8_length(records["clean"]).to_numpy().astype(np.int64)
+    end, long = start + length, length > _LONG_RECORD
+    opens = np.append(True, (shard[1:] != shard[:-1]) | (start[1:] != end[:-1]) | long[1:] | long[:-1])
+
+    pages = (end - 1) // PAGE - start // PAGE + 1
+    record, page = np.repeat(np.arange(len(records)), pages), _counted_from(start // PAGE, pages)
+    first, last = np.maximum(start[record], page * PAGE), np.minimum(end[record], (page + 1) * PAGE)
+    run = opens.cumsum()[record] - 1
+    low, high = (start[opens][run] + margin + PAGE - 1) & -PAGE, (end[np.roll(opens, -1)][run] - margin) & -PAGE
+    done = (first >= low) & (last <= high) & ~long[record]
+
+    text = "".join([EDGE * margin, *records["clean"].to_pylist(), EDGE * margin]).encode(ENCODING)
+    spans = last - first + 2 * margin
+    units = np.frombuffer(text, np.uint16)[_counted_from(first + (length.cumsum() - end)[record], spans)]
+    buffers = [None, pa.py_buffer(np.append(0, 2 * spans.cumsum()).astype(np.int32)), pa.py_buffer(units)]
+    columns = {
+        "start": first,
+        "offset": (first - start[record]).astype(np.int32),
+        "size": (last - first).astype(np.int32),
+        "units": pa.Array.from_buffers(pa.binary(), len(spans), buffers),
+        "_done": done,
+        "_sent": ~done | (first < low + margin) | (last > high - margin),
+    }
+    kept = records.drop_columns(["start", "clean"]).take(record)
+    return pa.record_batch(dict(zip(kept.column_names, kept.columns)) | columns)
+
+
+def _counted_from(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each first one."""
+    return np.arange(counts.sum()) + np.repeat(firsts - counts.cumsum() + counts, counts)
+
+
 def _page_bounds() -> tuple[Column, Column]:
     return F.col("page") * PAGE, (F.col("page") + 1) * PAGE
 

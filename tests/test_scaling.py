@@ -20,7 +20,7 @@ from lexmine.learning.topics import word_topics
 from lexmine.maintenance.live_counts import LiveCounts
 from lexmine.operators import curation, diagnostics, ngrams, refinement, scores, segmentation, sketches, usage
 from lexmine.operators.joins import BROADCAST_SETTING
-from lexmine.operators.passages import isolate, pool
+from lexmine.operators.passages import PAGE, isolate, pool, stitch
 from lexmine.plans import models
 from lexmine.settings import Settings
 from lexmine.sources.tables import SCHEMAS
@@ -260,3 +260,22 @@ def test_short_blocks_of_windows_are_small_and_lose_nothing(sampled, most_bytes)
     restored = Windows.of_blocks(blocks, 8, alphabet)
     assert all(np.array_equal(vars(restored)[name], values) for name, values in vars(windows).items())
     assert blocks["packed"].nbytes < most_bytes * 60_000
+
+
+@pytest.mark.parametrize(("margin", "in_order"), [(8, True), (8, False), (PAGE + 5, True)])
+def test_stitching_shuffles_only_pages_whose_records_lie_apart(spark, margin, in_order):
+    rng = random.Random(0)
+    text = "".join(chr(0x4E00 + rng.randrange(20_000)) for _ in range(600_000))
+    cuts = sorted({0, len(text), *rng.sample(range(len(text) if in_order else 300_000), 3000)})
+    rows = [(3, start, start, text[start:end]) for start, end in zip(cuts, cuts[1:])]
+    padded, expected = "\0" * margin + text + "\0" * margin, []
+    for start, end in zip(cuts, cuts[1:]):
+        bounds = [start, *range((start // PAGE + 1) * PAGE, end, PAGE), end]
+        for first, last in zip(bounds, bounds[1:]):
+            units = padded[first : last + 2 * margin].encode("utf-16-be")
+            expected.append((3, start, first, first - start, last - first, units))
+    stored = spark.sparkContext.parallelize(rows if in_order else rng.sample(rows, len(rows)), 2)
+    located = stored.toDF("shard_id long, doc_id long, start long, clean string")
+    before = frames.shuffled_bytes(spark)
+    assert sorted(map(tuple, stitch(located, margin, ["doc_id"]).collect())) == expected
+    assert (frames.shuffled_bytes(spark) - before < len(text) / 2) == in_order
