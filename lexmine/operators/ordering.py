@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmine.operators.joins import Lookup
+from lexmine.operators.partitioning import sort_across_tasks
 from lexmine.session import materialize
 
 Order = Sequence[Column | str]
@@ -67,7 +68,7 @@ def _spans(
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Sort rows into numbered spans and store them, since range bounds come from a sample and would differ again."""
-    ordered = derive(rows.repartitionByRange(*within, *order_by).sortWithinPartitions(*within, *order_by))
+    ordered = derive(sort_across_tasks(rows, *within, *order_by))
     return materialize(ordered.withColumns({"_sums": sums, "_span": F.spark_partition_id(), "_all": F.lit(True)}))
 
 

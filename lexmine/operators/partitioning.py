@@ -10,6 +10,9 @@ ROW_GROUP_BYTES = 128 << 20
 # So many short rows can be sorted or grouped in a task's memory.
 ROWS_PER_TASK = 1_000_000
 
+# So can the rows in so many bytes of compressed files.
+FILE_BYTES_PER_TASK = 32 << 20
+
 
 def cores(rows: DataFrame) -> int:
     """How many tasks the session of these rows runs at once."""
@@ -39,6 +42,17 @@ def spread_rows(rows: DataFrame, count: int, *keys: Column | str) -> DataFrame:
     return rows.repartition(tasks_for(rows, count), *keys)
 
 
+def sort_across_tasks(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows into ranges: the session's usual number, or more if the files that they come from would spill there."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    files = [scan.relation() for scan in scans if scan.relation().getClass().getSimpleName() == "HadoopFsRelation"]
+    tasks = sum(table.sizeInBytes() for table in files) // FILE_BYTES_PER_TASK
+    enough = tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(*order) if enough else rows.repartitionByRange(tasks, *order)
+    return ranged.sortWithinPartitions(*order)
+
+
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a table before heavy work on each row, unless it has a file or a row group's bytes for every core."""
     scan = rows._jdf.queryExecution().analyzed().collectLeaves().head()

@@ -64,10 +64,10 @@ def heavy_ngrams(records: DataFrame, max_len: int, one_in: int = 5000) -> DataFr
 
 def score_quantiles(frequent: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
     """Per ``gram_len`` of ``frequent_ngrams``, an ``estimate`` of each ``pct`` of freq, cohesion and freedom."""
-    measures = {"freq": F.col("freq").cast("double"), "cohesion": F.col("cohesion"), "freedom": freedom()}
+    measures = {"freq": F.col("freq").cast("double"), "cohesion": F.col("cohesion"), "freedom": F.col("freedom")}
     fractions = [percent / 100 for percent in percents]
     summaries = (
-        cohesion_scores(frequent)
+        cohesion_scores(frequent.select("shard_id", "gram", "freq", freedom().alias("freedom")))
         .groupBy(F.length("gram").alias("gram_len"))
         .agg(
             F.count("*").alias("strings"),

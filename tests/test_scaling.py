@@ -19,6 +19,7 @@ from lexmine.learning.segmenter import Segmenter
 from lexmine.learning.topics import word_topics
 from lexmine.maintenance.live_counts import LiveCounts
 from lexmine.operators import curation, diagnostics, ngrams, refinement, scores, segmentation, sketches, usage
+from lexmine.operators.corpus import locate
 from lexmine.operators.joins import BROADCAST_SETTING
 from lexmine.operators.passages import PAGE, isolate, pool, stitch
 from lexmine.plans import models
@@ -279,3 +280,12 @@ def test_stitching_shuffles_only_pages_whose_records_lie_apart(spark, margin, in
     before = frames.shuffled_bytes(spark)
     assert sorted(map(tuple, stitch(located, margin, ["doc_id"]).collect())) == expected
     assert (frames.shuffled_bytes(spark) - before < len(text) / 2) == in_order
+
+
+def test_larger_files_are_ordered_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lexmine.operators.partitioning.FILE_BYTES_PER_TASK", 10_000)
+    path = str(tmp_path / "docs")
+    spark.range(5000).selectExpr("id", "md5(CAST(id AS STRING)) AS text").write.parquet(path)
+    located = locate(spark.read.parquet(path), "text", ["id"])
+    assert located.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_rows(located.select("id", "start"), [(n, 32 * n) for n in range(5000)])
