@@ -64,6 +64,18 @@ class Lookup:
         return _salted_join(rows, self.table, list(on), how, _hot_keys((keys_from or rows).select(*on)))
 
 
+def with_number_among(rows: DataFrame, chosen: DataFrame, number: Column) -> DataFrame:
+    """The rows whose ``number`` is also that of a ``chosen`` row.
+
+    The chosen numbers become one bit each, so dense ones can be broadcast 64 times longer than as rows.
+    """
+    block, bit = F.shiftright(number, 6), number.bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    masks = Lookup.of(chosen.groupBy(block.alias("_block")).agg(F.bit_or(mask).alias("_mask")))
+    marked = masks.join(rows.withColumn("_block", block), ["_block"])
+    return marked.where(F.getbit("_mask", bit) == 1).select(rows.columns)
+
+
 def broadcast_limit(rows: DataFrame) -> int:
     """The bytes that the session of these rows allows a broadcast table."""
     return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -87,6 +87,7 @@ def profiled_ngrams(text: DataFrame, settings: Settings) -> DataFrame:
     """``frequent_ngrams`` with each string's ``profile``: the ``cnt`` of each ``feature``, a side and a neighbour.
 
     The tally has these counts at hand, so they cost no second pass over the text and no join with it.
+    Each row also has a ``string_id``, which is unique within this result and means nothing outside it.
     """
     tally = Tally(settings.max_len, settings.min_count, profiles=True)
     return _statistics(_tallied(text, tally), tally)
@@ -170,13 +171,13 @@ def _tallied(text: DataFrame, tally: Tally, sieve: Callable[[Windows], Windows]
         return map_window_ranges(passages, max_len, _task_count(text, size, max_len), count, _TALLIED, sieve)
 
     if longest <= limit:
-        return _stored(whole(text, characters))
+        return _stored(whole(text, characters), tally.profiles)
     if shortest > limit:
-        return _stored(split(text, characters))
+        return _stored(split(text, characters), tally.profiles)
     large = Lookup.of(lengths.where(F.col("length") > limit))
     in_large = total(large.table, "length")
     of_small = whole(large.join(text, ["shard_id"], "anti"), characters - in_large)
-    return _stored(of_small.unionByName(split(large.join(text, ["shard_id"], "semi"), in_large)))
+    return _stored(of_small.unionByName(split(large.join(text, ["shard_id"], "semi"), in_large)), tally.profiles)
 
 
 def _task_count(rows: DataFrame, windows: int, max_len: int) -> int:
@@ -184,12 +185,16 @@ def _task_count(rows: DataFrame, windows: int, max_len: int) -> int:
     return max(1, min(waves * cores(rows), windows // MIN_WINDOWS_PER_TASK))
 
 
-def _stored(counted: DataFrame) -> DataFrame:
+def _stored(counted: DataFrame, numbered: bool = False) -> DataFrame:
+    if numbered:
+        counted = counted.withColumn("string_id", F.monotonically_increasing_id())
     return materialize_table(counted.withColumn("gram", to_text("gram")), _COMPACT_FILES)
 
 
 def _statistics(counted: DataFrame, tally: Tally) -> DataFrame:
     merged = _merged(counted, tally).where(F.col("freq") >= tally.min_count)
+    if tally.profiles:
+        merged = merged.withColumn("string_id", -1 - F.monotonically_increasing_id())
     return _settled(counted, tally).unionByName(materialize(merged))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmine.functions.units import to_text, unit_of
-from lexmine.operators.joins import Lookup
+from lexmine.operators.joins import Lookup, with_number_among
 from lexmine.operators.partitioning import spread_rows
 from lexmine.settings import Settings
 
@@ -111,10 +111,14 @@ def neighbor_profiles(profiled: DataFrame, wanted: DataFrame) -> DataFrame:
     A feature is a number below ``PROFILE_FEATURES`` that stands for a side and a neighbour.
 
     Args:
-        wanted: The ``shard_id`` and ``gram`` of strings with two or more characters.
+        wanted: The ``shard_id`` and ``gram`` of strings with two or more characters. If they are many, they
+            should keep their ``string_id`` from ``profiled``, which picks them without shuffling the profiles.
     """
-    keys = ["shard_id", "gram"]
-    chosen = Lookup.of(wanted.select(keys)).join(profiled.where(F.length("gram") > 1), keys, "semi")
+    keys, strings = ["shard_id", "gram"], profiled.where(F.length("gram") > 1)
+    if "string_id" in wanted.columns:
+        chosen = with_number_among(strings, wanted, F.col("string_id"))
+    else:
+        chosen = Lookup.of(wanted.select(keys)).join(strings, keys, "semi")
     return chosen.select(*keys, F.inline("profile"))
 
 

@@ -289,3 +289,14 @@ def test_larger_files_are_ordered_in_more_tasks(spark, tmp_path, monkeypatch):
     located = locate(spark.read.parquet(path), "text", ["id"])
     assert located.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert_rows(located.select("id", "start"), [(n, 32 * n) for n in range(5000)])
+
+
+def test_profiles_stay_in_place_when_the_candidates_are_too_many_to_broadcast(spark, limit_broadcast, plans):
+    profiled = ngrams.profiled_ngrams(pool(frames.records(spark, TEXTS), 5), SETTINGS)
+    candidates = scores.cohesive_candidates(scores.cohesion_scores(profiled.drop("profile")), SETTINGS.min_cohesion)
+    expected = rows_of(scores.neighbor_counts(profiled, candidates.select("shard_id", "gram")))
+    limit_broadcast(16 * candidates.count())
+    counts = scores.neighbor_counts(profiled, candidates)
+    plans.clear()
+    assert_rows(counts, expected)
+    assert expected and plans and not [plan for plan in plans if "Exchange hashpartitioning" in plan]
