@@ -78,7 +78,7 @@ class Tally:
                     rows = shard <= last
                     yield from self._count(np.full(rows.sum(), last), windows[rows], weight[rows])
             else:
-                rows = np.argsort(shard, kind="stable")
+                rows = np.argsort(shard, kind="stable") if (shard[1:] < shard[:-1]).any() else slice(None)
                 yield from self._count(shard[rows], windows[rows], weight[rows])
 
     def _count(self, shard: np.ndarray, windows: np.ndarray, weight: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -87,24 +87,28 @@ class Tally:
         on_rim = opens | np.roll(opens, -1)
         if self.census and len(rows):
             yield from self._count_rare(shard, windows, weight, on_rim)
+        columns = windows.T.astype(np.uint16, order="C")
+        after = columns[0]
         for size in range(self.max_len + 1):
             if not len(rows):
                 return
             if size:
-                opens = opens | _changes(windows[rows, size - 1])
+                opens = opens | _changes(after)
             first = np.flatnonzero(opens)
-            freq = np.add.reduceat(weight[rows], first)
-            partial = np.logical_or.reduceat(on_rim[rows], first)
-            wanted = (partial | (freq >= self.min_count)) & (size == 0 or windows[rows[first], size - 1] != _EDGE)
+            freq, partial = _run_sums(weight, first), np.zeros(len(first), bool)
+            partial[np.searchsorted(first, np.flatnonzero(on_rim), "right") - 1] = True
+            wanted = (partial | (freq >= self.min_count)) & (size == 0 or after[first] != _EDGE)
             example = rows[first[wanted]]
             grams = _Grams(shard[example], windows[example, :size], freq[wanted], partial[wanted])
 
             # No string is more frequent than its prefix, so the other rows are done with.
-            staying = wanted[np.cumsum(opens) - 1]
-            rows, opens = rows[staying], opens[staying]
+            lengths = np.diff(first, append=len(rows))
+            staying = np.repeat(wanted, lengths)
+            rows, opens, weight, on_rim = rows[staying], opens[staying], weight[staying], on_rim[staying]
+            after = columns[size].take(rows)
             if self.neighbors and size:
-                beside = {"L": windows[rows, -1], "R": windows[rows, size]}
-                yield from self._with_neighbors(grams, np.cumsum(opens) - 1, beside, weight[rows])
+                beside = {"L": columns[-1].take(rows), "R": after}
+                yield from self._with_neighbors(grams, np.arange(len(example)).repeat(lengths[wanted]), beside, weight)
             else:
                 yield grams.output(grams.partial, side=pa.repeat("L", grams.partial.sum()))
                 yield grams.output(~grams.partial)
@@ -118,7 +122,7 @@ class Tally:
             opens, kind = opens | _changes(windows[:, size - 1]), kind | _SCRIPT_BITS[windows[:, size - 1]]
             first = np.flatnonzero(opens)
             settled = ~np.logical_or.reduceat(on_rim, first) & (windows[first, size - 1] != _EDGE)
-            rare = first[settled & (np.add.reduceat(weight, first) < self.min_count)]
+            rare = first[settled & (_run_sums(weight, first) < self.min_count)]
             _, one, strings = np.unique(kind[rare], return_index=True, return_counts=True)
             kinds = _Grams(shard[rare[one]], windows[rare[one], :size], strings, np.ones(len(one), bool))
             yield kinds.output(kinds.partial, side=pa.repeat(RARE, len(one)))
@@ -133,8 +137,9 @@ class Tally:
             if side == "L":
                 pairs, weights = _sorted_along(pairs, weight)
             first = np.flatnonzero(_changes(pairs))
-            gram, neighbor, count = pairs[first] >> 16, pairs[first] & 0xFFFF, np.add.reduceat(weights, first)
-            alike = np.where(self.distinct_edges & (neighbor == _EDGE), 1, count)
+            pairs = pairs[first]
+            gram, neighbor, count = pairs >> 16, pairs & 0xFFFF, _run_sums(weights, first)
+            alike = np.where(neighbor == _EDGE, 1, count) if self.distinct_edges else count
             repetition = np.bincount(gram, count / grams.freq[gram] * np.log(alike), len(grams.freq))
             entropy[side] = (np.log(grams.freq) - repetition)[~grams.partial]
             raw = grams.partial[gram]
@@ -185,6 +190,13 @@ def _sorted_along(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.
     return numbered >> bits, values[numbered & (1 << bits) - 1]
 
 
+def _run_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of each run, given where all begin. For short runs this is faster than ``np.add.reduceat``."""
+    totals = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, out=totals[1:])
+    return np.diff(totals[first], append=totals[-1])
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     """Which values differ from the one before; the first always does."""
     changed = np.ones(len(values), dtype=bool)

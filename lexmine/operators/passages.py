@@ -57,9 +57,12 @@ def stitch(located: DataFrame, margin: int, keep: Sequence[str] = ()) -> DataFra
     return done.unionByName(materialize(rest.withColumn("offset", F.col("_offset")).select(done.columns)))
 
 
-def stitch_in_place(located: DataFrame, margin: int) -> DataFrame:
-    """Like ``stitch``, for records that are partitioned by shard already. Nothing is shuffled or stored."""
-    return _passages(_page_parts(located, margin, ()), margin, ())
+def stitch_in_place(records: pa.Table, margin: int) -> pa.Table:
+    """Inside a task, join the sorted records of some small, whole shards: ``shard_id``, ``size`` and ``units``."""
+    shards = records.group_by("shard_id", use_threads=False).aggregate([("size", "sum"), ("clean", "list")])
+    edge, texts = EDGE * margin, pc.binary_join(shards["clean_list"], "").to_pylist()
+    units = pa.array([f"{edge}{text}{edge}".encode(ENCODING) for text in texts], pa.binary())
+    return pa.table({"shard_id": shards["shard_id"], "size": shards["size_sum"], "units": units})
 
 
 def isolate(records: DataFrame, margin: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lexmine.functions.units import to_text, unit_of
 from lexmine.operators.joins import Lookup, with_number_among
 from lexmine.operators.partitioning import spread_rows
+from lexmine.session import materialize
 from lexmine.settings import Settings
 
 PROFILE_FEATURES = 1 << 17
@@ -20,6 +21,9 @@ MAX_JOINED_STRINGS = 50_000
 # The strings that share a first character are dealt into one more group for each so many characters of their shard.
 _CHARACTERS_PER_GROUP = 20_000_000
 
+# The parts of strings are hashed to so many numbers, whose bits can be broadcast however many parts there are.
+_PART_HASHES = 1 << 26
+
 
 def freedom() -> Column:
     """The smaller of a row's two neighbour entropies."""
@@ -36,13 +40,23 @@ def cohesion_scores(frequent: DataFrame, wanted: DataFrame | None = None) -> Dat
         frequent: The result of ``frequent_ngrams``.
         wanted: The rows of ``frequent`` to score, if not all.
     """
-    others = frequent.where(F.length("gram") < 2) if wanted is None else frequent
-    wanted, strings = (frequent if wanted is None else wanted).where(F.length("gram") > 1), frequent.count()
+    everything = wanted is None
+    wanted, strings = (frequent if everything else wanted).where(F.length("gram") > 1), frequent.count()
     if strings <= MAX_JOINED_STRINGS:
         counts = Lookup.of_stored(frequent.selectExpr("shard_id", "gram AS part", "freq AS part_freq"))
         if counts.small:
             return _cohesion_by_joining(wanted, counts)
-    return _cohesion_by_sorting(wanted, others.select("shard_id", "gram", "freq"), strings)
+    others = frequent.select("shard_id", "gram", "freq")
+    others = others.where(F.length("gram") < 2) if everything else _possible_parts(others, wanted)
+    return _cohesion_by_sorting(wanted, others, strings)
+
+
+def _possible_parts(strings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The strings that begin or end a ``wanted`` one, the empty string included, and a few that only hash alike."""
+    cuts, size = F.sequence(F.lit(0), F.length("gram") - 1), F.col("size")
+    sized = wanted.select("shard_id", "gram", F.explode(cuts).alias("size"))
+    parts = sized.select("shard_id", F.explode(F.array(F.left("gram", size), F.right("gram", size))).alias("gram"))
+    return materialize(with_number_among(strings, parts, F.pmod(F.xxhash64("shard_id", "gram"), F.lit(_PART_HASHES))))
 
 
 def _cohesion_by_sorting(wanted: DataFrame, others: DataFrame, strings: int) -> DataFrame:

@@ -12,12 +12,14 @@ from lexmine.functions.alphabet import Alphabet
 from lexmine.functions.batches import text_codes
 from lexmine.functions.windows import BLOCK_SCHEMA, WINDOW_SCHEMA, Windows, in_chunks, windows_at_once
 from lexmine.operators.joins import total
+from lexmine.operators.passages import stitch_in_place
 from lexmine.session import ship_package
 
 Reducer = Callable[[Windows], Iterator[pa.RecordBatch]]
 
 _SAMPLES_PER_RANGE = 400
 _SAMPLED_AT_ONCE = 1 << 16
+_WINDOWS_CUT_PER_SAMPLE = 64
 _ALPHABET_SAMPLES = 50_000
 _SIEVE_BITS = 27
 
@@ -42,6 +44,7 @@ def map_window_ranges(
     passages = passages.select([name for name in ("shard_id", "size", "units", "weight") if name in passages.columns])
     samples = max(_SAMPLES_PER_RANGE * ranges, _ALPHABET_SAMPLES)
     share = min(samples / max(total(passages, "size"), 1), 1) if ranges > 1 else 0
+    opened = min(float(share * _WINDOWS_CUT_PER_SAMPLE), 1.0)
 
     def cut(batches: Iterator[pa.RecordBatch], characters: int) -> Iterator[Windows]:
         return (sieve(Windows.of_passages(chunk, max_len)) for chunk in in_chunks(batches, characters))
@@ -50,7 +53,7 @@ def map_window_ranges(
         random = np.random.default_rng(0)
         for windows in cut(batches, _SAMPLED_AT_ONCE):
             count = len(windows.shard)
-            yield from windows.take(random.integers(count, size=random.binomial(count, share))).batches()
+            yield from windows.take(random.integers(count, size=random.binomial(count, share / opened))).batches()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = cut(batches, windows_at_once(max_len))
@@ -61,22 +64,32 @@ def map_window_ranges(
         if blocks := list(batches):
             yield from reducer(Windows.of_blocks(pa.Table.from_batches(blocks), max_len, alphabet).merged())
 
-    starts, examples = _starts_and_examples(passages.mapInArrow(sample, WINDOW_SCHEMA), ranges) if share else ([], [])
+    sampled = passages.sample(opened, seed=1).mapInArrow(sample, WINDOW_SCHEMA)
+    starts, examples = _starts_and_examples(sampled, ranges) if share else ([], [])
     alphabet = Alphabet.of(np.frombuffer(b"".join(examples), ">u2").reshape(-1, max_len + 2)[:, :-1])
     bounds = np.array(starts[1:], f"S{2 * (max_len + 2)}")
     blocks = passages.mapInArrow(pack, BLOCK_SCHEMA).repartitionById(len(bounds) + 1, F.col("range"))
     return blocks.mapInArrow(unpack, schema)
 
 
-def map_whole_shards(passages: DataFrame, max_len: int, reducer: Reducer, schema: StructType | str) -> DataFrame:
-    """Like ``map_window_ranges``, for small shards that each lie in one partition. Nothing is shuffled."""
-    ship_package(passages.sparkSession)
+def map_whole_shards(text: DataFrame, max_len: int, reducer: Reducer, schema: StructType | str) -> DataFrame:
+    """Like ``map_window_ranges``, for small shards that each lie in one partition. Nothing is shuffled.
+
+    Args:
+        text: Passages, or located records, which are then stitched on the way.
+    """
+    ship_package(text.sparkSession)
+    stitched = "units" in text.columns
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, windows_at_once(max_len) // 8, whole_shards=True):
-            yield from reducer(Windows.of_passages(chunk, max_len).merged())
+            passages = chunk if stitched else stitch_in_place(chunk, max_len)
+            yield from reducer(Windows.of_passages(passages, max_len).merged())
 
-    return passages.select("shard_id", "size", "units").sortWithinPartitions("shard_id").mapInArrow(reduce, schema)
+    if stitched:
+        return text.select("shard_id", "size", "units").sortWithinPartitions("shard_id").mapInArrow(reduce, schema)
+    records = text.where(F.col("clean") != "").sortWithinPartitions("shard_id", "start")
+    return records.select("shard_id", F.length("clean").alias("size"), "clean").mapInArrow(reduce, schema)
 
 
 def stem_sieve(stems: DataFrame, size: int) -> Callable[[Windows], Windows]:

@@ -300,3 +300,13 @@ def test_profiles_stay_in_place_when_the_candidates_are_too_many_to_broadcast(sp
     plans.clear()
     assert_rows(counts, expected)
     assert expected and plans and not [plan for plan in plans if "Exchange hashpartitioning" in plan]
+
+
+def test_scoring_a_few_strings_sorts_only_their_parts(spark, monkeypatch):
+    monkeypatch.setattr("lexmine.operators.scores.MAX_JOINED_STRINGS", 0)
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 10_000)))
+    frequent = ngrams.frequent_ngrams(pool(frames.records(spark, [text] * 4), 5), SETTINGS)
+    before = frames.shuffled_bytes(spark)
+    scored = scores.cohesion_scores(frequent, frequent.where(frequent.gram == text[7:11]))
+    assert_rows(scored.select("gram", "cohesion"), [(text[7:11], 10_000.0)])
+    assert frames.shuffled_bytes(spark) - before < 50_000
